@@ -1,33 +1,56 @@
 """Lenient typing of raw text: what cannot be read becomes null, and nothing aborts a load.
 
 Spark's own casts accept too much (``2024`` as a date, ``1.5d`` as a number), so each is guarded by a
-pattern. ASCII white space around a value is ignored. Results do not depend on the ANSI setting.
+pattern. A pattern costs several times more than the cast, so ordinary values bypass it by cheaper tests.
+ASCII white space around a value is ignored. Results do not depend on the ANSI setting.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_PATTERN = r"(?!0000)\d{4}[-/]\d\d?[-/]\d\d?(?:[ T]\d\d:\d\d(?::\d\d)?)?"
 NUMBER_PATTERN = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?))|(?i:nan)"
 
-
-def _has_shape(text: Column | str, pattern: str) -> Column:
-    return F.rlike(text, F.lit(rf"\A\s*+(?:{pattern})\s*+\z"))
+# Adding a full half would round the largest double below one half up to one.
+_ALMOST_HALF = math.nextafter(0.5, 0)
 
 
 def parse_date(text: Column | str) -> Column:
     """Read year, month and day, separated by ``-`` or ``/``. A time of day after them is ignored."""
-    return F.when(_has_shape(text, DATE_PATTERN), F.replace(text, F.lit("/"), F.lit("-"))).try_cast("date")
+    value = _as_column(text)
+    has_iso_dashes = (F.octet_length(value) == 10) & (F.instr(value, "-") == 5) & (F.substring(value, 8, 1) == "-")
+    return (
+        F.when(has_iso_dashes & _has_plain_ends(value), value)
+        .when(_has_shape(value, DATE_PATTERN), F.replace(value, F.lit("/"), F.lit("-")))
+        .try_cast("date")
+    )
 
 
 def parse_number(text: Column | str) -> Column:
     """Read an ASCII decimal, ``NaN`` or an infinity. Thousands separators and units are unreadable."""
-    value = F.col(text) if isinstance(text, str) else text
-    return F.when(_has_shape(value, NUMBER_PATTERN), value).try_cast("double")
+    value = _as_column(text)
+    return F.when(_has_plain_ends(value) | _has_shape(value, NUMBER_PATTERN), value).try_cast("double")
 
 
 def parse_integer(text: Column | str) -> Column:
     """Read a number and round it half away from zero. Null unless it fits 32 bits."""
-    return F.round(parse_number(text)).try_cast("int")
+    number = parse_number(text)
+    # The cast truncates. Spark's own rounding would build a decimal for every value.
+    return (number + F.signum(number) * _ALMOST_HALF).try_cast("int")
+
+
+def _as_column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def _has_plain_ends(text: Column) -> Column:
+    """Starts with 1 to 9 and ends in a digit, which rules out the prefixes and suffixes that casts allow."""
+    return (text >= "1") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+
+
+def _has_shape(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A\s*+(?:{pattern})\s*+\z")

@@ -37,6 +37,11 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.coalesce(F.rlike(text, F.lit(rf"\A(?:{pattern})\z")), F.lit(False))
 
 
+def count_quotes(text: Column | str) -> Column:
+    """The number of double quotes in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+
 def names_where(conditions: dict[str, Column]) -> Column:
     """Join the names whose condition holds with commas, in the given order."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

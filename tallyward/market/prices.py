@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import is_finite
-from tallyward.operators.timeseries import HORIZON_DAYS, fill_daily, with_growth
+from tallyward.market.rates import published_days
+from tallyward.operators.timeseries import HORIZON_DAYS, each_day, fill_daily, join_calendar, with_growth
 
 # Below this deviation a series is flat, and a z-score would only measure rounding.
 MIN_DEVIATION = 1e-6
@@ -55,44 +56,22 @@ def fund_prices(returns: DataFrame) -> DataFrame:
 def gap_runs(prices: DataFrame, rates: DataFrame) -> DataFrame:
     """Each ticker's runs of trading days without a close. A trading day is one with a published rate.
 
-    Two neighbouring closes enclose at most one run, whose length is a difference of trading day counts.
-    No ticker is ever expanded to a full calendar.
+    Only the days between two neighbouring closes are spelt out, never a ticker's whole calendar.
     """
-    days = rates.groupBy("rate_date").agg(F.bool_or(~F.col("is_carried_forward")).alias("trading"))
-    trading_day = F.when(F.col("trading"), F.col("rate_date"))
-    in_order = Window.orderBy("rate_date")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.orderBy(F.desc("rate_date")).rowsBetween(Window.unboundedPreceding, -1)
-    calendar = days.select(
-        F.col("rate_date").alias("day"),
-        F.count(trading_day).over(earlier).alias("days_before"),
-        F.count(trading_day).over(in_order).alias("days_through"),
-        F.max(trading_day).over(earlier).alias("previous_day"),
-        F.min(trading_day).over(later).alias("next_day"),
+    trading_days = published_days(rates).select(
+        F.col("rate_date").alias("day"), F.row_number().over(Window.orderBy("rate_date")).alias("day_no")
     )
-
-    # A close outside the calendar stands just before its first day, or on its last, which never trades.
-    first, last = (days.agg(bound("rate_date")).scalar() for bound in (F.min, F.max))
-    is_early = F.col("price_date") < F.col("first")
-    closes = (
-        daily_closes(prices)
-        .withColumns({"first": first, "day": F.least("price_date", last)})
-        .join(F.broadcast(calendar), "day", "left")
-        .select(
-            "ticker",
-            F.when(is_early, F.col("first")).otherwise(F.col("next_day")).alias("next_day"),
-            F.coalesce("days_through", F.lit(0)).alias("days_through"),
-            "days_before",
-            "previous_day",
-            "price_date",
-        )
+    closes = daily_closes(prices).withColumn("next_date", F.lead("price_date").over(_in_date_order()))
+    unpriced = each_day(closes, F.date_add("price_date", 1), F.date_sub("next_date", 1), "day")
+    # Within a run, a day's number among the trading days and among the missing ones rise in step.
+    run = F.col("day_no") - F.row_number().over(Window.partitionBy("ticker").orderBy("day_no"))
+    return (
+        join_calendar(unpriced, trading_days, "day")
+        .select("ticker", "day", run.alias("run"))
+        .groupBy("ticker", "run")
+        .agg(F.min("day").alias("gap_start"), F.max("day").alias("gap_end"), F.count("*").alias("missing_days"))
+        .drop("run")
     )
-    return closes.select(
-        "ticker",
-        F.lag("next_day").over(_in_date_order()).alias("gap_start"),
-        F.col("previous_day").alias("gap_end"),
-        (F.col("days_before") - F.lag("days_through").over(_in_date_order())).alias("missing_days"),
-    ).where(F.col("missing_days") > 0)
 
 
 def stale_runs(prices: DataFrame, min_days: int = 5) -> DataFrame:

@@ -1,19 +1,21 @@
-"""Exchange rates: the feed's other series, its revisions and outages, and how old a holding's rate is."""
+"""Exchange rates: the feed's other series, its revisions, and how old a holding's rate is."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import is_finite
 from tallyward.operators.ordering import number_rows, with_preceding
-from tallyward.operators.timeseries import fill_daily
+from tallyward.operators.timeseries import fill_daily, join_calendar
 from tallyward.sources import feed
 
 MAX_RATE_AGE_DAYS = 4
-MAX_FEED_SILENCE = timedelta(days=4)
+
+
+def published_days(rates: DataFrame) -> DataFrame:
+    """The days of a filled series that have a rate of their own, once each."""
+    return rates.where(~F.col("is_carried_forward")).select("rate_date").distinct()
 
 
 def all_series_filled(payloads: DataFrame) -> DataFrame:
@@ -36,14 +38,12 @@ def revisions(payloads: DataFrame) -> DataFrame:
 
 def holdings_on_stale_rates(holdings: DataFrame, rates: DataFrame, max_age_days: int = MAX_RATE_AGE_DAYS) -> DataFrame:
     """The holdings whose own last published rate is too old, within the series or after its end."""
-    published = rates.where(~F.col("is_carried_forward")).select("rate_date").distinct()
-    # At most one row per calendar day.
+    published = published_days(rates)
     calendar = fill_daily(published, "rate_date", horizon=0).select(F.col("rate_date").alias("day"), "source_date")
     last_day = published.agg(F.max("rate_date")).scalar()
+    dated = holdings.dropna(subset="as_of_date").withColumn("day", F.least("as_of_date", last_day))
     return (
-        holdings.dropna(subset="as_of_date")
-        .withColumn("day", F.least("as_of_date", last_day))
-        .join(F.broadcast(calendar), "day")
+        join_calendar(dated, calendar, "day")
         .select(
             "holding_id",
             "currency",
@@ -53,36 +53,3 @@ def holdings_on_stale_rates(holdings: DataFrame, rates: DataFrame, max_age_days:
         )
         .where(F.col("age_days") > max_age_days)
     )
-
-
-def outages(fetches: DataFrame, max_silence: timedelta = MAX_FEED_SILENCE) -> DataFrame:
-    """The silences between ``usable`` fetches that are too long, with the failed fetches within each.
-
-    Time is cut into slots as long as the allowed silence. An outage cannot fit inside one slot, so only
-    each slot's first and last usable fetch need to be put in order.
-    """
-    limit = max_silence // timedelta(microseconds=1)
-
-    def slot(instant: str) -> Column:
-        return F.floor(F.unix_micros(instant).cast("decimal(20)") / limit).cast("long")
-
-    slots = (
-        fetches.where("usable")
-        .groupBy(slot("fetched_at").alias("slot"))
-        .agg(F.min("fetched_at").alias("first_good_at"), F.max("fetched_at").alias("last_good_at"))
-    )
-    silences = slots.select("last_good_at", F.lead("first_good_at").over(Window.orderBy("slot")).alias("next_good_at"))
-    too_long = silences.where(F.unix_micros("next_good_at") - F.unix_micros("last_good_at") > limit)
-    # At most two rows per slot.
-    covered = too_long.withColumn("slot", F.explode(F.sequence(slot("last_good_at"), slot("next_good_at"))))
-    failed = (
-        fetches.where(~F.col("usable"))
-        .withColumn("slot", slot("fetched_at"))
-        .join(F.broadcast(covered), "slot")
-        .where((F.col("last_good_at") < F.col("fetched_at")) & (F.col("fetched_at") < F.col("next_good_at")))
-    )
-    return (
-        too_long.unionByName(failed.select(*too_long.columns, "fetched_at"), allowMissingColumns=True)
-        .groupBy(*too_long.columns)
-        .agg(F.count("fetched_at").alias("failed_fetches"))
-    )

@@ -36,6 +36,14 @@ def each_day(spans: DataFrame, first: Column, last: Column, name: str) -> DataFr
     return repeated.withColumn(name, F.date_add(first, F.col("_offset"))).drop("_offset")
 
 
+def join_calendar(rows: DataFrame, calendar: DataFrame, day: str, how: str = "inner") -> DataFrame:
+    """Join a table that has at most one row per ``day``, without shuffling ``rows``.
+
+    Four-digit years have under four million days, so the broadcast is bounded whatever the data's size.
+    """
+    return rows.join(F.broadcast(calendar), day, how)
+
+
 def date_spine(observations: DataFrame, day: str, by: Sequence[str] = (), horizon: int = HORIZON_DAYS) -> DataFrame:
     """One row per series and day, from its first observation through ``horizon`` days after its last."""
     spans = extent(observations, day, by)

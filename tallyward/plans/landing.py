@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 RATE_FILE = "fx_usdcad"
 
 
-def land_folder(warehouse: Warehouse, folder: str, *, multiline: bool = True) -> dict[str, int]:
+def land_folder(warehouse: Warehouse, folder: str) -> dict[str, int]:
     """Store each CSV file of ``folder`` as the raw table of its name, and return the rows per table.
 
     Nothing is typed here. A type guess would either abort on a bad value or hide it from the checks.
@@ -36,7 +36,7 @@ def land_folder(warehouse: Warehouse, folder: str, *, multiline: bool = True) ->
         raise ValueError(f"some of {files} would land in the same table")
 
     def land(table: str) -> int:
-        rows = warehouse.replace(table, read_csv(warehouse.spark, sources[table], multiline=multiline)).count()
+        rows = warehouse.replace(table, read_csv(warehouse.spark, sources[table])).count()
         log.info("landed %s: %d rows", table, rows)
         return rows
 

@@ -50,7 +50,7 @@ MODEL_NAMES = [model.name for model in (*STAGING, *DIMENSIONS, FACT)]
 
 
 def build_staging(warehouse: Warehouse) -> None:
-    _store(warehouse, STAGING)
+    store_models(warehouse, STAGING)
 
 
 def build_core(warehouse: Warehouse, partition_fact: bool = False) -> None:
@@ -59,7 +59,7 @@ def build_core(warehouse: Warehouse, partition_fact: bool = False) -> None:
     ``partition_fact`` lays the fact table out by statement day. That costs a shuffle, and lets readers
     skip days and restatements replace them singly.
     """
-    _store(warehouse, DIMENSIONS)
+    store_models(warehouse, DIMENSIONS)
     warehouse.replace(FACT.name, FACT.plan(warehouse), "as_of_date" if partition_fact else None)
     log.info("built %s", FACT.name)
 
@@ -71,9 +71,14 @@ def build(warehouse: Warehouse, partition_fact: bool = False) -> Warehouse:
     return warehouse
 
 
-def _store(warehouse: Warehouse, models: Sequence[Model]) -> None:
-    in_parallel(warehouse.spark, lambda model: warehouse.replace(model.name, model.plan(warehouse)), models)
-    log.info("built %s", ", ".join(model.name for model in models))
+def store_models(warehouse: Warehouse, models: Sequence[Model]) -> None:
+    """Store models that do not read each other, side by side."""
+
+    def store(model: Model) -> None:
+        warehouse.replace(model.name, model.plan(warehouse))
+        log.info("built %s", model.name)
+
+    in_parallel(warehouse.spark, store, models)
 
 
 class LiveModels:

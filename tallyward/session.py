@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,18 +13,25 @@ from pyspark.sql.types import StructType
 
 MAX_PARALLEL_JOBS = 8
 
+# No result depends on these; the library also works in a session that was made without them.
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression takes most of the time spent on planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 T = TypeVar("T")
 R = TypeVar("R")
 
 
-def build_session(name: str = "tallyward", master: str | None = None, **settings: str) -> SparkSession:
-    """Return a session for a job. Sizing is left to ``spark-submit`` unless given here."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config(map=settings)
-    )
+def build_session(
+    name: str = "tallyward", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a session for a job. Sizing is left to ``spark-submit`` unless given in ``settings``."""
+    builder = SparkSession.builder.appName(name).config(map={**JOB_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.text import null_if_empty
+from tallyward.functions.text import count_quotes, null_if_empty
 from tallyward.operators.skew import lookup_join
 from tallyward.sources.files import CSV_SUFFIX
 from tallyward.sources.inputs import RAW_COLUMNS
@@ -98,9 +98,8 @@ def content_digest() -> Column:
 def _split_files(files: DataFrame) -> DataFrame:
     """Replace the text by ``header`` names and unsplit data ``records``, both null if it is unreadable."""
     text = F.col("csv_text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    lines = F.when(quotes % 2 == 0, F.regexp_extract_all(body, F.lit(_RECORD), 0))
+    lines = F.when(count_quotes(text) % 2 == 0, F.regexp_extract_all(body, F.lit(_RECORD), 0))
     return (
         files.withColumn("lines", lines)
         .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquote))

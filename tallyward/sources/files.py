@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.sources.filesystem import list_names
+from tallyward.sources.large_csv import read_in_splits
 
 CSV_SUFFIX = ".csv"
 
+WHOLE_FILE_SETTING = "spark.tallyward.wholeCsvFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 1 << 30
+
 
 def write_csv(rows: DataFrame, folder: str, name: str, *, sep: str = ",") -> str:
     """Export ``rows`` as ``name.csv`` in place of an earlier export, and return its path.
@@ -30,16 +35,18 @@ def write_csv(rows: DataFrame, folder: str, name: str, *, sep: str = ",") -> str
     return path
 
 
-def read_csv(spark: SparkSession, path: str, *, sep: str = ",", multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
     """Read a CSV file, or a folder of pieces, with every column as text and empty fields as null.
 
     A record of the wrong width, or a piece with another header, fails the read instead of shifting or
-    losing values. Each piece is one task; where no value holds a line break, ``multiline=False`` lets
-    Spark split large files as well.
+    losing values. Pieces are read whole, without a shuffle, unless one is too large for a single task.
     """
-    return spark.read.csv(
-        path, header=True, sep=sep, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST"
-    )
+    options = {"sep": sep, "escape": '"', "mode": "FAILFAST"}
+    rows = spark.read.options(**options).csv(path, header=True, multiLine=True, enforceSchema=False)
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty():
+        return rows
+    return read_in_splits(spark, path, rows.columns, options)
 
 
 def csv_path(folder: str, name: str) -> str:

@@ -30,6 +30,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(not status.getPath().getName().startswith(("_", ".")) for status in statuses)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that two spellings of one place compare equal."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a check list or a SQL model."""
     filesystem, location = resolve(spark, path)

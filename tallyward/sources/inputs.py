@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_RUN_TS = datetime(2026, 9, 18, 22, tzinfo=timezone.utc)
 DEFAULT_TODAY = DEFAULT_RUN_TS.date()
 
+# A stream works off a backlog in batches of this size, so that a failure loses little progress.
+BYTES_PER_BATCH = 256 << 30
+
 # The columns of the five source exports. All of them arrive as text.
 RAW_COLUMNS = {
     "advisors": ("advisor_id", "advisor_name", "branch"),
@@ -47,11 +50,9 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream that picks up new files as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_input(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Read an input table as a stream that picks up new files as they appear. A batch has at least one."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
 

@@ -1,0 +1,81 @@
+"""Reading CSV files that are too large for one task, although their values may hold line breaks.
+
+Spark either splits a CSV file at line breaks or honours quoted ones, but not both. Here the file is read as
+lines, in splits. A line with an odd number of quotes opens or closes a record of several lines, so a running
+count of such lines tells which lines belong together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tallyward.functions.text import count_quotes
+
+_SPLIT = ["file", "split"]
+
+
+def read_in_splits(spark: SparkSession, path: str, columns: Sequence[str], options: Mapping[str, str]) -> DataFrame:
+    """The records of RFC 4180 files that all have the header ``columns``, as text. Anything else fails."""
+    fields = [f"_{position}" for position in range(len(columns))]
+    schema = StructType([StructField(field, StringType()) for field in fields])
+    parsed = _records(spark, path).select(
+        "file", "is_header", F.from_csv("record", schema.toDDL(), options).alias("row")
+    )
+    header = F.struct(*[F.lit(column).alias(field) for column, field in zip(columns, fields)])
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(F.col("row") == header, False)
+        .otherwise(_fail(f"does not begin with the header {','.join(columns)}"))
+    )
+    return parsed.where(is_data).select("row.*").toDF(*columns)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    lines = _numbered_lines(spark, path)
+    is_whole = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "value")))
+    joined = (
+        lines.where(~is_whole)
+        .groupBy("file", F.floor(F.col("odd_before") / 2))
+        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order["value"], "\n").alias("value"))
+    )
+    kept = ("file", "is_header", "value")
+    records = lines.where(is_whole).select(*kept).unionByName(joined.select(*kept))
+    text = F.col("value")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("record", record).where(F.col("record") != "")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with the number of ``odd`` lines before it in its file. No task sees more than one split."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        (count_quotes("value") % 2).alias("odd"),
+        "value",
+    )
+    of_file = Window.partitionBy("file")
+    in_earlier_splits = F.sum("odd").over(of_file.orderBy("split")) - F.col("odd")
+    is_closed = F.sum("odd").over(of_file) % 2 == 0
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.sum("odd").alias("odd"))
+        .select(*_SPLIT, F.when(is_closed, in_earlier_splits).otherwise(_fail("has an unclosed quote")).alias("offset"))
+    )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    is_first = F.count_if(~F.col("value").isin("", "\r")).over(in_split) == 0
+    return lines.join(splits, _SPLIT).withColumns(
+        {
+            "odd_before": F.col("offset") + F.count_if(F.col("odd") == 1).over(in_split),
+            "is_header": (F.col("split") == 0) & is_first,
+        }
+    )
+
+
+def _fail(fault: str) -> Column:
+    return F.raise_error(F.concat("file", F.lit(f" {fault}")))

@@ -13,13 +13,13 @@ from tallyward.plans.staging import stg_holdings, typed_holdings
 from tallyward.sources.deliveries import accepted_records, content_digest, files_named, rejected_records
 from tallyward.sources.inputs import RAW_COLUMNS
 from tallyward.sources.warehouse import BATCH_ID, Warehouse
-from tallyward.streaming.sink import writer_for
+from tallyward.streaming.sink import carry_over, writer_for
 
 DELIVERED = "raw.delivered_holdings"
 REJECTS = "raw.holding_rejects"
 LANDED_FILES = "raw.landed_holding_files"
 STREAMED_FACT = "core.fct_holding_stream"
-BATCH_FLAG_COUNTS = "dq.holding_flags_by_batch"
+RUNNING_FLAG_COUNTS = "dq.holding_flags_running"
 FLAG_COUNTS = "dq.holding_flags"
 VERSIONS = "dq.holding_versions"
 REPEATED_IDS = "dq.repeated_holding_id_changes"
@@ -66,11 +66,13 @@ def count_flags(raw: DataFrame, warehouse: Warehouse, clients: DataFrame) -> Dat
         "failing_holdings": mismatch | negative | orphan,
     }
 
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("as_of_date").agg(*[F.sum(name).alias(name) for name in tallies])
+
     def store(batch: DataFrame, batch_id: int) -> None:
         flagged = with_orphan_flag(batch, clients)
-        counts = flagged.groupBy("as_of_date").agg(*[F.count_if(rule).alias(name) for name, rule in tallies.items()])
-        by_batch = warehouse.put_batch(BATCH_FLAG_COUNTS, batch_id, counts)
-        warehouse.replace(FLAG_COUNTS, by_batch.groupBy("as_of_date").agg(*[F.sum(name).alias(name) for name in tallies]))
+        counts = flagged.select("as_of_date", *[rule.cast("long").alias(name) for name, rule in tallies.items()])
+        warehouse.replace(FLAG_COUNTS, carry_over(warehouse, RUNNING_FLAG_COUNTS, batch_id, counts, add_up))
 
     needed = stg_holdings(raw).select("client_id", "as_of_date", "currency_mismatch", "negative_quantity")
     return writer_for(needed, warehouse, FLAG_COUNTS, store)

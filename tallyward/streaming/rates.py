@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyward.market.rates import outages
+from tallyward.market.outages import outages, telling_fetches
 from tallyward.operators.timeseries import fill_daily
 from tallyward.sources import feed
 from tallyward.sources.warehouse import Warehouse
-from tallyward.streaming.sink import writer_for
+from tallyward.streaming.sink import carry_over, writer_for
 
 LATEST_RATES = "core.fx_latest"
 FETCHES = "dq.feed_fetches"
@@ -31,12 +32,13 @@ def maintain_rates(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 
 def watch_outages(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the table of feed outages current.
+    """Keep the table of feed outages current. A late answer can shorten, split or remove any earlier one.
 
-    A late answer can split or remove any earlier outage, so each fetch's time and outcome is kept.
+    Only the fetches that could still bound an outage, or fall into one, are carried from batch to batch.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace(OUTAGES, outages(warehouse.put_batch(FETCHES, batch_id, batch)))
+        warehouse.replace(OUTAGES, outages(carry_over(warehouse, FETCHES, batch_id, batch, telling_fetches)))
 
-    return writer_for(feed.with_usable_flag(payloads).select("fetched_at", "usable"), warehouse, OUTAGES, store)
+    fetches = feed.with_usable_flag(payloads).select("fetched_at", "usable", F.lit(1).cast("long").alias("fetches"))
+    return writer_for(fetches, warehouse, OUTAGES, store)

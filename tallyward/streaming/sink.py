@@ -28,6 +28,18 @@ def writer_for(
     )
 
 
+def carry_over(
+    warehouse: Warehouse, table: str, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Fold a batch's ``rows`` into a running summary by ``combine``, and return the new summary.
+
+    Batches write two tables in turn, so one that is replayed still finds its predecessor's summary intact.
+    """
+    if batch_id > 0:
+        rows = rows.unionByName(warehouse.read(f"{table}_{(batch_id - 1) % 2}"))
+    return warehouse.replace(f"{table}_{batch_id % 2}", combine(rows))
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     query = writer.trigger(availableNow=True).start()
