@@ -8,21 +8,28 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.defects.drill import export_corrupted_crm, run_drill
+from tallyward.learning import imputation, matching, segments, slips
 from tallyward.operators.sampling import DEFAULT_SEED
-from tallyward.plans import landing, marts, models
+from tallyward.plans import landing, marts, models, upserts
 from tallyward.plans.nightly import run_nightly_load
+from tallyward.plans.restatement import restate_fact
 from tallyward.plans.sql_models import run_sql_models
 from tallyward.quality.checks import Check, parse_checks, standard_checks
-from tallyward.quality.runner import run_checks, run_time
+from tallyward.quality.custom import run_stored_checks
+from tallyward.quality.quarantine import quarantine_holdings
+from tallyward.quality.runner import HISTORY, run_checks, run_time
+from tallyward.quality.suggestions import suggest_checks
 from tallyward.session import build_session
 from tallyward.sources.filesystem import read_text
 from tallyward.sources.inputs import SCHEMAS
 from tallyward.sources.warehouse import Warehouse
+from tallyward.streaming.jobs import STREAM_JOBS
+from tallyward.streaming.sink import catch_up
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +74,64 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
     return run_checks(_warehouse(spark, args), _checks(spark, args), args.run_ts).exit_code
 
 
+def check_lists(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run and record the SQL check lists that users keep in a table. They do not gate the load."""
+    run_stored_checks(_warehouse(spark, args), _table(spark, args.configs, "check_configs"), args.run_ts)
+
+
+def suggest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a check list that the stored tables and the check history support."""
+    warehouse = _warehouse(spark, args)
+    for suggestion in suggest_checks(warehouse, warehouse.read(HISTORY), _checks(spark, args), _today(args)).collect():
+        print(f"- {suggestion.config}")
+
+
+def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split the fact table into trusted holdings and quarantined ones."""
+    warehouse = _warehouse(spark, args)
+    quarantine_holdings(warehouse, warehouse.read(models.FCT_HOLDING), _today(args))
+
+
+def merge_clients(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge delivered client files into the client dimension."""
+    upserts.upsert_clients(_warehouse(spark, args), _table(spark, args.files, "csv_files"))
+
+
+def restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the feed's revised rates, and restate the days of the fact table that they affect."""
+    warehouse = _warehouse(spark, args)
+    upserts.upsert_rates(warehouse, _payloads(spark, args))
+    warehouse.replace("dq.last_restatement", restate_fact(warehouse, warehouse.read(upserts.FX_RATES)))
+
+
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn and store book values and segments, and the models whose labels are given."""
+    warehouse = _warehouse(spark, args)
+    holdings, prices, clients = map(warehouse.read, (models.STG_HOLDINGS, models.STG_PRICES, models.DIM_CLIENT))
+    warehouse.replace("ml.book_value_estimates", imputation.impute_book_values(warehouse, holdings, prices))
+    warehouse.replace("ml.segment_members", segments.segment_clients(warehouse, marts.STATEMENTS.plan(warehouse)))
+    if args.manifest:
+        slips.train_slip_model(warehouse, holdings, prices, _table(spark, args.manifest, "defect_manifest"))
+    if args.reviews:
+        reviews = _table(spark, args.reviews, "match_reviews")
+        warehouse.replace("ml.match_scores", matching.train_match_model(warehouse, reviews, clients))
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the present holdings for mis-keyed quantities with the stored model, without training."""
+    warehouse = _warehouse(spark, args)
+    signals = slips.slip_signals(warehouse.read(models.STG_HOLDINGS), warehouse.read(models.STG_PRICES))
+    warehouse.replace("ml.slip_scores", slips.score_slips(warehouse, signals).select("holding_id", "score"))
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work off the files that have arrived for one stream since it last ran."""
+    catch_up(STREAM_JOBS[args.job].writer(_warehouse(spark, args), args.arrivals))
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the reports on assets, prices and data quality in the marts layer."""
-    marts.build_marts(_warehouse(spark, args), run_time(args.run_ts).date(), args.only)
+    marts.build_marts(_warehouse(spark, args), _today(args), args.only)
 
 
 def corrupt(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,7 +141,7 @@ def corrupt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def drill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a corrupted twin of the warehouse and show which planted defects the checks catch."""
-    run_drill(_warehouse(spark, args), args.out, run_time(args.run_ts).date(), seed=args.seed).show(truncate=False)
+    run_drill(_warehouse(spark, args), args.out, _today(args), seed=args.seed).show(truncate=False)
 
 
 OPTIONS = {
@@ -87,6 +149,12 @@ OPTIONS = {
     "warehouse": {"metavar": "FOLDER", "help": "the root of the warehouse"},
     "out": {"metavar": "FOLDER", "help": "where to write"},
     "payloads": {"metavar": "PARQUET", "help": "the stored answers of the rate feed"},
+    "files": {"metavar": "PARQUET", "help": "the delivered CSV files, one per row"},
+    "configs": {"metavar": "PARQUET", "help": "the stored check lists, one check per row"},
+    "manifest": {"metavar": "PARQUET", "help": "testers' labels of broken records"},
+    "reviews": {"metavar": "PARQUET", "help": "stewards' verdicts on pairs of clients"},
+    "arrivals": {"metavar": "FOLDER", "help": "where the stream's Parquet files arrive"},
+    "job": {"choices": list(STREAM_JOBS), "help": "the stream to run"},
     "checks": {"metavar": "YAML", "help": "a check list to use instead of the standard one"},
     "models": {"metavar": "FOLDER", "help": "further SQL models, under staging/, core/ and marts/"},
     "run-ts": {"metavar": "TIME", "type": datetime.fromisoformat, "help": "the run's ISO time (default: now, UTC)"},
@@ -102,6 +170,14 @@ COMMANDS: dict[Command, tuple[list[str], list[str]]] = {
     land: (["source", "warehouse"], []),
     build: (["warehouse"], ["models", "partition-fact"]),
     check: (["warehouse"], ["checks", "run-ts"]),
+    check_lists: (["warehouse", "configs"], ["run-ts"]),
+    suggest: (["warehouse"], ["checks", "run-ts"]),
+    quarantine: (["warehouse"], ["run-ts"]),
+    merge_clients: (["warehouse", "files"], []),
+    restate: (["warehouse", "payloads"], []),
+    train: (["warehouse"], ["manifest", "reviews"]),
+    score: (["warehouse"], []),
+    stream: (["job", "arrivals", "warehouse"], []),
     publish: (["warehouse"], ["only", "run-ts"]),
     corrupt: (["warehouse", "out"], ["seed"]),
     drill: (["warehouse", "out"], ["seed", "run-ts"]),
@@ -125,7 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyward", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, (required, optional) in COMMANDS.items():
-        subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in required + optional:
             subparser.add_argument(f"--{option}", required=option in required, **OPTIONS[option])
@@ -136,8 +213,16 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, catalog=True)
 
 
+def _today(args: argparse.Namespace) -> date:
+    return run_time(args.run_ts).date()
+
+
+def _table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[kind]).parquet(path)
+
+
 def _payloads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return spark.read.schema(SCHEMAS["fx_payloads"]).parquet(args.payloads)
+    return _table(spark, args.payloads, "fx_payloads")
 
 
 def _checks(spark: SparkSession, args: argparse.Namespace) -> list[Check]:

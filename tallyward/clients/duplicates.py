@@ -58,7 +58,7 @@ def near_duplicates(clients: DataFrame) -> DataFrame:
     )
     pairs = pairs_within_two_edits(people, "client_id", "name", ["born", "province"])
     for side in "ab":
-        contacts = people.select(F.col("client_id").alias(f"client_id_{side}"), F.struct("email", "postal_code").alias(side))
+        contacts = people.select("client_id", F.struct("email", "postal_code")).toDF(f"client_id_{side}", side)
         pairs = pairs.join(contacts, f"client_id_{side}")
 
     def same(column: str) -> Column:
@@ -80,7 +80,8 @@ def identity_clusters(clients: DataFrame) -> DataFrame:
     people = materialize(
         clients.dropna(subset="client_id").select("client_id", born.alias("born"), "email", address.alias("address"))
     )
-    details = people.select("client_id", "born", F.posexplode(F.array("email", "address")).alias("kind", "detail")).dropna()
+    contacts = F.posexplode(F.array("email", "address")).alias("kind", "detail")
+    details = people.select("client_id", "born", contacts).dropna()
     shared = (
         details.groupBy("born", "kind", "detail")
         .agg(F.min("client_id").alias("first_id"), F.count("*").alias("ids"))

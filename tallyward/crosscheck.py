@@ -11,7 +11,9 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _WHITE_SPACE = r"[ \t\n\x0B\f\r]*"
-_DATE = rf"^{_WHITE_SPACE}([0-9]{{4}}[-/][0-9]{{1,2}}[-/][0-9]{{1,2}})([ T][0-9]{{2}}(:[0-9]{{2}}){{1,2}})?{_WHITE_SPACE}$"
+_DAY = "[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}"
+_TIME = "[0-9]{2}(:[0-9]{2}){1,2}"
+_DATE = rf"^{_WHITE_SPACE}({_DAY})([ T]{_TIME})?{_WHITE_SPACE}$"
 _NUMBER = rf"(?i)^{_WHITE_SPACE}([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan){_WHITE_SPACE}$"
 
 TEXT_FUNCTIONS = {
@@ -30,7 +32,8 @@ _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 def statements(*more_folders: Path) -> dict[str, str]:
     """Every statement by name, each complete with the ones that it selects from."""
     folders = [*Path(__file__).parent.glob("*/sql"), *more_folders]
-    texts = {file.stem: _expanded(file.read_text(encoding="utf-8")) for folder in folders for file in folder.glob("*.sql")}
+    files = [file for folder in folders for file in folder.glob("*.sql")]
+    texts = {file.stem: _expanded(file.read_text(encoding="utf-8")) for file in files}
     return {name: _with_sources(name, texts) for name in sorted(texts)}
 
 
@@ -45,5 +48,6 @@ def _with_sources(name: str, texts: dict[str, str]) -> str:
         current = pending.pop()
         needs[current] = [source for source in _SOURCE.findall(texts[current]) if source in texts and source != current]
         pending.extend(source for source in needs[current] if source not in needs)
-    sources = [f"{source} AS (\n{texts[source]}\n)" for source in TopologicalSorter(needs).static_order() if source != name]
+    in_order = TopologicalSorter(needs).static_order()
+    sources = [f"{source} AS (\n{texts[source]}\n)" for source in in_order if source != name]
     return "WITH " + ",\n".join(sources) + f"\nSELECT * FROM (\n{texts[name]}\n)" if sources else texts[name]

@@ -26,7 +26,9 @@ POSTAL_INVALID = Defect(
 BIRTH_IN_FUTURE = Defect(
     "client_dob_future", 7, "date_of_birth", replaced_by(FUTURE_BIRTH_DATE), caught_by="client_dob_not_future"
 )
-DUPLICATE_CLIENT = Defect("client_duplicate_id", 12, "first_name", upper_cased, on_copy=True, caught_by="client_id_unique")
+DUPLICATE_CLIENT = Defect(
+    "client_duplicate_id", 12, "first_name", upper_cased, on_copy=True, caught_by="client_id_unique"
+)
 CURRENCY_SWAP = Defect(
     "holding_currency_mismatch",
     22,
@@ -40,7 +42,8 @@ CLIENT_DEFECTS = (EMAIL_NULL, NAME_FORMATTING, POSTAL_INVALID, BIRTH_IN_FUTURE,
 
 
 def orphaned(missing_client_id: str = MISSING_CLIENT_ID) -> Defect:
-    return Defect("holding_orphan_client", 15, "client_id", replaced_by(missing_client_id), caught_by="holding_client_fk")
+    disowned = replaced_by(missing_client_id)
+    return Defect("holding_orphan_client", 15, "client_id", disowned, caught_by="holding_client_fk")
 
 
 def holding_defects(missing_client_id: str = MISSING_CLIENT_ID) -> tuple[Defect, ...]:

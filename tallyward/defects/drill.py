@@ -16,6 +16,7 @@ from tallyward.operators.sampling import DEFAULT_SEED
 from tallyward.plans.models import build
 from tallyward.session import in_parallel
 from tallyward.sources.files import write_csv, write_json
+from tallyward.sources.filesystem import qualified
 from tallyward.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,7 @@ def run_drill(
     Findings that were not planted are split into those that the real warehouse has too, and the rest.
     The results and the manifest are stored in the twin. The real warehouse is only read.
     """
-    if drill_root.rstrip("/") == real.root:
+    if qualified(real.spark, drill_root) == qualified(real.spark, real.root):
         raise ValueError("a drill needs a folder of its own")
     untouched = {name: real.path(name) for name in ("raw.advisors", "raw.fx_usdcad", "raw.prices")}
     twin = Warehouse(real.spark, drill_root, external=untouched)

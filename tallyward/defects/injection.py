@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.parsing import parse_integer
-from tallyward.functions.text import trimmed
-from tallyward.operators.reshape import stack
-from tallyward.operators.sampling import DEFAULT_SEED, pick_exactly
+from tallyward.functions.text import null_if_empty, trimmed
+from tallyward.operators.sampling import DEFAULT_SEED, pick_distinct
 from tallyward.operators.skew import lookup_join
-from tallyward.sources.scratch import materialize
 
 # Gives the broken value from the present one and from the number of the pick.
 Corruption = Callable[[Column, Column], Column]
@@ -60,22 +58,18 @@ def swapped(one: str, other: str) -> Corruption:
 
 def pick_keys(rows: DataFrame, key: str, defects: Sequence[Defect], seed: int = DEFAULT_SEED) -> DataFrame:
     """The manifest: ``defect``, ``defect_key`` and ``pick_no``. Each defect draws its keys independently."""
-    candidates = rows.select(trimmed(key).alias("defect_key")).distinct().where(F.col("defect_key") != "")
-    picks = [
-        pick_exactly(candidates, "defect_key", defect.count, label=defect.name, seed=seed).select(
-            F.lit(defect.name).alias("defect"), "defect_key", "pick_no"
-        )
-        for defect in defects
-    ]
-    return stack(picks)
+    counts = {defect.name: defect.count for defect in defects}
+    return pick_distinct(rows, null_if_empty(trimmed(key)), counts, seed).toDF("defect", "defect_key", "pick_no")
 
 
-def inject(rows: DataFrame, key: str, defects: Sequence[Defect], seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+def inject(
+    rows: DataFrame, key: str, defects: Sequence[Defect], seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
     """Return the corrupted rows and their manifest. All other values stay exactly as given.
 
     Defects apply in the order given, in a single pass, so a copy inherits the defects listed before it.
     """
-    manifest = materialize(pick_keys(rows, key, defects, seed))
+    manifest = pick_keys(rows, key, defects, seed)
     picks = manifest.groupBy(F.col("defect_key").alias("_key")).agg(
         F.map_from_entries(F.collect_list(F.struct("defect", "pick_no"))).alias("_picks")
     )
@@ -84,7 +78,8 @@ def inject(rows: DataFrame, key: str, defects: Sequence[Defect], seed: int = DEF
         pick_no, value = F.try_element_at("_picks", F.lit(defect.name)), F.col(defect.column)
         hit = pick_no.isNotNull()
         if defect.on_copy:
-            result = result.withColumn("_is_copy", F.explode(F.when(hit, F.lit([False, True])).otherwise(F.lit([False]))))
+            versions = F.when(hit, F.lit([False, True])).otherwise(F.lit([False]))
+            result = result.withColumn("_is_copy", F.explode(versions))
             hit = F.col("_is_copy")
         result = result.withColumn(defect.column, F.when(hit, defect.corrupt(value, pick_no)).otherwise(value))
     return result.select(*rows.columns), manifest

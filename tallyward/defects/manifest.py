@@ -47,7 +47,9 @@ def compare_keys(key_sets: Mapping[str, DataFrame], tallies: Mapping[str, Column
     A condition sees one boolean per named set, which says whether the key is in it. The sets are stacked
     and grouped rather than joined, so repeated keys collapse before the one shuffle.
     """
-    members = stack(keys.select("defect", "defect_key", F.lit(name).alias("key_set")) for name, keys in key_sets.items())
+    members = stack(
+        keys.select("defect", "defect_key", F.lit(name).alias("key_set")) for name, keys in key_sets.items()
+    )
     counts = (
         members.where(F.col("defect").isin(*CHECK_FOR_DEFECT) & F.col("defect_key").isNotNull())
         .groupBy("defect", "defect_key")

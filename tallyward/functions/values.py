@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def commonest(value: Column, count: int, tracked: int) -> Column:
+    """About the ``count`` most frequent values, each an ``item`` with its ``count``, from a sketch of fixed size."""
+    return F.call_function("approx_top_k", value, F.lit(count), F.lit(tracked))
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part`` over ``whole``, or null unless the whole is above zero."""
     return F.when(whole > 0, F.try_divide(part, whole))
@@ -43,6 +49,12 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def is_on_days(column: str, days: Collection[date]) -> Column:
+    """Like ``isin``, which would make several calls to the JVM for each of hundreds of days."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)
+
+
 def prefixed_id(number: Column, prefix: str, width: int) -> Column:
     """Format ids like ``H000001``. A number wider than ``width`` is never cut."""
     digits = number.cast("string")

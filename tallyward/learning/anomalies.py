@@ -19,7 +19,11 @@ IDENTITY = ("holding_id", "client_id", "ticker", "as_of_date", "quantity", "mark
 
 # Per group column: the reason to report, and the measure that it compares.
 COMPARISONS = {
-    "ticker": {"cost_for_security": "log_cost", "price_for_security": "log_price", "quantity_for_security": "log_shares"},
+    "ticker": {
+        "cost_for_security": "log_cost",
+        "price_for_security": "log_price",
+        "quantity_for_security": "log_shares",
+    },
     "advisor_id": {"value_for_peers": "log_value"},
 }
 CLIENT_REASON = "value_for_client"
@@ -52,7 +56,9 @@ def anomaly_scores(fact: DataFrame, clients: DataFrame) -> DataFrame:
     compared = lookup_join(measured, _client_moments(measured), ["client_id"])
     z_scores = {CLIENT_REASON: _against_own_other_holdings()}
     for group, measures in COMPARISONS.items():
-        quartiles = measured.groupBy(group).agg(*[_quartiles(measure).alias(name) for name, measure in measures.items()])
+        sketches = [_quartiles(measure).alias(name) for name, measure in measures.items()]
+        # Written down, so that the join can go by their true size.
+        quartiles = materialize(measured.groupBy(group).agg(*sketches))
         compared = lookup_join(compared, quartiles, [group], keys_from=measured)
         z_scores.update({name: _against_quartiles(measure, F.col(name)) for name, measure in measures.items()})
 

@@ -61,8 +61,12 @@ def assign_segments(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
     distances: dict[int, Column] = defaultdict(lambda: F.lit(0.0))
     for segment, name, centre, mean, deviation in sorted(warehouse.read(MODEL).collect()):
         distances[segment] += (_standardised(name, mean, deviation) - centre) ** 2
-    choices = [F.struct(distance.alias("distance"), F.lit(segment).alias("segment")) for segment, distance in distances.items()]
-    return clients.withColumn("segment", F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int"))
+    if not distances:
+        return clients.withColumn("segment", F.lit(None).cast("int"))
+    choices = [
+        F.struct(distance.alias("distance"), F.lit(segment).alias("segment")) for segment, distance in distances.items()
+    ]
+    return clients.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
 
 def segment_clients(warehouse: Warehouse, aum: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyward.operators import ordering, timeseries
 from tallyward.plans.models import LiveModels
 from tallyward.plans.staging import typed_rates
 from tallyward.sources.feed import USD_CAD_SERIES
-from tallyward.sources.inputs import read_input
+from tallyward.sources.inputs import read_documents, read_input
 
 
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def price_return_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_all_series_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily, gap-filled series for every currency pair in the stored feed answers."""
-    return rates.all_series_filled(read_input(spark, data_dir, "fx_payloads"))
+    return rates.all_series_filled(read_documents(spark, data_dir, "fx_payloads"))
 
 
 def fx_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the feed changed a rate that it had already published."""
-    return rates.revisions(read_input(spark, data_dir, "fx_payloads"))
+    return rates.revisions(read_documents(spark, data_dir, "fx_payloads"))
 
 
 def fx_staleness_by_holding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,11 @@ def revisions(payloads: DataFrame) -> DataFrame:
     """Each time that the feed gave a day another rate than it had given last."""
     rates = feed.dated_rates(payloads).where(is_finite("usd_cad")).withColumnRenamed("usd_cad", "new_rate")
     compared = with_preceding(
-        rates, ["rate_date"], feed.PUBLICATION_ORDER, lambda window: {"old_rate": F.lag("new_rate").over(window)}, reach=1
+        rates,
+        ["rate_date"],
+        feed.PUBLICATION_ORDER,
+        lambda window: {"old_rate": F.lag("new_rate").over(window)},
+        reach=1,
     )
     changes = compared.where(F.col("old_rate") != F.col("new_rate"))
     return number_rows(changes, feed.PUBLICATION_ORDER, "revision_no", by=["rate_date"]).select(

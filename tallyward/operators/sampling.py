@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import nulls_last
+from tallyward.sources.scratch import materialize
 
 DEFAULT_SEED = 20260919
 
 _HASH_BUCKETS = 1_000_000
+_MD5_VALUES = 16**32
+# How many times more keys than needed a draw expects to look at.
+_OVERDRAW = 100
 
 
 def pick_exactly(
@@ -26,13 +30,33 @@ def pick_exactly(
     order = nulls_last(["_draw", *(ties or [key])])
     drawn = (
         rows.where(F.col(key).isNotNull())
-        .withColumn("_draw", F.md5(F.concat(F.lit(f"{seed}:{label}:"), F.col(key).cast("string"))))
+        .withColumn("_draw", _draw(seed, F.lit(label), key))
         .orderBy(*order)
         .limit(k)
     )
     return drawn.select(F.row_number().over(Window.orderBy(*order)).alias("pick_no"), *rows.columns)
 
 
+def pick_distinct(rows: DataFrame, key: Column, counts: Mapping[str, int], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw ``counts[label]`` distinct non-null keys for each label, as ``label``, ``key`` and ``pick_no``.
+
+    The order is that of ``pick_exactly``. Hashes are uniform, so all winners lie below a bound that the
+    table's size predicts, and only the few keys below it are shuffled. If repeated keys leave too few
+    there, the bound is raised and the draw repeated, so the result never depends on it.
+    """
+    labels = [F.struct(F.lit(label).alias("label"), F.lit(count).alias("wanted")) for label, count in counts.items()]
+    keys = rows.select(key.alias("key")).select("key", F.inline(F.array(*labels)))
+    draws = keys.withColumn("draw", _draw(seed, F.col("label"), "key"))
+    pick_no = F.row_number().over(Window.partitionBy("label").orderBy("draw", "key"))
+    bound = _MD5_VALUES * max(1, *counts.values()) // max(1, rows.count())
+    while True:
+        bound = min(bound * _OVERDRAW, _MD5_VALUES)
+        lowest = draws.where(F.col("draw") <= f"{bound - 1:032x}").distinct().withColumn("pick_no", pick_no)
+        picks = materialize(lowest.where(F.col("pick_no") <= F.col("wanted")).select("label", "key", "pick_no"))
+        if bound == _MD5_VALUES or picks.count() == sum(counts.values()):
+            return picks
+
+
 def sample_file_rows(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each row of a Parquet scan with probability ``fraction``; repeats are drawn independently.
 
@@ -41,3 +65,7 @@ def sample_file_rows(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED)
     origin: Column = rows.metadataColumn("_metadata")
     draw = F.pmod(F.xxhash64(F.lit(seed), origin["file_name"], origin["row_index"]), F.lit(_HASH_BUCKETS))
     return rows.where(draw < round(fraction * _HASH_BUCKETS))
+
+
+def _draw(seed: int, label: Column, key: str) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), label, F.lit(":"), F.col(key).cast("string")))

@@ -40,18 +40,16 @@ def pairs_within_two_edits(
     shorter = _signatures(members, "shorter", probing=False)
     longer = _signatures(members, "longer", probing=True)
 
-    distance = F.levenshtein("shorter.text", "longer.text", MAX_EDITS)
     # Equally long texts find each other from both sides; the key settles which of them probes.
-    in_order = F.struct(F.length("shorter.text").alias("n"), "shorter.key") < F.struct(
-        F.length("longer.text").alias("n"), "longer.key"
-    )
+    in_order = (F.col("longer_growth") > 0) | (F.col("shorter_key") < F.col("longer_key"))
+    distance = F.when(in_order, F.levenshtein("shorter_text", "longer_text", MAX_EDITS))
     return (
         # The planner does not see that signatures multiply the rows, and must not broadcast them.
-        longer.join(shorter.hint("merge"), "signature")
-        .where(in_order & (F.col("shorter.block") == F.col("longer.block")) & (distance >= 0))
+        longer.join(shorter.hint("merge"), ["signature", "block"])
+        .where(distance >= 0)
         .select(
-            F.least("shorter.key", "longer.key").alias(f"{key}_a"),
-            F.greatest("shorter.key", "longer.key").alias(f"{key}_b"),
+            F.least("shorter_key", "longer_key").alias(f"{key}_a"),
+            F.greatest("shorter_key", "longer_key").alias(f"{key}_b"),
             distance.alias("distance"),
         )
         .distinct()
@@ -87,6 +85,7 @@ def _signatures(members: DataFrame, name: str, probing: bool) -> DataFrame:
         .where(length >= 0)
         .select(
             F.xxhash64("block", length, first, second, head, middle, tail).alias("signature"),
-            F.struct("key", "text", "block").alias(name),
+            "block",
+            *[F.col(column).alias(f"{name}_{column}") for column in ("key", "text", "growth")],
         )
     )

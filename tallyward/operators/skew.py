@@ -17,10 +17,11 @@ DEFAULT_HOT_GROUP_ROWS = 200_000
 
 # Each group beyond the largest thousand holds under a thousandth of the rows.
 MAX_HOT_GROUPS = 1_000
-MAX_SALTS = 256
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 _STORED_BYTES_PER_ROW = 32
+# By default, Spark cuts files no finer than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -33,6 +34,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a scan out to all cores if it is too small on disk to occupy them. A larger one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate on ``keys`` that is true in oversized groups, or None if there are none.
 
@@ -82,7 +89,7 @@ def lookup_join(
 
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"{list(keys)} must have the same types on both sides of a salted join")
-    salts = min(MAX_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Unlike a random salt, the partition number is the same when a lost task is run again.
     dealt = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(hot, salts - 1).otherwise(0)

@@ -75,8 +75,7 @@ def refresh_rate_file(payloads: DataFrame, folder: str, cached: DataFrame | None
     the snapshot ``cached`` if one is given, and is otherwise left as it is.
     """
     spark = payloads.sparkSession
-    usable = feed.with_usable_flag(payloads).where("usable")
-    payload_id = usable.agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id"))).first()[0]
+    payload_id = feed.newest_usable_id(payloads)
     path = csv_path(folder, RATE_FILE)
     if payload_id is not None:
         answer = feed.flatten(payloads.where(F.col("payload_id") == payload_id))

@@ -1,4 +1,4 @@
-"""The marts layer: reports that are stored after a load, from the staging and core tables that it left."""
+"""The marts layer: reports that are stored after a load, from the tables and check history that it left."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from tallyward.market import prices
+from tallyward.clients import duplicates
+from tallyward.learning.anomalies import anomaly_scores
+from tallyward.market import prices, rates
 from tallyward.plans.models import (
     DIM_ADVISOR,
     DIM_CLIENT,
     FCT_HOLDING,
+    STG_CLIENTS,
     STG_FX,
     STG_HOLDINGS,
     STG_PRICES,
@@ -19,7 +22,8 @@ from tallyward.plans.models import (
 )
 from tallyward.portfolio import assets, positions
 from tallyward.portfolio.assets import CLIENT_AUM
-from tallyward.quality import audits
+from tallyward.quality import audits, estimates, history
+from tallyward.quality.runner import HISTORY
 from tallyward.sources.warehouse import Warehouse
 
 STATEMENTS = Model(CLIENT_AUM, assets.client_aum, (FCT_HOLDING, DIM_CLIENT))
@@ -36,6 +40,15 @@ def reports(today: date) -> tuple[Model, ...]:
         Model("marts.ticker_exposure", assets.ticker_exposure, (FCT_HOLDING,)),
         Model("marts.position_changes", positions.position_changes, (STG_HOLDINGS,)),
         Model("marts.daily_firm_aum", positions.daily_firm_value, (STG_HOLDINGS, STG_PRICES, STG_FX)),
+        Model("marts.holdings_asof_valuation", positions.value_at_latest_close, (STG_HOLDINGS, STG_PRICES, STG_FX)),
+        Model("marts.approx_distinct_holders", assets.estimated_holders, (STG_HOLDINGS,)),
+        Model("marts.approx_value_quantiles", estimates.value_quantiles, (FCT_HOLDING,)),
+        Model("marts.duplicate_client_conflicts", duplicates.record_conflicts, (STG_CLIENTS,)),
+        Model("marts.client_near_duplicates", duplicates.near_duplicates, (DIM_CLIENT,)),
+        Model("marts.client_identity_clusters", duplicates.identity_clusters, (DIM_CLIENT,)),
+        Model("marts.fx_staleness_by_holding", rates.holdings_on_stale_rates, (STG_HOLDINGS, STG_FX)),
+        Model("marts.price_forward_fill", prices.filled_prices, (STG_PRICES,)),
+        Model("marts.price_return_clipping", prices.return_bounds, (STG_PRICES,)),
         Model("marts.price_gap_runs", prices.gap_runs, (STG_PRICES, STG_FX)),
         Model("marts.stale_price_runs", prices.stale_runs, (STG_PRICES,)),
         Model("marts.price_jump_outliers", prices.jump_outliers, (STG_PRICES,)),
@@ -49,6 +62,11 @@ def reports(today: date) -> tuple[Model, ...]:
             partial(audits.advisor_scorecard, today=today),
             (FCT_HOLDING, DIM_CLIENT, DIM_ADVISOR),
         ),
+        Model("marts.holding_anomaly_scores", anomaly_scores, (FCT_HOLDING, DIM_CLIENT)),
+        Model("marts.dq_run_summary", history.run_summaries, (HISTORY,)),
+        Model("marts.dq_weekly_trend", history.weekly_trend, (HISTORY,)),
+        Model("marts.dq_incidents", history.incidents, (HISTORY,)),
+        Model("marts.dq_count_spikes", history.count_spikes, (HISTORY,)),
     )
 
 

@@ -16,7 +16,7 @@ from tallyward.plans.models import LiveModels
 from tallyward.plans.restatement import restate_fact
 from tallyward.plans.sql_models import EXAMPLE_MODELS, run_sql_models
 from tallyward.sources.files import read_csv
-from tallyward.sources.inputs import read_input
+from tallyward.sources.inputs import read_documents, read_input
 from tallyward.sources.scratch import scratch_folder
 from tallyward.sources.warehouse import Warehouse, describe_tables
 
@@ -88,21 +88,20 @@ def dim_client_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client dimension after delivered files were merged in, with what happened to each row."""
     live, warehouse = LiveModels(spark, data_dir), Warehouse.scratch(spark)
     warehouse.replace(models.DIM_CLIENT, live.dim_client)
-    return upserts.upsert_clients(warehouse, live.input("csv_files"))
+    return upserts.upsert_clients(warehouse, read_documents(spark, data_dir, "csv_files"))
 
 
 def fx_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table after all feed answers were merged in, with what happened to each day."""
     live, warehouse = LiveModels(spark, data_dir), Warehouse.scratch(spark)
     warehouse.replace(upserts.FX_RATES, upserts.published_rates(live.stg_fx))
-    return upserts.upsert_rates(warehouse, live.input("fx_payloads"))
+    return upserts.upsert_rates(warehouse, read_documents(spark, data_dir, "fx_payloads"))
 
 
 def fact_fx_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the stored fact table with the feed's revised rates, and report each affected day."""
     warehouse = models.build(Warehouse.scratch(spark, data_dir), partition_fact=True)
-    warehouse.replace(upserts.FX_RATES, upserts.published_rates(warehouse.read(models.STG_FX)))
-    upserts.upsert_rates(warehouse, read_input(spark, data_dir, "fx_payloads"))
+    upserts.upsert_rates(warehouse, read_documents(spark, data_dir, "fx_payloads"))
     return restate_fact(warehouse, warehouse.read(upserts.FX_RATES))
 
 

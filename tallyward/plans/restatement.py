@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.values import finite, total
+from tallyward.functions.values import finite, is_on_days, total
 from tallyward.plans.core import fct_holding
 from tallyward.plans.models import DIM_CLIENT, FCT_HOLDING, STG_FX, STG_HOLDINGS, STG_PRICES
 from tallyward.plans.staging import daily_rates
-from tallyward.sources.filesystem import list_names
 from tallyward.sources.scratch import materialize
 from tallyward.sources.warehouse import Warehouse
 
@@ -27,21 +26,22 @@ def restate_fact(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     The fact table must be partitioned by day; other days' files are neither read nor written. The rate
     series is replaced last, so a restatement that dies is finished by running it again.
     """
-    if any(not name.startswith("as_of_date=") for name in list_names(warehouse.spark, warehouse.path(FCT_HOLDING))):
+    if not warehouse.is_partitioned(FCT_HOLDING, "as_of_date"):
         raise ValueError(f"{FCT_HOLDING} must be built with partition_fact before it can be restated")
     rates = materialize(daily_rates(observations))
     # The calendar bounds this list. As literals, the days prune the fact table's partitions.
     days = [row.rate_date for row in changed_days(warehouse.read(STG_FX), rates).collect()]
-    affected = F.col("as_of_date").isin(days)
+    affected = is_on_days("as_of_date", days)
 
-    before = materialize(_day_totals(warehouse.read(FCT_HOLDING).where(affected), "before"))
+    fact = warehouse.read(FCT_HOLDING)
+    before = materialize(_day_totals(fact.where(affected), "before"))
     if days:
         holdings = warehouse.read(STG_HOLDINGS).where(affected)
-        prices = warehouse.read(STG_PRICES).where(F.col("price_date").isin(days))
+        prices = warehouse.read(STG_PRICES).where(is_on_days("price_date", days))
         restated = fct_holding(holdings, rates, prices, warehouse.read(DIM_CLIENT))
-        warehouse.replace_partitions(FCT_HOLDING, restated, "as_of_date")
+        fact = warehouse.replace_partitions(FCT_HOLDING, restated, "as_of_date")
         warehouse.replace(STG_FX, rates)
-    after = _day_totals(warehouse.read(FCT_HOLDING).where(affected), "after")
+    after = _day_totals(fact.where(affected), "after")
     return before.join(after, "as_of_date").select(
         "as_of_date", "rows_before", "rows_after", "value_before_cad", "value_after_cad"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.plans import core, landing, staging
 from tallyward.plans.models import LiveModels
 from tallyward.sources import feed
-from tallyward.sources.inputs import read_input
+from tallyward.sources.inputs import read_documents, read_input
 
 
 def clients_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,14 @@ def holdings_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable rate observation, from the snapshot and from the stored feed answers."""
     snapshot = staging.typed_rates(read_input(spark, data_dir, "raw_fx_usdcad"))
-    return snapshot.unionByName(feed.dated_rates(read_input(spark, data_dir, "fx_payloads")).select(*snapshot.columns))
+    fetched = feed.dated_rates(read_documents(spark, data_dir, "fx_payloads"))
+    return snapshot.unionByName(fetched.select(*snapshot.columns))
 
 
 def series_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's observations in the order in which a rate file is written."""
-    return landing.in_date_order(feed.flatten(read_input(spark, data_dir, "fx_payloads")).select("rate_date", "usd_cad"))
+    observations = feed.flatten(read_documents(spark, data_dir, "fx_payloads"))
+    return landing.in_date_order(observations.select("rate_date", "usd_cad"))
 
 
 def postal_code_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.plans.core import CLIENT_COLUMNS, surviving_clients
-from tallyward.plans.models import DIM_CLIENT
+from tallyward.plans.models import DIM_CLIENT, STG_FX
 from tallyward.plans.staging import clean_clients
 from tallyward.sources import feed
 from tallyward.sources.deliveries import CLIENT_REJECTS, accepted_records, files_named, rejected_records
 from tallyward.sources.inputs import RAW_COLUMNS
+from tallyward.sources.scratch import materialize
 from tallyward.sources.warehouse import Warehouse
 
 FX_RATES = "core.fx_rates"
@@ -21,12 +22,24 @@ UNCHANGED = "unchanged"
 
 
 def merge_clients(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The dimension after cleaned ``incoming`` records compete with the stored ones, by quality alone."""
+    """The dimension after cleaned ``incoming`` records compete with the stored ones, by quality alone.
+
+    Only the delivered ids are ranked again. They are written down first, so that Spark knows their size
+    and a small delivery does not shuffle the dimension.
+    """
+    challengers = materialize(surviving_clients(incoming))
+    delivered = challengers.select(F.col("client_id").alias("delivered_id"))
+    same_id = F.col("client_id").eqNullSafe(F.col("delivered_id"))
+    untouched = stored.join(delivered, same_id, "left_anti").withColumn("merge_action", F.lit(UNCHANGED))
+
     record = F.struct(*CLIENT_COLUMNS[1:])
-    candidates = stored.withColumn("_stored", record).unionByName(incoming, allowMissingColumns=True)
-    merged = surviving_clients(candidates, F.any_value("_stored", ignoreNulls=True).alias("_stored"))
+    holders = stored.join(delivered, same_id, "left_semi").withColumn("_stored", record)
+    winners = surviving_clients(
+        holders.unionByName(challengers, allowMissingColumns=True),
+        F.any_value("_stored", ignoreNulls=True).alias("_stored"),
+    )
     action = _action(F.col("_stored").isNull(), F.col("_stored") != record)
-    return merged.select(*CLIENT_COLUMNS, action)
+    return winners.select(*CLIENT_COLUMNS, action).unionByName(untouched)
 
 
 def merge_rates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -52,7 +65,12 @@ def upsert_clients(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def upsert_rates(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Merge all answers of the feed into the stored rate table; the latest word on a day holds."""
+    """Merge all answers of the feed into the stored rate table; the latest word on a day holds.
+
+    The first merge starts the table from the published days of the staged series.
+    """
+    if not warehouse.exists(FX_RATES) and not warehouse.exists(_journal(FX_RATES)):
+        warehouse.replace(FX_RATES, published_rates(warehouse.read(STG_FX)))
     incoming = feed.latest_per_day(feed.dated_rates(payloads))
     return _upsert(warehouse, FX_RATES, ("rate_date", "usd_cad"), lambda stored: merge_rates(stored, incoming))
 
@@ -61,6 +79,10 @@ def _action(is_new: Column, differs: Column) -> Column:
     return F.when(is_new, "inserted").when(differs, "updated").otherwise(UNCHANGED).alias("merge_action")
 
 
+def _journal(name: str) -> str:
+    return f"{name}_last_merge"
+
+
 def _upsert(
     warehouse: Warehouse, name: str, columns: tuple[str, ...], merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -69,7 +91,7 @@ def _upsert(
     Parquet cannot be updated in place. The outcome is stored beside the table first, so one complete
     copy exists at all times, and a merge that died while replacing the table recovers from that copy.
     """
-    journal = f"{name}_last_merge"
+    journal = _journal(name)
     if not warehouse.exists(name) and warehouse.exists(journal):
         warehouse.replace(name, warehouse.read(journal).select(*columns))
     merged = warehouse.replace(journal, merge(warehouse.read(name)))

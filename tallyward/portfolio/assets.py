@@ -112,7 +112,11 @@ def by_province_and_age(aum: DataFrame, clients: DataFrame, today: date) -> Data
             null_if_empty(F.upper("province")).alias("province"),
             age_band(F.col("date_of_birth"), today).alias("age_band"),
         )
-        .agg(F.count("*").alias("clients"), F.count("aum_cad").alias("invested_clients"), total("aum_cad").alias("aum_cad"))
+        .agg(
+            F.count("*").alias("clients"),
+            F.count("aum_cad").alias("invested_clients"),
+            total("aum_cad").alias("aum_cad"),
+        )
     )
 
 
@@ -141,11 +145,12 @@ def estimated_holders(holdings: DataFrame) -> DataFrame:
 
     The overall figure merges the monthly sketches, so the holdings are read once and never shuffled.
     """
+    # Hashing first lets the empty id count, which the sketch would skip.
+    sketch = F.hll_sketch_agg(F.xxhash64("client_id"), SKETCH_PRECISION)
     monthly = (
         holdings.dropna(subset=["ticker", "client_id", "as_of_date"])
         .groupBy("ticker", F.trunc("as_of_date", "month").alias("month_start"))
-        # Hashing first lets the empty id count, which the sketch would skip.
-        .agg(F.count("*").alias("holdings"), F.hll_sketch_agg(F.xxhash64("client_id"), SKETCH_PRECISION).alias("sketch"))
+        .agg(F.count("*").alias("holdings"), sketch.alias("sketch"))
     )
     return monthly.groupingSets([["ticker", "month_start"], ["ticker"]], "ticker", "month_start").agg(
         F.sum("holdings").alias("holdings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_holders")

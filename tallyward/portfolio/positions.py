@@ -9,7 +9,7 @@ from tallyward.functions.domain import FOREIGN_CURRENCY, HOME_CURRENCY, in_home_
 from tallyward.functions.values import is_finite, total
 from tallyward.market.prices import filled_prices
 from tallyward.operators.skew import lookup_join
-from tallyward.operators.timeseries import each_day
+from tallyward.operators.timeseries import each_day, join_calendar
 from tallyward.plans.core import with_market_values, with_rate
 from tallyward.sources.scratch import materialize
 
@@ -43,11 +43,12 @@ def value_at_latest_close(holdings: DataFrame, prices: DataFrame, rates: DataFra
 def position_changes(holdings: DataFrame) -> DataFrame:
     """The positions that were opened, closed, increased or reduced since each client's previous statement.
 
-    Every lot counts towards its own statement and, as the previous quantity, towards the next one. Summing
-    both finds positions that only one side has, without an outer join.
+    Every position counts towards its own statement and, as the previous quantity, towards the next one.
+    Summing both finds positions that only one side has, without an outer join.
     """
-    lots = holdings.dropna(subset=["client_id", "ticker", "quantity", "as_of_date"])
-    statements = lots.select("client_id", "as_of_date").distinct()
+    totals = holdings.distinct().groupBy("client_id", "as_of_date", "ticker").agg(F.sum("quantity").alias("quantity"))
+    positions = materialize(totals).dropna()
+    statements = positions.select("client_id", "as_of_date").distinct()
     neighbours = statements.select(
         "client_id",
         "as_of_date",
@@ -63,12 +64,12 @@ def position_changes(holdings: DataFrame) -> DataFrame:
             quantity.alias("quantity"),
         )
 
-    held, none = F.col("quantity"), F.lit(0)
+    held, none = F.col("quantity"), F.lit(0).cast("long")
     sides = F.array(comparison("as_of_date", "before", held, none), comparison("after", "as_of_date", none, held))
     now, before = F.col("quantity"), F.col("previous_quantity")
     kind = F.when(before == 0, "opened").when(now == 0, "closed").when(now > before, "increased").otherwise("reduced")
     return (
-        lookup_join(lots.distinct(), neighbours, ["client_id", "as_of_date"], "inner", keys_from=lots)
+        lookup_join(positions, neighbours, ["client_id", "as_of_date"], "inner")
         .select("client_id", "ticker", F.inline(sides))
         .dropna(subset=["as_of_date", "previous_date"])
         .groupBy("client_id", "as_of_date", "ticker", "previous_date")
@@ -88,21 +89,21 @@ def daily_firm_value(holdings: DataFrame, prices: DataFrame, rates: DataFrame) -
     calendar = rates.select(F.col("rate_date").alias("value_date"), "usd_cad").distinct()
     in_order = Window.partitionBy("ticker", "currency").orderBy("since")
     measures = ("positions", "counted", "quantity")
+    first_day, last_day = (calendar.agg(bound("value_date")).scalar() for bound in (F.min, F.max))
     levels = _position_deltas(holdings).select(
         "ticker",
         "currency",
         *[F.sum(name).over(in_order).alias(name) for name in measures],
-        F.greatest("since", calendar.agg(F.min("value_date")).scalar()).alias("first"),
-        F.least(F.date_sub(F.lead("since").over(in_order), 1), calendar.agg(F.max("value_date")).scalar()).alias("last"),
+        F.greatest("since", first_day).alias("first"),
+        F.least(F.date_sub(F.lead("since").over(in_order), 1), last_day).alias("last"),
     )
     closes = filled_prices(prices).select("ticker", F.col("price_date").alias("value_date"), "close_price")
     unit_value = in_home_currency(F.col("close_price"), F.col("currency"), F.col("usd_cad"))
+    held = each_day(levels.where(F.col("positions") > 0), F.col("first"), F.col("last"), "value_date")
+    # The planner does not see that filling multiplies the prices, and must not broadcast them.
+    priced = held.join(closes.hint("merge"), ["ticker", "value_date"], "left")
     days = (
-        each_day(levels.where(F.col("positions") > 0), F.col("first"), F.col("last"), "value_date")
-        # The planner does not see that filling multiplies the prices, and must not broadcast them.
-        .join(closes.hint("merge"), ["ticker", "value_date"], "left")
-        # At most one row per calendar day.
-        .join(F.broadcast(calendar), "value_date")
+        join_calendar(priced, calendar, "value_date")
         .groupBy("value_date")
         .agg(
             F.sum("positions").alias("positions"),
@@ -115,8 +116,7 @@ def daily_firm_value(holdings: DataFrame, prices: DataFrame, rates: DataFrame) -
 
 def _position_deltas(holdings: DataFrame) -> DataFrame:
     """By how much the firm's rows, rows with a quantity, and quantity change per security and day."""
-    lots = holdings.dropna(subset=["client_id", "as_of_date"])
-    statements = lots.select("client_id", "as_of_date").distinct()
+    statements = holdings.select("client_id", "as_of_date").distinct()
     lifetimes = statements.withColumn("until", F.lead("as_of_date").over(_statement_order()))
     moves = F.array(
         F.struct(F.col("as_of_date").alias("since"), F.lit(1).alias("sign")),
@@ -125,7 +125,7 @@ def _position_deltas(holdings: DataFrame) -> DataFrame:
     valued_in = F.when(F.col("currency").isin(HOME_CURRENCY, FOREIGN_CURRENCY), F.col("currency"))
     sign = F.col("sign").cast("long")
     return (
-        lookup_join(lots, lifetimes, ["client_id", "as_of_date"], "inner")
+        lookup_join(holdings, lifetimes, ["client_id", "as_of_date"], "inner")
         .select("ticker", valued_in.alias("currency"), "quantity", F.inline(moves))
         .dropna(subset="since")
         .groupBy("ticker", "currency", "since")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.domain import FOREIGN_CURRENCY, HOME_CURRENCY, in_home_currency
 from tallyward.functions.values import finite, is_finite, share, total
 from tallyward.operators.skew import lookup_join
+from tallyward.operators.timeseries import join_calendar
 from tallyward.plans.core import with_orphan_flag
 from tallyward.quality.checks import standard_checks
 from tallyward.sources.scratch import materialize
@@ -33,7 +34,8 @@ def reconcile_layers(holdings: DataFrame, fact: DataFrame) -> DataFrame:
     both = totals(holdings, "staged").unionByName(totals(fact, "fact", valued), allowMissingColumns=True)
     measures = ("staged_rows", "fact_rows", "staged_quantity", "fact_quantity", "valued_rows")
     balanced = (F.col("staged_rows") == F.col("fact_rows")) & (F.col("staged_quantity") == F.col("fact_quantity"))
-    return both.groupBy("as_of_date").agg(*[total(name).alias(name) for name in measures]).withColumn("balanced", balanced)
+    days = both.groupBy("as_of_date").agg(*[total(name).alias(name) for name in measures])
+    return days.withColumn("balanced", balanced)
 
 
 def orphan_exposure(fact: DataFrame, clients: DataFrame) -> DataFrame:
@@ -102,9 +104,7 @@ def unvalued_causes(fact: DataFrame, prices: DataFrame) -> DataFrame:
         .otherwise("missing_rate")
     )
     return (
-        groups.join(listed, "ticker", "left")
-        # At most one row per calendar day.
-        .join(F.broadcast(open_days), "as_of_date", "left")
+        join_calendar(groups.join(listed, "ticker", "left"), open_days, "as_of_date", "left")
         .groupBy("as_of_date", F.coalesce("own_fault", market_fault).alias("cause"))
         .agg(F.sum("count").alias("holdings"), F.count_distinct("ticker").alias("tickers"))
     )
@@ -119,9 +119,7 @@ def join_fanout(holdings: DataFrame, prices: DataFrame, rates: DataFrame) -> Dat
     rated = rates.groupBy(F.col("rate_date").alias("as_of_date")).agg(F.count("*").alias("rate_rows"))
     copies = F.greatest("price_rows", F.lit(1)) * F.greatest("rate_rows", F.lit(1))
     return (
-        held.join(priced, ["ticker", "as_of_date"], "left")
-        # At most one row per calendar day.
-        .join(F.broadcast(rated), "as_of_date", "left")
+        join_calendar(held.join(priced, ["ticker", "as_of_date"], "left"), rated, "as_of_date", "left")
         .fillna(0)
         .where(copies > 1)
         .select(

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.values import is_finite
+from tallyward.functions.values import commonest, is_finite
 from tallyward.operators.sampling import DEFAULT_SEED, sample_file_rows
 from tallyward.plans.core import with_orphan_flag
 from tallyward.plans.staging import stg_holdings
@@ -32,7 +32,7 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], min_share: float =
     sketches = [
         F.struct(
             F.lit(column).alias("column_name"),
-            F.call_function("approx_top_k", F.col(column).cast("string"), F.lit(candidates), F.lit(tracked)).alias("top"),
+            commonest(F.col(column).cast("string"), candidates, tracked).alias("top"),
         )
         for column in columns
     ]

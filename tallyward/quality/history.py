@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import utc_date
@@ -81,13 +81,11 @@ def count_spikes(history: DataFrame, factor: float = 3, lookback: int = 10, min_
         .groupBy("check_name", "run_ts")
         .agg(F.max("failing_rows").alias("failing_rows"))
     )
-    recent = with_preceding(
-        runs,
-        ["check_name"],
-        ["run_ts"],
-        lambda window: {"earlier": F.sort_array(F.collect_list("failing_rows").over(window.rowsBetween(-lookback, -1)))},
-        reach=lookback,
-    )
+
+    def earlier_counts(window: WindowSpec) -> dict[str, Column]:
+        return {"earlier": F.sort_array(F.collect_list("failing_rows").over(window.rowsBetween(-lookback, -1)))}
+
+    recent = with_preceding(runs, ["check_name"], ["run_ts"], earlier_counts, reach=lookback)
     size = F.size("earlier")
     lower, upper = (F.get("earlier", F.floor(index / 2).cast("int")).cast("double") for index in (size - 1, size))
     return (

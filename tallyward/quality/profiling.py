@@ -36,7 +36,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return total(F.when(condition, F.col("count")))
 
-    return _value_counts(tables, values).groupBy("table_name", "column_name").agg(
+    counts = _value_counts(tables, values)
+    return counts.groupBy("table_name", "column_name").agg(
         F.sum("count").alias("row_count"),
         rows_where(value.isNull()).alias("null_count"),
         rows_where(blank).alias("blank_count"),
@@ -46,7 +47,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def parse_losses(tables: Mapping[str, DataFrame], typed: Mapping[str, Mapping[str, Parser]] = TYPED_COLUMNS) -> DataFrame:
+def parse_losses(
+    tables: Mapping[str, DataFrame], typed: Mapping[str, Mapping[str, Parser]] = TYPED_COLUMNS
+) -> DataFrame:
     """Per typed column: the values present, those that typing turns into null, and the commonest such."""
 
     def verdict(column: str, parse: Parser) -> Column:
@@ -55,7 +58,8 @@ def parse_losses(tables: Mapping[str, DataFrame], typed: Mapping[str, Mapping[st
 
     values = {name: {column: verdict(column, parse) for column, parse in typed[name].items()} for name in typed}
     lost_rows = F.when(F.col("value") != "", F.col("count"))
-    return _value_counts(tables, values).groupBy("table_name", "column_name").agg(
+    counts = _value_counts(tables, values)
+    return counts.groupBy("table_name", "column_name").agg(
         total(F.when(F.col("value").isNotNull(), F.col("count"))).alias("present"),
         total(lost_rows).alias("lost"),
         F.min_by("value", F.when(lost_rows > 0, F.struct(-lost_rows, "value"))).alias("commonest_lost"),

@@ -10,11 +10,13 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import reduce
+from operator import or_
 from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.operators.reshape import stack
@@ -78,8 +80,9 @@ class QualityReport:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The results as rows of the history table."""
         rows = [
-            (self.run_id, self.run_ts, check.name, check.severity, check.description, *outcome)
-            for check, *outcome in ((r.check, r.status, r.failing_rows, r.sample_keys) for r in self.results)
+            (self.run_id, self.run_ts, result.check.name, result.check.severity, result.check.description)
+            + (result.status, result.failing_rows, result.sample_keys)
+            for result in self.results
         ]
         return local_table(spark, rows, SCHEMAS["dq_history"])
 
@@ -115,7 +118,10 @@ def summarize_failures(failing: DataFrame, samples: int = SAMPLE_KEYS) -> DataFr
     return (
         totals.unionByName(smallest, allowMissingColumns=True)
         .groupBy("check_name")
-        .agg(F.max("failing_rows").alias("failing_rows"), F.array_join(F.slice(keys, 1, samples), ", ").alias("sample_keys"))
+        .agg(
+            F.max("failing_rows").alias("failing_rows"),
+            F.array_join(F.slice(keys, 1, samples), ", ").alias("sample_keys"),
+        )
     )
 
 
@@ -138,9 +144,9 @@ def record(warehouse: Warehouse, report: QualityReport) -> None:
     warehouse.append(HISTORY, report.to_frame(warehouse.spark).coalesce(1))
     for result in report.results:
         if result.status != PASS:
-            check = result.check
-            log.info("%s %s (%s): %s [%s]", check.name, result.status, check.severity, result.failing_rows, result.sample_keys)
-    log.info("run %s: passed=%d critical=%d warnings=%d", report.run_id, report.passed, report.critical, report.warnings)
+            outcome = result.status, result.failing_rows, result.sample_keys
+            log.info("%s (%s) %s: %s [%s]", result.check.name, result.check.severity, *outcome)
+    log.info("%s: passed=%d critical=%d warnings=%d", report.run_id, report.passed, report.critical, report.warnings)
 
 
 def run_time(run_ts: datetime | None = None) -> datetime:
@@ -151,8 +157,7 @@ def run_time(run_ts: datetime | None = None) -> datetime:
 
 
 def run_checks(warehouse: Warehouse, checks: Sequence[Check], run_ts: datetime | None = None) -> QualityReport:
-    """Check the stored tables and record the results. The caller gates on the report, so failed runs
-    are in the history too."""
+    """Check the stored tables and record the results, before the caller gates on the report."""
     require_unique_names(checks)
     stamp = run_time(run_ts)
     report = QualityReport(stamp, evaluate(warehouse, checks, stamp.date()))
@@ -160,16 +165,19 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check], run_ts: datetime |
     return report
 
 
-def _labels(check: Check) -> list:
+def _labels(check: Check) -> list[Column]:
     return [F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity")]
 
 
 def _row_failures(rows: DataFrame, checks: Sequence[Check], today: date) -> DataFrame:
+    """The failures of several row rules from one scan. Rows that pass them all are dropped at the source."""
+    conditions = [check.rule.fails(today) for check in checks]
     verdicts = [
-        F.when(check.rule.fails(today), F.struct(*_labels(check), F.col(check.rule.key).cast("string").alias("failing_key")))
-        for check in checks
+        F.when(fails, F.struct(*_labels(check), F.col(check.rule.key).cast("string").alias("failing_key")))
+        for check, fails in zip(checks, conditions)
     ]
-    return rows.select(F.explode(F.array(*verdicts)).alias("failure")).dropna().select("failure.*")
+    failing = rows.where(reduce(or_, conditions))
+    return failing.select(F.explode(F.array(*verdicts)).alias("failure")).dropna().select("failure.*")
 
 
 def _run_batch(tables: Tables, checks: Sequence[Check], today: date) -> list[CheckResult]:

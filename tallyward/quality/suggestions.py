@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from tallyward.functions.values import finite, utc_date
+from tallyward.functions.values import commonest, finite, utc_date
 from tallyward.plans.models import DIM_ADVISOR, DIM_CLIENT, FCT_HOLDING, STG_FX, STG_PRICES
 from tallyward.quality.checks import WARNING, Check
 from tallyward.quality.rules import FailureBudget, InRange, Matches, NotNull, OneOf, RowCount, Rule, Unique
@@ -91,10 +91,6 @@ def _subject(rule: Rule) -> tuple[str, str | None, str | None]:
     return rule.kind, getattr(about, "table", None), column
 
 
-def _commonest(value: Column, count: int) -> Column:
-    return F.call_function("approx_top_k", value, F.lit(count + 1), F.lit(_SKETCH_ITEMS))
-
-
 def _profile(rows: DataFrame) -> Row:
     """One row of sketches, whose size depends on the number of columns alone."""
     sketches = []
@@ -110,8 +106,9 @@ def _profile(rows: DataFrame) -> Row:
                 shape = F.regexp_replace(shape, pattern, symbol)
             measures += [
                 F.hll_sketch_estimate(F.hll_sketch_agg(value)).alias("distinct"),
-                _commonest(value, MAX_LISTED_VALUES).alias("values"),
-                _commonest(shape, MAX_SHAPES).alias("shapes"),
+                # Null takes one of the places.
+                commonest(value, MAX_LISTED_VALUES + 1, _SKETCH_ITEMS).alias("values"),
+                commonest(shape, MAX_SHAPES + 1, _SKETCH_ITEMS).alias("shapes"),
             ]
         sketches.append(F.struct(*measures).alias(field.name))
     return rows.agg(F.count("*").alias("rows"), F.struct(*sketches).alias("columns")).first()
@@ -145,13 +142,17 @@ def _column_rules(table: str, key: str, column: str, sketch: Row, rows: int) ->
     if (values := _covering(found["values"], present)) and len(values) * MIN_ROWS <= present:
         yield OneOf(table, key, column, sorted(values)), f"{len(values)} values make up nearly the whole column."
     elif shapes := _covering(found["shapes"], present):
-        pattern = "|".join("".join(_SHAPE_CLASSES.get(symbol, re.escape(symbol)) for symbol in shape) for shape in shapes)
+        pattern = "|".join(map(_shape_pattern, shapes))
         yield Matches(table, key, column, pattern), f"Nearly all values are shaped like {' or '.join(shapes)}."
 
 
-def _covering(commonest: Sequence[Row], present: int) -> list[str]:
+def _shape_pattern(shape: str) -> str:
+    return "".join(_SHAPE_CLASSES.get(symbol, re.escape(symbol)) for symbol in shape)
+
+
+def _covering(frequent: Sequence[Row], present: int) -> list[str]:
     """The items that are too frequent to be errors, if together they cover nearly all values."""
-    usual = [entry for entry in commonest if entry["item"] and entry["count"] > TOLERANCE / 10 * present]
+    usual = [entry for entry in frequent if entry["item"] and entry["count"] > TOLERANCE / 10 * present]
     covered = sum(entry["count"] for entry in usual)
     return [entry["item"] for entry in usual] if covered >= (1 - TOLERANCE) * present else []
 

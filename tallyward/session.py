@@ -21,8 +21,18 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes most of the time spent on planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Join without sorting the holdings wherever every partition of the lookup has proved small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The client stream remembers every id, which must not have to fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Users' SQL means the same whoever runs it: a fault is an error rather than a null, and days are UTC days.
+USER_SQL_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.session.timeZone": "UTC"}
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -36,10 +46,10 @@ def build_session(
 
 
 def isolated_session(spark: SparkSession) -> SparkSession:
-    """Return a session with the settings of ``spark`` but temporary views of its own."""
+    """Return a session for users' SQL: tuned like ``spark``, but with temporary views of its own."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in spark.conf.getAll.items():
+    for key, value in {**spark.conf.getAll, **USER_SQL_SETTINGS}.items():
         if inherited.get(key) != value:
             session.conf.set(key, value)
     return session

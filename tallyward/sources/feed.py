@@ -6,8 +6,6 @@ are read as variants, because one odd entry must not cost the others and series
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,32 +17,37 @@ USD_CAD_SERIES = "FXUSDCAD"
 # Among the rates published for one day, the last in this order holds.
 PUBLICATION_ORDER = ("fetched_at", "payload_id", "entry_no")
 
+_ENTRY_COLUMNS = ("payload_id", "entry_no", "fetched_at")
 _FIRST_ERROR_STATUS = 400
+_RECENT_ANSWERS = 20
 
 
 def flatten(payloads: DataFrame, series: str = USD_CAD_SERIES, rate: str = "usd_cad") -> DataFrame:
     """One row per entry with a readable value of ``series``. ``rate_date`` is the text as received."""
-    return (
-        _entry_rows(payloads)
-        .select("payload_id", "entry_no", "fetched_at", "rate_date", _rate(F.col("entry"), series).alias(rate))
-        .where(F.col(rate).isNotNull())
-    )
+    day = F.col("day")
+    as_written = F.when(F.to_json(day).startswith('"'), null_if_empty(day.cast("string")))
+    entries = _readable_entries(payloads, series, rate, day_type="variant")
+    return entries.select(*_ENTRY_COLUMNS, as_written.alias("rate_date"), rate)
 
 
 def dated_rates(payloads: DataFrame, series: str = USD_CAD_SERIES, rate: str = "usd_cad") -> DataFrame:
     """Like ``flatten``, with ``rate_date`` as a date, and without entries that name no real day."""
-    return flatten(payloads, series, rate).withColumn("rate_date", parse_date("rate_date")).dropna(subset="rate_date")
+    entries = _readable_entries(payloads, series, rate, day_type="string")
+    return entries.select(*_ENTRY_COLUMNS, parse_date("day").alias("rate_date"), rate).dropna(subset="rate_date")
 
 
 def all_dated_rates(payloads: DataFrame) -> DataFrame:
     """Like ``dated_rates``, for every ``series`` that occurs."""
-    members = _entry_rows(payloads).select(
-        *PUBLICATION_ORDER,
-        parse_date("rate_date").alias("rate_date"),
-        F.explode(F.try_variant_get("entry", "$", "map<string, variant>")).alias("series", "quote"),
+    days, quotes = _entries("struct<d: string>")["d"], _entries("map<string, struct<v: string>>")
+    members = _entry_rows(payloads, F.arrays_zip(days.alias("day"), quotes.alias("quotes"))).withColumn(
+        "rate_date", parse_date("entry.day")
+    )
+    return (
+        members.select(*_ENTRY_COLUMNS, "rate_date", F.explode("entry.quotes").alias("series", "quote"))
+        .withColumn("rate", parse_number("quote.v"))
+        .where(F.col("rate_date").isNotNull() & F.col("rate").isNotNull())
+        .drop("quote")
     )
-    rates = members.withColumn("rate", parse_number(F.try_variant_get("quote", "$.v", "string"))).drop("quote")
-    return rates.where((F.col("series") != "d") & F.col("rate_date").isNotNull() & F.col("rate").isNotNull())
 
 
 def latest_per_day(rates: DataFrame, rate: str = "usd_cad", by: tuple[str, ...] = ()) -> DataFrame:
@@ -59,36 +62,60 @@ def unreadable_answers(payloads: DataFrame) -> DataFrame:
     reason = (
         F.when(status.isNull(), "no_answer")
         .when(status >= _FIRST_ERROR_STATUS, "http_error")
-        .when(_entries().isNull(), "unexpected_body")
+        .when(_entries("variant").isNull(), "unexpected_body")
     )
     return _parsed(payloads).select(*payloads.columns, reason.alias("reason")).dropna(subset="reason")
 
 
 def with_usable_flag(payloads: DataFrame, series: str = USD_CAD_SERIES) -> DataFrame:
     """Add ``usable``: whether the answer holds at least one readable value of ``series``."""
-    has_rate = F.exists(_entries(), lambda entry: _rate(entry, series).isNotNull())
+    has_rate = F.exists(_entries(_entry_type(series)), lambda entry: parse_number(entry[series]["v"]).isNotNull())
     return _parsed(payloads).select(*payloads.columns, F.coalesce(has_rate, F.lit(False)).alias("usable"))
 
 
+def newest_usable_id(payloads: DataFrame, series: str = USD_CAD_SERIES) -> int | None:
+    """The ``payload_id`` of the usable answer that was fetched last, or None if there is none.
+
+    It is nearly always among the latest few, so the older ones are parsed only if those all fail.
+    """
+    answered = payloads.where(F.col("http_status") < _FIRST_ERROR_STATUS)
+    latest = answered.select("fetched_at").orderBy(F.desc("fetched_at")).limit(_RECENT_ANSWERS)
+    is_recent = F.col("fetched_at") >= latest.agg(F.min("fetched_at")).scalar()
+    newest = F.max_by("payload_id", F.when(F.col("usable"), F.struct("fetched_at", "payload_id")))
+    for candidates in (answered.where(is_recent), answered.where(~is_recent)):
+        payload_id = with_usable_flag(candidates, series).agg(newest).first()[0]
+        if payload_id is not None:
+            return payload_id
+    return None
+
+
 def _parsed(payloads: DataFrame) -> DataFrame:
     # The parser stops after the first value. Wrapping the body makes it notice trailing junk.
     wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
     return payloads.withColumn("_answer", F.try_parse_json(F.when(F.col("http_status") < _FIRST_ERROR_STATUS, wrapped)))
 
 
-def _entries() -> Column:
+def _entries(entry_type: str) -> Column:
+    """An answer's observations. A part that does not fit ``entry_type`` is null and spoils no other."""
     complete = F.try_variant_get("_answer", "$.complete", "boolean")
-    return F.when(complete, F.try_variant_get("_answer", "$.body.observations", "array<variant>"))
+    return F.when(complete, F.try_variant_get("_answer", "$.body.observations", f"array<{entry_type}>"))
+
 
+def _entry_type(series: str, day_type: str = "string") -> str:
+    if series.lower() in ("", "d") or "`" in series:
+        raise ValueError(f"{series!r} cannot be the name of a series")
+    return f"struct<d: {day_type}, `{series}`: struct<v: string>>"
 
-def _entry_rows(payloads: DataFrame) -> DataFrame:
-    entries = _parsed(payloads).select("payload_id", "fetched_at", F.posexplode(_entries()).alias("position", "entry"))
-    is_text = F.schema_of_variant(F.try_variant_get("entry", "$.d", "variant")) == "STRING"
-    day = F.when(is_text, null_if_empty(F.try_variant_get("entry", "$.d", "string")))
-    return entries.withColumns({"entry_no": F.col("position") + 1, "rate_date": day})
 
+def _entry_rows(payloads: DataFrame, entries: Column) -> DataFrame:
+    rows = _parsed(payloads).select("payload_id", "fetched_at", F.posexplode(entries).alias("position", "entry"))
+    return rows.withColumn("entry_no", F.col("position") + 1)
 
-def _rate(entry: Column, series: str) -> Column:
-    if not re.fullmatch(r'[^"?]+', series):
-        raise ValueError(f"{series!r} cannot be the name of a series")
-    return parse_number(F.try_variant_get(entry, f'$["{series}"].v', "string"))
+
+def _readable_entries(payloads: DataFrame, series: str, rate: str, day_type: str) -> DataFrame:
+    entry = F.col("entry")
+    return (
+        _entry_rows(payloads, _entries(_entry_type(series, day_type)))
+        .withColumns({"day": entry["d"], rate: parse_number(entry[series]["v"])})
+        .where(F.col(rate).isNotNull())
+    )

@@ -39,14 +39,14 @@ def read_csv(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
     """Read a CSV file, or a folder of pieces, with every column as text and empty fields as null.
 
     A record of the wrong width, or a piece with another header, fails the read instead of shifting or
-    losing values. Pieces are read whole, without a shuffle, unless one is too large for a single task.
+    losing values. Spark's own reader takes each piece whole, without a shuffle. It is not used where a
+    piece is too large for one task, or where lines end in CRLF, which it would turn into LF inside values.
     """
     options = {"sep": sep, "escape": '"', "mode": "FAILFAST"}
     rows = spark.read.options(**options).csv(path, header=True, multiLine=True, enforceSchema=False)
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty():
-        return rows
-    return read_in_splits(spark, path, rows.columns, options)
+    if _has_oversized_piece(spark, path) or _has_crlf_line_ends(spark, path):
+        return read_in_splits(spark, path, rows.columns, options)
+    return rows
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -63,3 +63,13 @@ def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}.json"
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
+
+
+def _has_oversized_piece(spark: SparkSession, path: str) -> bool:
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
+
+
+def _has_crlf_line_ends(spark: SparkSession, path: str) -> bool:
+    header = spark.read.text(path, lineSep="\n").first()
+    return header is not None and header.value.endswith("\r")

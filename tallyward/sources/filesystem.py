@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -14,20 +16,18 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark skips. Empty if it is absent."""
-    filesystem, location = resolve(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(visible_names(spark, folder))
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """True for a file, and for a folder with anything but bookkeeping files in it."""
-    filesystem, location = resolve(spark, path)
-    if not filesystem.exists(location):
-        return False
-    statuses = filesystem.listStatus(location)
-    return any(not status.getPath().getName().startswith(("_", ".")) for status in statuses)
+    return any(visible_names(spark, path))
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True if the Spark job that wrote ``folder`` ran to its end."""
+    filesystem, marker = resolve(spark, f"{folder}/_SUCCESS")
+    return filesystem.exists(marker)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -44,3 +44,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
     finally:
         stream.close()
+
+
+def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """Like ``list_names``, but unsorted and fetched one by one."""
+    filesystem, location = resolve(spark, path)
+    if filesystem.exists(location):
+        names = (status.getPath().getName() for status in filesystem.listStatus(location))
+        yield from (name for name in names if not name.startswith(("_", ".")))

@@ -6,6 +6,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.operators.skew import spread
+
 # The moment that the ready-made queries take as the present, so that their results are repeatable.
 DEFAULT_RUN_TS = datetime(2026, 9, 18, 22, tzinfo=timezone.utc)
 DEFAULT_TODAY = DEFAULT_RUN_TS.date()
@@ -50,11 +52,20 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """Read an input table as a stream that picks up new files as they appear. A batch has at least one."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
+def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table of whole files or feed answers for parsing. Their size on disk understates that work."""
+    documents = read_input(spark, data_dir, table)
+    return spread(documents, documents.columns[0])
+
+
+def stream_folder(spark: SparkSession, path: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Read Parquet files with the columns of ``table`` as they appear in a folder. A batch has at least one."""
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+
+
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
+    return stream_folder(spark, f"{data_dir}/{{{table}}}.parquet", table)
 
 
 def raw_layer(data_dir: str) -> dict[str, str]:

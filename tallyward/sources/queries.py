@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.sources import deliveries, feed
 from tallyward.sources.files import read_csv, write_csv
-from tallyward.sources.inputs import RAW_COLUMNS, read_input
+from tallyward.sources.inputs import RAW_COLUMNS, read_documents, read_input
 from tallyward.sources.scratch import scratch_folder
 from tallyward.sources.warehouse import Warehouse
 
@@ -15,14 +15,14 @@ FEED_REJECTS = "raw.fx_payload_rejects"
 
 def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered client files as untouched text. Malformed ones are set aside."""
-    files = deliveries.files_named(read_input(spark, data_dir, "csv_files"), "clients")
+    files = deliveries.files_named(read_documents(spark, data_dir, "csv_files"), "clients")
     Warehouse.scratch(spark).replace(deliveries.CLIENT_REJECTS, deliveries.rejected_records(files))
     return deliveries.accepted_records(files, RAW_COLUMNS["clients"])
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: unreadable text, malformed records, a changed header or an earlier copy."""
-    return deliveries.audit_files(read_input(spark, data_dir, "csv_files"))
+    return deliveries.audit_files(read_documents(spark, data_dir, "csv_files"))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_flatten(spark: SparkSession, data_dir: str, series: str = feed.USD_CAD_SERIES) -> DataFrame:
     """The observations of one series in all stored feed answers. Unreadable answers are set aside."""
-    payloads = read_input(spark, data_dir, "fx_payloads")
+    payloads = read_documents(spark, data_dir, "fx_payloads")
     Warehouse.scratch(spark).replace(FEED_REJECTS, feed.unreadable_answers(payloads))
     return feed.flatten(payloads, series)
 

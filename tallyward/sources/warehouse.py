@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyward.functions.values import total
 from tallyward.operators.reshape import stack
 from tallyward.session import isolated_session
-from tallyward.sources.filesystem import has_data, list_names
+from tallyward.sources.filesystem import has_data, is_committed, list_names, visible_names
 from tallyward.sources.inputs import raw_layer
 from tallyward.sources.scratch import scratch_folder
 
@@ -77,6 +77,11 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return has_data(self.spark, self.path(name))
 
+    def is_partitioned(self, name: str, column: str) -> bool:
+        """True if the table is laid out in one folder per value of ``column``. An empty one has no folder."""
+        entry = next(visible_names(self.spark, self.path(name)), None)
+        return entry is None or entry.startswith(f"{column}=")
+
     def names(self) -> list[str]:
         """All tables, layer by layer."""
         folders = [f"{layer}.{table}" for layer in LAYERS for table in list_names(self.spark, f"{self.root}/{layer}")]
@@ -108,6 +113,15 @@ class Warehouse:
         rows.write.parquet(f"{self._own_path(name)}/{BATCH_ID}={batch_id}", "overwrite")
         return self._written(name, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).schema)
 
+    def last_batch(self, name: str) -> int:
+        """The id of the newest batch of a table that was stored to the end."""
+        folder = self.path(name)
+        batch_ids = [int(batch.removeprefix(f"{BATCH_ID}=")) for batch in list_names(self.spark, folder)]
+        for batch_id in sorted(batch_ids, reverse=True):
+            if is_committed(self.spark, f"{folder}/{BATCH_ID}={batch_id}"):
+                return batch_id
+        raise FileNotFoundError(f"no batch of {name} has been stored yet")
+
     def sql_session(self) -> SparkSession:
         """A session of its own in which SQL finds every table by its plain name."""
         session = isolated_session(self.spark)

@@ -6,29 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyward.operators.ordering import best_per_key
-from tallyward.plans.core import CLIENT_COLUMNS, surviving_clients
+from tallyward.plans.core import surviving_clients
 from tallyward.plans.staging import clean_clients
-from tallyward.sources.warehouse import BATCH_ID, Warehouse
+from tallyward.sources.warehouse import Warehouse
+from tallyward.streaming.keyed_table import KeyedTable
 from tallyward.streaming.sink import writer_for
 
-CLIENT_CHANGES = "core.dim_client_changes"
+STREAMED_CLIENTS = KeyedTable("core.dim_client_stream", "client_id")
 
 
 def maintain_clients(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each id's best record so far in the stream's state; read them with ``current_clients``.
+    """Keep each id's best record so far, and the number of records seen, in ``STREAMED_CLIENTS``.
 
-    A batch writes only the ids that it touched, so its cost does not grow with the dimension.
+    The contest is an aggregate in the stream's state, so a batch upserts only the ids that it touched.
     """
     survivors = surviving_clients(clean_clients(raw), F.count("*").alias("records_seen"))
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        warehouse.put_batch(CLIENT_CHANGES, batch_id, changed)
+        STREAMED_CLIENTS.upsert(warehouse, batch_id, changed)
 
-    return writer_for(survivors, warehouse, CLIENT_CHANGES, store, "update")
-
-
-def current_clients(warehouse: Warehouse) -> DataFrame:
-    """The dimension as of the last batch, with the number of records seen per id."""
-    details = [*CLIENT_COLUMNS[1:], "records_seen"]
-    return best_per_key(warehouse.read(CLIENT_CHANGES), ["client_id"], details, [-F.col(BATCH_ID)])
+    return writer_for(survivors, warehouse, STREAMED_CLIENTS.name, store, "update")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyward.operators.ordering import best_per_key
 from tallyward.operators.skew import lookup_join
 from tallyward.plans.core import fct_holding, with_orphan_flag
 from tallyward.plans.staging import stg_holdings, typed_holdings
 from tallyward.sources.deliveries import accepted_records, content_digest, files_named, rejected_records
 from tallyward.sources.inputs import RAW_COLUMNS
 from tallyward.sources.warehouse import BATCH_ID, Warehouse
+from tallyward.streaming.keyed_table import KeyedTable
 from tallyward.streaming.sink import carry_over, writer_for
 
 DELIVERED = "raw.delivered_holdings"
@@ -21,8 +21,9 @@ LANDED_FILES = "raw.landed_holding_files"
 STREAMED_FACT = "core.fct_holding_stream"
 RUNNING_FLAG_COUNTS = "dq.holding_flags_running"
 FLAG_COUNTS = "dq.holding_flags"
-VERSIONS = "dq.holding_versions"
-REPEATED_IDS = "dq.repeated_holding_id_changes"
+ARRIVALS = "dq.holding_arrivals"
+IDS_TO_RECOUNT = "dq.holding_ids_to_recount"
+REPEATED_IDS = KeyedTable("dq.repeated_holding_ids", "holding_id")
 
 
 def land_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -79,27 +80,25 @@ def count_flags(raw: DataFrame, warehouse: Warehouse, clients: DataFrame) -> Dat
 
 
 def track_repeated_ids(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Record the holding ids that arrive more than once; read them with ``repeated_ids``.
+    """Keep the holding ids that arrive more than once in ``REPEATED_IDS``, and tell resends from conflicts.
 
-    Versions are rows of a table, not a set in an id's state, so one id may have any number of them. A
-    batch recounts only the ids that it contains.
+    Arrivals are rows of a table, not a set in an id's state, so one id may have any number of versions. A
+    batch recounts only the ids that it contains, and compares whole rows only for those that repeat.
     """
-    holdings = typed_holdings(raw).dropna(subset="holding_id")
+    holdings = typed_holdings(raw).where(F.col("holding_id").isNotNull())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        versions = warehouse.put_batch(VERSIONS, batch_id, batch.groupBy(*holdings.columns).count())
+        arrivals = warehouse.put_batch(ARRIVALS, batch_id, batch)
         if batch_id > 0:
-            touched = versions.where(F.col(BATCH_ID) == batch_id).select("holding_id").distinct()
-            versions = lookup_join(versions, touched, ["holding_id"], "left_semi")
-        recounted = versions.groupBy("holding_id").agg(
-            F.sum("count").alias("arrivals"), F.count_distinct(F.struct(*holdings.columns[1:])).alias("versions")
+            touched = arrivals.where(F.col(BATCH_ID) == batch_id).select("holding_id").distinct()
+            arrivals = lookup_join(arrivals, touched, ["holding_id"], "left_semi")
+        repeats = arrivals.groupBy("holding_id").count().where(F.col("count") > 1)
+        repeated = warehouse.replace(IDS_TO_RECOUNT, repeats.select("holding_id"))
+        recounted = (
+            lookup_join(arrivals, repeated, ["holding_id"], "left_semi")
+            .groupBy("holding_id")
+            .agg(F.count("*").alias("arrivals"), F.count_distinct(F.struct(*holdings.columns[1:])).alias("versions"))
         )
-        warehouse.put_batch(REPEATED_IDS, batch_id, recounted.where(F.col("arrivals") > 1))
+        REPEATED_IDS.upsert(warehouse, batch_id, recounted.withColumn("conflicting", F.col("versions") > 1))
 
-    return writer_for(holdings, warehouse, REPEATED_IDS, store)
-
-
-def repeated_ids(warehouse: Warehouse) -> DataFrame:
-    """Each repeated id with its latest counts, and whether its versions conflict."""
-    latest = best_per_key(warehouse.read(REPEATED_IDS), ["holding_id"], ["arrivals", "versions"], [-F.col(BATCH_ID)])
-    return latest.withColumn("conflicting", F.col("versions") > 1)
+    return writer_for(holdings, warehouse, REPEATED_IDS.name, store)

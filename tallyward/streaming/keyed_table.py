@@ -1,0 +1,49 @@
+"""A stored table in which a stream inserts and updates rows by key."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.operators.ordering import best_per_key
+from tallyward.sources.warehouse import BATCH_ID, Warehouse
+
+BATCHES_PER_SNAPSHOT = 20
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per ``key``, null included, kept as a snapshot and the batches of changes since.
+
+    Parquet cannot be updated in place, and rewriting a large table for every batch would cost far more
+    than the batch. So a batch stores only its own rows, and now and then one folds them into a new snapshot.
+    Either kind is stored under its batch id and made from earlier batches alone, which makes it safe to replay.
+    """
+
+    name: str
+    key: str
+    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+
+    def upsert(self, warehouse: Warehouse, batch_id: int, rows: DataFrame) -> None:
+        """Let ``rows``, one per key, take the place of the stored rows with their keys."""
+        if batch_id > 0 and batch_id % self.batches_per_snapshot == 0:
+            changes = rows.withColumn(BATCH_ID, F.lit(batch_id))
+            rows = self._newest(self._since_snapshot(warehouse, batch_id - 1).unionByName(changes))
+        warehouse.put_batch(self.name, batch_id, rows)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The table as of its last stored batch."""
+        last = warehouse.last_batch(self.name)
+        batches = self._since_snapshot(warehouse, last)
+        return self._newest(batches) if last % self.batches_per_snapshot else batches.drop(BATCH_ID)
+
+    def _since_snapshot(self, warehouse: Warehouse, last: int) -> DataFrame:
+        snapshot = last - last % self.batches_per_snapshot
+        return warehouse.read(self.name).where(F.col(BATCH_ID).between(snapshot, last))
+
+    def _newest(self, batches: DataFrame) -> DataFrame:
+        columns = batches.drop(BATCH_ID).columns
+        values = [column for column in columns if column != self.key]
+        return best_per_key(batches, [self.key], values, [-F.col(BATCH_ID)]).select(*columns)

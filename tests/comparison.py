@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's, whatever their row order."""
+"""Comparing Spark results with expected rows, or with DuckDB's, whatever their order."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from tallyward.sources.inputs import SCHEMAS
 
@@ -28,6 +29,17 @@ def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_of(frame: DataFrame) -> list[tuple]:
+    return tuples(frame.toArrow())
+
+
+def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
+    if isinstance(expected, DataFrame):
+        assert_same_rows(actual.toArrow(), expected.toArrow())
+    else:
+        assert_same_tuples(rows_of(actual), expected)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert_same_tuples(tuples(actual), tuples(expected))
@@ -50,6 +62,7 @@ def _same_value(got: object, wanted: object) -> bool:
 
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that rounding in a float cannot pair the wrong rows."""
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    others = [value for value in row if not isinstance(value, float)]
+    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in others]
     floats = [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
     return exact, floats
