@@ -5,7 +5,8 @@ WITH RECURSIVE people AS (
 links AS (
     SELECT a.client_id AS one, b.client_id AS other
     FROM people a JOIN people b ON a.born = b.born AND (
-        a.email = b.email OR (a.postal_code_valid AND a.postal_code = b.postal_code AND a.surname <> '' AND a.surname = b.surname)
+        a.email = b.email
+            OR (a.postal_code_valid AND a.postal_code = b.postal_code AND a.surname <> '' AND a.surname = b.surname)
     )
 ),
 reached(client_id, other) AS (

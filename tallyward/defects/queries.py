@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.defects import catalogue, drill, manifest
 from tallyward.defects.injection import Defect, inject
-from tallyward.plans.models import LiveModels, build
+from tallyward.plans.models import LiveModels, UnrankedModels, build
 from tallyward.sources.files import write_json
 from tallyward.sources.inputs import DEFAULT_TODAY, read_input
 from tallyward.sources.scratch import scratch_folder
@@ -47,7 +47,7 @@ def manifest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that testers broke against those that the checks find: caught, missed and unexpected."""
-    live = LiveModels(spark, data_dir)
+    live = UnrankedModels(spark, data_dir)
     return manifest.reconcile(live.input("defect_manifest"), manifest.found_keys(live, DEFAULT_TODAY))
 
 

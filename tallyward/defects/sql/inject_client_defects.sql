@@ -9,4 +9,5 @@ WITH broken AS (
 )
 SELECT * EXCLUDE (picks) FROM broken
 UNION ALL
-SELECT * EXCLUDE (picks) REPLACE (UPPER_CASED(first_name) AS first_name) FROM broken WHERE picks['client_duplicate_id'] > 0
+SELECT * EXCLUDE (picks) REPLACE (UPPER_CASED(first_name) AS first_name)
+FROM broken WHERE picks['client_duplicate_id'] > 0

@@ -5,7 +5,8 @@ WITH pairs(defect, check_name) AS (
         ('holding_negative_quantity', 'holding_quantity_positive')
 ),
 listed AS (SELECT DISTINCT defect, defect_key AS id FROM defect_manifest WHERE id IS NOT NULL),
-seen AS (SELECT DISTINCT defect, failing_key AS id FROM standard_failures JOIN pairs USING (check_name) WHERE id IS NOT NULL)
+seen AS (SELECT DISTINCT defect, failing_key AS id
+    FROM standard_failures JOIN pairs USING (check_name) WHERE id IS NOT NULL)
 SELECT *,
     (SELECT count(*) FROM (FROM listed INTERSECT FROM seen) k WHERE k.defect = p.defect) AS caught,
     (SELECT count(*) FROM (FROM listed EXCEPT FROM seen) k WHERE k.defect = p.defect) AS missed,

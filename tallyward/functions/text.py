@@ -23,6 +23,11 @@ def as_code(text: Column | str) -> Column:
     return F.upper(trimmed(text))
 
 
+def as_email(text: Column | str) -> Column:
+    """Normalise an email address: trimmed, lower-cased, and null if nothing is left."""
+    return F.lower(null_if_empty(trimmed(text)))
+
+
 def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 

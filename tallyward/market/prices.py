@@ -48,7 +48,7 @@ def filled_prices(prices: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 def fund_prices(returns: DataFrame) -> DataFrame:
     """The price path of funds that report only log returns. Rounding to cents never feeds later days."""
     rows = returns.dropna(subset=["ticker", "price_date"]).distinct()
-    grown = with_growth(rows, "log_return", "price_date", ["ticker"], "growth")
+    grown = with_growth(rows, "log_return", "price_date", ["ticker"], "growth", keys_from=returns)
     close = F.round(F.col("start_price") * F.col("growth"), 2)
     return grown.select("price_date", "ticker", close.alias("close_price"), "currency")
 

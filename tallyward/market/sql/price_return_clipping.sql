@@ -1,5 +1,6 @@
 WITH RECURSIVE clipped AS (
-    SELECT ticker, count(*) AS return_count, 0 AS rounds, list(log_return) AS kept FROM daily_returns GROUP BY 1 HAVING count(*) > 1
+    SELECT ticker, count(*) AS return_count, 0 AS rounds, list(log_return) AS kept
+    FROM daily_returns GROUP BY 1 HAVING count(*) > 1
     UNION ALL
     SELECT ticker, return_count, rounds + 1, inside
     FROM (

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import nulls_last_struct, prefixed_id
-from tallyward.operators.skew import hot_group_rows, hot_groups
+from tallyward.operators.skew import by_group_size, hot_group_rows, task_count
 from tallyward.sources.scratch import materialize
 
 Order = Sequence[Column | str]
-Step = Callable[[DataFrame], DataFrame]
 
 
 def best_per_key(
@@ -41,7 +40,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     def by_range(large: DataFrame) -> DataFrame:
         return _number_by_range(large, order, name, by)
 
-    return _by_group_size(rows, by, by_window, by_range)
+    return by_group_size(rows, by, by_window, by_range)
 
 
 def assign_ids(rows: DataFrame, order: Order, name: str, prefix: str, width: int) -> DataFrame:
@@ -74,7 +73,7 @@ def with_preceding(
             .drop("_row", "_block")
         )
 
-    return _by_group_size(rows, by, by_window, by_block)
+    return by_group_size(rows, by, by_window, by_block)
 
 
 def forward_fill(rows: DataFrame, value: Column, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -101,16 +100,7 @@ def forward_fill(rows: DataFrame, value: Column, order: Order, name: str, by: Se
             .drop("_row", "_group", "_block", "_inherited")
         )
 
-    return _by_group_size(rows, by, by_window, by_block)
-
-
-def _by_group_size(rows: DataFrame, by: Sequence[str], small: Step, large: Step) -> DataFrame:
-    if not by:
-        return large(rows)
-    hot = hot_groups(rows, by)
-    if hot is None:
-        return small(rows)
-    return small(rows.where(~hot)).unionByName(large(rows.where(hot)))
+    return by_group_size(rows, by, by_window, by_block)
 
 
 def _number_by_range(rows: DataFrame, order: Order, name: str, by: Sequence[str]) -> DataFrame:
@@ -122,7 +112,7 @@ def _number_by_range(rows: DataFrame, order: Order, name: str, by: Sequence[str]
     placed = materialize(
         # The source partition as last key lets a large group of identical rows span several ranges.
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_source")
+        .repartitionByRange(task_count(rows), *by, *order, "_source")
         .sortWithinPartitions(*by, *order)
         .select(
             *rows.columns,

@@ -8,19 +8,19 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.skew import lookup_join
+from tallyward.functions.values import clamp
+from tallyward.operators.skew import lookup_join, task_count
 from tallyward.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-# Crowded blocks cut their texts finer: more signatures per row, but far fewer rows per signature.
-CROWDED_BLOCK_ROWS = 500
-COARSE_SEGMENTS = 3
-FINE_SEGMENTS = 6
+# Each tenfold of a block's size cuts its texts finer: more signatures per row, but far fewer rows per signature.
+FEWEST_SEGMENTS = 3
+MOST_SEGMENTS = 7
 
 
 def pairs_within_two_edits(
-    rows: DataFrame, key: str, text: str, block: Sequence[str], crowded: int = CROWDED_BLOCK_ROWS
+    rows: DataFrame, key: str, text: str, block: Sequence[str], fewest_segments: int = FEWEST_SEGMENTS
 ) -> DataFrame:
     """All pairs ``key_a < key_b`` of one block whose texts are within Levenshtein ``distance`` 2.
 
@@ -32,20 +32,19 @@ def pairs_within_two_edits(
     ``rows`` is read twice, so it should be a stored table.
     """
     texts = rows.select(*block, F.col(key).alias("key"), F.col(text).alias("text")).dropna()
-    shared = texts.groupBy(*block).count().where(F.col("count") > 1)
-    members = lookup_join(texts, shared, block, "inner").select(
-        "key", "text", F.struct(*block).alias("block"), (F.col("count") > crowded).alias("crowded")
-    )
-    members = materialize(members)
-    shorter = _signatures(members, "shorter", probing=False)
-    longer = _signatures(members, "longer", probing=True)
+    segments = clamp(F.floor(F.log10("count")), fewest_segments, MOST_SEGMENTS).alias("segments")
+    shared = texts.groupBy(*block).count().where(F.col("count") > 1).select(*block, segments)
+    # Signatures multiply the rows, so the members of a block are dealt out again first.
+    members = materialize(lookup_join(texts, shared, block, "inner").repartition(task_count(rows), "key"))
+    shorter = _signatures(members, block, "shorter", probing=False)
+    longer = _signatures(members, block, "longer", probing=True)
 
     # Equally long texts find each other from both sides; the key settles which of them probes.
     in_order = (F.col("longer_growth") > 0) | (F.col("shorter_key") < F.col("longer_key"))
     distance = F.when(in_order, F.levenshtein("shorter_text", "longer_text", MAX_EDITS))
     return (
         # The planner does not see that signatures multiply the rows, and must not broadcast them.
-        longer.join(shorter.hint("merge"), ["signature", "block"])
+        longer.join(shorter.hint("merge"), ["signature", *block])
         .where(distance >= 0)
         .select(
             F.least("shorter_key", "longer_key").alias(f"{key}_a"),
@@ -56,36 +55,37 @@ def pairs_within_two_edits(
     )
 
 
-def _cuts(segments: int, probing: bool) -> Column:
-    """The ways to drop two segments, with the growth and shift that a probing text may show."""
+def _cuts(segments: int, probing: bool) -> str:
+    """SQL for the ways to drop two segments, with the growth and shift that a probing text may show."""
     cuts = [
-        f"named_struct('parts', {segments}, 'first', {first}, 'second', {second}, 'growth', {growth}, 'shift', {shift})"
+        f"named_struct('first', {first}, 'second', {second}, 'growth', {growth}, 'shift', {shift})"
         for first, second in combinations(range(segments), MAX_EDITS)
         for growth in (range(MAX_EDITS + 1) if probing else [0])
         for shift in ([-1, 0, 1] if probing and second > first + 1 else [0])
         if second == first + 1 or abs(growth - shift) <= 1
     ]
-    return F.expr(f"array({', '.join(cuts)})")
+    return f"array({', '.join(cuts)})"
 
 
-def _signatures(members: DataFrame, name: str, probing: bool) -> DataFrame:
+def _signatures(members: DataFrame, block: Sequence[str], name: str, probing: bool) -> DataFrame:
     """One row per text and cut. Segment bounds are always those of the shorter text of a pair."""
-    cuts = F.when(F.col("crowded"), _cuts(FINE_SEGMENTS, probing)).otherwise(_cuts(COARSE_SEGMENTS, probing))
+    choices = [f"WHEN {count} THEN {_cuts(count, probing)}" for count in range(FEWEST_SEGMENTS, MOST_SEGMENTS + 1)]
+    cuts = F.expr(f"CASE segments {' '.join(choices)} END")
     length = F.length("text") - F.col("growth")
 
     def bound(segment: Column) -> Column:
-        return F.floor(length * segment / F.col("parts")).cast("int")
+        return F.floor(length * segment / F.col("segments")).cast("int")
 
     first, second = F.col("first"), F.col("second")
     head = F.left("text", bound(first))
     middle = F.substring("text", bound(first + 1) + F.col("shift") + 1, bound(second) - bound(first + 1))
     tail = F.right("text", length - bound(second + 1))
     return (
-        members.select("key", "text", "block", F.inline(cuts))
+        members.select("*", F.inline(cuts))
         .where(length >= 0)
         .select(
-            F.xxhash64("block", length, first, second, head, middle, tail).alias("signature"),
-            "block",
+            F.xxhash64(*block, length, first, second, head, middle, tail).alias("signature"),
+            *block,
             *[F.col(column).alias(f"{name}_{column}") for column in ("key", "text", "growth")],
         )
     )

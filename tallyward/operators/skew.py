@@ -7,7 +7,7 @@ only picks a route: every route is exact, so a key that the sample misses costs
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ _STORED_BYTES_PER_ROW = 32
 # By default, Spark cuts files no finer than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows from which a group is too large for one task."""
@@ -34,6 +36,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """True if ``rows`` is within the session's threshold, so that Spark will broadcast it unasked."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks ``rows`` deserves, for a shuffle that adaptive execution must not merge.
+
+    It merges by compressed size, and would hand any number of identical rows to one task.
+    """
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SMALLEST_SPLIT_BYTES)
+    return min(wanted, _shuffle_partitions(spark))
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a scan out to all cores if it is too small on disk to occupy them. A larger one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -62,6 +79,21 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin([row.digest for row in largest]) if largest else None
 
 
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], small: Step, large: Step, *, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Send oversized groups through ``large`` and the others through ``small``. No keys make one large group.
+
+    ``keys_from`` is a cheaper table with the same keys as ``rows``, to look for hot keys in.
+    """
+    if not keys:
+        return large(rows)
+    hot = hot_groups(rows if keys_from is None else keys_from, keys)
+    if hot is None:
+        return small(rows)
+    return small(rows.where(~hot)).unionByName(large(rows.where(hot)))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -76,20 +108,17 @@ def lookup_join(
     sides are shuffled, with hot keys salted: their rows are dealt out, and their lookup rows copied.
     Adaptive execution alone does not split a join whose lookup side is an aggregate.
 
-    ``keys_from`` is a cheaper table with the same keys as ``rows``, to look for hot keys in.
+    ``keys_from`` is as for ``by_group_size``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    spark = rows.sparkSession
-    hot = None
-    if estimated_bytes(lookup) > _broadcast_threshold(spark):
-        hot = hot_groups(rows if keys_from is None else keys_from, keys)
+    hot = None if fits_broadcast(lookup) else hot_groups(rows if keys_from is None else keys_from, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
 
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"{list(keys)} must have the same types on both sides of a salted join")
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_partitions(rows.sparkSession)
     # Unlike a random salt, the partition number is the same when a lost task is run again.
     dealt = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(hot, salts - 1).otherwise(0)
@@ -97,5 +126,5 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

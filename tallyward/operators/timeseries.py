@@ -1,7 +1,7 @@
 """Daily series: their extent, their calendar, gap filling and compounding.
 
-Windows here run over rows that are already reduced to one per series and day. The calendar therefore
-bounds each window, however often a series repeats in the input.
+A long series is reduced to one row per day before a window runs over it. The calendar therefore bounds
+the window, however often the series repeats in the input.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.values import finite, total
-from tallyward.operators.skew import lookup_join
+from tallyward.functions.values import finite
+from tallyward.operators.skew import by_group_size, lookup_join
 
 # How many days a series' last value stays usable.
 HORIZON_DAYS = 7
@@ -70,15 +70,21 @@ def fill_daily(points: DataFrame, day: str, by: Sequence[str] = (), horizon: int
     return days.withColumn("is_carried_forward", F.col(day) > F.col("source_date"))
 
 
-def with_growth(rows: DataFrame, log_return: str, day: str, by: Sequence[str], name: str) -> DataFrame:
+def with_growth(
+    rows: DataFrame, log_return: str, day: str, by: Sequence[str], name: str, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add the factor by which each series has grown through the end of the row's day.
 
-    A return that is not finite counts as zero. Rows with a null series or day are dropped.
+    A return that is not finite counts as zero. Series and day must not be null.
     """
     so_far = Window.partitionBy(*by).orderBy(day)
-    growth = (
-        rows.groupBy(*by, day)
-        .agg(total(finite(log_return)).alias("_return"))
-        .select(*by, day, F.exp(F.sum("_return").over(so_far)).alias(name))
-    )
-    return lookup_join(rows, growth, [*by, day], "inner")
+    counted = F.coalesce(finite(log_return), F.lit(0.0))
+
+    def by_row(small: DataFrame) -> DataFrame:
+        return small.withColumn(name, F.exp(F.sum(counted).over(so_far)))
+
+    def by_day(large: DataFrame) -> DataFrame:
+        days = large.groupBy(*by, day).agg(F.sum(counted).alias(log_return))
+        return lookup_join(large, by_row(days).drop(log_return), [*by, day], "inner")
+
+    return by_group_size(rows, by, by_row, by_day, keys_from=keys_from)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyward.functions.domain import in_home_currency
 from tallyward.functions.text import trimmed
 from tallyward.operators.ordering import best_per_key
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.skew import fits_broadcast, lookup_join
 from tallyward.plans.staging import client_preference
+from tallyward.sources.scratch import materialize
 
 CLIENT_COLUMNS = (
     "client_id",
@@ -66,6 +67,19 @@ def with_orphan_flag(holdings: DataFrame, clients: DataFrame) -> DataFrame:
     return lookup_join(holdings, owners, ["client_id"]).withColumn("orphan_client", F.col("orphan_client").isNull())
 
 
+def with_orphan_flag_in_place(holdings: DataFrame, clients: DataFrame) -> DataFrame:
+    """Like ``with_orphan_flag``, for holdings that are cheaper to scan twice than to shuffle.
+
+    A large dimension meets only the holdings' distinct ids. The unknown ones are usually few enough to
+    broadcast, and otherwise take the salted join.
+    """
+    if fits_broadcast(clients.select("client_id")):
+        return with_orphan_flag(holdings, clients)
+    unknown = materialize(holdings.select("client_id").distinct().join(clients, "client_id", "left_anti"))
+    marked = lookup_join(holdings, unknown.withColumn("orphan_client", F.lit(True)), ["client_id"])
+    return marked.withColumn("orphan_client", F.coalesce("orphan_client", F.col("client_id").isNull()))
+
+
 def with_close_price(holdings: DataFrame, prices: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the close of exactly the statement day. A repeated price repeats the holding."""
     closes = prices.select("ticker", F.col("price_date").alias("as_of_date"), "close_price")
@@ -97,4 +111,5 @@ def valued_holdings(
 
 def fct_holding(holdings: DataFrame, rates: DataFrame, prices: DataFrame, clients: DataFrame) -> DataFrame:
     """Every holding with its price, rate, orphan flag and market value."""
-    return valued_holdings(with_orphan_flag(holdings, clients), rates, prices, holdings).select(*FACT_COLUMNS)
+    owned = with_orphan_flag_in_place(holdings, clients)
+    return valued_holdings(owned, rates, prices, holdings).select(*FACT_COLUMNS)

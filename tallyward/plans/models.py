@@ -142,3 +142,11 @@ class LiveModels:
     @cached_property
     def fct_holding(self) -> DataFrame:
         return FACT.plan(self)
+
+
+class UnrankedModels(LiveModels):
+    """Live models for the standard checks. None of them reads ``dedupe_rank``, so its sort is left out."""
+
+    @cached_property
+    def stg_clients(self) -> DataFrame:
+        return self.clean_clients

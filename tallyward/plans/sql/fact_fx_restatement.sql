@@ -23,5 +23,6 @@ JOIN (
     FROM fct_holding GROUP BY ALL
 ) b USING (as_of_date)
 JOIN (
-    SELECT as_of_date, count(*) AS n, coalesce(sum(value) FILTER (isfinite(value)), 0) AS value FROM revalued GROUP BY as_of_date
+    SELECT as_of_date, count(*) AS n, coalesce(sum(value) FILTER (isfinite(value)), 0) AS value
+    FROM revalued GROUP BY as_of_date
 ) a USING (as_of_date)

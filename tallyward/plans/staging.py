@@ -5,33 +5,54 @@ Staging annotates and core decides. A bad row is kept and marked, so that a chec
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.domain import is_currency_mismatch, is_negative, is_valid_postal_code, listing_currency
 from tallyward.functions.parsing import parse_date, parse_integer, parse_number
-from tallyward.functions.text import as_code, null_if_empty, trimmed
+from tallyward.functions.text import as_code, as_email, trimmed
 from tallyward.functions.values import nulls_last
 from tallyward.operators.ordering import number_rows
 from tallyward.operators.reshape import repeat_rows
 from tallyward.operators.timeseries import HORIZON_DAYS, fill_daily
 
+Reader = Callable[[str], Column]
+
+# How each column of each raw table is cleaned or parsed.
+READERS: Mapping[str, Mapping[str, Reader]] = {
+    "raw_clients": {
+        "client_id": trimmed,
+        "first_name": trimmed,
+        "last_name": trimmed,
+        "email": as_email,
+        "postal_code": as_code,
+        "province": trimmed,
+        "date_of_birth": parse_date,
+        "advisor_id": trimmed,
+    },
+    "raw_holdings": {
+        "holding_id": trimmed,
+        "client_id": trimmed,
+        "ticker": as_code,
+        "quantity": parse_integer,
+        "book_value": parse_number,
+        "currency": as_code,
+        "as_of_date": parse_date,
+    },
+    "raw_prices": {"price_date": parse_date, "ticker": as_code, "close_price": parse_number, "currency": as_code},
+    "raw_fx_usdcad": {"rate_date": parse_date, "usd_cad": parse_number},
+}
+
 # What a client record says besides its id, in the order that breaks ties between duplicates.
 CLIENT_DETAILS = ("first_name", "last_name", "email", "postal_code", "province", "date_of_birth", "advisor_id")
 
 
 def typed_clients(raw: DataFrame) -> DataFrame:
     """Trim all text, normalise email and postal code, and parse the birth date. Names keep their case."""
-    return raw.select(
-        trimmed("client_id").alias("client_id"),
-        trimmed("first_name").alias("first_name"),
-        trimmed("last_name").alias("last_name"),
-        F.lower(null_if_empty(trimmed("email"))).alias("email"),
-        as_code("postal_code").alias("postal_code"),
-        trimmed("province").alias("province"),
-        parse_date("date_of_birth").alias("date_of_birth"),
-        trimmed("advisor_id").alias("advisor_id"),
-    )
+    return raw.select(*_typed_columns("raw_clients"))
 
 
 def clean_clients(raw: DataFrame) -> DataFrame:
@@ -54,15 +75,7 @@ def stg_clients(raw: DataFrame) -> DataFrame:
 
 
 def typed_holdings(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        trimmed("holding_id").alias("holding_id"),
-        trimmed("client_id").alias("client_id"),
-        as_code("ticker").alias("ticker"),
-        parse_integer("quantity").alias("quantity"),
-        parse_number("book_value").alias("book_value"),
-        as_code("currency").alias("currency"),
-        parse_date("as_of_date").alias("as_of_date"),
-    )
+    return raw.select(*_typed_columns("raw_holdings"))
 
 
 def stg_holdings(raw: DataFrame) -> DataFrame:
@@ -81,19 +94,13 @@ def stg_holdings(raw: DataFrame) -> DataFrame:
 
 def stg_prices(raw: DataFrame) -> DataFrame:
     """Every closing price, typed. Nothing is dropped, merged or filled."""
-    return raw.select(
-        parse_date("price_date").alias("price_date"),
-        as_code("ticker").alias("ticker"),
-        parse_number("close_price").alias("close_price"),
-        as_code("currency").alias("currency"),
-    )
+    return raw.select(*_typed_columns("raw_prices"))
 
 
 def typed_rates(raw: DataFrame) -> DataFrame:
     """The published rates whose date and value can be read. Implausible values stay for the checks."""
-    return raw.select(parse_date("rate_date").alias("rate_date"), parse_number("usd_cad").alias("usd_cad")).where(
-        F.col("rate_date").isNotNull() & F.col("usd_cad").isNotNull()
-    )
+    rates = raw.select(*_typed_columns("raw_fx_usdcad"))
+    return rates.where(F.col("rate_date").isNotNull() & F.col("usd_cad").isNotNull())
 
 
 def daily_rates(observations: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -111,3 +118,9 @@ def daily_rates(observations: DataFrame, horizon: int = HORIZON_DAYS) -> DataFra
 def stg_fx(raw: DataFrame) -> DataFrame:
     """The daily USD/CAD series."""
     return daily_rates(typed_rates(raw))
+
+
+@cache
+def _typed_columns(table: str) -> tuple[Column, ...]:
+    """Built once, since the parsers take hundreds of calls to the JVM."""
+    return tuple(read(column).alias(column) for column, read in READERS[table].items())

@@ -69,7 +69,7 @@ def upsert_rates(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
 
     The first merge starts the table from the published days of the staged series.
     """
-    if not warehouse.exists(FX_RATES) and not warehouse.exists(_journal(FX_RATES)):
+    if not warehouse.is_complete(FX_RATES) and not warehouse.is_complete(_journal(FX_RATES)):
         warehouse.replace(FX_RATES, published_rates(warehouse.read(STG_FX)))
     incoming = feed.latest_per_day(feed.dated_rates(payloads))
     return _upsert(warehouse, FX_RATES, ("rate_date", "usd_cad"), lambda stored: merge_rates(stored, incoming))
@@ -92,7 +92,7 @@ def _upsert(
     copy exists at all times, and a merge that died while replacing the table recovers from that copy.
     """
     journal = _journal(name)
-    if not warehouse.exists(name) and warehouse.exists(journal):
+    if not warehouse.is_complete(name) and warehouse.is_complete(journal):
         warehouse.replace(name, warehouse.read(journal).select(*columns))
     merged = warehouse.replace(journal, merge(warehouse.read(name)))
     if not merged.where(F.col("merge_action") != UNCHANGED).isEmpty():

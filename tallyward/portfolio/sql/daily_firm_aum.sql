@@ -1,7 +1,8 @@
 WITH days AS (SELECT DISTINCT rate_date AS value_date, usd_cad FROM stg_fx),
 statements AS (
     SELECT *, lead(as_of_date, 1, DATE '9999-12-31') OVER (PARTITION BY client_id ORDER BY as_of_date) AS replaced_on
-    FROM (SELECT DISTINCT client_id, as_of_date FROM stg_holdings WHERE client_id IS NOT NULL AND as_of_date IS NOT NULL)
+    FROM (SELECT DISTINCT client_id, as_of_date
+        FROM stg_holdings WHERE client_id IS NOT NULL AND as_of_date IS NOT NULL)
 ),
 held AS (
     SELECT value_date, quantity * close_price * CASE currency WHEN 'CAD' THEN 1 WHEN 'USD' THEN usd_cad END AS value

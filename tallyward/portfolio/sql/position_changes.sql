@@ -10,10 +10,12 @@ steps AS (
     QUALIFY previous_date IS NOT NULL
 ),
 compared AS (
-    SELECT client_id, as_of_date, ticker, previous_date, coalesce(was, 0) AS previous_quantity, coalesce(n.quantity, 0) AS quantity
+    SELECT client_id, as_of_date, ticker, previous_date, coalesce(was, 0) AS previous_quantity,
+        coalesce(n.quantity, 0) AS quantity
     FROM (SELECT * FROM steps JOIN held USING (client_id, as_of_date)) n
     FULL JOIN (
-        SELECT s.*, ticker, quantity AS was FROM steps s JOIN held h ON h.client_id = s.client_id AND h.as_of_date = previous_date
+        SELECT s.*, ticker, quantity AS was
+        FROM steps s JOIN held h ON h.client_id = s.client_id AND h.as_of_date = previous_date
     ) USING (client_id, as_of_date, previous_date, ticker)
 )
 SELECT *, CASE WHEN previous_quantity = 0 THEN 'opened' WHEN quantity = 0 THEN 'closed'

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.plans.models import LiveModels
+from tallyward.plans.models import UnrankedModels
 from tallyward.quality.checks import standard_checks
 from tallyward.quality.runner import failures
 from tallyward.sources.inputs import DEFAULT_TODAY
@@ -34,7 +34,7 @@ def client_check_failures(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, client_rows: tuple[int, int] | None = None
 ) -> DataFrame:
     """Every failure of the client checks. ``client_rows`` replaces the expected number of clients."""
-    return failures(LiveModels(spark, data_dir), standard_checks(*CLIENT_CHECKS, client_rows=client_rows), today)
+    return failures(UnrankedModels(spark, data_dir), standard_checks(*CLIENT_CHECKS, client_rows=client_rows), today)
 
 
 def holding_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +118,4 @@ def fx_rate_plausible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _failures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return failures(LiveModels(spark, data_dir), standard_checks(*names), DEFAULT_TODAY)
+    return failures(UnrankedModels(spark, data_dir), standard_checks(*names), DEFAULT_TODAY)

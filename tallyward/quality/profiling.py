@@ -6,7 +6,7 @@ column crosses the network once per task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +15,13 @@ from tallyward.functions.parsing import parse_date, parse_integer, parse_number
 from tallyward.functions.text import is_blank, trimmed
 from tallyward.functions.values import total
 from tallyward.operators.reshape import cells, stack
+from tallyward.plans.staging import READERS, Reader
 from tallyward.session import local_table
 
-Parser = Callable[[str], Column]
-
-# The raw columns that staging types, and how.
-TYPED_COLUMNS: dict[str, dict[str, Parser]] = {
-    "raw_clients": {"date_of_birth": parse_date},
-    "raw_holdings": {"quantity": parse_integer, "book_value": parse_number, "as_of_date": parse_date},
-    "raw_prices": {"price_date": parse_date, "close_price": parse_number},
-    "raw_fx_usdcad": {"rate_date": parse_date, "usd_cad": parse_number},
+# The raw columns that staging gives a type other than text.
+TYPED_COLUMNS = {
+    table: {column: read for column, read in readers.items() if read in (parse_date, parse_integer, parse_number)}
+    for table, readers in READERS.items()
 }
 
 
@@ -48,11 +45,11 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def parse_losses(
-    tables: Mapping[str, DataFrame], typed: Mapping[str, Mapping[str, Parser]] = TYPED_COLUMNS
+    tables: Mapping[str, DataFrame], typed: Mapping[str, Mapping[str, Reader]] = TYPED_COLUMNS
 ) -> DataFrame:
     """Per typed column: the values present, those that typing turns into null, and the commonest such."""
 
-    def verdict(column: str, parse: Parser) -> Column:
+    def verdict(column: str, parse: Reader) -> Column:
         """Null for an absent value, empty for a readable one, and the value itself if it is lost."""
         return F.when(parse(column).isNotNull(), "").when(~is_blank(column), F.col(column))
 

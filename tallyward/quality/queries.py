@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.plans.models import FCT_HOLDING, LiveModels, build
+from tallyward.plans.models import FCT_HOLDING, LiveModels, UnrankedModels, build
 from tallyward.quality import audits, estimates, history, profiling, runner, suggestions
 from tallyward.quality.check_queries import CLIENT_CHECKS, holding_check_failures
 from tallyward.quality.checks import config_problems, standard_checks
@@ -173,7 +173,7 @@ def _standard_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _client_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    results = runner.evaluate(LiveModels(spark, data_dir), standard_checks(*CLIENT_CHECKS), DEFAULT_TODAY)
+    results = runner.evaluate(UnrankedModels(spark, data_dir), standard_checks(*CLIENT_CHECKS), DEFAULT_TODAY)
     return runner.QualityReport(DEFAULT_RUN_TS, results).to_frame(spark)
 
 

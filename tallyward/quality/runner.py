@@ -10,7 +10,8 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 from operator import or_
 from threading import Lock
 
@@ -114,15 +115,9 @@ def summarize_failures(failing: DataFrame, samples: int = SAMPLE_KEYS) -> DataFr
     rank = F.row_number().over(Window.partitionBy("check_name").orderBy(F.asc_nulls_last("failing_key")))
     repeats = F.array_repeat(F.coalesce("failing_key", F.lit("NULL")), F.least("count", F.lit(samples)).cast("int"))
     smallest = per_key.select("check_name", rank.alias("rank"), repeats.alias("keys")).where(F.col("rank") <= samples)
-    keys = F.flatten(F.sort_array(F.collect_list(F.when(F.col("rank") > 0, F.struct("rank", "keys"))))["keys"])
-    return (
-        totals.unionByName(smallest, allowMissingColumns=True)
-        .groupBy("check_name")
-        .agg(
-            F.max("failing_rows").alias("failing_rows"),
-            F.array_join(F.slice(keys, 1, samples), ", ").alias("sample_keys"),
-        )
-    )
+    keys = F.flatten(F.sort_array(F.collect_list(F.struct("rank", "keys")))["keys"])
+    listed = F.array_join(F.slice(keys, 1, samples), ", ").alias("sample_keys")
+    return totals.join(smallest.groupBy("check_name").agg(listed), "check_name")
 
 
 def evaluate(tables: Tables, checks: Sequence[Check], today: date) -> list[CheckResult]:
@@ -131,12 +126,11 @@ def evaluate(tables: Tables, checks: Sequence[Check], today: date) -> list[Check
     Rules are tried together as one job, and singly only if that fails. SQL checks always run singly.
     """
     shared = _SharedSqlSession(tables)
-    positions = range(len(checks))
-    rules = [position for position in positions if not isinstance(checks[position].rule, Sql)]
-    batches = [rules] * bool(rules) + [[position] for position in positions if position not in rules]
-    outcomes = in_parallel(tables.spark, lambda batch: _run_batch(shared, [checks[p] for p in batch], today), batches)
-    by_position = {p: result for batch, results in zip(batches, outcomes) for p, result in zip(batch, results)}
-    return [by_position[position] for position in positions]
+    together = [check for check in checks if not isinstance(check.rule, Sql)]
+    singles = [[check] for check in checks if isinstance(check.rule, Sql)]
+    of_rules, *of_queries = in_parallel(tables.spark, partial(_run_batch, shared, today=today), [together, *singles])
+    rule_results, sql_results = iter(of_rules), chain.from_iterable(of_queries)
+    return [next(sql_results if isinstance(check.rule, Sql) else rule_results) for check in checks]
 
 
 def record(warehouse: Warehouse, report: QualityReport) -> None:
@@ -181,6 +175,8 @@ def _row_failures(rows: DataFrame, checks: Sequence[Check], today: date) -> Data
 
 
 def _run_batch(tables: Tables, checks: Sequence[Check], today: date) -> list[CheckResult]:
+    if not checks:
+        return []
     try:
         require_unique_names(checks)
         failed = {row.check_name: row for row in summarize_failures(failures(tables, checks, today)).collect()}

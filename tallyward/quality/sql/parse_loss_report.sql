@@ -3,7 +3,7 @@ WITH counted AS (
         WHEN column_name = 'quantity' THEN try_cast(round(PARSED_NUMBER(value)) AS INTEGER) IS NULL
         WHEN column_name LIKE '%date%' THEN PARSED_DATE(value) IS NULL
         ELSE PARSED_NUMBER(value) IS NULL END AS is_lost
-    FROM raw_cells
+    FROM raw_columns LEFT JOIN raw_cells USING (table_name, column_name)
     WHERE column_name LIKE '%date%' OR column_name IN ('quantity', 'book_value', 'close_price', 'usd_cad')
     GROUP BY 1, 2, 3
 )

@@ -77,6 +77,10 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return has_data(self.spark, self.path(name))
 
+    def is_complete(self, name: str) -> bool:
+        """True unless the table is absent, or the job that last replaced it died on the way."""
+        return is_committed(self.spark, self.path(name))
+
     def is_partitioned(self, name: str, column: str) -> bool:
         """True if the table is laid out in one folder per value of ``column``. An empty one has no folder."""
         entry = next(visible_names(self.spark, self.path(name)), None)

@@ -33,7 +33,9 @@ def land_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(content_digest().alias("digest")).agg(F.min("file_id").alias("file_id"))
+        # A file without text is a copy of no other, and is set aside under its own id.
+        digest = F.coalesce(content_digest(), F.col("file_id").cast("string"))
+        firsts = batch.groupBy(digest.alias("digest")).agg(F.min("file_id").alias("file_id"))
         if batch_id > 0:
             earlier = warehouse.read(LANDED_FILES).where(F.col(BATCH_ID) < batch_id)
             firsts = firsts.join(earlier, "digest", "left_anti")
@@ -51,9 +53,9 @@ def value_holdings(
     """Append arriving holdings to a fact table, by the very model that the nightly load uses."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.put_batch(STREAMED_FACT, batch_id, fct_holding(batch, rates, prices, clients))
+        warehouse.put_batch(STREAMED_FACT, batch_id, fct_holding(stg_holdings(batch), rates, prices, clients))
 
-    return writer_for(stg_holdings(raw), warehouse, STREAMED_FACT, store)
+    return writer_for(raw, warehouse, STREAMED_FACT, store)
 
 
 def count_flags(raw: DataFrame, warehouse: Warehouse, clients: DataFrame) -> DataStreamWriter:

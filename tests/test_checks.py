@@ -69,6 +69,7 @@ def test_an_unsound_list_is_refused_before_anything_runs(changes):
 
 
 def test_each_kind_of_rule_finds_its_failures(lots, either_route):
+    doubled = "TABLE lots UNION ALL TABLE lots"
     expected = [
         (rules.NotNull(LOTS, "id", "owner"), 1, "b"),
         (rules.Condition(LOTS, "id", "value > 1"), 3, "b, b, NULL"),
@@ -85,7 +86,7 @@ def test_each_kind_of_rule_finds_its_failures(lots, either_route):
         (rules.FailureBudget(rules.Unique(LOTS, "id"), 2), 0, ""),
         (rules.FailureBudget(rules.Unique(LOTS, "id"), 1), 1, "failure_budget"),
         (rules.Sql("SELECT id AS failing_key FROM core.lots WHERE false"), 0, ""),
-        (rules.Sql("WITH t AS (TABLE lots UNION ALL TABLE lots) SELECT id AS failing_key FROM t;"), 10, "a, a, b, b, b"),
+        (rules.Sql(f"WITH t AS ({doubled}) SELECT id AS failing_key FROM t;"), 10, "a, a, b, b, b"),
     ]
     found = outcomes(lots, *[rule for rule, _, _ in expected])
     assert found == [("fail" if count else "pass", count, keys) for _, count, keys in expected]

@@ -37,7 +37,9 @@ def stated_in(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-QUERIES = stated_in(quality, plans, step_queries, sources, check_queries, defects, market, portfolio, clients, streaming)
+QUERIES = stated_in(
+    quality, plans, step_queries, sources, check_queries, defects, market, portfolio, clients, streaming
+)
 # Single steps and single checks are parts of these.
 WHOLE_JOBS = sorted(QUERIES.keys() - stated_in(step_queries).keys() - {check.name for check in standard_checks()})
 

@@ -112,7 +112,8 @@ def test_what_is_not_accepted_is_set_aside_with_its_reason(spark):
 def test_the_delivery_audit_agrees_with_the_standard_csv_reader(spark, either_route):
     expected = []
     for file_id, name, _, text in FILES:
-        earlier = [other[0] for other in FILES if other[0] < file_id and text is not None and other[1::2] == (name, text)]
+        copies = [other_id for other_id, other_name, _, other in FILES if (other_name, other) == (name, text)]
+        earlier = [other_id for other_id in copies if other_id < file_id and text is not None]
         findings = (False, None, None, None, None)
         if records := brute_force.csv_records(text):
             header, wanted = records.pop(0), set(RAW_COLUMNS.get(name.removesuffix(".csv"), ()))
@@ -135,7 +136,8 @@ def test_one_odd_entry_costs_no_other(spark):
         {"D": "2026-01-10", "FXEURCAD": {"v": 1e-7}},
     ]
     rates = feed.flatten(payloads(spark, (200, json.dumps({"observations": entries}))), "FXEURCAD", "rate")
-    assert_rows(rates.select("entry_no", "rate_date", "rate"), [(1, "2026-01-05", 1.5), (7, " soon", 2.0), (8, None, 1e-7)])
+    readable = [(1, "2026-01-05", 1.5), (7, " soon", 2.0), (8, None, 1e-7)]
+    assert_rows(rates.select("entry_no", "rate_date", "rate"), readable)
 
 
 def test_unreadable_answers_give_no_rates_and_are_set_aside(spark):

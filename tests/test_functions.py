@@ -43,8 +43,8 @@ def test_space_separators_are_exactly_the_unicode_category():
 
 
 def test_trimming_keeps_tabs_line_breaks_and_inner_spaces(spark):
-    cases = {"  a b ": "a b", "\u00a0 é\u3000": "é", " \ta\n ": "\ta\n", " \u2003": "", "\u200ba": "\u200ba", None: None}
-    assert_maps(spark, text.trimmed, cases)
+    cases = {"  a b ": "a b", "\u00a0 é\u3000": "é", " \ta\n ": "\ta\n", " \u2003": "", "\u200ba": "\u200ba"}
+    assert_maps(spark, text.trimmed, {**cases, None: None})
 
 
 def test_dates_agree_with_a_plain_reading(spark, either_ansi_mode):
@@ -68,7 +68,8 @@ def test_numbers_agree_with_a_plain_reading(spark, either_ansi_mode):
             return None
 
     originals = ["12", "-1.50", ".5", "1e-3", "0x1p3", "NaN", "-INF", "Infinity"]
-    assert_maps(spark, parsing.parse_number, {value: read(value) for value in mutations(originals, "019.eE+-df_, \t٣")})
+    spellings = mutations(originals, "019.eE+-df_, \t٣")
+    assert_maps(spark, parsing.parse_number, {value: read(value) for value in spellings})
 
 
 def test_quantities_round_half_away_from_zero_and_must_fit(spark, either_ansi_mode):

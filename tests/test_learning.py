@@ -82,17 +82,18 @@ def test_held_out_labels_do_not_reach_the_slip_model(spark, warehouse, odd_data)
 
 def test_held_out_book_values_do_not_reach_their_estimates(spark, warehouse, odd_data):
     def estimates(holdings):
-        return rows_of(imputation.impute_book_values(warehouse, holdings, live.stg_prices).drop("book_value"))
+        return imputation.impute_book_values(warehouse, holdings, live.stg_prices).drop("book_value")
 
     live = LiveModels(spark, odd_data)
     tripled = F.col("book_value") * F.when(is_held_out(F.col("holding_id")), 3).otherwise(1)
-    assert sorted(estimates(live.stg_holdings.withColumn("book_value", tripled))) == sorted(estimates(live.stg_holdings))
+    assert_rows(estimates(live.stg_holdings.withColumn("book_value", tripled)), estimates(live.stg_holdings))
 
 
 def test_the_stored_matcher_scores_swapped_pairs_alike(spark, warehouse, odd_data):
     live = LiveModels(spark, odd_data)
     scores = matching.train_match_model(warehouse, live.input("match_reviews"), live.dim_client)
     swapped = scores.select("review_id", "client_id_b", "client_id_a").toDF("review_id", "client_id_a", "client_id_b")
-    rescored = matching.score_matches(Warehouse(spark, warehouse.root), matching.match_signals(swapped, live.dim_client))
+    reopened = Warehouse(spark, warehouse.root)
+    rescored = matching.score_matches(reopened, matching.match_signals(swapped, live.dim_client))
     assert_rows(rescored.select("review_id", "match_score"), scores.select("review_id", "match_score"))
     assert warehouse.exists(f"{matching.MODEL}_quality")

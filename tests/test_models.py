@@ -11,7 +11,7 @@ from tallyward.plans import core, models, queries, staging
 from tallyward.plans.models import LiveModels
 from tallyward.sources.warehouse import split_name
 from tests.comparison import assert_rows, rows_of
-from tests.support import input_table, plan_of
+from tests.support import input_table, plan_of, settings
 
 FRIDAY, SATURDAY, MONDAY = "2026-01-02", "2026-01-03", "2026-01-05"
 
@@ -115,5 +115,15 @@ def test_the_fact_table_reads_only_the_id_of_a_client(spark, small_data):
     assert "email" not in plan
 
 
+def test_a_large_dimension_does_not_shuffle_the_holdings(spark):
+    def ids(count: int):
+        return spark.range(count).select(F.col("id").cast("string").alias("client_id"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        flagged = core.with_orphan_flag_in_place(ids(50_002), ids(50_000))
+        assert "hashpartitioning" not in plan_of(flagged)
+        assert_rows(flagged.where("orphan_client"), [("50000", True), ("50001", True)])
+
+
 def test_lookups_beyond_the_threshold_are_not_broadcast(spark, small_data, large_routes):
     assert "Broadcast" not in plan_of(LiveModels(spark, small_data).fct_holding)

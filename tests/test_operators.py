@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.values import nulls_last
 from tallyward.operators import ordering, sampling, skew, timeseries
 from tallyward.operators.graph import connected_components
-from tallyward.operators.similarity import pairs_within_two_edits
+from tallyward.operators.similarity import FEWEST_SEGMENTS, MOST_SEGMENTS, pairs_within_two_edits
 from tallyward.session import local_table
 from tallyward.sources.scratch import materialize
 from tests.brute_force import edit_distance
@@ -47,6 +47,11 @@ def test_identical_rows_get_consecutive_ids(series):
     assert_rows(with_ids, [(f"H{number:02}", value) for number, value in enumerate(in_order, 1)])
 
 
+def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark):
+    copies = materialize(spark.range(0, 4_000, 1, 8).select(F.lit("same").alias("value")))
+    assert len(ordering.number_rows(copies, ["value"], "n").inputFiles()) > 1
+
+
 @pytest.mark.parametrize("reach", [1, 7])
 def test_moving_windows_see_across_blocks(series, either_route, reach):
     def recent(window):
@@ -101,8 +106,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert_rows(connected_components(graph, "a", "b"), expected)
 
 
-@pytest.mark.parametrize("crowded", [1, 10_000])
-def test_the_edit_distance_join_misses_no_pair(spark, crowded):
+@pytest.mark.parametrize("segments", range(FEWEST_SEGMENTS, MOST_SEGMENTS + 1))
+def test_the_edit_distance_join_misses_no_pair(spark, segments):
     draw = random.Random(3)
     rows = []
     for key in range(240):
@@ -113,7 +118,7 @@ def test_the_edit_distance_join_misses_no_pair(spark, crowded):
         rows.append((key, name, key % 2))
     distances = [(a[0], b[0], edit_distance(a[1], b[1])) for a, b in combinations(rows, 2) if a[2] == b[2]]
     names = local_table(spark, [*rows, (998, None, 0), (999, "ab", None)], "id int, name string, born int")
-    found = pairs_within_two_edits(names, "id", "name", ["born"], crowded)
+    found = pairs_within_two_edits(names, "id", "name", ["born"], segments)
     assert_rows(found, [pair for pair in distances if pair[2] <= 2])
 
 
