@@ -64,8 +64,3 @@ def prefixed_id(number: Column, prefix: str, width: int) -> Column:
 def nulls_last(keys: Sequence[Column | str]) -> list[Column]:
     """Ascending sort keys with nulls last. Spark's default would put them first."""
     return [F.asc_nulls_last(key) for key in keys]
-
-
-def nulls_last_struct(keys: Sequence[Column]) -> Column:
-    """One comparable value that sorts like ``nulls_last(keys)``, for use in ``min_by``."""
-    return F.struct(*[part for key in keys for part in (key.isNull(), key)])

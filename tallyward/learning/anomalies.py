@@ -13,25 +13,22 @@ from tallyward.functions.values import nulls_last
 from tallyward.learning.common import MEDIAN_ACCURACY, positive, unit_cost
 from tallyward.operators.ordering import number_rows
 from tallyward.operators.skew import lookup_join
+from tallyward.session import in_parallel
 from tallyward.sources.scratch import materialize
 
 IDENTITY = ("holding_id", "client_id", "ticker", "as_of_date", "quantity", "market_value_cad")
 
-# Per group column: the reason to report, and the measure that it compares.
-COMPARISONS = {
-    "ticker": {
-        "cost_for_security": "log_cost",
-        "price_for_security": "log_price",
-        "quantity_for_security": "log_shares",
-    },
-    "advisor_id": {"value_for_peers": "log_value"},
+# The measures that are compared within a security, by the reason to report.
+SECURITY_REASONS = {
+    "cost_for_security": "log_cost",
+    "price_for_security": "log_price",
+    "quantity_for_security": "log_shares",
 }
-CLIENT_REASON = "value_for_client"
 
 MIN_GROUP_ROWS = 5
 # A floor on any spread, so that a group of near-equal rows does not make a few percent look extreme.
 MIN_SPREAD = 0.25
-MIN_CLIENT_SPREAD = 0.75
+MIN_VALUE_SPREAD = 0.75
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
@@ -42,32 +39,32 @@ def anomaly_scores(fact: DataFrame, clients: DataFrame) -> DataFrame:
     The score is the length of the holding's vector of z-scores. One that nothing can be said about has
     a score of zero and no reason.
     """
-    advised = lookup_join(fact, clients.select("client_id", "advisor_id"), ["client_id"])
     measured = materialize(
-        advised.select(
+        fact.select(
             *IDENTITY,
-            "advisor_id",
             F.log(unit_cost()).alias("log_cost"),
             _log_size(F.col("close_price")).alias("log_price"),
             _log_size(F.col("quantity").cast("double")).alias("log_shares"),
             _log_size(F.col("market_value_cad")).alias("log_value"),
         )
     )
-    compared = lookup_join(measured, _client_moments(measured), ["client_id"])
-    z_scores = {CLIENT_REASON: _against_own_other_holdings()}
-    for group, measures in COMPARISONS.items():
-        sketches = [_quartiles(measure).alias(name) for name, measure in measures.items()]
-        # Written down, so that the join can go by their true size.
-        quartiles = materialize(measured.groupBy(group).agg(*sketches))
-        compared = lookup_join(compared, quartiles, [group], keys_from=measured)
-        z_scores.update({name: _against_quartiles(measure, F.col(name)) for name, measure in measures.items()})
+    securities = measured.groupBy("ticker").agg(
+        *[_quartiles(measure).alias(reason) for reason, measure in SECURITY_REASONS.items()]
+    )
+    owners, securities = in_parallel(fact.sparkSession, materialize, [_owner_yardsticks(measured, clients), securities])
+    compared = lookup_join(lookup_join(measured, owners, ["client_id"]), securities, ["ticker"], keys_from=measured)
+    z_scores = {
+        "value_for_client": _against_other_holdings(F.col("own")),
+        "value_for_peers": _against_other_holdings(F.col("peers")),
+        **{reason: _against_quartiles(measure, F.col(reason)) for reason, measure in SECURITY_REASONS.items()},
+    }
 
     sizes = compared.select(*IDENTITY, *[F.coalesce(F.abs(z), F.lit(0.0)).alias(name) for name, z in z_scores.items()])
-    worst = F.greatest(*[F.struct(F.col(name).alias("z"), F.lit(name).alias("reason")) for name in z_scores])
+    largest = F.nullif(F.greatest(*z_scores), F.lit(0.0))
     scored = sizes.select(
         *IDENTITY,
-        F.sqrt(sum(F.col(name) ** 2 for name in z_scores)).alias("anomaly_score"),
-        F.when(worst["z"] > 0, worst["reason"]).alias("reason"),
+        F.sqrt(sum(F.col(name) * F.col(name) for name in z_scores)).alias("anomaly_score"),
+        F.coalesce(*[F.when(F.col(name) == largest, name) for name in z_scores]).alias("reason"),
     )
     return number_rows(materialize(scored), [F.desc("anomaly_score"), *nulls_last(IDENTITY)], "anomaly_rank")
 
@@ -85,15 +82,24 @@ def _against_quartiles(measure: str, quartiles: Column) -> Column:
     return (F.col(measure) - quartiles[1]) / spread
 
 
-def _client_moments(measured: DataFrame) -> DataFrame:
+def _owner_yardsticks(measured: DataFrame, clients: DataFrame) -> DataFrame:
+    """Per client, the moments of the values that it holds (``own``) and that its advisor's clients hold (``peers``).
+
+    Moments add up, so an advisor's come from its clients' without another pass over the holdings.
+    """
     value = F.col("log_value")
-    moments = F.count(value).alias("rows"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")
-    return measured.groupBy("client_id").agg(*moments).where(F.col("rows") >= MIN_GROUP_ROWS)
+    moments = {"rows": F.count(value), "sum": F.sum(value), "squares": F.sum(value * value)}
+    own = F.struct(*[moment.alias(name) for name, moment in moments.items()]).alias("own")
+    peers = F.struct(*[F.sum(f"own.{name}").alias(name) for name in moments]).alias("peers")
+    advisors = clients.select("client_id", "advisor_id")
+    owners = materialize(measured.groupBy("client_id").agg(own).join(advisors, "client_id", "left"))
+    return lookup_join(owners, owners.groupBy("advisor_id").agg(peers), ["advisor_id"]).drop("advisor_id")
 
 
-def _against_own_other_holdings() -> Column:
-    """A client has few holdings, so each is left out of its own yardstick lest it hide in it."""
-    value, others = F.col("log_value"), F.col("rows") - 1
-    mean = F.try_divide(F.col("sum") - value, others)
-    variance = F.try_divide(F.col("squares") - value * value, others) - mean * mean
-    return (value - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_CLIENT_SPREAD**2)))
+def _against_other_holdings(moments: Column) -> Column:
+    """A group may have few holdings, so each is left out of its own yardstick lest it hide in it."""
+    value = F.col("log_value")
+    others = F.when(moments["rows"] >= MIN_GROUP_ROWS, moments["rows"] - 1)
+    mean = (moments["sum"] - value) / others
+    variance = (moments["squares"] - value * value) / others - mean * mean
+    return (value - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_VALUE_SPREAD**2)))

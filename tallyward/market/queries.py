@@ -11,6 +11,7 @@ from tallyward.plans.models import LiveModels
 from tallyward.plans.staging import typed_rates
 from tallyward.sources.feed import USD_CAD_SERIES
 from tallyward.sources.inputs import read_documents, read_input
+from tallyward.sources.scratch import materialize
 
 
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def calendar_gap_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's calendar with the close as published, and beside it the last one known."""
-    days = calendar_gap_join(spark, data_dir)
+    days = materialize(calendar_gap_join(spark, data_dir))
     return ordering.forward_fill(days, F.col("close_price"), ["price_date"], "last_close", by=["ticker"])
 
 

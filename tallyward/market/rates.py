@@ -9,6 +9,7 @@ from tallyward.functions.values import is_finite
 from tallyward.operators.ordering import number_rows, with_preceding
 from tallyward.operators.timeseries import fill_daily, join_calendar
 from tallyward.sources import feed
+from tallyward.sources.scratch import materialize
 
 MAX_RATE_AGE_DAYS = 4
 
@@ -25,8 +26,11 @@ def all_series_filled(payloads: DataFrame) -> DataFrame:
 
 
 def revisions(payloads: DataFrame) -> DataFrame:
-    """Each time that the feed gave a day another rate than it had given last."""
-    rates = feed.dated_rates(payloads).where(is_finite("usd_cad")).withColumnRenamed("usd_cad", "new_rate")
+    """Each time that the feed gave a day another rate than it had given last.
+
+    Both orderings read their input more than once, so it is written down rather than parsed again.
+    """
+    rates = materialize(feed.dated_rates(payloads, rate="new_rate")).where(is_finite("new_rate"))
     compared = with_preceding(
         rates,
         ["rate_date"],
@@ -34,7 +38,7 @@ def revisions(payloads: DataFrame) -> DataFrame:
         lambda window: {"old_rate": F.lag("new_rate").over(window)},
         reach=1,
     )
-    changes = compared.where(F.col("old_rate") != F.col("new_rate"))
+    changes = materialize(compared.where(F.col("old_rate") != F.col("new_rate")))
     return number_rows(changes, feed.PUBLICATION_ORDER, "revision_no", by=["rate_date"]).select(
         "rate_date", "revision_no", "payload_id", "entry_no", "fetched_at", "old_rate", "new_rate"
     )

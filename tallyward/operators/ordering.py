@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyward.functions.values import nulls_last_struct, prefixed_id
+from tallyward.functions.values import prefixed_id
 from tallyward.operators.skew import by_group_size, hot_group_rows, task_count
 from tallyward.sources.scratch import materialize
 
@@ -19,16 +19,18 @@ Order = Sequence[Column | str]
 
 
 def best_per_key(
-    rows: DataFrame, by: Sequence[str], keep: Sequence[str], preference: Sequence[Column], *extra: Column
+    rows: DataFrame, by: Sequence[str], keep: Sequence[str], preference: Order, *extra: Column
 ) -> DataFrame:
     """Take ``keep`` from the row of each group that sorts first by ``preference``, with nulls last.
 
-    It is an aggregate, so hot groups shrink before the shuffle and it also works on a stream.
-    ``extra`` aggregates are computed in the same pass.
+    It is an aggregate, so hot groups shrink before the shuffle and it also works on a stream. A kept column
+    that ``preference`` gives by name is shuffled only once. ``extra`` aggregates are computed in the same pass.
     """
-    best = F.min_by(F.struct(*keep), nulls_last_struct(preference)).alias("_best")
+    named = {key for key in preference if isinstance(key, str)}
+    sort_key = [part for key in preference for part in (F.isnull(key), key)]
+    best = F.min(F.struct(*sort_key, *[column for column in keep if column not in named])).alias("_best")
     grouped = rows.groupBy(*by).agg(best, *extra)
-    return grouped.select(*by, "_best.*", *grouped.columns[len(by) + 1 :])
+    return grouped.select(*by, *[f"_best.{column}" for column in keep], *grouped.columns[len(by) + 1 :])
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:

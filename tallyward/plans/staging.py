@@ -60,13 +60,13 @@ def clean_clients(raw: DataFrame) -> DataFrame:
     return typed_clients(raw).withColumn("postal_code_valid", is_valid_postal_code("postal_code"))
 
 
-def client_preference() -> list[Column]:
+def client_preference() -> list[Column | str]:
     """Sort keys that put the best record of a client first.
 
     The export has no change time, so quality decides: an email, then a valid postal code. The remaining
     keys only make the choice repeatable.
     """
-    return [F.col("email").isNull(), ~F.col("postal_code_valid"), *map(F.col, CLIENT_DETAILS)]
+    return [F.col("email").isNull(), ~F.col("postal_code_valid"), *CLIENT_DETAILS]
 
 
 def stg_clients(raw: DataFrame) -> DataFrame:

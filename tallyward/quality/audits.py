@@ -14,7 +14,6 @@ from tallyward.functions.domain import FOREIGN_CURRENCY, HOME_CURRENCY, in_home_
 from tallyward.functions.values import finite, is_finite, share, total
 from tallyward.operators.skew import lookup_join
 from tallyward.operators.timeseries import join_calendar
-from tallyward.plans.core import with_orphan_flag
 from tallyward.quality.checks import standard_checks
 from tallyward.sources.scratch import materialize
 
@@ -44,11 +43,13 @@ def orphan_exposure(fact: DataFrame, clients: DataFrame) -> DataFrame:
     statements = fact.groupBy("client_id", "as_of_date").agg(
         F.count("*").alias("holdings"), F.count(value).alias("valued_holdings"), total(value).alias("value")
     )
-    # All owned holdings of a day fold into one row, so that little is written down.
-    orphan_id = F.when(F.col("orphan_client"), F.col("client_id")).alias("client_id")
+    owners = clients.select("client_id", F.lit(True).alias("owned"))
+    is_orphan = F.col("owned").isNull()
     groups = materialize(
-        with_orphan_flag(statements, clients)
-        .groupBy("as_of_date", "orphan_client", orphan_id)
+        statements.join(owners, "client_id", "left")
+        # All owned holdings of a day fold into one row, so that little is written down.
+        .withColumns({"orphan_client": is_orphan, "client_id": F.when(is_orphan, F.col("client_id"))})
+        .groupBy("as_of_date", "orphan_client", "client_id")
         .agg(*[F.sum(name).alias(name) for name in ("holdings", "valued_holdings", "value")])
     )
     days = groups.groupBy("as_of_date").agg(F.sum("value").alias("day_value"))

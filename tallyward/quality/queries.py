@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.plans.core import valued_holdings
 from tallyward.plans.models import FCT_HOLDING, LiveModels, UnrankedModels, build
 from tallyward.quality import audits, estimates, history, profiling, runner, suggestions
 from tallyward.quality.check_queries import CLIENT_CHECKS, holding_check_failures
@@ -117,7 +118,10 @@ def orphan_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_misstatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many CAD wrongly tagged currencies misstate the market value."""
-    return audits.currency_misstatement(LiveModels(spark, data_dir).valued_holdings)
+    live = LiveModels(spark, data_dir)
+    # Spark does not move a filter below a salted join.
+    mismatched = live.stg_holdings.where("currency_mismatch")
+    return audits.currency_misstatement(valued_holdings(mismatched, live.stg_fx, live.stg_prices))
 
 
 def unvalued_holding_causes(spark: SparkSession, data_dir: str) -> DataFrame:
