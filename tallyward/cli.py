@@ -17,7 +17,7 @@ from tallyward.learning import imputation, matching, segments, slips
 from tallyward.operators.sampling import DEFAULT_SEED
 from tallyward.plans import landing, marts, models, upserts
 from tallyward.plans.nightly import run_nightly_load
-from tallyward.plans.restatement import restate_fact
+from tallyward.plans.restatement import restate_from_feed
 from tallyward.plans.sql_models import run_sql_models
 from tallyward.quality.checks import Check, parse_checks, standard_checks
 from tallyward.quality.custom import run_stored_checks
@@ -100,8 +100,7 @@ def merge_clients(spark: SparkSession, args: argparse.Namespace) -> None:
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feed's revised rates, and restate the days of the fact table that they affect."""
     warehouse = _warehouse(spark, args)
-    upserts.upsert_rates(warehouse, _payloads(spark, args))
-    warehouse.replace("dq.last_restatement", restate_fact(warehouse, warehouse.read(upserts.FX_RATES)))
+    warehouse.replace("dq.last_restatement", restate_from_feed(warehouse, _payloads(spark, args)))
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -16,7 +16,7 @@ from tallyward.operators.sampling import DEFAULT_SEED
 from tallyward.plans.models import build
 from tallyward.session import in_parallel
 from tallyward.sources.files import write_csv, write_json
-from tallyward.sources.filesystem import qualified
+from tallyward.sources.filesystem import has_data, list_names, qualified
 from tallyward.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,14 @@ def corrupt_crm(source: Tables, missing_client_id: str = MISSING_CLIENT_ID, seed
 def export_corrupted_crm(
     source: Tables, folder: str, missing_client_id: str = MISSING_CLIENT_ID, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write advisors, corrupted clients and corrupted holdings as CSV, and return the written manifest."""
+    """Write advisors, corrupted clients and corrupted holdings as CSV, and return the written manifest.
+
+    ``folder`` is empty or holds an earlier such export, so that real files are never replaced.
+    """
+    if (present := list_names(source.spark, folder)) and f"{MANIFEST_FILE}.json" not in present:
+        raise FileExistsError(f"{folder} holds something other than a corrupted export")
     crm = corrupt_crm(source, missing_client_id, seed)
+    manifest = write_json(crm.manifest, folder, MANIFEST_FILE)
     files = {"advisors": source.read("raw.advisors"), "clients": crm.clients, "holdings": crm.holdings}
 
     def export(name: str) -> None:
@@ -56,7 +62,6 @@ def export_corrupted_crm(
         log.info("wrote %s: %d rows", path, files[name].count())
 
     in_parallel(source.spark, export, files)
-    manifest = write_json(crm.manifest, folder, MANIFEST_FILE)
     log.info("planted %d defects of %d kinds", *manifest.agg(F.count("*"), F.count_distinct("defect")).first())
     return manifest
 
@@ -67,14 +72,17 @@ def run_drill(
     """Build a corrupted twin of a built warehouse under ``drill_root``, and see what the checks catch.
 
     Findings that were not planted are split into those that the real warehouse has too, and the rest.
-    The results and the manifest are stored in the twin. The real warehouse is only read.
+    The results and the manifest are stored in the twin. The real warehouse is only read, and ``drill_root``
+    must be empty or hold an earlier twin.
     """
-    if qualified(real.spark, drill_root) == qualified(real.spark, real.root):
-        raise ValueError("a drill needs a folder of its own")
     untouched = {name: real.path(name) for name in ("raw.advisors", "raw.fx_usdcad", "raw.prices")}
     twin = Warehouse(real.spark, drill_root, external=untouched)
+    is_real = qualified(real.spark, twin.root) == qualified(real.spark, real.root)
+    if is_real or (has_data(real.spark, twin.root) and not twin.exists(MANIFEST)):
+        raise FileExistsError(f"a drill needs a folder of its own, not {drill_root}")
     crm = corrupt_crm(real, missing_client_id, seed)
-    corrupted = {"raw.clients": crm.clients, "raw.holdings": crm.holdings, MANIFEST: crm.manifest}
+    twin.replace(MANIFEST, crm.manifest)
+    corrupted = {"raw.clients": crm.clients, "raw.holdings": crm.holdings}
     in_parallel(real.spark, lambda name: twin.replace(name, corrupted[name]), corrupted)
     build(twin)
 

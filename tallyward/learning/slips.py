@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.learning import logistic
 from tallyward.learning.common import is_held_out, report_quality, typical_closes, unit_cost
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.skew import lookup_join, with_group_totals
 from tallyward.sources.scratch import materialize
 from tallyward.sources.warehouse import Warehouse
 
@@ -41,10 +41,10 @@ def slip_signals(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     """One row of signals per holding id. An id shows a signal if any of its rows does."""
     lots = ["client_id", "ticker", "book_value"]
     shares = F.abs(F.col("quantity").cast("long"))
-    repeats = holdings.groupBy(*lots).agg(
-        F.min(F.when(shares > 0, shares)).alias("fewest_shares"), F.count("*").alias("statement_rows")
-    )
-    rows = lookup_join(holdings.dropna(subset="holding_id"), repeats, lots)
+    # A lot whose cost is unknown cannot be recognised on another statement.
+    lot_shares = F.when((shares > 0) & F.col("book_value").isNotNull(), shares)
+    totals = {"fewest_shares": F.min(lot_shares), "statement_rows": F.count(lot_shares)}
+    rows = with_group_totals(holdings.dropna(subset="holding_id"), lots, totals)
     rows = lookup_join(rows, typical_closes(prices), ["ticker"], keys_from=holdings)
     signals = _signals()
     return (

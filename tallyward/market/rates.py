@@ -47,17 +47,12 @@ def revisions(payloads: DataFrame) -> DataFrame:
 def holdings_on_stale_rates(holdings: DataFrame, rates: DataFrame, max_age_days: int = MAX_RATE_AGE_DAYS) -> DataFrame:
     """The holdings whose own last published rate is too old, within the series or after its end."""
     published = published_days(rates)
-    calendar = fill_daily(published, "rate_date", horizon=0).select(F.col("rate_date").alias("day"), "source_date")
+    calendar = fill_daily(published, "rate_date", horizon=0).withColumnRenamed("rate_date", "as_of_date")
     last_day = published.agg(F.max("rate_date")).scalar()
-    dated = holdings.dropna(subset="as_of_date").withColumn("day", F.least("as_of_date", last_day))
+    last_published = F.coalesce("source_date", F.when(F.col("as_of_date") > last_day, last_day))
     return (
-        join_calendar(dated, calendar, "day")
-        .select(
-            "holding_id",
-            "currency",
-            "as_of_date",
-            F.col("source_date").alias("last_published"),
-            F.datediff("as_of_date", "source_date").alias("age_days"),
-        )
+        join_calendar(holdings, calendar, "as_of_date", "left")
+        .select("holding_id", "currency", "as_of_date", last_published.alias("last_published"))
+        .withColumn("age_days", F.datediff("as_of_date", "last_published"))
         .where(F.col("age_days") > max_age_days)
     )

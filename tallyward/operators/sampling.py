@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ DEFAULT_SEED = 20260919
 _HASH_BUCKETS = 1_000_000
 _MD5_VALUES = 16**32
 # How many times more keys than needed a draw expects to look at.
-_OVERDRAW = 100
+_OVERDRAW = 20
 
 
 def pick_exactly(
@@ -25,36 +25,32 @@ def pick_exactly(
 
     Rows are taken in the order of the MD5 of ``seed:label:key``, so draws with different labels are
     independent and a smaller draw is a prefix of a larger one. Rows with a null key are never drawn.
-    Each task keeps only its own best ``k``, so the table is neither sorted nor shuffled.
     """
     order = nulls_last(["_draw", *(ties or [key])])
-    drawn = (
-        rows.where(F.col(key).isNotNull())
-        .withColumn("_draw", _draw(seed, F.lit(label), key))
-        .orderBy(*order)
-        .limit(k)
-    )
-    return drawn.select(F.row_number().over(Window.orderBy(*order)).alias("pick_no"), *rows.columns)
+    draws = rows.withColumn("_draw", _draw(seed, F.lit(label), key))
+
+    def pick(is_low: Column) -> DataFrame:
+        first = draws.where(is_low).orderBy(*order).limit(k)
+        return first.select(F.row_number().over(Window.orderBy(*order)).alias("pick_no"), *rows.columns)
+
+    return _pick_among_low_draws(pick, k, rows.count())
 
 
 def pick_distinct(rows: DataFrame, key: Column, counts: Mapping[str, int], seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``counts[label]`` distinct non-null keys for each label, as ``label``, ``key`` and ``pick_no``.
 
-    The order is that of ``pick_exactly``. Hashes are uniform, so all winners lie below a bound that the
-    table's size predicts, and only the few keys below it are shuffled. If repeated keys leave too few
-    there, the bound is raised and the draw repeated, so the result never depends on it.
+    The order is that of ``pick_exactly``. All labels share one scan.
     """
     labels = [F.struct(F.lit(label).alias("label"), F.lit(count).alias("wanted")) for label, count in counts.items()]
     keys = rows.select(key.alias("key")).select("key", F.inline(F.array(*labels)))
-    draws = keys.withColumn("draw", _draw(seed, F.col("label"), "key"))
-    pick_no = F.row_number().over(Window.partitionBy("label").orderBy("draw", "key"))
-    bound = _MD5_VALUES * max(1, *counts.values()) // max(1, rows.count())
-    while True:
-        bound = min(bound * _OVERDRAW, _MD5_VALUES)
-        lowest = draws.where(F.col("draw") <= f"{bound - 1:032x}").distinct().withColumn("pick_no", pick_no)
-        picks = materialize(lowest.where(F.col("pick_no") <= F.col("wanted")).select("label", "key", "pick_no"))
-        if bound == _MD5_VALUES or picks.count() == sum(counts.values()):
-            return picks
+    draws = keys.withColumn("_draw", _draw(seed, F.col("label"), "key"))
+    pick_no = F.row_number().over(Window.partitionBy("label").orderBy("_draw", "key"))
+
+    def pick(is_low: Column) -> DataFrame:
+        ranked = draws.where(is_low).distinct().withColumn("pick_no", pick_no)
+        return ranked.where(F.col("pick_no") <= F.col("wanted")).select("label", "key", "pick_no")
+
+    return _pick_among_low_draws(pick, sum(counts.values()), rows.count())
 
 
 def sample_file_rows(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -67,5 +63,19 @@ def sample_file_rows(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED)
     return rows.where(draw < round(fraction * _HASH_BUCKETS))
 
 
+def _pick_among_low_draws(pick: Callable[[Column], DataFrame], wanted: int, population: int) -> DataFrame:
+    """Let ``pick`` choose among the lowest draws only, so that few rows are sorted or shuffled.
+
+    Hashes are uniform, so the winners lie below a bound that the population predicts. If null or repeated
+    keys leave too few there, the bound is raised and the scan repeated. The result never depends on it.
+    """
+    bound = _MD5_VALUES * max(1, wanted) // max(1, population)
+    while True:
+        bound = min(bound * _OVERDRAW, _MD5_VALUES)
+        picks = materialize(pick(F.col("_draw") <= f"{bound - 1:032x}"))
+        if bound == _MD5_VALUES or picks.count() == wanted:
+            return picks
+
+
 def _draw(seed: int, label: Column, key: str) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), label, F.lit(":"), F.col(key).cast("string")))

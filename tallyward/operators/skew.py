@@ -7,9 +7,9 @@ only picks a route: every route is exact, so a key that the sample misses costs
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HOT_GROUP_SETTING = "spark.tallyward.hotGroupRows"
@@ -94,6 +94,21 @@ def by_group_size(
     return small(rows.where(~hot)).unionByName(large(rows.where(hot)))
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Add to each row the aggregates ``totals`` of its group. Null is a key like any other."""
+
+    def by_window(small: DataFrame) -> DataFrame:
+        return small.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+
+    def by_join(large: DataFrame) -> DataFrame:
+        keyed = large.withColumn("_group", F.struct(*keys))
+        groups = keyed.groupBy("_group").agg(*[total.alias(name) for name, total in totals.items()])
+        # At most one row per hot group.
+        return keyed.join(F.broadcast(groups), "_group").drop("_group")
+
+    return by_group_size(rows, keys, by_window, by_join)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

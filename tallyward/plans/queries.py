@@ -13,7 +13,7 @@ from tallyward.operators.ordering import assign_ids, number_rows
 from tallyward.operators.sampling import pick_exactly
 from tallyward.plans import landing, models, upserts
 from tallyward.plans.models import LiveModels
-from tallyward.plans.restatement import restate_fact
+from tallyward.plans.restatement import restate_from_feed
 from tallyward.plans.sql_models import EXAMPLE_MODELS, run_sql_models
 from tallyward.sources.files import read_csv
 from tallyward.sources.inputs import read_documents, read_input
@@ -101,8 +101,7 @@ def fx_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_fx_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the stored fact table with the feed's revised rates, and report each affected day."""
     warehouse = models.build(Warehouse.scratch(spark, data_dir), partition_fact=True)
-    upserts.upsert_rates(warehouse, read_documents(spark, data_dir, "fx_payloads"))
-    return restate_fact(warehouse, warehouse.read(upserts.FX_RATES))
+    return restate_from_feed(warehouse, read_documents(spark, data_dir, "fx_payloads"))
 
 
 def sequential_ids(spark: SparkSession, data_dir: str) -> DataFrame:

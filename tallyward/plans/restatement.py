@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import finite, is_on_days, total
+from tallyward.operators.timeseries import join_calendar
 from tallyward.plans.core import fct_holding
 from tallyward.plans.models import DIM_CLIENT, FCT_HOLDING, STG_FX, STG_HOLDINGS, STG_PRICES
 from tallyward.plans.staging import daily_rates
+from tallyward.plans.upserts import FX_RATES, published_rates, upsert_rates
 from tallyward.sources.scratch import materialize
 from tallyward.sources.warehouse import Warehouse
 
@@ -29,24 +31,33 @@ def restate_fact(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     if not warehouse.is_partitioned(FCT_HOLDING, "as_of_date"):
         raise ValueError(f"{FCT_HOLDING} must be built with partition_fact before it can be restated")
     rates = materialize(daily_rates(observations))
+    holdings = warehouse.read(STG_HOLDINGS)
+    changed = changed_days(warehouse.read(STG_FX), rates).toDF("as_of_date")
+    statement_days = join_calendar(holdings.select("as_of_date"), changed, "as_of_date", "left_semi").distinct()
     # The calendar bounds this list. As literals, the days prune the fact table's partitions.
-    days = [row.rate_date for row in changed_days(warehouse.read(STG_FX), rates).collect()]
+    days = [row.as_of_date for row in statement_days.collect()]
     affected = is_on_days("as_of_date", days)
 
     fact = warehouse.read(FCT_HOLDING)
     before = materialize(_day_totals(fact.where(affected), "before"))
     if days:
-        holdings = warehouse.read(STG_HOLDINGS).where(affected)
         prices = warehouse.read(STG_PRICES).where(is_on_days("price_date", days))
-        restated = fct_holding(holdings, rates, prices, warehouse.read(DIM_CLIENT))
+        restated = fct_holding(holdings.where(affected), rates, prices, warehouse.read(DIM_CLIENT))
         fact = warehouse.replace_partitions(FCT_HOLDING, restated, "as_of_date")
-        warehouse.replace(STG_FX, rates)
+    warehouse.replace(STG_FX, rates)
     after = _day_totals(fact.where(affected), "after")
     return before.join(after, "as_of_date").select(
         "as_of_date", "rows_before", "rows_after", "value_before_cad", "value_after_cad"
     )
 
 
+def restate_from_feed(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
+    """Merge the feed's answers into the rates that are staged now, and restate the fact table with them."""
+    warehouse.replace(FX_RATES, published_rates(warehouse.read(STG_FX)))
+    upsert_rates(warehouse, payloads)
+    return restate_fact(warehouse, warehouse.read(FX_RATES))
+
+
 def _day_totals(fact: DataFrame, when: str) -> DataFrame:
     return fact.groupBy("as_of_date").agg(
         F.count("*").alias(f"rows_{when}"), total(finite("market_value_cad")).alias(f"value_{when}_cad")

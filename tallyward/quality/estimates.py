@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.values import commonest, is_finite
+from tallyward.functions.values import is_finite
 from tallyward.operators.sampling import DEFAULT_SEED, sample_file_rows
 from tallyward.plans.core import with_orphan_flag
 from tallyward.plans.staging import stg_holdings
@@ -20,25 +20,30 @@ ARRIVAL_CHECKS = ("holding_currency_consistent", "holding_quantity_positive", "h
 
 # The rank error of a quantile is at most one over this.
 QUANTILE_ACCURACY = 2_000
+SKETCH_MERGES = 1_000
 
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
     """Every value on at least ``min_share`` of the rows, and none on under half of that.
 
     One pass with a frequent-items sketch per column. The sketch errs by under a tenth of ``min_share``,
-    so cutting at three quarters of it keeps both promises.
+    so cutting at three quarters of it keeps both promises. The tasks' sketches are merged in two steps,
+    since a huge table has too many of them for one task.
     """
-    candidates, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
+    candidates, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(40 / min_share))
     sketches = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            commonest(F.col(column).cast("string"), candidates, tracked).alias("top"),
-        )
+        F.call_function("approx_top_k_accumulate", F.col(column).cast("string"), tracked).alias(column)
         for column in columns
     ]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, candidates)
     return (
-        rows.agg(F.array(*sketches).alias("sketches"), F.count("*").alias("total_rows"))
-        .select("total_rows", F.inline("sketches"))
+        rows.withColumn("_merge", F.spark_partition_id() % SKETCH_MERGES)
+        .groupBy("_merge")
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .unpivot("_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(top.alias("top"), F.sum("_rows").alias("total_rows"))
         .select("column_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= 0.75 * min_share * F.col("total_rows")))
     )

@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import chain
 from operator import or_
 from threading import Lock
@@ -125,7 +125,7 @@ def evaluate(tables: Tables, checks: Sequence[Check], today: date) -> list[Check
 
     Rules are tried together as one job, and singly only if that fails. SQL checks always run singly.
     """
-    shared = _SharedSqlSession(tables)
+    shared = _TablesOfRun(tables)
     together = [check for check in checks if not isinstance(check.rule, Sql)]
     singles = [[check] for check in checks if isinstance(check.rule, Sql)]
     of_rules, *of_queries = in_parallel(tables.spark, partial(_run_batch, shared, today=today), [together, *singles])
@@ -197,12 +197,12 @@ def _message(error: Exception) -> str:
     return ((text or "").strip() or type(error).__name__)[:MESSAGE_LENGTH]
 
 
-class _SharedSqlSession:
-    """Serves ``tables`` to the checks of one run, setting up their SQL session at most once."""
+class _TablesOfRun:
+    """Serves ``tables`` to the checks of one run, listing each table's files and setting up SQL only once."""
 
     def __init__(self, tables: Tables) -> None:
         self.spark = tables.spark
-        self.read = tables.read
+        self.read = cache(tables.read)
         self._tables = tables
         self._session: SparkSession | None = None
         self._lock = Lock()

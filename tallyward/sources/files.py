@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.sources.filesystem import list_names
-from tallyward.sources.large_csv import read_in_splits
+from tallyward.sources.large_csv import has_multiline_records, read_in_splits
 
 CSV_SUFFIX = ".csv"
 
@@ -39,14 +39,21 @@ def read_csv(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
     """Read a CSV file, or a folder of pieces, with every column as text and empty fields as null.
 
     A record of the wrong width, or a piece with another header, fails the read instead of shifting or
-    losing values. Spark's own reader takes each piece whole, without a shuffle. It is not used where a
-    piece is too large for one task, or where lines end in CRLF, which it would turn into LF inside values.
+    losing values.
+
+    Spark honours quoted line breaks only by reading each piece whole, and then turns CRLF into LF if the
+    file's lines end so. Where either would hurt, the file is read in splits. That costs a shuffle only if
+    some value does hold a line break.
     """
     options = {"sep": sep, "escape": '"', "mode": "FAILFAST"}
-    rows = spark.read.options(**options).csv(path, header=True, multiLine=True, enforceSchema=False)
-    if _has_oversized_piece(spark, path) or _has_crlf_line_ends(spark, path):
-        return read_in_splits(spark, path, rows.columns, options)
-    return rows
+    reader = spark.read.options(**options, header=True, enforceSchema=False)
+    whole = reader.csv(path, multiLine=True)
+    if not _has_oversized_piece(spark, path) and not _has_crlf_line_ends(spark, path):
+        return whole
+    # The line reader skips blank lines, and in a single column those are values.
+    if len(whole.columns) > 1 and not has_multiline_records(spark, path):
+        return reader.csv(path, multiLine=False)
+    return read_in_splits(spark, path, whole.columns, options)
 
 
 def csv_path(folder: str, name: str) -> str:

@@ -18,6 +18,10 @@ from tallyward.functions.text import count_quotes
 _SPLIT = ["file", "split"]
 
 
+def has_multiline_records(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(count_quotes("value") % 2 == 1).isEmpty()
+
+
 def read_in_splits(spark: SparkSession, path: str, columns: Sequence[str], options: Mapping[str, str]) -> DataFrame:
     """The records of RFC 4180 files that all have the header ``columns``, as text. Anything else fails."""
     fields = [f"_{position}" for position in range(len(columns))]

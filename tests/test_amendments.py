@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyward.plans import core, models, staging, upserts
-from tallyward.plans.restatement import restate_fact
+from tallyward.plans.restatement import restate_fact, restate_from_feed
 from tallyward.sources.inputs import RAW_COLUMNS, raw_layer
 from tallyward.sources.warehouse import Warehouse
 from tests import brute_force
@@ -47,7 +47,8 @@ def test_a_merge_equals_a_rebuild_and_can_be_repeated(spark, warehouse, either_r
 
 
 def test_a_merge_that_died_while_replacing_the_table_loses_nothing(spark, warehouse):
-    warehouse.replace(models.STG_FX, staging.stg_fx(input_table(spark, "raw_fx_usdcad", [("2026-01-02", "1.2")])))
+    snapshot = input_table(spark, "raw_fx_usdcad", [("2026-01-02", "1.2")])
+    warehouse.replace(upserts.FX_RATES, staging.typed_rates(snapshot))
     upserts.upsert_rates(warehouse, input_table(spark, "fx_payloads", [(1, START, 200, answer(("2026-01-05", 1.5)))]))
     with pytest.raises((PySparkException, Py4JJavaError)):
         warehouse.replace(upserts.FX_RATES, spark.range(1).select(F.raise_error("lost").cast("int").alias("rate")))
@@ -60,17 +61,16 @@ def test_a_restatement_rewrites_the_affected_days_only(spark, tmp_path):
     raw = raw_layer(write_tables(tmp_path / "raw", clean_tables(12)))
     warehouse = models.build(Warehouse(spark, str(tmp_path / "warehouse"), external=raw), partition_fact=True)
     before = files_of(warehouse, models.FCT_HOLDING)
-    upserts.upsert_rates(warehouse, input_table(spark, "fx_payloads", [(1, START, 200, answer(("2026-01-02", 1.5)))]))
-    revised = warehouse.read(upserts.FX_RATES)
+    revision = input_table(spark, "fx_payloads", [(1, START, 200, answer(("2026-01-02", 1.5)))])
 
-    (day,) = restate_fact(warehouse, revised).collect()
+    (day,) = restate_from_feed(warehouse, revision).collect()
     assert day.rows_before == day.rows_after and day.value_before_cad < day.value_after_cad
     after = files_of(warehouse, models.FCT_HOLDING)
     assert {file.parent.name for file in before ^ after} == {"as_of_date=2026-01-02"}
-    assert_rows(warehouse.read(models.STG_FX), staging.daily_rates(revised))
+    assert_rows(warehouse.read(models.STG_FX), staging.daily_rates(warehouse.read(upserts.FX_RATES)))
     assert_rows(warehouse.read(models.FCT_HOLDING), models.FACT.plan(warehouse))
 
-    assert restate_fact(warehouse, revised).isEmpty()
+    assert restate_from_feed(warehouse, revision).isEmpty()
     assert files_of(warehouse, models.FCT_HOLDING) == after
 
 

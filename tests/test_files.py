@@ -27,6 +27,7 @@ AWKWARD_VALUES = [
     *["two\nlines", "\n", "gap\n\nbetween", "dos\r\nlines", "lone\rreturn", "\r"],
 ]
 AWKWARD_ROWS = [*[(value, value) for value in AWKWARD_VALUES], ("a", "b"), (None, None), (None, None)]
+ONE_LINE_ROWS = [row for row in AWKWARD_ROWS if not {"\r", "\n"} & set(row[0] or "")]
 FILES = odd_tables()["csv_files"]
 
 
@@ -61,11 +62,12 @@ def test_other_readers_understand_an_export(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_files_of_other_writers_are_read_untouched(spark, tmp_path, either_reader, line_end):
-    (tmp_path / "t.csv").write_bytes(csv_text(["a", "b"], AWKWARD_ROWS, line_end).encode("utf-8-sig"))
+@pytest.mark.parametrize("records", [AWKWARD_ROWS, ONE_LINE_ROWS], ids=["line breaks", "none"])
+def test_files_of_other_writers_are_read_untouched(spark, tmp_path, either_reader, line_end, records):
+    (tmp_path / "t.csv").write_bytes(csv_text(["a", "b"], records, line_end).encode("utf-8-sig"))
     rows = read_csv(spark, str(tmp_path / "t.csv"))
     assert rows.columns == ["a", "b"]
-    assert_rows(rows, AWKWARD_ROWS)
+    assert_rows(rows, records)
 
 
 @pytest.mark.parametrize("rows", [[], [(None,), ("x",)]])

@@ -28,6 +28,7 @@ def either_ansi_mode(request, spark):
 
 
 def mutations(originals: list[str], alphabet: str) -> set[str]:
+    """The originals, and corrupted spellings of them that are made up for the test."""
     draw = random.Random(1)
     found = set(originals)
     for _ in range(3):

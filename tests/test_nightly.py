@@ -83,8 +83,15 @@ def test_a_corrupted_export_fails_on_exactly_its_defects(loaded, tmp_path):
     assert loaded.read(TRUSTED).count() == HOLDINGS - broken.count()
 
 
+def test_corrupted_copies_never_replace_real_data(loaded, clean_load, tmp_path):
+    source = write_exports(tmp_path / "source", CLEAN)
+    assert tallyward("corrupt", warehouse=loaded.root, out=source) == 2
+    assert (tmp_path / "source" / "clients.csv").is_file()
+    for real in (f"{loaded.root}/.", clean_load):
+        assert tallyward("drill", warehouse=loaded.root, out=real) == 2
+
+
 def test_a_drill_on_clean_data_catches_everything_and_nothing_else(loaded, tmp_path):
-    assert tallyward("drill", warehouse=loaded.root, out=f"{loaded.root}/.") == 2
     assert tallyward("drill", warehouse=loaded.root, out=tmp_path / "twin", run_ts=RUN_TS) == 0
     results = Warehouse(loaded.spark, str(tmp_path / "twin")).read(DRILL_RESULTS).drop("defect")
     assert_rows(results, [(check, count, count, 0, 0, 0) for check, count in PLANTED.items()])
@@ -120,6 +127,12 @@ def test_own_checks_may_name_tables_by_layer(loaded, tmp_path):
     assert_rows(loaded.read(HISTORY).where("check_name = 'tiny'").select("sample_keys"), [("H000000, H000001",)])
 
 
+def test_stored_check_lists_are_recorded_but_do_not_gate(loaded, parquet):
+    configs = parquet("check_configs", [("own.yml", "always", "critical", "Fails.", "SELECT 1 AS failing_key")])
+    assert tallyward("check-lists", warehouse=loaded.root, configs=configs) == 0
+    assert_rows(loaded.read(HISTORY).where("status = 'fail'").select("check_name"), [("always",)])
+
+
 def test_suggestions_are_printed_as_a_check_list(loaded, capsys):
     assert tallyward("suggest", warehouse=loaded.root) == 0
     assert "dim_client_email_unique" in [check.name for check in parse_checks(capsys.readouterr().out)]

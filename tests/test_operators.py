@@ -76,6 +76,11 @@ def test_best_per_key_puts_nulls_last(series):
     assert_rows(best, [("hot", 2), (None, 2), ("few", 2), ("one", 0)])
 
 
+def test_every_row_gets_the_totals_of_its_group(series, either_route):
+    sized = skew.with_group_totals(series, ["group"], {"size": F.count("*")})
+    assert_rows(sized, [(*row, GROUP_SIZES[row[0]]) for row in SERIES])
+
+
 def test_only_oversized_groups_are_hot(series, large_routes):
     assert_rows(series.where(skew.hot_groups(series, ["group"])).select("group").distinct(), [("hot",), (None,)])
     assert skew.hot_groups(series, ["group", "step"]) is None
@@ -122,10 +127,10 @@ def test_the_edit_distance_join_misses_no_pair(spark, segments):
     assert_rows(found, [pair for pair in distances if pair[2] <= 2])
 
 
-@pytest.mark.parametrize("k", [3, 500])
-def test_an_exact_sample_takes_the_smallest_hashes(spark, k):
+@pytest.mark.parametrize(("k", "null_keys"), [(3, 1), (3, 20_000), (500, 1)])
+def test_an_exact_sample_takes_the_smallest_hashes(spark, k, null_keys):
     keys = [f"K{number}" for number in range(50)] * 2
-    rows = local_table(spark, [(key,) for key in [*keys, None]], "key string").repartition(3)
+    rows = local_table(spark, [(key,) for key in keys + [None] * null_keys], "key string").repartition(3)
     expected = enumerate(sorted(keys, key=md5_order("audit"))[:k], 1)
     assert_rows(sampling.pick_exactly(rows, "key", k, label="audit"), expected)
 
