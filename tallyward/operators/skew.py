@@ -131,8 +131,7 @@ def lookup_join(
     if hot is None:
         return rows.join(lookup, list(keys), how)
 
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"{list(keys)} must have the same types on both sides of a salted join")
+    _require_same_types(rows, lookup, keys)
     salts = _shuffle_partitions(rows.sparkSession)
     # Unlike a random salt, the partition number is the same when a lost task is run again.
     dealt = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
@@ -141,5 +140,32 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def fanout_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A left ``lookup_join`` whose lookup may itself repeat a key any number of times.
+
+    For the keys that are oversized in the lookup, the roles are swapped: its rows are dealt out. So neither
+    they nor the rows that they multiply fall to one task.
+    """
+    crowded = None if fits_broadcast(lookup) else hot_groups(lookup, keys)
+    if crowded is None:
+        return lookup_join(rows, lookup, keys, keys_from=keys_from)
+
+    _require_same_types(rows, lookup, keys)
+    repeats = lookup.where(crowded)
+    multiplied = lookup_join(repeats, rows.where(crowded), keys, "inner")
+    # At most one row per hot group.
+    others = rows.join(F.broadcast(repeats.select(*keys).distinct()), list(keys), "left_anti")
+    source = rows if keys_from is None else keys_from
+    return lookup_join(others, lookup.where(~crowded), keys, keys_from=source).unionByName(multiplied)
+
+
+def _require_same_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> None:
+    """Hot keys are told by their hash, which depends on their type."""
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"{list(keys)} must have the same types on both sides of a salted join")
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.domain import in_home_currency
 from tallyward.functions.text import trimmed
 from tallyward.operators.ordering import best_per_key
-from tallyward.operators.skew import fits_broadcast, lookup_join
+from tallyward.operators.skew import fanout_join, fits_broadcast, lookup_join
 from tallyward.plans.staging import client_preference
 from tallyward.sources.scratch import materialize
 
@@ -83,7 +83,7 @@ def with_orphan_flag_in_place(holdings: DataFrame, clients: DataFrame) -> DataFr
 def with_close_price(holdings: DataFrame, prices: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the close of exactly the statement day. A repeated price repeats the holding."""
     closes = prices.select("ticker", F.col("price_date").alias("as_of_date"), "close_price")
-    return lookup_join(holdings, closes, ["ticker", "as_of_date"], keys_from=keys_from)
+    return fanout_join(holdings, closes, ["ticker", "as_of_date"], keys_from=keys_from)
 
 
 def with_rate(holdings: DataFrame, rates: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def with_rate(holdings: DataFrame, rates: DataFrame, keys_from: DataFrame | None
     by_day = rates.select(
         F.col("rate_date").alias("as_of_date"), "usd_cad", F.col("is_carried_forward").alias("fx_carried_forward")
     )
-    return lookup_join(holdings, by_day, ["as_of_date"], keys_from=keys_from)
+    return fanout_join(holdings, by_day, ["as_of_date"], keys_from=keys_from)
 
 
 def with_market_values(priced: DataFrame) -> DataFrame:

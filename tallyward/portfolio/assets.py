@@ -31,7 +31,7 @@ def client_aum(fact: DataFrame, clients: DataFrame) -> DataFrame:
     value = finite("market_value_cad")
     flagged = F.col("currency_mismatch") | F.col("negative_quantity")
     statements = fact.groupBy("client_id", "as_of_date").agg(
-        F.count("*").alias("holdings"),
+        F.count("as_of_date").alias("holdings"),
         (F.count("*") - F.count(value)).alias("unvalued_holdings"),
         total(value).alias("aum_cad"),
         total(F.when(F.col("currency") == FOREIGN_CURRENCY, value)).alias("usd_aum_cad"),
@@ -39,7 +39,8 @@ def client_aum(fact: DataFrame, clients: DataFrame) -> DataFrame:
     )
     is_latest = F.col("as_of_date") == F.max("as_of_date").over(Window.partitionBy("client_id"))
     return (
-        statements.dropna(subset="as_of_date")
+        # A filter on the date itself would be pushed to every scan, and parse each date again there.
+        statements.where(F.col("holdings") > 0)
         .join(clients.select("client_id", "advisor_id"), "client_id")
         .select("client_id", "as_of_date", "advisor_id", *statements.columns[2:], is_latest.alias("is_latest"))
     )

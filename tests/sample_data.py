@@ -99,7 +99,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "raw_advisors": _spoilt(draw, advisors, {}),
         "raw_clients": clients + [clients[0]] * 70,
         "raw_holdings": holdings + [holdings[0]] * 200,
-        "raw_prices": _prices(draw),
+        "raw_prices": _prices(draw) + [(str(DAYS[6]), "OAK", "51", "USD")] * 100,
         "raw_fx_usdcad": _spoilt(draw, rates, {1: _ODD_NUMBERS}) + [(str(WEEKDAYS[3]), "NaN"), ("2026-01-02", "13.7")],
         "fx_payloads": _payloads(draw),
         "csv_files": _files(draw),

@@ -9,11 +9,13 @@ import pytest
 from tallyward import crosscheck
 from tallyward.plans import models, staging
 from tallyward.quality import queries, rules
+from tallyward.quality.check_queries import client_check_failures
 from tallyward.quality.checks import CRITICAL, WARNING, Check, parse_checks, standard_checks
 from tallyward.quality.runner import HISTORY, CheckResult, QualityReport, evaluate, run_checks
 from tallyward.session import local_table
 from tallyward.sources.warehouse import Warehouse, plain_name
 from tests.comparison import assert_rows, assert_same_rows, connect, fetch
+from tests.sample_data import clean_tables, write_tables
 from tests.support import input_table, settings
 
 TODAY = date(2026, 1, 20)
@@ -92,6 +94,18 @@ def test_each_kind_of_rule_finds_its_failures(lots, either_route):
     assert found == [("fail" if count else "pass", count, keys) for _, count, keys in expected]
 
 
+@pytest.mark.parametrize(
+    ("today", "client_rows", "expected"),
+    [
+        (date(1970, 1, 3), (3, 3), []),
+        (date(1970, 1, 2), (1, 2), [("client_dob_not_future", "C00002"), ("client_row_count_plausible", "row_count")]),
+    ],
+)
+def test_today_and_the_expected_number_of_clients_are_parameters(spark, tmp_path, today, client_rows, expected):
+    failing = client_check_failures(spark, write_tables(tmp_path, clean_tables(3)), today, client_rows)
+    assert_rows(failing.drop("severity"), expected)
+
+
 def test_a_broken_check_is_an_error_and_affects_no_other(spark, lots):
     broken = [
         rules.NotNull("core.absent", "id", "id"),

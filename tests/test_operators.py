@@ -32,6 +32,11 @@ def series(spark):
         yield materialize(local_table(spark, SERIES, "group string, step int, value int").repartition(4))
 
 
+def largest_task_share(rows, group: str) -> float:
+    tasks = Counter(task for name, task in rows_of(rows.select("group", F.spark_partition_id())) if name == group)
+    return max(tasks.values()) / tasks.total()
+
+
 def md5_order(label: str):
     return lambda key: hashlib.md5(f"{sampling.DEFAULT_SEED}:{label}:{key}".encode()).hexdigest()
 
@@ -94,8 +99,14 @@ def test_a_salted_join_equals_a_plain_one(spark, series, large_routes, how):
 
 def test_a_hot_key_is_joined_by_several_tasks(spark, series, large_routes):
     joined = skew.lookup_join(series, local_table(spark, [("hot", 1)], "group string, extra int"), ["group"])
-    tasks = Counter(task for group, task in rows_of(joined.select("group", F.spark_partition_id())) if group == "hot")
-    assert max(tasks.values()) < 0.6 * GROUP_SIZES["hot"]
+    assert largest_task_share(joined, "hot") < 0.6
+
+
+def test_a_lookup_that_repeats_a_key_multiplies_rows_in_several_tasks(spark, series, large_routes):
+    rows = local_table(spark, [("hot", 1), ("hot", 2), ("few", 3), (None, 4), ("absent", 5)], "group string, id int")
+    joined = skew.fanout_join(rows, series, ["group"])
+    assert_rows(joined, rows.join(series, "group", "left"))
+    assert largest_task_share(joined, "hot") < 0.6
 
 
 def test_a_lookup_that_could_lose_or_double_rows_is_refused(series):
