@@ -27,7 +27,8 @@ def best_per_key(
     that ``preference`` gives by name is shuffled only once. ``extra`` aggregates are computed in the same pass.
     """
     named = {key for key in preference if isinstance(key, str)}
-    sort_key = [part for key in preference for part in (F.isnull(key), key)]
+    keys = [key if isinstance(key, str) else key.alias(f"_{place}") for place, key in enumerate(preference)]
+    sort_key = [part for key in keys for part in (F.isnull(key), key)]
     best = F.min(F.struct(*sort_key, *[column for column in keep if column not in named])).alias("_best")
     grouped = rows.groupBy(*by).agg(best, *extra)
     return grouped.select(*by, *[f"_best.{column}" for column in keep], *grouped.columns[len(by) + 1 :])
