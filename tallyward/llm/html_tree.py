@@ -1,11 +1,15 @@
-"""A page as a flat list of elements and blocks of text, built with the standard library's tolerant tokenizer."""
+"""A page as a flat list of elements and blocks of text.
+
+Tags are found by one pattern that never backtracks, because the standard library's parser raises on some broken
+markup and takes quadratic time on other.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that begin and end a block of text.
@@ -16,6 +20,8 @@ BLOCK_TAGS = HEADINGS | frozenset(
 )
 # Elements that have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements inside which a "<" begins no tag, and what ends each.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 # Start tags that end an open element of these kinds, unless a list or table lies between the two.
 _ENDED_BY = {
     "li": ("li",),
@@ -26,6 +32,15 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
+           | (?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# No character has so high a number, and Python refuses to read thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -50,14 +65,13 @@ class Block:
     link_characters: int
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """``elements`` in the order of their start tags, so parents come first, and ``blocks`` in page order.
 
     Hidden elements give no text. Nor do those with one of ``muted_tags``, or inline ones with one of ``muted_names``.
     """
 
     def __init__(self, html: str, muted_tags: frozenset[str], muted_names: frozenset[str]) -> None:
-        super().__init__()
         self.elements = [Element("#document", 0, 0)]
         self.blocks: list[Block] = []
         self._muted_tags, self._muted_names = muted_tags, muted_names
@@ -66,34 +80,50 @@ class PageTree(HTMLParser):
         self._pieces: list[str] = []
         self._link_characters = 0
         self._in_link = self._after_break = False
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
+        self._read(html.removeprefix("\N{BYTE ORDER MARK}"))
+
+    def _read(self, html: str) -> None:
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._add_text(html[place : markup.start()])
+            place, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._end(tag)
+            elif tag:
+                attributes = _ATTRIBUTE.findall(markup["attributes"])
+                self._start(tag, {name.lower(): value.strip("\"'") for name, value in attributes})
+                if markup["attributes"].endswith("/"):
+                    self._end(tag)
+                elif tag in _RAW_TEXT_ENDS:
+                    place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+        self._add_text(html[place:])
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attrs: dict[str, str]) -> None:
         if tag == "br":
             self._break_line()
         elif tag == "a":
-            self.handle_endtag("a")
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._end("a")
+            self._in_link = "href" in attrs
         elif tag in BLOCK_TAGS:
             self._end_implied(tag)
         if tag not in _VOID_TAGS:
-            self._push(tag, dict(attrs))
+            self._push(tag, attrs)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in HEADINGS and self._current_block().tag in HEADINGS:
             tag = self._current_block().tag
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self.elements[self._open[-1]].is_muted:
-            self._pieces.append(data)
-            self._after_break = self._after_break and data.isspace()
+    def _add_text(self, source: str) -> None:
+        if source and not self.elements[self._open[-1]].is_muted:
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+            self._pieces.append(text)
+            self._after_break = self._after_break and text.isspace()
             if self._in_link:
-                self._link_characters += len(" ".join(data.split()))
+                self._link_characters += len(" ".join(text.split()))
 
     def _break_line(self) -> None:
         """One line break is white space; two in a row part paragraphs."""
@@ -105,14 +135,14 @@ class PageTree(HTMLParser):
     def _end_implied(self, tag: str) -> None:
         self._end_block()
         while (open_tag := self._current_block().tag) == "p" or open_tag in _ENDED_BY.get(tag, ()):
-            self.handle_endtag(open_tag)
+            self._end(open_tag)
 
-    def _push(self, tag: str, attrs: dict[str, str | None]) -> None:
+    def _push(self, tag: str, attrs: dict[str, str]) -> None:
         parent, position = self.elements[self._open[-1]], len(self.elements)
         element = Element(tag, self._open[-1], position if tag in BLOCK_TAGS else parent.block)
         element.is_muted = parent.is_muted or tag in self._muted_tags
         if attrs:
-            described = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+            described = " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop"))
             element.names = frozenset(map(str.lower, _NAME_PART.findall(described)))
             is_muted_inline = tag not in BLOCK_TAGS and not element.names.isdisjoint(self._muted_names)
             element.is_muted = element.is_muted or is_muted_inline or _is_hidden(attrs)
@@ -138,6 +168,6 @@ class PageTree(HTMLParser):
         self._pieces, self._link_characters, self._after_break = [], 0, False
 
 
-def _is_hidden(attrs: dict[str, str | None]) -> bool:
-    has_hiding_style = bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+def _is_hidden(attrs: dict[str, str]) -> bool:
+    has_hiding_style = bool(_HIDING_STYLE.search(attrs.get("style", "")))
     return has_hiding_style or "hidden" in attrs or attrs.get("aria-hidden") == "true"

@@ -7,7 +7,6 @@ of its siblings that also read like the article.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -46,8 +45,6 @@ MENU_LINK_DENSITY = 0.5
 
 _COMMAS = ",،、，"
 _PAGE_TAGS = ("#document", "html", "body")
-# No character has so high a number, and Python refuses to read thousands of digits.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -63,8 +60,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    readable = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
-    page = ScoredPage(PageTree(readable, NON_TEXT_TAGS, ADVERT_NAMES))
+    page = ScoredPage(PageTree(html, NON_TEXT_TAGS, ADVERT_NAMES))
     return "\n\n".join(block.text for block in page.article())
 
 
