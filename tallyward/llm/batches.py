@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyward.llm.columns import packed, unpacked
 
-# Bytes of text, or elements of arrays. A longer value makes a slice of its own and is never cut.
+# Bytes of text, or elements of arrays. A longer value is never cut.
 SLICE_SIZE = 1 << 20
 
 Columns = Sequence[Any]
@@ -53,10 +53,8 @@ def map_batches(
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Cut texts or arrays into runs of rows that hold about ``size`` bytes or elements."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = run_starts(ends // size).tolist()
+    """Cut texts, arrays or structs of them into runs of rows that hold about ``size`` bytes or elements."""
+    starts = run_starts(np.cumsum(_lengths(values)) // size).tolist()
     return map(slice, starts, [*starts[1:], len(values)])
 
 
@@ -102,6 +100,13 @@ class Memo(dict):
         return value
 
 
+def _lengths(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return sum(map(_lengths, values.flatten()))
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy().astype(np.int64)
+
+
 def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
