@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,15 @@ from tallyward.llm.columns import text_of
 from tallyward.llm.curriculum import cyclic_schedules, plan_curriculum, word_count
 from tallyward.llm.language import identify_languages, train_language_model
 from tallyward.llm.main_text import extract_main_text
+from tallyward.llm.multi_index import build_index, calibrate, nearest_neighbours
+from tallyward.llm.near_duplicates import near_duplicate_classes
 from tallyward.llm.tables import read_table, vocabulary_path
+from tallyward.llm.threshold_top_k import exact_top_k, quantized
 from tallyward.llm.token_counts import TokenCounter, count_tokens
 from tallyward.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
@@ -45,6 +52,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th one, searched as deeply as the measured recall demands."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    index = build_index(vectors)
+    depth = calibrate(index, queries, k=20)
+    log.info("%d probes reach a recall of %.3f", depth.probes, depth.recall)
+    return nearest_neighbours(index, queries, k=20, probes=depth.probes)
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 best matches of every 100th embedding, on components rounded down to 1024ths."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantized("embedding", 1024))
+    return exact_top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that those ids decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -63,6 +86,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "languages")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its smallest ``doc_id``."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
