@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import prefixed_id
-from tallyward.operators.skew import by_group_size, hot_group_rows, task_count
+from tallyward.operators.sizes import hot_group_rows, task_count
+from tallyward.operators.skew import by_group_size, join_summary
 from tallyward.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -124,13 +125,14 @@ def _number_by_range(rows: DataFrame, order: Order, name: str, by: Sequence[str]
         )
     ).withColumn("_group", _group(by))
     rows_before = F.sum("_rows").over(_window(["_group"], ["_range"])) - F.col("_rows")
-    # One row per range, plus one per hot group.
     shifts = (
         placed.groupBy("_group", "_range")
         .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
         .select("_group", "_range", (rows_before - F.col("_first") + 1).alias("_shift"))
     )
-    numbered = placed.join(F.broadcast(shifts), ["_group", "_range"])
+    # A whole table has one shift per range, so the number of tasks bounds that broadcast.
+    keys = ["_group", "_range"]
+    numbered = join_summary(placed, shifts, keys) if by else placed.join(F.broadcast(shifts), keys)
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 

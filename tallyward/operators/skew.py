@@ -8,75 +8,78 @@ only picks a route: every route is exact, so a key that the sample misses costs
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_GROUP_SETTING = "spark.tallyward.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 200_000
-
-# Each group beyond the largest thousand holds under a thousandth of the rows.
-MAX_HOT_GROUPS = 1_000
+from tallyward.operators.sizes import (
+    SMALLEST_SPLIT_BYTES,
+    estimated_bytes,
+    fits_broadcast,
+    hot_group_rows,
+    looks_small,
+    shuffle_partitions,
+    stored_rows,
+)
+from tallyward.sources.scratch import materialize
+
+# A table of a few numbers per hot group is broadcast up to this many rows. A longer one is shuffled, and adaptive
+# execution splits that join.
+MAX_BROADCAST_GROUPS = 1_000_000
+# In a join that pairs all rows of a key with each other, a key with more rows than this is cut into tiles.
+TILE_ROWS = 256
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
-_STORED_BYTES_PER_ROW = 32
-# By default, Spark cuts files no finer than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Pieces fall to tasks by hash, so it takes several per task to occupy them all.
+_PIECES_PER_TASK = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group is too large for one task."""
-    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+@dataclass(frozen=True)
+class HotGroups:
+    """A stored table with the hash of each oversized group, however many there are, and its number of ``_pieces``."""
 
+    keys: Sequence[str]
+    table: DataFrame
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes for ``rows``. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return self._joined(rows, "left_semi")
 
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return self._joined(rows, "left_anti")
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """True if ``rows`` is within the session's threshold, so that Spark will broadcast it unasked."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    def dealt(self, rows: DataFrame, by: Column) -> DataFrame:
+        """Add a ``_salt`` that sends each row to one piece of its group."""
+        return self._salted(rows.withColumn("_salt", by), lambda pieces: F.pmod("_salt", pieces).cast("int"))
 
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row with the ``_salt`` of every piece of its group."""
+        return self._salted(rows, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks ``rows`` deserves, for a shuffle that adaptive execution must not merge.
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        salted = self._joined(rows, "left").withColumn("_salt", salt(F.coalesce("_pieces", F.lit(1))))
+        return salted.drop("_digest", "_pieces")
 
-    It merges by compressed size, and would hand any number of identical rows to one task.
-    """
-    spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SMALLEST_SPLIT_BYTES)
-    return min(wanted, _shuffle_partitions(spark))
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.table, F.xxhash64(*self.keys) == F.col("_digest"), how)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a scan out to all cores if it is too small on disk to occupy them. A larger one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
-
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES / 2 else rows
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate on ``keys`` that is true in oversized groups, or None if there are none.
 
-    Null is a key like any other. At most ``MAX_HOT_GROUPS`` hashes reach the application.
-    """
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """The oversized groups that a sample shows, or None if there are none. Null is a key like any other."""
     limit = hot_group_rows(rows.sparkSession)
-    if estimated_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
+    if stored_rows(rows) < limit:
         return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
-    digest = F.xxhash64(*keys)
-    largest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(digest.alias("digest"))
-        .count()
-        .where(F.col("count") >= limit * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_GROUPS)
-        .collect()
-    )
-    return digest.isin([row.digest for row in largest]) if largest else None
+    return _groups_from(rows.sample(fraction, seed=0), keys, limit * fraction)
 
 
 def by_group_size(
@@ -91,7 +94,13 @@ def by_group_size(
     hot = hot_groups(rows if keys_from is None else keys_from, keys)
     if hot is None:
         return small(rows)
-    return small(rows.where(~hot)).unionByName(large(rows.where(hot)))
+    return small(hot.outside(rows)).unionByName(large(hot.inside(rows)))
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a ``summary`` of a few rows per hot group. It is counted first, and broadcast if it is short."""
+    stored = materialize(summary)
+    return rows.join(_for_joining(stored, stored.count()), list(keys), how)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
@@ -103,8 +112,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
     def by_join(large: DataFrame) -> DataFrame:
         keyed = large.withColumn("_group", F.struct(*keys))
         groups = keyed.groupBy("_group").agg(*[total.alias(name) for name, total in totals.items()])
-        # At most one row per hot group.
-        return keyed.join(F.broadcast(groups), "_group").drop("_group")
+        return join_summary(keyed, groups, ["_group"]).drop("_group")
 
     return by_group_size(rows, keys, by_window, by_join)
 
@@ -119,7 +127,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``lookup`` to ``rows`` on equally named and typed ``keys``, however skewed ``rows`` is.
 
-    A lookup within the session's broadcast threshold is left for Spark to broadcast. Beyond it both
+    A lookup within the session's broadcast threshold is broadcast. Beyond it both
     sides are shuffled, with hot keys salted: their rows are dealt out, and their lookup rows copied.
     Adaptive execution alone does not split a join whose lookup side is an aggregate.
 
@@ -127,45 +135,78 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    hot = None if fits_broadcast(lookup) else hot_groups(rows if keys_from is None else keys_from, keys)
-    if hot is None:
-        return rows.join(lookup, list(keys), how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot = hot_groups(rows if keys_from is None else keys_from, keys)
+    return _shuffled_join(rows, lookup, keys, how, hot)
 
-    _require_same_types(rows, lookup, keys)
-    salts = _shuffle_partitions(rows.sparkSession)
-    # Unlike a random salt, the partition number is the same when a lost task is run again.
-    dealt = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(hot, salts - 1).otherwise(0)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
+class FanoutLookup:
+    """The right side of left joins, which may itself repeat a key any number of times. It is profiled once."""
 
-def fanout_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, keys_from: DataFrame | None = None
-) -> DataFrame:
-    """A left ``lookup_join`` whose lookup may itself repeat a key any number of times.
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self._table, self._keys = table, keys
 
-    For the keys that are oversized in the lookup, the roles are swapped: its rows are dealt out. So neither
-    they nor the rows that they multiply fall to one task.
+    def attach(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        """Add the lookup's columns to ``rows``, as ``lookup_join`` does.
+
+        For the keys that are oversized in the lookup, the roles are swapped: its rows are dealt out. So neither
+        they nor the rows that they multiply fall to one task.
+        """
+        crowded, keys = self._crowded, self._keys
+        if crowded is None:
+            return lookup_join(rows, self._table, keys, keys_from=keys_from)
+
+        multiplied = _shuffled_join(crowded.inside(self._table), crowded.inside(rows), keys, "inner", crowded)
+        others = rows.join(self._crowded_keys, list(keys), "left_anti")
+        source = rows if keys_from is None else keys_from
+        return lookup_join(others, crowded.outside(self._table), keys, keys_from=source).unionByName(multiplied)
+
+    @cached_property
+    def _crowded(self) -> HotGroups | None:
+        return None if fits_broadcast(self._table) else hot_groups(self._table, self._keys)
+
+    @cached_property
+    def _crowded_keys(self) -> DataFrame:
+        keys = materialize(self._crowded.inside(self._table).select(*self._keys).distinct())
+        return _for_joining(keys, keys.count())
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose work grows with the square of a key's rows. Crowded keys of ``left`` are cut into tiles.
+
+    Such work is far more than its bytes suggest, so neither side is broadcast and no tasks are merged.
     """
-    crowded = None if fits_broadcast(lookup) else hot_groups(lookup, keys)
-    if crowded is None:
-        return lookup_join(rows, lookup, keys, keys_from=keys_from)
+    crowded, tasks = _groups_from(left, keys, TILE_ROWS + 1), shuffle_partitions(left.sparkSession)
+    if crowded is not None:
+        left, right, keys = crowded.dealt(left, F.xxhash64(*left.columns)), crowded.copied(right), [*keys, "_salt"]
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys)).drop("_salt")
 
-    _require_same_types(rows, lookup, keys)
-    repeats = lookup.where(crowded)
-    multiplied = lookup_join(repeats, rows.where(crowded), keys, "inner")
-    # At most one row per hot group.
-    others = rows.join(F.broadcast(repeats.select(*keys).distinct()), list(keys), "left_anti")
-    source = rows if keys_from is None else keys_from
-    return lookup_join(others, lookup.where(~crowded), keys, keys_from=source).unionByName(multiplied)
 
+def _groups_from(rows: DataFrame, keys: Sequence[str], size: float) -> HotGroups | None:
+    """The groups with ``size`` rows or more, each cut into pieces of under half that size, as far as tasks go."""
+    most = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
+    pieces = F.least(F.ceil(2 * F.col("count") / size), F.lit(most)).cast("int")
+    counted = rows.groupBy(F.xxhash64(*keys).alias("_digest")).count()
+    table = materialize(counted.where(F.col("count") >= size).select("_digest", pieces.alias("_pieces")))
+    found = table.count()
+    return HotGroups(keys, _for_joining(table, found)) if found else None
 
-def _require_same_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> None:
-    """Hot keys are told by their hash, which depends on their type."""
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"{list(keys)} must have the same types on both sides of a salted join")
 
+def _for_joining(summary: DataFrame, length: int) -> DataFrame:
+    return F.broadcast(summary) if length <= MAX_BROADCAST_GROUPS else summary.hint("merge")
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+def _shuffled_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotGroups | None
+) -> DataFrame:
+    """A side may still be broadcast if it proves small at run time, but not merely because it compresses well."""
+    sides = [lookup, rows] if how == "inner" else [lookup]
+    is_deceptive = any(looks_small(side) and not fits_broadcast(side) for side in sides)
+    if hot is not None:
+        # Hot keys are told by their hash, which depends on their type.
+        if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+            raise TypeError(f"{list(keys)} must have the same types on both sides of a salted join")
+        # Unlike a random salt, the partition number is the same when a lost task is run again.
+        rows, lookup, keys = hot.dealt(rows, F.spark_partition_id()), hot.copied(lookup), [*keys, "_salt"]
+    return rows.join(lookup.hint("merge") if is_deceptive else lookup, list(keys), how).drop("_salt")

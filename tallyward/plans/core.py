@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.domain import in_home_currency
 from tallyward.functions.text import trimmed
 from tallyward.operators.ordering import best_per_key
-from tallyward.operators.skew import fanout_join, fits_broadcast, lookup_join
+from tallyward.operators.sizes import fits_broadcast
+from tallyward.operators.skew import FanoutLookup, lookup_join
 from tallyward.plans.staging import client_preference
 from tallyward.sources.scratch import materialize
 
@@ -80,18 +81,18 @@ def with_orphan_flag_in_place(holdings: DataFrame, clients: DataFrame) -> DataFr
     return marked.withColumn("orphan_client", F.coalesce("orphan_client", F.col("client_id").isNull()))
 
 
-def with_close_price(holdings: DataFrame, prices: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Add the close of exactly the statement day. A repeated price repeats the holding."""
+def close_prices(prices: DataFrame) -> FanoutLookup:
+    """Adds the close of exactly the statement day. A repeated price repeats the holding."""
     closes = prices.select("ticker", F.col("price_date").alias("as_of_date"), "close_price")
-    return fanout_join(holdings, closes, ["ticker", "as_of_date"], keys_from=keys_from)
+    return FanoutLookup(closes, ["ticker", "as_of_date"])
 
 
-def with_rate(holdings: DataFrame, rates: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Add the statement day's rate and whether it was carried forward; both null outside the calendar."""
+def day_rates(rates: DataFrame) -> FanoutLookup:
+    """Adds the statement day's rate and whether it was carried forward; both null outside the calendar."""
     by_day = rates.select(
         F.col("rate_date").alias("as_of_date"), "usd_cad", F.col("is_carried_forward").alias("fx_carried_forward")
     )
-    return fanout_join(holdings, by_day, ["as_of_date"], keys_from=keys_from)
+    return FanoutLookup(by_day, ["as_of_date"])
 
 
 def with_market_values(priced: DataFrame) -> DataFrame:
@@ -101,15 +102,25 @@ def with_market_values(priced: DataFrame) -> DataFrame:
     )
 
 
-def valued_holdings(
-    holdings: DataFrame, rates: DataFrame, prices: DataFrame, keys_from: DataFrame | None = None
-) -> DataFrame:
+class Valuation:
+    """Values holdings by fixed rates and prices, which are profiled once however many batches follow."""
+
+    def __init__(self, rates: DataFrame, prices: DataFrame) -> None:
+        self._rates, self._closes = day_rates(rates), close_prices(prices)
+
+    def value(self, holdings: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        source = holdings if keys_from is None else keys_from
+        return with_market_values(self._rates.attach(self._closes.attach(holdings, source), source))
+
+    def fact(self, holdings: DataFrame, clients: DataFrame) -> DataFrame:
+        return self.value(with_orphan_flag_in_place(holdings, clients), holdings).select(*FACT_COLUMNS)
+
+
+def valued_holdings(holdings: DataFrame, rates: DataFrame, prices: DataFrame) -> DataFrame:
     """The fact table but for its orphan flag, for reports that need no pass over the clients."""
-    source = holdings if keys_from is None else keys_from
-    return with_market_values(with_rate(with_close_price(holdings, prices, source), rates, source))
+    return Valuation(rates, prices).value(holdings)
 
 
 def fct_holding(holdings: DataFrame, rates: DataFrame, prices: DataFrame, clients: DataFrame) -> DataFrame:
     """Every holding with its price, rate, orphan flag and market value."""
-    owned = with_orphan_flag_in_place(holdings, clients)
-    return valued_holdings(owned, rates, prices, holdings).select(*FACT_COLUMNS)
+    return Valuation(rates, prices).fact(holdings, clients)

@@ -66,14 +66,14 @@ def negative_quantity_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_fx_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that each holding meets on its statement day."""
     live = LiveModels(spark, data_dir)
-    rated = core.with_rate(live.stg_holdings, live.stg_fx)
+    rated = core.day_rates(live.stg_fx).attach(live.stg_holdings)
     return rated.select("holding_id", "as_of_date", "usd_cad", "fx_carried_forward")
 
 
 def holding_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close that each holding meets on its statement day."""
     live = LiveModels(spark, data_dir)
-    priced = core.with_close_price(live.stg_holdings, live.stg_prices)
+    priced = core.close_prices(live.stg_prices).attach(live.stg_holdings)
     return priced.select("holding_id", "ticker", "as_of_date", "close_price")
 
 

@@ -7,7 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,7 +26,7 @@ JOB_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Join without sorting the holdings wherever every partition of the lookup has proved small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The client stream remembers every id, which must not have to fit the executors' heaps.
+    # The keyed streams remember every id, which must not have to fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,6 +36,9 @@ JOB_SETTINGS = {
 # Users' SQL means the same whoever runs it: a fault is an error rather than a null, and days are UTC days.
 USER_SQL_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.session.timeZone": "UTC"}
 
+# What bad data or a bad definition can raise. Spark reports some faults at run time as bare Java errors.
+JOB_ERRORS = (PySparkException, Py4JJavaError, ValueError, TypeError)
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -55,6 +61,11 @@ def isolated_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def from_plan(spark: SparkSession, plan: JavaObject) -> DataFrame:
+    """The rows of a logical plan, or of a part of one, as a DataFrame of ``spark``."""
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
+
+
 def in_parallel(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark jobs at once, so that one's last tasks do not idle the cluster.
 
@@ -65,6 +76,12 @@ def in_parallel(spark: SparkSession, job: Callable[[T], R], items: Iterable[T])
     return [future.result() for future in running]
 
 
+def error_message(error: Exception) -> str:
+    """What went wrong, without the Java stack."""
+    text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+    return (text or "").strip() or type(error).__name__
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few rows, such as check results or model weights, into a DataFrame without Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

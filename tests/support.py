@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.skew import HOT_GROUP_SETTING
+from tallyward.operators.sizes import HOT_GROUP_SETTING
 from tallyward.session import build_session, local_table
 from tallyward.sources.inputs import SCHEMAS
 
@@ -58,3 +58,18 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows the shuffles of a DataFrame wrote when it was collected."""
+
+    def written(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(children.apply(place)) for place in range(children.size()))
+
+    return written(frame._jdf.queryExecution().executedPlan())
