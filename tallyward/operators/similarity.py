@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import clamp
-from tallyward.operators.skew import lookup_join, task_count
+from tallyward.operators.sizes import task_count
+from tallyward.operators.skew import lookup_join, tiled_join
 from tallyward.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -27,32 +28,38 @@ def pairs_within_two_edits(
     Cut a text into segments, and two edits touch at most two of them. What is left without those two
     is a signature that the other text must share: its head at the start, its tail at the end, and the
     part between them at most one place off. Only rows with a common signature are compared, so no pair
-    is missed and a crowded block spreads over many join keys. This extends the segment filter of Li et
+    is missed, and a crowded signature is tiled over many tasks. This extends the segment filter of Li et
     al., "Pass-Join" (2011). ``key`` is unique; rows with a null text or block take no part.
-    ``rows`` is read twice, so it should be a stored table.
+    Each distinct text is compared once, and ``rows`` is read again for its keys, so it should be a stored table.
     """
-    texts = rows.select(*block, F.col(key).alias("key"), F.col(text).alias("text")).dropna()
+    named = F.struct(F.struct(*block).alias("block"), F.col(text).alias("text"))
+    holders = rows.dropna(subset=[key, text, *block]).select(F.col(key).alias("key"), named.alias("name"))
+    names = materialize(holders.groupBy("name").count())
+    shared = names.where(F.col("count") > 1).select("name", "name", F.lit(0)).toDF("one", "other", "distance")
+    close = materialize(_close_names(names.select("name.*"), fewest_segments).unionByName(shared))
+
+    firsts = lookup_join(holders.toDF("first", "one"), close, ["one"], "inner")
+    pairs = tiled_join(holders.toDF("second", "other"), firsts, ["other"])
+    return pairs.where((F.col("distance") > 0) | (F.col("first") < F.col("second"))).select(
+        F.least("first", "second").alias(f"{key}_a"), F.greatest("first", "second").alias(f"{key}_b"), "distance"
+    )
+
+
+def _close_names(names: DataFrame, fewest_segments: int) -> DataFrame:
+    """Each pair of different texts of a block that are within two edits, once, as ``one`` and ``other``."""
     segments = clamp(F.floor(F.log10("count")), fewest_segments, MOST_SEGMENTS).alias("segments")
-    shared = texts.groupBy(*block).count().where(F.col("count") > 1).select(*block, segments)
+    blocks = names.groupBy("block").count().where(F.col("count") > 1).select("block", segments)
     # Signatures multiply the rows, so the members of a block are dealt out again first.
-    members = materialize(lookup_join(texts, shared, block, "inner").repartition(task_count(rows), "key"))
-    shorter = _signatures(members, block, "shorter", probing=False)
-    longer = _signatures(members, block, "longer", probing=True)
+    members = lookup_join(names, blocks, ["block"], "inner").repartition(task_count(names), "block", "text")
+    members = materialize(members)
+    shorter, longer = _signatures(members, "shorter", probing=False), _signatures(members, "longer", probing=True)
 
-    # Equally long texts find each other from both sides; the key settles which of them probes.
-    in_order = (F.col("longer_growth") > 0) | (F.col("shorter_key") < F.col("longer_key"))
+    # Equally long texts find each other from both sides; their order settles which of them probes.
+    in_order = (F.col("longer_growth") > 0) | (F.col("shorter_text") < F.col("longer_text"))
     distance = F.when(in_order, F.levenshtein("shorter_text", "longer_text", MAX_EDITS))
-    return (
-        # The planner does not see that signatures multiply the rows, and must not broadcast them.
-        longer.join(shorter.hint("merge"), ["signature", *block])
-        .where(distance >= 0)
-        .select(
-            F.least("shorter_key", "longer_key").alias(f"{key}_a"),
-            F.greatest("shorter_key", "longer_key").alias(f"{key}_b"),
-            distance.alias("distance"),
-        )
-        .distinct()
-    )
+    one, other = (F.struct("block", F.col(f"{side}_text").alias("text")) for side in ("shorter", "longer"))
+    compared = tiled_join(shorter, longer, ["signature", "block"]).where(distance >= 0)
+    return compared.select(one.alias("one"), other.alias("other"), distance.alias("distance")).distinct()
 
 
 def _cuts(segments: int, probing: bool) -> str:
@@ -67,7 +74,7 @@ def _cuts(segments: int, probing: bool) -> str:
     return f"array({', '.join(cuts)})"
 
 
-def _signatures(members: DataFrame, block: Sequence[str], name: str, probing: bool) -> DataFrame:
+def _signatures(members: DataFrame, name: str, probing: bool) -> DataFrame:
     """One row per text and cut. Segment bounds are always those of the shorter text of a pair."""
     choices = [f"WHEN {count} THEN {_cuts(count, probing)}" for count in range(FEWEST_SEGMENTS, MOST_SEGMENTS + 1)]
     cuts = F.expr(f"CASE segments {' '.join(choices)} END")
@@ -84,8 +91,8 @@ def _signatures(members: DataFrame, block: Sequence[str], name: str, probing: bo
         members.select("*", F.inline(cuts))
         .where(length >= 0)
         .select(
-            F.xxhash64(*block, length, first, second, head, middle, tail).alias("signature"),
-            *block,
-            *[F.col(column).alias(f"{name}_{column}") for column in ("key", "text", "growth")],
+            F.xxhash64("block", length, first, second, head, middle, tail).alias("signature"),
+            "block",
+            *[F.col(column).alias(f"{name}_{column}") for column in ("text", "growth")],
         )
     )

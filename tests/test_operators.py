@@ -6,18 +6,19 @@ from collections import Counter
 from datetime import date
 from itertools import combinations, groupby
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import nulls_last
-from tallyward.operators import ordering, sampling, skew, timeseries
+from tallyward.operators import ordering, sampling, sizes, skew, timeseries
 from tallyward.operators.graph import connected_components
 from tallyward.operators.similarity import FEWEST_SEGMENTS, MOST_SEGMENTS, pairs_within_two_edits
 from tallyward.session import local_table
 from tallyward.sources.scratch import materialize
 from tests.brute_force import edit_distance
 from tests.comparison import assert_rows, rows_of
-from tests.support import settings
+from tests.support import plan_of, settings
 
 # Two dominant groups, one of them null, beside small ones. Values are sparse, so gaps span several blocks.
 GROUP_SIZES = {"hot": 90, None: 40, "few": 3, "one": 1}
@@ -87,7 +88,7 @@ def test_every_row_gets_the_totals_of_its_group(series, either_route):
 
 
 def test_only_oversized_groups_are_hot(series, large_routes):
-    assert_rows(series.where(skew.hot_groups(series, ["group"])).select("group").distinct(), [("hot",), (None,)])
+    assert_rows(skew.hot_groups(series, ["group"]).inside(series).select("group").distinct(), [("hot",), (None,)])
     assert skew.hot_groups(series, ["group", "step"]) is None
 
 
@@ -104,11 +105,47 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, series, large_routes):
 
 def test_a_lookup_that_repeats_a_key_multiplies_rows_in_several_tasks(spark, series, large_routes):
     rows = local_table(spark, [("hot", 1), ("hot", 2), ("few", 3), (None, 4), ("absent", 5)], "group string, id int")
-    joined = skew.fanout_join(rows, series, ["group"])
+    joined = skew.FanoutLookup(series, ["group"]).attach(rows)
     assert_rows(joined, rows.join(series, "group", "left"))
     assert largest_task_share(joined, "hot") < 0.6
 
 
+@pytest.fixture(scope="module")
+def copies(spark):
+    """Three million copies of one row, which take a few kilobytes."""
+    return materialize(spark.range(0, 3_000_000, 1, 8).select(F.lit("hot").alias("group"), F.lit(1).alias("value")))
+
+
+def test_a_hot_key_is_split_however_well_it_compresses(copies):
+    assert sizes.estimated_bytes(copies) < 100_000
+    numbered = ordering.number_rows(copies, ["value"], "n", by=["group"])
+    assert "Union" in plan_of(numbered)
+    assert numbered.agg(F.max("n"), F.sum("n")).first() == (3_000_000, sum(range(3_000_001)))
+
+
+def test_millions_of_lookup_rows_are_not_broadcast_however_well_they_compress(spark, copies):
+    assert sizes.looks_small(copies) and not sizes.fits_broadcast(copies)
+    rows = local_table(spark, [("hot", 1), ("other", 2)], "group string, id int")
+    joined = skew.FanoutLookup(copies, ["group"]).attach(rows)
+    assert "SortMergeJoin Inner" in plan_of(joined)
+    assert_rows(joined.groupBy("id").count(), [(1, 3_000_000), (2, 1)])
+
+
+@pytest.mark.parametrize("broadcast_groups", [10, 10_000])
+def test_any_number_of_hot_keys_is_split(spark, large_routes, monkeypatch, broadcast_groups):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", broadcast_groups)
+    rows = spark.range(0, 30_000, 1, 4).withColumn("key", F.col("id") % 1_500)
+    pieces = skew.hot_groups(rows, ["key"]).dealt(rows, F.spark_partition_id()).select("key", "_salt").distinct()
+    assert pieces.count() == 4 * 1_500
+
+
+def test_a_crowded_key_is_paired_up_by_all_tasks(spark):
+    left = materialize(spark.range(9_000).select(F.lit("hot").alias("group"), F.col("id").alias("a")))
+    pairs = skew.tiled_join(left, left.toDF("group", "b").limit(20), ["group"])
+    assert pairs.distinct().count() == pairs.count() == 180_000
+    assert largest_task_share(pairs, "hot") < 0.3
+
+
 def test_a_lookup_that_could_lose_or_double_rows_is_refused(series):
     with pytest.raises(ValueError, match="full"):
         skew.lookup_join(series, series, ["group"], "full")
@@ -138,6 +175,16 @@ def test_the_edit_distance_join_misses_no_pair(spark, segments):
     assert_rows(found, [pair for pair in distances if pair[2] <= 2])
 
 
+def test_thousands_of_names_with_one_surname_give_the_pairs_of_another_engine(spark):
+    draw = random.Random(4)
+    names = ["".join(draw.choices("abcdefghijkl", k=6)) + " tremblay" for _ in range(3_000)]
+    people = local_table(spark, [(key, name, 0) for key, name in enumerate(names)], "id int, name string, born int")
+    other = duckdb.connect()
+    other.register("people", people.toArrow())
+    pairs = "SELECT a.id, b.id, levenshtein(a.name, b.name) AS d FROM people a, people b WHERE a.id < b.id AND d < 3"
+    assert_rows(pairs_within_two_edits(people, "id", "name", ["born"]), other.sql(pairs).fetchall())
+
+
 @pytest.mark.parametrize(("k", "null_keys"), [(3, 1), (3, 20_000), (500, 1)])
 def test_an_exact_sample_takes_the_smallest_hashes(spark, k, null_keys):
     keys = [f"K{number}" for number in range(50)] * 2
