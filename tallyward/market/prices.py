@@ -36,7 +36,8 @@ def daily_returns(prices: DataFrame) -> DataFrame:
         daily_closes(prices)
         .withColumn("previous_close", F.lag("close_price").over(_in_date_order()))
         .where(F.col("previous_close").isNotNull())
-        .withColumn("log_return", F.log(F.col("close_price") / F.col("previous_close")))
+        # The ratio of two finite closes may overflow or underflow; the difference of their logarithms cannot.
+        .withColumn("log_return", F.log("close_price") - F.log("previous_close"))
     )
 
 
@@ -56,13 +57,19 @@ def fund_prices(returns: DataFrame) -> DataFrame:
 def gap_runs(prices: DataFrame, rates: DataFrame) -> DataFrame:
     """Each ticker's runs of trading days without a close. A trading day is one with a published rate.
 
-    Only the days between two neighbouring closes are spelt out, never a ticker's whole calendar.
+    Only the days between two neighbouring closes are spelt out, and only as far as the rates reach.
     """
     trading_days = published_days(rates).select(
         F.col("rate_date").alias("day"), F.row_number().over(Window.orderBy("rate_date")).alias("day_no")
     )
     closes = daily_closes(prices).withColumn("next_date", F.lead("price_date").over(_in_date_order()))
-    unpriced = each_day(closes, F.date_add("price_date", 1), F.date_sub("next_date", 1), "day")
+    first_day, last_day = (trading_days.agg(bound("day")).scalar() for bound in (F.min, F.max))
+    gaps = closes.dropna(subset="next_date").select(
+        "ticker",
+        F.greatest(F.date_add("price_date", 1), first_day).alias("first"),
+        F.least(F.date_sub("next_date", 1), F.coalesce(last_day, "price_date")).alias("last"),
+    )
+    unpriced = each_day(gaps, F.col("first"), F.col("last"), "day")
     # Within a run, a day's number among the trading days and among the missing ones rise in step.
     run = F.col("day_no") - F.row_number().over(Window.partitionBy("ticker").orderBy("day_no"))
     return (

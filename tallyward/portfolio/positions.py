@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.domain import FOREIGN_CURRENCY, HOME_CURRENCY, in_home_currency
-from tallyward.functions.values import is_finite, total
+from tallyward.functions.values import finite, is_finite, total
 from tallyward.market.prices import filled_prices
 from tallyward.operators.skew import lookup_join
 from tallyward.operators.timeseries import each_day, join_calendar
-from tallyward.plans.core import with_market_values, with_rate
+from tallyward.plans.core import day_rates, with_market_values
+from tallyward.sources.scratch import materialize
 from tallyward.sources.scratch import materialize
 
 
@@ -35,7 +38,7 @@ def value_at_latest_close(holdings: DataFrame, prices: DataFrame, rates: DataFra
         )
     )
     priced = lookup_join(holdings, closes, ["ticker", "as_of_date"])
-    return with_market_values(with_rate(priced, rates.distinct(), holdings)).select(
+    return with_market_values(day_rates(rates.distinct()).attach(priced, holdings)).select(
         "holding_id", "ticker", "quantity", "currency", *closes.columns[1:], "usd_cad", "market_value_cad"
     )
 
@@ -85,20 +88,24 @@ def daily_firm_value(holdings: DataFrame, prices: DataFrame, rates: DataFrame) -
     A statement adds its positions on its own day and removes them on the day of the client's next. Running
     sums of those changes give the firm's position per security, so only securities, not holdings, are
     multiplied by days. The sums are of integers and cannot drift.
+
+    They count lots. A lot is one share, except in a security so dear that a position's value could overflow:
+    there it is the whole position, so that each is found finite or not on its own.
     """
     calendar = rates.select(F.col("rate_date").alias("value_date"), "usd_cad").distinct()
-    in_order = Window.partitionBy("ticker", "currency").orderBy("since")
-    measures = ("positions", "counted", "quantity")
+    in_order = Window.partitionBy("ticker", "currency", "lot").orderBy("since")
+    measures = ("positions", "counted", "lots")
     first_day, last_day = (calendar.agg(bound("value_date")).scalar() for bound in (F.min, F.max))
-    levels = _position_deltas(holdings).select(
+    levels = _position_deltas(holdings, _overflowing_tickers(prices, calendar)).select(
         "ticker",
         "currency",
+        "lot",
         *[F.sum(name).over(in_order).alias(name) for name in measures],
         F.greatest("since", first_day).alias("first"),
         F.least(F.date_sub(F.lead("since").over(in_order), 1), last_day).alias("last"),
     )
     closes = filled_prices(prices).select("ticker", F.col("price_date").alias("value_date"), "close_price")
-    unit_value = in_home_currency(F.col("close_price"), F.col("currency"), F.col("usd_cad"))
+    lot_value = in_home_currency(F.col("lot") * F.col("close_price"), F.col("currency"), F.col("usd_cad"))
     held = each_day(levels.where(F.col("positions") > 0), F.col("first"), F.col("last"), "value_date")
     # The planner does not see that filling multiplies the prices, and must not broadcast them.
     priced = held.join(closes.hint("merge"), ["ticker", "value_date"], "left")
@@ -107,15 +114,22 @@ def daily_firm_value(holdings: DataFrame, prices: DataFrame, rates: DataFrame) -
         .groupBy("value_date")
         .agg(
             F.sum("positions").alias("positions"),
-            total(F.when(is_finite(unit_value), F.col("counted"))).alias("valued_positions"),
-            total(F.when(is_finite(unit_value), F.col("quantity") * unit_value)).alias("aum_cad"),
+            total(F.when(is_finite(lot_value), F.col("counted"))).alias("valued_positions"),
+            total(F.when(is_finite(lot_value), F.col("lots") * lot_value)).alias("aum_cad"),
         )
     )
     return calendar.select("value_date").join(days, "value_date", "left").fillna(0)
 
 
-def _position_deltas(holdings: DataFrame) -> DataFrame:
-    """By how much the firm's rows, rows with a quantity, and quantity change per security and day."""
+def _overflowing_tickers(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The tickers in which the largest quantity, at their highest close and the highest rate, has no finite value."""
+    highest_rate = calendar.agg(F.greatest(F.max(finite(F.abs("usd_cad"))), F.lit(1.0))).first()[0]
+    overflows = finite("close_price") * float(2**31) * highest_rate == math.inf
+    return materialize(prices.where(overflows).select("ticker", F.lit(True).alias("is_single")).distinct())
+
+
+def _position_deltas(holdings: DataFrame, overflowing: DataFrame) -> DataFrame:
+    """By how much the firm's rows, rows with a quantity, and lots change per security and day."""
     statements = holdings.select("client_id", "as_of_date").distinct()
     lifetimes = statements.withColumn("until", F.lead("as_of_date").over(_statement_order()))
     moves = F.array(
@@ -124,14 +138,16 @@ def _position_deltas(holdings: DataFrame) -> DataFrame:
     )
     valued_in = F.when(F.col("currency").isin(HOME_CURRENCY, FOREIGN_CURRENCY), F.col("currency"))
     sign = F.col("sign").cast("long")
+    lot, lots = F.nvl2("is_single", "quantity", F.lit(1)), F.nvl2("is_single", F.lit(1), "quantity")
+    dated = lookup_join(holdings, lifetimes, ["client_id", "as_of_date"], "inner")
     return (
-        lookup_join(holdings, lifetimes, ["client_id", "as_of_date"], "inner")
-        .select("ticker", valued_in.alias("currency"), "quantity", F.inline(moves))
+        lookup_join(dated, overflowing, ["ticker"], keys_from=holdings)
+        .select("ticker", valued_in.alias("currency"), lot.alias("lot"), lots.alias("lots"), F.inline(moves))
         .dropna(subset="since")
-        .groupBy("ticker", "currency", "since")
+        .groupBy("ticker", "currency", "lot", "since")
         .agg(
             F.sum(sign).alias("positions"),
-            total(F.when(F.col("quantity").isNotNull(), sign)).alias("counted"),
-            total(sign * F.col("quantity")).alias("quantity"),
+            total(F.when(F.col("lots").isNotNull(), sign)).alias("counted"),
+            total(sign * F.col("lots")).alias("lots"),
         )
     )
