@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.plans import core, staging
 from tallyward.session import in_parallel, isolated_session
 from tallyward.sources.inputs import raw_layer, read_input
-from tallyward.sources.warehouse import Tables, Warehouse, plain_name
+from tallyward.sources.warehouse import Tables, Warehouse, plain_name, view_names
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +104,8 @@ class LiveModels:
     def sql_session(self) -> SparkSession:
         models = LiveModels(isolated_session(self.spark), self.data_dir)
         for name in [*raw_layer(self.data_dir), *MODEL_NAMES]:
-            models.read(name).createOrReplaceTempView(plain_name(name))
+            for view in view_names(name):
+                models.read(name).createOrReplaceTempView(view)
         return models.spark
 
     @cached_property

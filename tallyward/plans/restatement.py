@@ -28,7 +28,7 @@ def restate_fact(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     The fact table must be partitioned by day; other days' files are neither read nor written. The rate
     series is replaced last, so a restatement that dies is finished by running it again.
     """
-    if not warehouse.is_partitioned(FCT_HOLDING, "as_of_date"):
+    if warehouse.partition_column(FCT_HOLDING) != "as_of_date":
         raise ValueError(f"{FCT_HOLDING} must be built with partition_fact before it can be restated")
     rates = materialize(daily_rates(observations))
     holdings = warehouse.read(STG_HOLDINGS)
@@ -43,7 +43,7 @@ def restate_fact(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     if days:
         prices = warehouse.read(STG_PRICES).where(is_on_days("price_date", days))
         restated = fct_holding(holdings.where(affected), rates, prices, warehouse.read(DIM_CLIENT))
-        fact = warehouse.replace_partitions(FCT_HOLDING, restated, "as_of_date")
+        fact = warehouse.replace_partitions(FCT_HOLDING, restated)
     warehouse.replace(STG_FX, rates)
     after = _day_totals(fact.where(affected), "after")
     return before.join(after, "as_of_date").select(

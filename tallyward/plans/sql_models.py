@@ -8,18 +8,19 @@ from dataclasses import dataclass
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.plans.models import MODEL_NAMES
 from tallyward.sources.filesystem import list_names, read_text
-from tallyward.sources.sql import read_only_query
-from tallyward.sources.warehouse import Warehouse, split_name
+from tallyward.sources.sql import COMMENT_OR_TEXT, dotted_names, read_only_query
+from tallyward.sources.warehouse import Warehouse, plain_name, require_distinct_plain_names, split_name, view_names
 
 log = logging.getLogger(__name__)
 
 MODEL_LAYERS = ("staging", "core", "marts")
 EXAMPLE_MODELS = str(Path(__file__).with_name("example_models"))
 
-_COMMENT_OR_TEXT = re.compile(r"--[^\n]*|/\*.*?\*/|'(?:[^'\\]|\\.)*'", re.DOTALL)
 _CREATE_HEADER = re.compile(r"\A(?:\s|--[^\n]*\n)*create\s+(?:or\s+replace\s+)?table\s+([\w.]+)\s+as\b", re.IGNORECASE)
 
 
@@ -30,7 +31,7 @@ class SqlModel:
 
     def mentions(self, other: SqlModel) -> bool:
         table = re.escape(split_name(other.name)[1])
-        return bool(re.search(rf"\b{table}\b", _COMMENT_OR_TEXT.sub(" ", self.query), re.IGNORECASE))
+        return bool(re.search(rf"\b{table}\b", re.sub(COMMENT_OR_TEXT, " ", self.query), re.IGNORECASE))
 
 
 def load_sql_models(spark: SparkSession, folder: str) -> list[SqlModel]:
@@ -54,17 +55,36 @@ def load_sql_models(spark: SparkSession, folder: str) -> list[SqlModel]:
 
 
 def run_sql_models(warehouse: Warehouse, folder: str) -> list[str]:
-    """Store each model in place of its old table, and return their names. The first broken one raises."""
+    """Store each model in place of its old table, and return their names.
+
+    The first broken model raises, and keeps its old table. A model that is named like a table of another layer is
+    refused before anything is written.
+    """
     models = load_sql_models(warehouse.spark, folder)
+    names = [model.name for model in models]
+    require_distinct_plain_names([*MODEL_NAMES, *warehouse.names(), *names])
     session = warehouse.sql_session()
     for model in models:
-        rows = read_only_query(session, model.query)
-        if warehouse.exists(model.name) and set(rows.inputFiles()) & set(warehouse.read(model.name).inputFiles()):
-            raise ValueError(f"{model.name} reads the table that it would replace")
-        warehouse.replace(model.name, rows)
+        warehouse.replace(model.name, _plan(session, model))
         warehouse.expose(session, model.name)
         log.info("built %s", model.name)
-    return [model.name for model in models]
+    return names
+
+
+def _plan(session: SparkSession, model: SqlModel) -> DataFrame:
+    """Plan a model with its own table hidden. If it read that, a second run would not give the same rows."""
+    refusal = ValueError(f"{model.name} reads the table that it would replace")
+    if model.name.lower() in dict(dotted_names(model.query)):
+        raise refusal
+    for view in view_names(model.name):
+        session.catalog.dropTempView(view.strip("`"))
+    try:
+        return read_only_query(session, model.query)
+    except AnalysisException as error:
+        missing = (error.getMessageParameters() or {}).get("relationName", "")
+        if missing.strip("`").lower() == plain_name(model.name).lower():
+            raise refusal from error
+        raise
 
 
 def _parse(name: str, text: str) -> SqlModel:

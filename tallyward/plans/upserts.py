@@ -74,22 +74,11 @@ def _action(is_new: Column, differs: Column) -> Column:
     return F.when(is_new, "inserted").when(differs, "updated").otherwise(UNCHANGED).alias("merge_action")
 
 
-def _journal(name: str) -> str:
-    return f"{name}_last_merge"
-
-
 def _upsert(
     warehouse: Warehouse, name: str, columns: tuple[str, ...], merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply ``merge`` to a stored table, and return its rows with their ``merge_action``.
-
-    Parquet cannot be updated in place. The outcome is stored beside the table first, so one complete
-    copy exists at all times, and a merge that died while replacing the table recovers from that copy.
-    """
-    journal = _journal(name)
-    if not warehouse.is_complete(name) and warehouse.is_complete(journal):
-        warehouse.replace(name, warehouse.read(journal).select(*columns))
-    merged = warehouse.replace(journal, merge(warehouse.read(name)))
+    """Apply ``merge`` to a stored table. Its rows with their ``merge_action`` are stored beside it and returned."""
+    merged = warehouse.replace(f"{name}_last_merge", merge(warehouse.read(name)))
     if not merged.where(F.col("merge_action") != UNCHANGED).isEmpty():
         warehouse.replace(name, merged.select(*columns))
     return merged

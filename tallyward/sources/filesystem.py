@@ -1,8 +1,9 @@
-"""Listing folders through Hadoop, so that every path may be local, on HDFS or in an object store."""
+"""Folders and small files through Hadoop, so that every path may be local, on HDFS or in an object store."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,18 +17,17 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark skips. Empty if it is absent."""
-    return sorted(visible_names(spark, folder))
+    return sorted(_visible_names(spark, folder))
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """True for a file, and for a folder with anything but bookkeeping files in it."""
-    return any(visible_names(spark, path))
+    return any(_visible_names(spark, path))
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """True if the Spark job that wrote ``folder`` ran to its end."""
-    filesystem, marker = resolve(spark, f"{folder}/_SUCCESS")
-    return filesystem.exists(marker)
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -46,7 +46,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file. It is written under another name first, so that nobody finds it half done."""
+    filesystem, location = resolve(spark, path)
+    draft = location.suffix(f".{uuid4().hex}")
+    stream = filesystem.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not filesystem.rename(draft, location):
+        raise OSError(f"could not write {path}")
+
+
+def _visible_names(spark: SparkSession, path: str) -> Iterator[str]:
     """Like ``list_names``, but unsorted and fetched one by one."""
     filesystem, location = resolve(spark, path)
     if filesystem.exists(location):

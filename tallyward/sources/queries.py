@@ -43,10 +43,9 @@ def feed_flatten(spark: SparkSession, data_dir: str, series: str = feed.USD_CAD_
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw prices after they were loaded twice. The second load replaces the first."""
+    """The raw prices after they were loaded, and then replaced by their own distinct rows."""
     warehouse, prices = Warehouse.scratch(spark), read_input(spark, data_dir, "raw_prices")
-    warehouse.replace("raw.prices", prices)
-    return warehouse.replace("raw.prices", prices)
+    return warehouse.replace("raw.prices", warehouse.replace("raw.prices", prices).distinct())
 
 
 def _exported(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

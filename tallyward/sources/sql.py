@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+COMMENT_OR_TEXT = r"""--[^\n]*|/\*[\s\S]*?\*/|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+
+_NAME = r"\w+|`\w+`"
+_DOTTED_NAME = re.compile(
+    rf"{COMMENT_OR_TEXT}|(?<![\w.])(?P<layer>{_NAME})\s*\.\s*(?P<table>{_NAME})(?P<column>\s*\.)?|`[^`]*`"
+)
+
 
 def read_only_query(session: SparkSession, sql: str) -> DataFrame:
     """Plan ``sql`` if it is a single query, and raise for anything else.
@@ -11,5 +21,38 @@ def read_only_query(session: SparkSession, sql: str) -> DataFrame:
     ``SparkSession.sql`` would carry out a command such as ``DROP TABLE`` at once. ``DESCRIBE QUERY``
     accepts only queries and runs nothing, so it is asked first.
     """
-    session.sql(f"DESCRIBE QUERY {sql}")
-    return session.sql(sql)
+    query = _bound_to_views(session, sql)
+    session.sql(f"DESCRIBE QUERY {query}")
+    return session.sql(query)
+
+
+def dotted_names(sql: str) -> list[tuple[str, re.Match[str]]]:
+    """Each name of the form ``a.b`` outside comments and strings, in lower case, and where it stands."""
+    found = [match for match in _DOTTED_NAME.finditer(sql) if match["layer"]]
+    return [(f"{match['layer']}.{match['table']}".replace("`", "").lower(), match) for match in found]
+
+
+def _bound_to_views(session: SparkSession, sql: str) -> str:
+    """Point each ``layer.table`` at the session's view of that name.
+
+    Spark's databases are shared by all sessions, so they could serve only one warehouse. A temporary view has no
+    database, but its quoted name may hold a dot.
+    """
+    for name, match in reversed(dotted_names(sql)):
+        if session.catalog.tableExists(f"`{name}`"):
+            before, table, after = sql[: match.start()], match["table"], sql[match.end("table") :]
+            if match["column"]:
+                sql = f"{before}{table}{after}"
+            else:
+                # Columns may be qualified by the table's own name, unless the query gives it another.
+                aliased = f"{before}`{name}` AS {table}{after}"
+                sql = aliased if _parses(session, aliased) else f"{before}`{name}`{after}"
+    return sql
+
+
+def _parses(session: SparkSession, sql: str) -> bool:
+    try:
+        session._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    except ParseException:
+        return False
+    return True

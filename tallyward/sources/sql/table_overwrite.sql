@@ -1 +1 @@
-SELECT * FROM raw_prices
+SELECT DISTINCT * FROM raw_prices

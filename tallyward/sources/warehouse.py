@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyward.functions.values import total
 from tallyward.operators.reshape import stack
 from tallyward.session import isolated_session
-from tallyward.sources.filesystem import has_data, is_committed, list_names, visible_names
+from tallyward.sources.filesystem import has_data, list_names
 from tallyward.sources.inputs import raw_layer
 from tallyward.sources.scratch import scratch_folder
+from tallyward.sources.versions import Version, current_version
 
 LAYERS = ("raw", "staging", "core", "marts", "dq", "ml")
 BATCH_ID = "batch_id"
+BATCHES_PER_SNAPSHOT = 20
 
 _TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.([^\W_]\w*)")
+_LATEST_ROWS = (
+    f"SELECT * EXCEPT ({BATCH_ID}, _age) FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY `{{key}}` ORDER BY {BATCH_ID} DESC) AS _age FROM {{batches}}"
+    ") WHERE _age = 1"
+)
 
 
 class Tables(Protocol):
@@ -47,14 +53,29 @@ def plain_name(name: str) -> str:
     return f"raw_{table}" if layer == "raw" else table
 
 
+def require_distinct_plain_names(names: Iterable[str]) -> None:
+    """Refuse two tables that SQL could not tell apart. One would hide the other from the checks."""
+    owners: dict[str, str] = {}
+    for name in names:
+        owner = owners.setdefault(plain_name(name).lower(), name)
+        if owner != name:
+            raise ValueError(f"{name} and {owner} would both go by the name {plain_name(name)}")
+
+
+def view_names(name: str) -> list[str]:
+    """The temporary views by which users' SQL finds a table, with and without its layer."""
+    return [f"`{name}`", f"`{plain_name(name)}`"]
+
+
 class Warehouse:
     """Stores and reads tables. The folders are the only state, so any process can take up a warehouse.
 
+    Replacing a table is atomic: until the new rows are stored to the end, readers get the old ones, and a failed
+    write changes nothing. A table takes one writer at a time.
+
     ``external`` maps table names to Parquet paths elsewhere, which are read in place and never written.
-    With ``catalog``, every table is also declared in the session catalog under its ``layer.table`` name.
+    With ``catalog``, tables are also declared in the session catalog as they are written, for other SQL clients.
     Only one warehouse per catalog can do that.
-
-    Replacing a table is not atomic: a reader may find it missing, and a failed job must be run again.
     """
 
     def __init__(
@@ -64,7 +85,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._external = dict(external or {})
         self._catalog = catalog
-        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str | None = None) -> Warehouse:
@@ -72,62 +92,81 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), external=raw_layer(data_dir) if data_dir else None)
 
     def path(self, name: str) -> str:
-        return self._external.get(name) or "/".join([self.root, *split_name(name)])
+        """Where the table's present rows lie."""
+        return self._external.get(name) or self._stored(name).path
 
     def exists(self, name: str) -> bool:
-        return has_data(self.spark, self.path(name))
-
-    def is_complete(self, name: str) -> bool:
-        """True unless the table is absent, or the job that last replaced it died on the way."""
-        return is_committed(self.spark, self.path(name))
+        return has_data(self.spark, self._external[name]) if name in self._external else bool(self._version(name))
 
-    def is_partitioned(self, name: str, column: str) -> bool:
-        """True if the table is laid out in one folder per value of ``column``. An empty one has no folder."""
-        entry = next(visible_names(self.spark, self.path(name)), None)
-        return entry is None or entry.startswith(f"{column}=")
+    def partition_column(self, name: str) -> str | None:
+        """The column by whose values the table is laid out in folders, if any."""
+        return self._stored(name).partition_by
 
     def names(self) -> list[str]:
         """All tables, layer by layer."""
-        folders = [f"{layer}.{table}" for layer in LAYERS for table in list_names(self.spark, f"{self.root}/{layer}")]
-        stored = [name for name in folders if _TABLE_NAME.fullmatch(name) and self.exists(name)]
-        return list(dict.fromkeys([*self._external, *stored]))
+        return [name for name in self._folders() if self.exists(name)]
 
     def read(self, name: str) -> DataFrame:
         return self._scan(self.spark, name)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store ``rows`` in place of the table's old content, and return the stored table."""
-        return self._write(name, rows, "overwrite", "static", partition_by)
+        """Store ``rows``, which may be made from the table's old content, in its place. Returns the stored table."""
+        return self.publish(name, self.stage(name, rows, partition_by))
+
+    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None, key: str | None = None) -> Version:
+        """Write the table's next version beside the present one. Nobody sees it before ``publish``."""
+        version = self._next_version(name, rows, partition_by, key)
+        _write(rows, version, "overwrite")
+        return version
+
+    def publish(self, name: str, version: Version) -> DataFrame:
+        version.mark(self.spark)
+        self._declare(name, version)
+        return self.read(name)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
+    def replace_partitions(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the partitions that ``rows`` has rows for. The others' files are not touched."""
-        return self._write(name, rows, "overwrite", "dynamic", partition_by)
+        if self.partition_column(name) is None:
+            raise ValueError(f"{name} has no partitions")
+        _write(rows, self._stored(name), "overwrite", "dynamic")
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, creating it if it is absent, and return the whole table."""
-        if self.exists(name) and (stored := self.read(name).dtypes) != rows.dtypes:
-            raise ValueError(f"{name} has the columns {stored}, not {rows.dtypes}")
-        return self._write(name, rows, "append", "static", None)
+        version = self._version(name)
+        if version is None:
+            return self.replace(name, rows)
+        if version.schema.simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{name} has the columns {self.read(name).dtypes}, not {rows.dtypes}")
+        _write(rows, version, "append")
+        return self.read(name)
 
-    def put_batch(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
+    def put_batch(self, name: str, batch_id: int, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Store one batch of a stream under its ``batch_id``, and return the whole table.
 
         A batch that is replayed after a failure replaces its earlier attempt instead of doubling it.
         """
-        rows.write.parquet(f"{self._own_path(name)}/{BATCH_ID}={batch_id}", "overwrite")
-        return self._written(name, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).schema)
-
-    def last_batch(self, name: str) -> int:
-        """The id of the newest batch of a table that was stored to the end."""
-        folder = self.path(name)
-        batch_ids = [int(batch.removeprefix(f"{BATCH_ID}=")) for batch in list_names(self.spark, folder)]
-        for batch_id in sorted(batch_ids, reverse=True):
-            if is_committed(self.spark, f"{folder}/{BATCH_ID}={batch_id}"):
-                return batch_id
-        raise FileNotFoundError(f"no batch of {name} has been stored yet")
+        numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        stored = self._version(name)
+        version = stored or self._next_version(name, numbered, BATCH_ID, key)
+        rows.write.parquet(f"{version.path}/{BATCH_ID}={batch_id}", "overwrite")
+        return self.read(name) if stored else self.publish(name, version)
+
+    def upsert_batch(
+        self, name: str, batch_id: int, rows: DataFrame, key: str, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    ) -> DataFrame:
+        """Let ``rows``, one per ``key``, take the place of the stored rows with their keys. Null is a key too.
+
+        Rewriting a large table would cost far more than a batch does. So a batch stores only its own rows, readers
+        and SQL get each key's latest, and now and then the batches are folded into one.
+        """
+        if batch_id % batches_per_snapshot == 0 and self.exists(name):
+            snapshot = self.read(name).withColumn(BATCH_ID, F.lit(batch_id - 1).cast("long"))
+            self.publish(name, self.stage(name, snapshot, BATCH_ID, key))
+        return self.put_batch(name, batch_id, rows, key)
 
     def sql_session(self) -> SparkSession:
-        """A session of its own in which SQL finds every table by its plain name."""
+        """A session of its own in which users' SQL finds every table, with or without its layer."""
         session = isolated_session(self.spark)
         for name in self.names():
             self.expose(session, name)
@@ -135,39 +174,62 @@ class Warehouse:
 
     def expose(self, session: SparkSession, name: str) -> None:
         """Let SQL in ``session`` see the present content of one table."""
-        self._scan(session, name).createOrReplaceTempView(f"`{plain_name(name)}`")
-        self._declare(name)
+        rows = self._scan(session, name)
+        for view in view_names(name):
+            rows.createOrReplaceTempView(view)
 
     def _scan(self, session: SparkSession, name: str) -> DataFrame:
-        schema = self._schemas.get(name)
-        if schema is None:
-            return session.read.parquet(self.path(name))
+        if name in self._external:
+            return session.read.parquet(self._external[name])
+        version = self._stored(name)
         # A scan puts partition columns last, wherever they were when the table was written.
-        return session.read.schema(schema).parquet(self.path(name)).to(schema)
-
-    def _write(self, name: str, rows: DataFrame, mode: str, scope: str, partition_by: str | None) -> DataFrame:
-        # Rebalancing keeps a partition in few files, yet splits one that is too large for a task.
-        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-        arranged.write.option("partitionOverwriteMode", scope).parquet(self._own_path(name), mode, partition_by)
-        return self._written(name, rows.schema)
-
-    def _own_path(self, name: str) -> str:
+        rows = session.read.schema(version.schema).parquet(version.path).to(version.schema)
+        if version.key is None:
+            return rows
+        return session.sql(_LATEST_ROWS.format(key=version.key, batches="{batches}"), batches=rows)
+
+    def _folders(self) -> list[str]:
+        layers = [layer for layer in list_names(self.spark, self.root) if layer in LAYERS]
+        layers.sort(key=LAYERS.index)
+        folders = [f"{layer}.{table}" for layer in layers for table in list_names(self.spark, f"{self.root}/{layer}")]
+        return list(dict.fromkeys([*self._external, *filter(_TABLE_NAME.fullmatch, folders)]))
+
+    def _folder(self, name: str) -> str:
         if name in self._external:
             raise ValueError(f"{name} lies outside the warehouse and is read-only")
-        return self.path(name)
-
-    def _written(self, name: str, schema: StructType) -> DataFrame:
-        self._schemas[name] = schema.toNullable()
-        self._declare(name)
-        return self.read(name)
-
-    def _declare(self, name: str) -> None:
+        return "/".join([self.root, *split_name(name)])
+
+    def _version(self, name: str) -> Version | None:
+        return current_version(self.spark, self._folder(name))
+
+    def _stored(self, name: str) -> Version:
+        version = self._version(name)
+        if version is None:
+            raise ValueError(f"there is no table {name} in {self.root}")
+        return version
+
+    def _next_version(self, name: str, rows: DataFrame, partition_by: str | None, key: str | None) -> Version:
+        present = self._version(name)
+        if present is None:
+            rivals = (other for other in self._folders() if plain_name(other).lower() == plain_name(name).lower())
+            require_distinct_plain_names([*filter(self.exists, rivals), name])
+        number = present.number + 1 if present else 0
+        return Version(self._folder(name), number, rows.schema.toNullable(), partition_by, key)
+
+    def _declare(self, name: str, version: Version) -> None:
         """Declare a view, not a table: replacing a catalog entry must never delete anyone's files."""
-        if self._catalog and self.exists(name):
+        if self._catalog and has_data(self.spark, version.path):
             layer, table = split_name(name)
+            files = f"parquet.`{version.path.replace('`', '``')}`"
+            query = _LATEST_ROWS.format(key=version.key, batches=files) if version.key else f"SELECT * FROM {files}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-            location = self.path(name).replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{table}` AS SELECT * FROM parquet.`{location}`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{table}` AS {query}")
+
+
+def _write(rows: DataFrame, version: Version, mode: str, scope: str = "static") -> None:
+    # Rebalancing keeps a partition in few files, yet splits one that is too large for a task.
+    arranged = rows.hint("rebalance", version.partition_by) if version.partition_by else rows
+    arranged.write.option("partitionOverwriteMode", scope).parquet(version.path, mode, version.partition_by)
 
 
 def describe_tables(warehouse: Warehouse, names: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyward.plans import core, models, staging, upserts
+from tallyward.plans import core, models, queries, staging, upserts
 from tallyward.plans.restatement import restate_fact, restate_from_feed
 from tallyward.sources.inputs import RAW_COLUMNS, raw_layer
 from tallyward.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def files_of(warehouse: Warehouse, name: str) -> set[Path]:
     return set(Path(warehouse.path(name)).rglob("*.parquet"))
 
 
-def test_a_merge_equals_a_rebuild_and_can_be_repeated(spark, warehouse, either_route):
+def test_a_merge_equals_a_rebuild_and_can_be_repeated(spark, warehouse, odd_data, either_route):
     def dimension(raw: list[tuple]):
         return core.dim_client(staging.stg_clients(input_table(spark, "raw_clients", raw)))
 
@@ -37,6 +37,7 @@ def test_a_merge_equals_a_rebuild_and_can_be_repeated(spark, warehouse, either_r
         for row in rebuilt
     ]
     assert {row[-1] for row in expected} == {"inserted", "updated", "unchanged"}
+    assert_rows(queries.dim_client_upsert(spark, odd_data), expected)
 
     files = input_table(spark, "csv_files", tables["csv_files"])
     assert_rows(upserts.upsert_clients(warehouse, files), expected)

@@ -3,10 +3,13 @@ from __future__ import annotations
 from graphlib import CycleError
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.plans import queries
 from tallyward.plans.sql_models import run_sql_models
+from tallyward.session import JOB_ERRORS
 from tallyward.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from tallyward.sources.sql import read_only_query
 from tallyward.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, rows_of
 
@@ -27,6 +30,46 @@ def test_tables_are_replaced_or_appended_to_and_outlive_the_object(spark, wareho
     assert {name: reopened.read(name).count() for name in reopened.names()} == {"core.replaced": 2, "dq.appended": 4}
 
 
+def test_a_write_that_fails_or_is_never_published_leaves_the_old_rows(spark, warehouse):
+    for size in (1, 2, 3):
+        warehouse.replace("core.kept", spark.range(size))
+        with pytest.raises(JOB_ERRORS):
+            warehouse.replace("core.kept", spark.range(1).select(F.raise_error("lost").cast("int").alias("other")))
+        warehouse.stage("core.kept", spark.range(9))
+        assert Warehouse(spark, warehouse.root).read("core.kept").count() == size
+
+
+def test_a_table_may_be_replaced_by_rows_made_from_it(spark, warehouse):
+    rows = warehouse.replace("core.grown", spark.range(1))
+    for _ in range(3):
+        rows = warehouse.replace("core.grown", rows.union(rows))
+    assert rows.count() == 8
+
+
+@pytest.mark.parametrize(("first", "second"), [("core.lots", "marts.Lots"), ("raw.lots", "core.raw_lots")])
+def test_two_tables_cannot_share_a_plain_name(spark, warehouse, first, second):
+    warehouse.replace(first, spark.range(1))
+    with pytest.raises(ValueError, match="both go by the name"):
+        warehouse.replace(second, spark.range(1))
+
+
+@pytest.mark.parametrize(
+    ("sql", "expected"),
+    [
+        ("SELECT max(id) FROM core.lots", 1),
+        ("SELECT max(lots.id) + max(RAW.lots.id) FROM `raw` . Lots", 8),
+        ("SELECT max(raw.id) FROM raw.lots raw JOIN core.lots AS core ON raw.id = core.id", 1),
+        ("WITH lots AS (SELECT 9 AS id) SELECT max(id) FROM (TABLE core.lots)", 1),
+        ("SELECT 'core.lots' -- isn't core.lots\n FROM core.lots LIMIT 1", "core.lots"),
+    ],
+)
+def test_sql_finds_the_tables_of_its_own_warehouse_by_layer(spark, warehouse, tmp_path, sql, expected):
+    warehouse.replace("core.lots", spark.range(2))
+    warehouse.replace("raw.lots", spark.range(5))
+    Warehouse(spark, str(tmp_path / "other"), catalog=True).replace("core.lots", spark.range(50))
+    assert_rows(read_only_query(warehouse.sql_session(), sql), [(expected,)])
+
+
 def test_rows_of_another_shape_are_not_appended(spark, warehouse):
     warehouse.append("dq.log", spark.range(1))
     with pytest.raises(ValueError, match="columns"):
@@ -66,6 +109,11 @@ def test_sql_models_are_built_after_those_they_read(spark, warehouse, tmp_path):
     ("models", "error"),
     [
         ({"core.kept": "SELECT * FROM kept"}, ValueError),
+        ({"core.kept": "SELECT 5 AS id WHERE 5 > (SELECT max(id) FROM kept)"}, ValueError),
+        ({"core.kept": "SELECT 5 AS id WHERE 5 > (SELECT max(id) FROM Core.kept)"}, ValueError),
+        ({"core.kept": "SELECT 1 DIV id AS id FROM range(3)"}, JOB_ERRORS),
+        ({"staging.first": "SELECT 1 AS id", "marts.KEPT": "SELECT 1 AS id"}, ValueError),
+        ({"marts.dim_client": "SELECT 1 AS id"}, ValueError),
         ({"core.other": "CREATE TABLE core.kept AS SELECT 1 AS id"}, ValueError),
         ({"core.kept": "SELECT * FROM other", "core.other": "SELECT * FROM kept"}, CycleError),
         ({}, FileNotFoundError),
@@ -75,7 +123,8 @@ def test_unsound_sql_models_change_nothing(spark, warehouse, tmp_path, models, e
     warehouse.replace("core.kept", spark.range(2))
     with pytest.raises(error):
         run_sql_models(warehouse, write_models(tmp_path, models))
-    assert warehouse.read("core.kept").count() == 2
+    assert warehouse.names() == ["core.kept"]
+    assert_rows(warehouse.read("core.kept"), [(0,), (1,)])
 
 
 def test_the_example_models_build(spark, odd_data):
