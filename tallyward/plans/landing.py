@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,35 +13,62 @@ from pyspark.sql import functions as F
 from tallyward.functions.parsing import parse_number
 from tallyward.functions.text import null_if_empty
 from tallyward.functions.values import nulls_last
-from tallyward.session import in_parallel
+from tallyward.session import JOB_ERRORS, error_message, in_parallel
 from tallyward.sources import feed
 from tallyward.sources.files import csv_names, csv_path, read_csv, write_csv
 from tallyward.sources.filesystem import has_data
+from tallyward.sources.versions import Version
 from tallyward.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 RATE_FILE = "fx_usdcad"
 
+Delimiters = str | Mapping[str, str]
 
-def land_folder(warehouse: Warehouse, folder: str) -> dict[str, int]:
+
+class LandingError(Exception):
+    """A file could not be landed. ``landed`` has the rows per table of the files before it."""
+
+    def __init__(self, file: str, reason: str, landed: dict[str, int]) -> None:
+        super().__init__(f"{file} was not landed: {reason}")
+        self.file, self.reason, self.landed = file, reason, landed
+
+
+def land_folder(warehouse: Warehouse, folder: str, sep: Delimiters = ",") -> dict[str, int]:
     """Store each CSV file of ``folder`` as the raw table of its name, and return the rows per table.
 
     Nothing is typed here. A type guess would either abort on a bad value or hide it from the checks.
+
+    ``sep`` is the delimiter of all files, or maps the names of those that do not use commas to theirs. The files
+    are read side by side but take effect in the order of their names. The first malformed one raises
+    ``LandingError``, and it and all later ones keep their old tables.
     """
     files = csv_names(warehouse.spark, folder)
     if not files:
         raise FileNotFoundError(f"no CSV files in {folder}")
-    sources = {"raw." + re.sub(r"\W", "_", name): csv_path(folder, name) for name in files}
-    if len(sources) < len(files):
+    tables = {name: "raw." + re.sub(r"\W", "_", name) for name in files}
+    if len(set(tables.values())) < len(files):
         raise ValueError(f"some of {files} would land in the same table")
 
-    def land(table: str) -> int:
-        rows = warehouse.replace(table, read_csv(warehouse.spark, sources[table])).count()
-        log.info("landed %s: %d rows", table, rows)
-        return rows
+    def stage(name: str) -> Version | Exception:
+        try:
+            rows = read_csv(warehouse.spark, csv_path(folder, name), sep=delimiter_of(name, sep))
+            return warehouse.stage(tables[name], rows)
+        except JOB_ERRORS as error:
+            return error
+
+    landed: dict[str, int] = {}
+    for (name, table), outcome in zip(tables.items(), in_parallel(warehouse.spark, stage, files)):
+        if isinstance(outcome, Exception):
+            raise LandingError(csv_path(folder, name), error_message(outcome), landed) from outcome
+        landed[table] = warehouse.publish(table, outcome).count()
+        log.info("landed %s: %d rows", table, landed[table])
+    return landed
+
 
-    return dict(zip(sources, in_parallel(warehouse.spark, land, sources)))
+def delimiter_of(name: str, sep: Delimiters) -> str:
+    return sep if isinstance(sep, str) else sep.get(name, ",")
 
 
 @dataclass(frozen=True)
@@ -68,7 +96,7 @@ def in_date_order(rates: DataFrame) -> DataFrame:
     return rates.orderBy(*nulls_last(["rate_date", "usd_cad"]))
 
 
-def refresh_rate_file(payloads: DataFrame, folder: str, cached: DataFrame | None = None) -> RateFile:
+def refresh_rate_file(payloads: DataFrame, folder: str, cached: DataFrame | None = None, sep: str = ",") -> RateFile:
     """Replace the rate file in ``folder`` by the newest usable answer of the feed.
 
     Without such an answer the load goes on with old rates rather than none: the file is written from
@@ -79,13 +107,13 @@ def refresh_rate_file(payloads: DataFrame, folder: str, cached: DataFrame | None
     path = csv_path(folder, RATE_FILE)
     if payload_id is not None:
         answer = feed.flatten(payloads.where(F.col("payload_id") == payload_id))
-        write_csv(in_date_order(answer.select("rate_date", "usd_cad")), folder, RATE_FILE)
+        write_csv(in_date_order(answer.select("rate_date", "usd_cad")), folder, RATE_FILE, sep=sep)
     elif cached is not None:
-        write_csv(in_date_order(rates_as_written(cached)), folder, RATE_FILE)
+        write_csv(in_date_order(rates_as_written(cached)), folder, RATE_FILE, sep=sep)
     elif not has_data(spark, path):
         raise FileNotFoundError(f"the feed has no usable answer and there is no cached {path}")
 
-    measures = read_csv(spark, path).agg(F.count("*"), F.min("rate_date"), F.max("rate_date")).first()
+    measures = read_csv(spark, path, sep=sep).agg(F.count("*"), F.min("rate_date"), F.max("rate_date")).first()
     result = RateFile(path, payload_id, *measures)
     log.log(logging.WARNING if result.from_cache else logging.INFO, "rates: %s", result)
     return result

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tallyward.plans.landing import land_folder, refresh_rate_file
+from tallyward.plans.landing import RATE_FILE, Delimiters, delimiter_of, land_folder, refresh_rate_file
 from tallyward.plans.models import build_core, build_staging
 from tallyward.plans.sql_models import run_sql_models
 from tallyward.quality.checks import Check, standard_checks
@@ -20,6 +20,7 @@ def run_nightly_load(
     warehouse: Warehouse,
     run_ts: datetime | None = None,
     *,
+    sep: Delimiters = ",",
     payloads: DataFrame | None = None,
     checks: Sequence[Check] | None = None,
     models_dir: str | None = None,
@@ -37,9 +38,9 @@ def run_nightly_load(
     """
     checks = standard_checks() if checks is None else checks
     if payloads is not None:
-        refresh_rate_file(payloads, source_dir)
+        refresh_rate_file(payloads, source_dir, sep=delimiter_of(RATE_FILE, sep))
         after_stage("rates")
-    land_folder(warehouse, source_dir)
+    land_folder(warehouse, source_dir, sep)
     after_stage("raw")
     build_staging(warehouse)
     after_stage("staging")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.text import count_quotes, null_if_empty
 from tallyward.operators.skew import lookup_join
+from tallyward.sources.csv_grammar import unquoted
 from tallyward.sources.files import CSV_SUFFIX
 from tallyward.sources.inputs import RAW_COLUMNS
 
@@ -25,8 +26,8 @@ DELIVERED_TABLES = ("advisors", "clients", "holdings")
 CLIENT_REJECTS = "raw.client_rejects"
 
 
-def files_named(files: DataFrame, table: str) -> DataFrame:
-    return files.where(F.col("file_name") == table + CSV_SUFFIX)
+def files_named(files: DataFrame, *tables: str) -> DataFrame:
+    return files.where(F.col("file_name").isin([table + CSV_SUFFIX for table in tables]))
 
 
 def accepted_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,7 +40,7 @@ def accepted_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         "file_id", F.size("header").alias("width"), positions.alias("positions"), _numbered("records")
     )
     values = [
-        null_if_empty(_unquote(F.get("fields", F.col("positions")[index] - 1))).alias(column)
+        null_if_empty(unquoted(F.get("fields", F.col("positions")[index] - 1))).alias(column)
         for index, column in enumerate(columns)
     ]
     return (
@@ -102,7 +103,7 @@ def _split_files(files: DataFrame) -> DataFrame:
     lines = F.when(count_quotes(text) % 2 == 0, F.regexp_extract_all(body, F.lit(_RECORD), 0))
     return (
         files.withColumn("lines", lines)
-        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquote))
+        .withColumn("header", F.transform(_fields(F.get("lines", 0)), unquoted))
         .withColumn("records", F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(0))))
         .drop("csv_text", "lines")
     )
@@ -113,11 +114,6 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _numbered(records: str) -> Column:
     return F.posexplode(records).alias("position", "record")
 

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.text import null_if_empty
+from tallyward.sources.csv_grammar import CsvGrammar, unquoted, without_line_end
+from tallyward.sources.csv_records import fail, has_text, read_lines, records_of
 from tallyward.sources.filesystem import list_names
-from tallyward.sources.large_csv import has_multiline_records, read_in_splits
 
 CSV_SUFFIX = ".csv"
 
-WHOLE_FILE_SETTING = "spark.tallyward.wholeCsvFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 1 << 30
 
-
-def write_csv(rows: DataFrame, folder: str, name: str, *, sep: str = ",") -> str:
+def write_csv(rows: DataFrame, folder: str, name: str, *, sep: str = ",", line_end: str = "\n") -> str:
     """Export ``rows`` as ``name.csv`` in place of an earlier export, and return its path.
 
     The export is a folder of pieces, each with a header. Values are untouched: padding stays, and
@@ -26,6 +25,7 @@ def write_csv(rows: DataFrame, folder: str, name: str, *, sep: str = ",") -> str
         mode="overwrite",
         header=True,
         sep=sep,
+        lineSep=line_end,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -38,22 +38,25 @@ def write_csv(rows: DataFrame, folder: str, name: str, *, sep: str = ",") -> str
 def read_csv(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
     """Read a CSV file, or a folder of pieces, with every column as text and empty fields as null.
 
-    A record of the wrong width, or a piece with another header, fails the read instead of shifting or
-    losing values.
-
-    Spark honours quoted line breaks only by reading each piece whole, and then turns CRLF into LF if the
-    file's lines end so. Where either would hurt, the file is read in splits. That costs a shuffle only if
-    some value does hold a line break.
+    One grammar holds for every size, delimiter and line end. Empty lines are skipped, and the header is one line. A
+    malformed record, one of the wrong width, or a piece with another header fails the read with the file's name,
+    instead of shifting or losing values.
     """
-    options = {"sep": sep, "escape": '"', "mode": "FAILFAST"}
-    reader = spark.read.options(**options, header=True, enforceSchema=False)
-    whole = reader.csv(path, multiLine=True)
-    if not _has_oversized_piece(spark, path) and not _has_crlf_line_ends(spark, path):
-        return whole
-    # The line reader skips blank lines, and in a single column those are values.
-    if len(whole.columns) > 1 and not has_multiline_records(spark, path):
-        return reader.csv(path, multiLine=False)
-    return read_in_splits(spark, path, whole.columns, options)
+    grammar, lines = CsvGrammar(sep), read_lines(spark, path)
+    columns = _header(lines, grammar, path)
+    records = records_of(lines, grammar).withColumn("fields", grammar.fields(F.col("record")))
+    fields, width = F.col("fields"), F.array_size("fields")
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(grammar.spells(F.col("record"), columns), False)
+        .otherwise(fail(f"does not begin with the header {sep.join(columns)}"))
+    )
+    fault = F.when(fields.isNull(), "has text after a closing quote").otherwise(
+        F.format_string(f"has a record of %d fields, not {len(columns)}", width)
+    )
+    checked = F.when(width == len(columns), fields).otherwise(fail(fault))
+    values = [null_if_empty(unquoted(fields[place])).alias(column) for place, column in enumerate(columns)]
+    return records.where(is_data).select(checked.alias("fields")).select(*values)
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -72,11 +75,9 @@ def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
 
 
-def _has_oversized_piece(spark: SparkSession, path: str) -> bool:
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
-
-
-def _has_crlf_line_ends(spark: SparkSession, path: str) -> bool:
-    header = spark.read.text(path, lineSep="\n").first()
-    return header is not None and header.value.endswith("\r")
+def _header(lines: DataFrame, grammar: CsvGrammar, path: str) -> list[str]:
+    names = F.transform(grammar.fields(without_line_end(F.col("value"))), unquoted)
+    first = lines.where((F.col("split") == 0) & has_text()).select(names.alias("names")).first()
+    if first is None or not first.names or not all(first.names):
+        raise ValueError(f"{path} does not begin with a header that names every column")
+    return first.names
