@@ -90,15 +90,17 @@ def newest_usable_id(payloads: DataFrame, series: str = USD_CAD_SERIES) -> int |
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    # The parser stops after the first value. Wrapping the body makes it notice trailing junk.
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
-    return payloads.withColumn("_answer", F.try_parse_json(F.when(F.col("http_status") < _FIRST_ERROR_STATUS, wrapped)))
+    # JSON allows a member name to repeat. Spark's parser has no option for that, only this setting of the session.
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. So the body is followed by its own hash, which no trailing junk can forge.
+    sealed = F.concat(F.lit("["), "body", F.lit(',"'), F.md5("body"), F.lit('"]'))
+    return payloads.withColumn("_answer", F.try_parse_json(F.when(F.col("http_status") < _FIRST_ERROR_STATUS, sealed)))
 
 
 def _entries(entry_type: str) -> Column:
     """An answer's observations. A part that does not fit ``entry_type`` is null and spoils no other."""
-    complete = F.try_variant_get("_answer", "$.complete", "boolean")
-    return F.when(complete, F.try_variant_get("_answer", "$.body.observations", f"array<{entry_type}>"))
+    is_whole = F.try_variant_get("_answer", "$[1]", "string") == F.md5("body")
+    return F.when(is_whole, F.try_variant_get("_answer", "$[0].observations", f"array<{entry_type}>"))
 
 
 def _entry_type(series: str, day_type: str = "string") -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,13 +14,13 @@ from pyspark.errors import PySparkException
 
 from tallyward.plans import landing
 from tallyward.session import local_table
-from tallyward.sources import deliveries, feed
-from tallyward.sources.files import WHOLE_FILE_SETTING, read_csv, write_csv
+from tallyward.sources import deliveries, feed, queries
+from tallyward.sources.files import read_csv, write_csv
 from tallyward.sources.inputs import RAW_COLUMNS
 from tests import brute_force
 from tests.comparison import assert_rows, assert_same_tuples
 from tests.sample_data import START, answer, csv_text, odd_tables
-from tests.support import input_table, settings
+from tests.support import input_table, settings, shuffled_rows
 
 AWKWARD_VALUES = [
     *["  padded ", " ", "007", "N/A", "NULL", "#hash", "a", "Σοφία", "\ttab", "x" * 5_000],
@@ -33,7 +34,7 @@ FILES = odd_tables()["csv_files"]
 
 @pytest.fixture(params=["whole", "in splits"])
 def either_reader(request, spark):
-    tiny_splits = {WHOLE_FILE_SETTING: "0", "spark.sql.files.maxPartitionBytes": "97"}
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "97"}
     with settings(spark, tiny_splits if request.param == "in splits" else {}):
         yield
 
@@ -75,14 +76,68 @@ def test_a_single_column_keeps_its_nulls(spark, tmp_path, either_reader, rows):
     assert_rows(read_csv(spark, write_csv(local_table(spark, rows, "a string"), str(tmp_path), "t")), rows)
 
 
-@pytest.mark.parametrize("pieces", [["a,b\n1,2,3\n"], ["a,b\n1\n"], ["a,b\n1,2\n", "b,a\n2,1\n"]])
-def test_a_malformed_export_fails_instead_of_shifting_values(spark, tmp_path, either_reader, pieces):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    ("pieces", "fault"),
+    [
+        (["a,b\n1,2,3\n"], "0.csv has a record of 3 fields"),
+        (["a,b\n1\n"], "0.csv has a record of 1 fields"),
+        (["a,b\n   \n1,2\n"], "0.csv has a record of 1 fields"),
+        (["a,b\n1,2\n", "b,a\n2,1\n"], "does not begin with the header"),
+        (['a,b\n1,"x"y\n'], "0.csv has text after a closing quote"),
+        (['a,b\n1,"x\n' + "2,y\n" * 50], "0.csv has an unclosed quote"),
+    ],
+)
+def test_a_malformed_export_fails_instead_of_shifting_values(spark, tmp_path, either_reader, line_end, pieces, fault):
     for number, text in enumerate(pieces):
-        (tmp_path / f"{number}.csv").write_text(text)
-    with pytest.raises((PySparkException, Py4JJavaError)):
+        (tmp_path / f"{number}.csv").write_text(text, newline=line_end)
+    with pytest.raises((PySparkException, Py4JJavaError), match=fault):
         read_csv(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("strays", [1, 2])
+def test_a_quote_inside_an_unquoted_field_is_text(spark, tmp_path, either_reader, line_end, strays):
+    lines = ["", "a,b", *['1,O"Neil', *["2,plain"] * 20] * strays, '3,"two\nlines"', ""]
+    (tmp_path / "t.csv").write_bytes(line_end.join(lines).encode())
+    expected = [("1", 'O"Neil'), *[("2", "plain")] * 20] * strays + [("3", "two\nlines")]
+    assert_rows(read_csv(spark, str(tmp_path / "t.csv")), expected)
+
+
+@pytest.mark.parametrize(("sep", "split_bytes"), [(",", 23), ("\t", 61), ("|", 150), ("^", 10**6)])
+def test_random_records_survive_wherever_the_splits_fall(spark, tmp_path, sep, split_bytes):
+    draw = random.Random(split_bytes)
+    signs = ['"', '"', "\n", "\n", "\r\n", sep, "x", " "]
+    rows = [["".join(draw.choices(signs, k=draw.choice([0, 1, 2, 4, 40]))) for _ in "abc"] for _ in range(40)]
+    with (tmp_path / "t.csv").open("w", newline="") as file:
+        csv.writer(file, delimiter=sep).writerows(["abc", *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        assert_rows(read_csv(spark, str(tmp_path), sep=sep), [[value or None for value in row] for row in rows])
+
+
+def test_one_quoted_line_break_shuffles_its_own_split_only(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,b\n" + '1,"x,y"\n' * 10_000 + '2,"two\nlines"\n' + "3,z\n" * 10_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows = read_csv(spark, str(tmp_path))
+        assert len(rows.collect()) == 20_001
+    assert shuffled_rows(rows) < 2_500
+
+
+def test_a_malformed_file_stops_the_landing_and_keeps_the_old_tables(warehouse, tmp_path):
+    def land(**texts: str) -> dict[str, int]:
+        for name, text in texts.items():
+            (tmp_path / f"{name}.csv").write_text(text)
+        return landing.land_folder(warehouse, str(tmp_path), {"b": ";"})
+
+    land(a="x,y\nold,1\n", b="x;y\nold;1\n", c="x,y\nold,1\n")
+    with pytest.raises(landing.LandingError, match="b.csv has a record of 3 fields") as stopped:
+        land(a="x,y\nnew,2\n", b="x;y\nnew;2;3\n", c="x,y\nnew,2\n")
+    assert stopped.value.landed == {"raw.a": 1}
+    assert [warehouse.read(f"raw.{name}").first().x for name in "abc"] == ["new", "old", "old"]
+    land(b="x;y\nnew;2,3\n")
+    assert [warehouse.read(f"raw.{name}").first().y for name in "abc"] == ["2", "2,3", "2"]
+
+
 def test_landing_takes_csv_files_only_and_replaces_their_tables(warehouse, tmp_path):
     (tmp_path / "notes.txt").write_text("a\n1\n")
     (tmp_path / "fee-rates.csv").write_text("code,rate\n1,2\n3,4\n")
@@ -103,6 +158,12 @@ def test_delivered_records_agree_with_the_standard_csv_reader(spark):
     assert_rows(deliveries.accepted_records(input_table(spark, "csv_files", FILES), columns), expected)
 
 
+def test_the_scan_reads_the_client_files_only(spark, odd_data):
+    texts = {file_id: text for file_id, name, _, text in FILES if name == "clients.csv"}
+    records = [(key, *row) for key, text in texts.items() for row in brute_force.accepted(text, RAW_COLUMNS["clients"])]
+    assert_rows(queries.csv_text_scan(spark, odd_data), records)
+
+
 def test_what_is_not_accepted_is_set_aside_with_its_reason(spark):
     texts = ["a,b\n1,2\n\n3\n4,5,6", 'a,b\n"1,2', "", None, "a,b\n"]
     files = input_table(spark, "csv_files", [(number, "x.csv", START, text) for number, text in enumerate(texts)])
@@ -111,7 +172,7 @@ def test_what_is_not_accepted_is_set_aside_with_its_reason(spark):
     assert_rows(deliveries.rejected_records(files), unreadable + misshapen)
 
 
-def test_the_delivery_audit_agrees_with_the_standard_csv_reader(spark, either_route):
+def test_the_delivery_audit_agrees_with_the_standard_csv_reader(spark, odd_data, either_route):
     expected = []
     for file_id, name, _, text in FILES:
         copies = [other_id for other_id, other_name, _, other in FILES if (other_name, other) == (name, text)]
@@ -123,7 +184,7 @@ def test_the_delivery_audit_agrees_with_the_standard_csv_reader(spark, either_ro
             drift = (",".join(sorted(names)) for names in (wanted - set(header), set(header) - wanted - {""}))
             findings = (True, good, len(records) - good, *drift)
         expected.append((file_id, name, *findings, min(earlier, default=None)))
-    assert_rows(deliveries.audit_files(input_table(spark, "csv_files", FILES)), expected)
+    assert_rows(queries.csv_delivery_audit(spark, odd_data), expected)
 
 
 def test_one_odd_entry_costs_no_other(spark):
@@ -145,12 +206,18 @@ def test_one_odd_entry_costs_no_other(spark):
 def test_unreadable_answers_give_no_rates_and_are_set_aside(spark):
     good = answer(("2026-01-05", "1.3"))
     bodies = [None, "<html>", good[:-1], good + "}", good + " {}", f"[{good}]", '{"observations": 1}']
+    bodies += [good + tail for tail in (',"x":1', ',"complete":true}<html>', ',"x"', ',"x"]<html>', "]")]
     answers = payloads(spark, (None, None), (503, good), *[(200, body) for body in bodies], (200, answer()))
     assert feed.flatten(answers).isEmpty()
     reasons = ["no_answer", "http_error", *["unexpected_body"] * len(bodies)]
     assert_rows(feed.unreadable_answers(answers).select("payload_id", "reason"), enumerate(reasons))
 
 
+def test_a_repeated_member_name_costs_no_rate(spark):
+    body = '{"request":{"a":1,"a":2},"observations":[{"d":"2026-01-05","x":1,"x":2,"FXUSDCAD":{"v":"1.3"}}]}'
+    assert_rows(feed.flatten(payloads(spark, (200, body))).select("rate_date", "usd_cad"), [("2026-01-05", 1.3)])
+
+
 @pytest.mark.parametrize("later_failures", [1, 50])
 def test_the_rate_file_comes_from_the_newest_usable_answer_in_date_order(spark, tmp_path, later_failures):
     old, new = answer(("2026-01-02", "1.1")), answer(("2026-01-06", "1.4"), ("2026-01-05", "1.3"))
