@@ -9,10 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyward.plans.core import surviving_clients
 from tallyward.plans.staging import clean_clients
 from tallyward.sources.warehouse import Warehouse
-from tallyward.streaming.keyed_table import KeyedTable
 from tallyward.streaming.sink import writer_for
 
-STREAMED_CLIENTS = KeyedTable("core.dim_client_stream", "client_id")
+STREAMED_CLIENTS = "core.dim_client_stream"
 
 
 def maintain_clients(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -23,6 +22,6 @@ def maintain_clients(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     survivors = surviving_clients(clean_clients(raw), F.count("*").alias("records_seen"))
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        STREAMED_CLIENTS.upsert(warehouse, batch_id, changed)
+        warehouse.upsert_batch(STREAMED_CLIENTS, batch_id, changed, "client_id")
 
-    return writer_for(survivors, warehouse, STREAMED_CLIENTS.name, store, "update")
+    return writer_for(survivors, warehouse, STREAMED_CLIENTS, store, "update")

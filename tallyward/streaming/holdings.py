@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyward.operators.skew import lookup_join
-from tallyward.plans.core import fct_holding, with_orphan_flag
+from tallyward.plans.core import Valuation, with_orphan_flag
 from tallyward.plans.staging import stg_holdings, typed_holdings
 from tallyward.sources.deliveries import accepted_records, content_digest, files_named, rejected_records
 from tallyward.sources.inputs import RAW_COLUMNS
 from tallyward.sources.warehouse import BATCH_ID, Warehouse
-from tallyward.streaming.keyed_table import KeyedTable
 from tallyward.streaming.sink import carry_over, writer_for
 
 DELIVERED = "raw.delivered_holdings"
@@ -21,9 +19,7 @@ LANDED_FILES = "raw.landed_holding_files"
 STREAMED_FACT = "core.fct_holding_stream"
 RUNNING_FLAG_COUNTS = "dq.holding_flags_running"
 FLAG_COUNTS = "dq.holding_flags"
-ARRIVALS = "dq.holding_arrivals"
-IDS_TO_RECOUNT = "dq.holding_ids_to_recount"
-REPEATED_IDS = KeyedTable("dq.repeated_holding_ids", "holding_id")
+REPEATED_IDS = "dq.repeated_holding_ids"
 
 
 def land_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -51,9 +47,10 @@ def value_holdings(
     raw: DataFrame, warehouse: Warehouse, rates: DataFrame, prices: DataFrame, clients: DataFrame
 ) -> DataStreamWriter:
     """Append arriving holdings to a fact table, by the very model that the nightly load uses."""
+    valuation = Valuation(rates, prices)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.put_batch(STREAMED_FACT, batch_id, fct_holding(stg_holdings(batch), rates, prices, clients))
+        warehouse.put_batch(STREAMED_FACT, batch_id, valuation.fact(stg_holdings(batch), clients))
 
     return writer_for(raw, warehouse, STREAMED_FACT, store)
 
@@ -84,23 +81,26 @@ def count_flags(raw: DataFrame, warehouse: Warehouse, clients: DataFrame) -> Dat
 def track_repeated_ids(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the holding ids that arrive more than once in ``REPEATED_IDS``, and tell resends from conflicts.
 
-    Arrivals are rows of a table, not a set in an id's state, so one id may have any number of versions. A
-    batch recounts only the ids that it contains, and compares whole rows only for those that repeat.
+    The stream's state has one entry per id and one per version of it, so a batch touches only its own ids, and an
+    id may have any number of versions.
     """
     holdings = typed_holdings(raw).where(F.col("holding_id").isNotNull())
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        arrivals = warehouse.put_batch(ARRIVALS, batch_id, batch)
-        if batch_id > 0:
-            touched = arrivals.where(F.col(BATCH_ID) == batch_id).select("holding_id").distinct()
-            arrivals = lookup_join(arrivals, touched, ["holding_id"], "left_semi")
-        repeats = arrivals.groupBy("holding_id").count().where(F.col("count") > 1)
-        repeated = warehouse.replace(IDS_TO_RECOUNT, repeats.select("holding_id"))
-        recounted = (
-            lookup_join(arrivals, repeated, ["holding_id"], "left_semi")
-            .groupBy("holding_id")
-            .agg(F.count("*").alias("arrivals"), F.count_distinct(F.struct(*holdings.columns[1:])).alias("versions"))
-        )
-        REPEATED_IDS.upsert(warehouse, batch_id, recounted.withColumn("conflicting", F.col("versions") > 1))
-
-    return writer_for(holdings, warehouse, REPEATED_IDS.name, store)
+    # Adding zero turns -0.0 into 0.0, which is the same amount but would be spelt differently.
+    content = holdings.withColumn("book_value", F.col("book_value") + 0.0)
+    arrivals = content.select("holding_id", F.unhex(F.md5(F.to_json(F.struct("*")))).alias("version"))
+    # Each task's copies of a row are dropped first, so that a flood of one row does not meet in a single task.
+    thinned = arrivals.withColumn("task", F.spark_partition_id()).dropDuplicates()
+    firsts = thinned.dropDuplicates(["holding_id", "version"]).select("holding_id", F.lit(True).alias("is_new"))
+    repeated = (
+        arrivals.select("holding_id", F.lit(False).alias("is_new"))
+        .unionByName(firsts)
+        .groupBy("holding_id")
+        .agg(F.count_if(~F.col("is_new")).alias("arrivals"), F.count_if("is_new").alias("versions"))
+        .where(F.col("arrivals") > 1)
+        .withColumn("conflicting", F.col("versions") > 1)
+    )
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        warehouse.upsert_batch(REPEATED_IDS, batch_id, changed, "holding_id")
+
+    return writer_for(repeated, warehouse, REPEATED_IDS, store, "update")

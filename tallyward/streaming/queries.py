@@ -43,14 +43,14 @@ def stream_duplicate_holding_ids(spark: SparkSession, data_dir: str) -> DataFram
     """The holding ids that arrived more than once, as plain resends or as conflicting versions."""
     warehouse = Warehouse.scratch(spark)
     catch_up(holdings.track_repeated_ids(stream_input(spark, data_dir, "raw_holdings"), warehouse))
-    return holdings.REPEATED_IDS.read(warehouse)
+    return warehouse.read(holdings.REPEATED_IDS)
 
 
 def stream_client_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client dimension, in which an arriving record replaces a stored one only if it is better."""
     warehouse = Warehouse.scratch(spark)
     catch_up(clients.maintain_clients(stream_input(spark, data_dir, "raw_clients"), warehouse))
-    return clients.STREAMED_CLIENTS.read(warehouse)
+    return warehouse.read(clients.STREAMED_CLIENTS)
 
 
 def stream_fx_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:

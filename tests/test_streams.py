@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from tallyward import crosscheck
 from tallyward.plans.models import LiveModels
 from tallyward.session import local_table
-from tallyward.sources.inputs import RAW_COLUMNS
-from tallyward.sources.warehouse import BATCH_ID, Warehouse
+from tallyward.sources.inputs import RAW_COLUMNS, stream_folder
+from tallyward.sources.warehouse import BATCH_ID, Warehouse, plain_name
 from tallyward.streaming import clients, holdings, queries, rates
 from tallyward.streaming.jobs import STREAM_JOBS
-from tallyward.streaming.keyed_table import KeyedTable
 from tallyward.streaming.sink import catch_up
 from tests import brute_force
 from tests.comparison import assert_rows, assert_same_rows, connect, fetch
@@ -75,9 +74,8 @@ def run_with_mishaps(spark, warehouse, odd_data, tmp_path) -> Callable[[str, str
     ],
 )
 def test_a_stream_reaches_the_batch_result(run_with_mishaps, warehouse, odd_data, job, table, statement):
-    is_keyed = isinstance(table, KeyedTable)
-    run_with_mishaps(job, table.name if is_keyed else table)
-    stored = table.read(warehouse) if is_keyed else warehouse.read(table).drop(BATCH_ID)
+    run_with_mishaps(job, table)
+    stored = warehouse.sql_session().table(plain_name(table)).drop(BATCH_ID)
     expected = fetch(connect(odd_data), crosscheck.statements()[statement])
     assert expected.num_rows > 0
     assert_same_rows(stored.toArrow(), expected)
@@ -94,9 +92,23 @@ def test_a_file_that_is_sent_twice_lands_once(spark, run_with_mishaps, warehouse
 
 
 def test_a_keyed_table_holds_the_latest_row_of_each_key_across_snapshots(spark, warehouse):
-    table, expected = KeyedTable("core.keyed", "key", batches_per_snapshot=2), {}
+    expected = {}
     batches = [{"a": 0, None: 0, "old": 0}, {"a": 1}, {None: 2, "b": 2}, {}, {"b": 4}]
     for batch_id in (0, 1, 2, 2, 3, 4):
-        table.upsert(warehouse, batch_id, local_table(spark, list(batches[batch_id].items()), "key string, value int"))
+        rows = local_table(spark, list(batches[batch_id].items()), "key string, value int")
+        warehouse.upsert_batch("core.keyed", batch_id, rows, "key", batches_per_snapshot=2)
         expected.update(batches[batch_id])
-        assert_rows(table.read(warehouse), expected.items())
+        assert_rows(warehouse.read("core.keyed"), expected.items())
+
+
+def test_a_late_batch_of_holdings_touches_no_more_than_an_early_one(spark, warehouse, tmp_path):
+    for batch in range(5):
+        rows = [(key, "C1", "T", "1", ["0", "-0.0"][batch % 2], "CAD", None) for key in ("again", f"new {batch}")]
+        write_rows(tmp_path / "arrivals" / f"{batch}.parquet", "raw_holdings", rows)
+    arriving = stream_folder(spark, str(tmp_path / "arrivals"), "raw_holdings", bytes_per_batch=1)
+    query = holdings.track_repeated_ids(arriving, warehouse).trigger(availableNow=True).start()
+    query.awaitTermination()
+    touched = [sum(state.numRowsUpdated for state in batch.stateOperators) for batch in query.recentProgress]
+    assert len(touched) == 5 and touched[4] == touched[1]
+    assert warehouse.names() == [holdings.REPEATED_IDS]
+    assert_rows(warehouse.read(holdings.REPEATED_IDS), [("again", 5, 1, False)])
