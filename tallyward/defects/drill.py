@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyward.defects.catalogue import CLIENT_DEFECTS, MISSING_CLIENT_ID, holding_defects
@@ -58,8 +58,9 @@ def export_corrupted_crm(
     files = {"advisors": source.read("raw.advisors"), "clients": crm.clients, "holdings": crm.holdings}
 
     def export(name: str) -> None:
-        path = write_csv(files[name], folder, name)
-        log.info("wrote %s: %d rows", path, files[name].count())
+        written = Observation()
+        path = write_csv(files[name].observe(written, F.count("*").alias("rows")), folder, name)
+        log.info("wrote %s: %d rows", path, written.get["rows"])
 
     in_parallel(source.spark, export, files)
     log.info("planted %d defects of %d kinds", *manifest.agg(F.count("*"), F.count_distinct("defect")).first())

@@ -14,7 +14,7 @@ from tallyward.sources.inputs import DEFAULT_TODAY, read_input
 from tallyward.sources.scratch import scratch_folder
 from tallyward.sources.warehouse import Warehouse
 
-# The owner that these jobs give to orphaned holdings.
+# The owner that testers expect on orphaned holdings. A firm that has a client of this id must pass another.
 ORPHAN_OWNER = "C99999"
 
 
@@ -31,7 +31,7 @@ def defect_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defect_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the standard defects pick."""
-    return drill.corrupt_crm(LiveModels(spark, data_dir), ORPHAN_OWNER).manifest
+    return drill.corrupt_crm(LiveModels(spark, data_dir)).manifest
 
 
 def manifest_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def inject_value_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw holdings with chosen ones given to an owner who does not exist."""
-    return _holdings_with(spark, data_dir, [catalogue.orphaned(ORPHAN_OWNER)])
+    return _holdings_with(spark, data_dir, [catalogue.orphaned()])
 
 
 def inject_negation(spark: SparkSession, data_dir: str) -> DataFrame:

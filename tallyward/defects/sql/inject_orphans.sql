@@ -1,4 +1,4 @@
 SELECT * EXCLUDE (picks, shares) REPLACE (
-    if(picks['holding_orphan_client'] > 0, 'C99999', client_id) AS client_id
+    if(picks['holding_orphan_client'] > 0, 'C-MISSING', client_id) AS client_id
 )
 FROM picked_holdings

@@ -7,7 +7,9 @@ from tallyward.defects import queries
 from tallyward.defects.catalogue import CHECK_FOR_DEFECT
 from tallyward.defects.injection import Defect, inject, negated, upper_cased
 from tallyward.session import local_table
+from tallyward.sources.inputs import read_input
 from tests.comparison import assert_rows, connect, fetch, tuples
+from tests.sample_data import write_tables
 
 STATEMENTS = crosscheck.statements()
 
@@ -42,3 +44,13 @@ def test_a_drill_tells_planted_findings_from_old_ones(spark, odd_data):
         expected.append((defect, check, *map(len, groups)))
     assert_rows(queries.defect_drill(spark, odd_data), expected)
     assert_rows(queries.defect_manifest(spark, odd_data), manifest)
+
+
+def test_planted_orphans_have_no_owner_among_a_hundred_thousand_clients(spark, tmp_path):
+    tables = {
+        "raw_clients": [(f"C{number:05}", *[None] * 7) for number in range(1, 100_001)],
+        "raw_holdings": [(f"H{number}", "C00001", *[None] * 5) for number in range(40)],
+    }
+    data = write_tables(tmp_path, tables)
+    clients = read_input(spark, data, "raw_clients")
+    assert queries.inject_orphans(spark, data).join(clients, "client_id", "left_anti").count() == 15
