@@ -3,5 +3,4 @@ SELECT *, row_number() OVER (
     ORDER BY email IS NULL, NOT postal_code_valid,
         first_name, last_name, email, postal_code, province, date_of_birth, advisor_id
 ) AS dedupe_rank
-FROM (SELECT *, coalesce(postal_code SIMILAR TO '[A-Z]\d[A-Z] \d[A-Z]\d', false) AS postal_code_valid
-    FROM clients_typed)
+FROM cleaned_clients
