@@ -1,7 +1,8 @@
 """Ranking holdings by how unusual they are, to surface kinds of error that nobody has labelled yet.
 
 Each holding is compared, on a log scale, with the other holdings of its security, its client and its
-client's peers, who are the clients of the same advisor.
+client's peers, who are the clients of the same advisor. Where such a group is too small to judge by, the next
+wider one stands in for it, up to the whole firm.
 """
 
 from __future__ import annotations
@@ -48,15 +49,24 @@ def anomaly_scores(fact: DataFrame, clients: DataFrame) -> DataFrame:
             _log_size(F.col("market_value_cad")).alias("log_value"),
         )
     )
+    firm = measured.agg(_moments().alias("moments"), *map(_quartiles, SECURITY_REASONS)).first()
     securities = measured.groupBy("ticker").agg(
-        *[_quartiles(measure).alias(reason) for reason, measure in SECURITY_REASONS.items()]
+        *[
+            F.when(F.count(measure) >= MIN_GROUP_ROWS, _quartiles(reason)).alias(reason)
+            for reason, measure in SECURITY_REASONS.items()
+        ]
     )
     owners, securities = in_parallel(fact.sparkSession, materialize, [_owner_yardsticks(measured, clients), securities])
     compared = lookup_join(lookup_join(measured, owners, ["client_id"]), securities, ["ticker"], keys_from=measured)
+    everyone = F.struct(*[F.lit(moment or 0.0).alias(name) for name, moment in firm.moments.asDict().items()])
+    peers = _unless_too_small(F.col("peers"), everyone)
     z_scores = {
-        "value_for_client": _against_other_holdings(F.col("own")),
-        "value_for_peers": _against_other_holdings(F.col("peers")),
-        **{reason: _against_quartiles(measure, F.col(reason)) for reason, measure in SECURITY_REASONS.items()},
+        "value_for_client": _against_other_holdings(_unless_too_small(F.col("own"), peers)),
+        "value_for_peers": _against_other_holdings(peers),
+        **{
+            reason: _against_quartiles(measure, F.coalesce(reason, F.lit(firm[reason])))
+            for reason, measure in SECURITY_REASONS.items()
+        },
     }
 
     sizes = compared.select(*IDENTITY, *[F.coalesce(F.abs(z), F.lit(0.0)).alias(name) for name, z in z_scores.items()])
@@ -66,15 +76,24 @@ def anomaly_scores(fact: DataFrame, clients: DataFrame) -> DataFrame:
         F.sqrt(sum(F.col(name) * F.col(name) for name in z_scores)).alias("anomaly_score"),
         F.coalesce(*[F.when(F.col(name) == largest, name) for name in z_scores]).alias("reason"),
     )
-    return number_rows(materialize(scored), [F.desc("anomaly_score"), *nulls_last(IDENTITY)], "anomaly_rank")
+    return number_rows(scored, [F.desc("anomaly_score"), *nulls_last(IDENTITY)], "anomaly_rank")
 
 
 def _log_size(value: Column) -> Column:
     return F.log(positive(F.abs(value)))
 
 
-def _quartiles(measure: str) -> Column:
-    return F.when(F.count(measure) >= MIN_GROUP_ROWS, F.percentile_approx(measure, [0.25, 0.5, 0.75], MEDIAN_ACCURACY))
+def _quartiles(reason: str) -> Column:
+    return F.percentile_approx(SECURITY_REASONS[reason], [0.25, 0.5, 0.75], MEDIAN_ACCURACY).alias(reason)
+
+
+def _moments() -> Column:
+    value = F.col("log_value")
+    return F.struct(F.count(value).alias("rows"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
+
+
+def _unless_too_small(moments: Column, wider: Column) -> Column:
+    return F.when(moments["rows"] >= MIN_GROUP_ROWS, moments).otherwise(wider)
 
 
 def _against_quartiles(measure: str, quartiles: Column) -> Column:
@@ -87,10 +106,8 @@ def _owner_yardsticks(measured: DataFrame, clients: DataFrame) -> DataFrame:
 
     Moments add up, so an advisor's come from its clients' without another pass over the holdings.
     """
-    value = F.col("log_value")
-    moments = {"rows": F.count(value), "sum": F.sum(value), "squares": F.sum(value * value)}
-    own = F.struct(*[moment.alias(name) for name, moment in moments.items()]).alias("own")
-    peers = F.struct(*[F.sum(f"own.{name}").alias(name) for name in moments]).alias("peers")
+    own = _moments().alias("own")
+    peers = F.struct(*[F.sum(f"own.{name}").alias(name) for name in ("rows", "sum", "squares")]).alias("peers")
     advisors = clients.select("client_id", "advisor_id")
     owners = materialize(measured.groupBy("client_id").agg(own).join(advisors, "client_id", "left"))
     return lookup_join(owners, owners.groupBy("advisor_id").agg(peers), ["advisor_id"]).drop("advisor_id")
@@ -99,7 +116,7 @@ def _owner_yardsticks(measured: DataFrame, clients: DataFrame) -> DataFrame:
 def _against_other_holdings(moments: Column) -> Column:
     """A group may have few holdings, so each is left out of its own yardstick lest it hide in it."""
     value = F.col("log_value")
-    others = F.when(moments["rows"] >= MIN_GROUP_ROWS, moments["rows"] - 1)
+    others = F.nullif(moments["rows"] - 1, F.lit(0))
     mean = (moments["sum"] - value) / others
     variance = (moments["squares"] - value * value) / others - mean * mean
     return (value - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_VALUE_SPREAD**2)))

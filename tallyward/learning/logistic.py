@@ -27,10 +27,12 @@ def fit(examples: DataFrame, signals: Sequence[str], label: str) -> DataFrame:
     """Learn one ``weight`` per ``signal``. With a single class, or no examples, only the intercept is set.
 
     Examples with equal signals are counted first. The optimiser then iterates over those few weighted
-    patterns, and the examples are read once however many there are.
+    patterns, and the examples are read once however many there are. ``converged`` is false if it ran out
+    of iterations.
     """
     patterns = materialize(examples.groupBy(*signals, F.col(label).cast("double").alias("label")).count())
     classes = dict(patterns.groupBy("label").sum("count").collect())
+    converged = True
     if len(classes) < 2:
         weights = {INTERCEPT: math.log((classes.get(1.0, 0) + 1) / (classes.get(0.0, 0) + 1))}
     else:
@@ -43,12 +45,14 @@ def fit(examples: DataFrame, signals: Sequence[str], label: str) -> DataFrame:
             tol=TOLERANCE,
         ).fit(VectorAssembler(inputCols=list(signals), outputCol="features").transform(patterns))
         weights = {INTERCEPT: model.intercept, **dict(zip(signals, map(float, model.coefficients)))}
-    return local_table(examples.sparkSession, list(weights.items()), "signal string, weight double").coalesce(1)
+        converged = model.summary.totalIterations < MAX_ITERATIONS
+    rows = [(signal, weight, converged) for signal, weight in weights.items()]
+    return local_table(examples.sparkSession, rows, "signal string, weight double, converged boolean").coalesce(1)
 
 
 def probability(model: DataFrame) -> Column:
     """The score of a stored model, as an expression over its signal columns."""
-    weights = dict(model.collect())
+    weights = dict(model.select("signal", "weight").collect())
     log_odds = F.lit(weights.pop(INTERCEPT))
     for signal, weight in sorted(weights.items()):
         log_odds += F.when(F.col(signal), weight).otherwise(0.0)

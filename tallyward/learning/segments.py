@@ -39,27 +39,27 @@ def portfolio_features(aum: DataFrame) -> DataFrame:
 def fit_segments(warehouse: Warehouse, clients: DataFrame, segments: int = SEGMENTS, seed: int = DEFAULT_SEED) -> None:
     """Run k-means on the standardised features, and store its centres with the scaling.
 
-    Segments are numbered by rising portfolio size.
+    Segments are numbered by rising portfolio size. ``converged`` is false if the fit ran out of iterations.
     """
     moments = clients.agg(*[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES]).first()
     rows = []
     if moments[0][0] is not None:
         standardised = clients.select(*[_standardised(name, *moments[name]).alias(name) for name in FEATURES])
         points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(standardised)
-        centres = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points).clusterCenters()
+        model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
         rows = [
-            (segment, name, coordinate, *moments[name])
-            for segment, centre in enumerate(sorted(centre.tolist() for centre in centres))
+            (segment, name, coordinate, *moments[name], model.summary.numIter < MAX_ITERATIONS)
+            for segment, centre in enumerate(sorted(centre.tolist() for centre in model.clusterCenters()))
             for name, coordinate in zip(FEATURES, centre)
         ]
-    schema = "segment int, feature string, centre double, mean double, deviation double"
+    schema = "segment int, feature string, centre double, mean double, deviation double, converged boolean"
     warehouse.replace(MODEL, local_table(warehouse.spark, rows, schema).coalesce(1))
 
 
 def assign_segments(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
     """Add the ``segment`` of the stored model whose centre is nearest. Null if the model is empty."""
     distances: dict[int, Column] = defaultdict(lambda: F.lit(0.0))
-    for segment, name, centre, mean, deviation in sorted(warehouse.read(MODEL).collect()):
+    for segment, name, centre, mean, deviation, _ in sorted(warehouse.read(MODEL).collect()):
         distances[segment] += (_standardised(name, mean, deviation) - centre) ** 2
     if not distances:
         return clients.withColumn("segment", F.lit(None).cast("int"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.learning import imputation, matching, queries, segments, slips
+from tallyward.learning import imputation, logistic, matching, queries, segments, slips
 from tallyward.learning.common import is_held_out
 from tallyward.plans.models import LiveModels
 from tallyward.sources.warehouse import Warehouse
@@ -97,3 +97,20 @@ def test_the_stored_matcher_scores_swapped_pairs_alike(spark, warehouse, odd_dat
     rescored = matching.score_matches(reopened, matching.match_signals(swapped, live.dim_client))
     assert_rows(rescored.select("review_id", "match_score"), scores.select("review_id", "match_score"))
     assert warehouse.exists(f"{matching.MODEL}_quality")
+
+
+def test_the_only_holding_of_a_rare_security_is_judged_against_the_firm(spark, tmp_path):
+    tables = clean_tables(100)
+    tables["raw_holdings"].append(("H-RARE", "C-NEW", "RARE", "900000000", "5", "USD", "2026-01-05"))
+    first = queries.holding_anomaly_scores(spark, write_tables(tmp_path, tables)).where("anomaly_rank = 1").first()
+    assert first.holding_id == "H-RARE" and first.anomaly_score > 10
+
+
+@pytest.mark.parametrize(("iterations", "converged"), [(1, False), (100, True)])
+def test_a_stored_model_says_whether_its_fit_converged(spark, warehouse, monkeypatch, iterations, converged):
+    for module in (logistic, segments):
+        monkeypatch.setattr(module, "MAX_ITERATIONS", iterations)
+    rows = spark.range(0, 200, 1, 1)
+    weights = logistic.fit(rows.selectExpr("id % 2 = 0 AS even", "id % 4 = 0 OR id = 1 AS fits"), ["even"], "fits")
+    segments.fit_segments(warehouse, rows.select(*[F.sqrt("id").alias(name) for name in segments.FEATURES]))
+    assert weights.first().converged == warehouse.read(segments.MODEL).first().converged == converged
