@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from tallyward.plans.models import UnrankedModels
 from tallyward.quality.checks import standard_checks
 from tallyward.quality.runner import failures
 from tallyward.sources.inputs import DEFAULT_TODAY
+from tallyward.sources.scratch import materialize
 
 CLIENT_CHECKS = (
     "client_id_unique",
@@ -30,16 +32,30 @@ HOLDING_CHECKS = (
 RATE_CHECKS = ("fx_rate_fresh", "fx_rate_plausible")
 
 
+class _BuiltOnce(UnrankedModels):
+    """For lists whose rules scan a model several times. The columns that they read are computed once and stored."""
+
+    @cached_property
+    def dim_client(self) -> DataFrame:
+        return materialize(super().dim_client.drop("first_name", "last_name", "postal_code", "province"))
+
+    @cached_property
+    def fct_holding(self) -> DataFrame:
+        flags = ("orphan_client", "currency_mismatch", "negative_quantity")
+        fact = UnrankedModels(self.spark, self.data_dir).fct_holding
+        return materialize(fact.select("holding_id", *flags, "close_price", "market_value_cad"))
+
+
 def client_check_failures(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, client_rows: tuple[int, int] | None = None
 ) -> DataFrame:
     """Every failure of the client checks. ``client_rows`` replaces the expected number of clients."""
-    return failures(UnrankedModels(spark, data_dir), standard_checks(*CLIENT_CHECKS, client_rows=client_rows), today)
+    return failures(_BuiltOnce(spark, data_dir), standard_checks(*CLIENT_CHECKS, client_rows=client_rows), today)
 
 
 def holding_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failure of the holding checks."""
-    return _failures(spark, data_dir, *HOLDING_CHECKS)
+    return failures(_BuiltOnce(spark, data_dir), standard_checks(*HOLDING_CHECKS), DEFAULT_TODAY)
 
 
 def fx_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,14 @@ from itertools import chain
 from operator import or_
 from threading import Lock
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from tallyward.operators.reshape import stack
 from tallyward.quality.checks import CRITICAL, WARNING, Check, require_unique_names
 from tallyward.quality.rules import RowRule, Sql
-from tallyward.session import in_parallel, local_table
+from tallyward.session import JOB_ERRORS, error_message, in_parallel, local_table
 from tallyward.sources.inputs import SCHEMAS
 from tallyward.sources.warehouse import Tables, Warehouse
 
@@ -107,17 +106,14 @@ def failures(tables: Tables, checks: Sequence[Check], today: date) -> DataFrame:
 def summarize_failures(failing: DataFrame, samples: int = SAMPLE_KEYS) -> DataFrame:
     """Per failing check, its number of ``failing_rows`` and its smallest keys as ``sample_keys``.
 
-    Both come from one shuffle of counts per key, so the checks are evaluated once, and each task passes
-    on only its own smallest keys.
+    The checks are evaluated once, and each task passes on only a count and its own smallest keys per check.
     """
-    per_key = failing.groupBy("check_name", "failing_key").count()
-    totals = per_key.groupBy("check_name").agg(F.sum("count").alias("failing_rows"))
-    rank = F.row_number().over(Window.partitionBy("check_name").orderBy(F.asc_nulls_last("failing_key")))
-    repeats = F.array_repeat(F.coalesce("failing_key", F.lit("NULL")), F.least("count", F.lit(samples)).cast("int"))
-    smallest = per_key.select("check_name", rank.alias("rank"), repeats.alias("keys")).where(F.col("rank") <= samples)
-    keys = F.flatten(F.sort_array(F.collect_list(F.struct("rank", "keys")))["keys"])
-    listed = F.array_join(F.slice(keys, 1, samples), ", ").alias("sample_keys")
-    return totals.join(smallest.groupBy("check_name").agg(listed), "check_name")
+    nulls_last = F.struct(F.isnull("failing_key"), F.coalesce("failing_key", F.lit("NULL")).alias("key"))
+    # Spark's bounded heap. Its public equivalent, a ranked window, cannot count in the same pass.
+    smallest = InternalFunction.collect_top_k(nulls_last, samples, reverse=True)
+    return failing.groupBy("check_name").agg(
+        F.count("*").alias("failing_rows"), F.array_join(F.sort_array(smallest)["key"], ", ").alias("sample_keys")
+    )
 
 
 def evaluate(tables: Tables, checks: Sequence[Check], today: date) -> list[CheckResult]:
@@ -180,10 +176,10 @@ def _run_batch(tables: Tables, checks: Sequence[Check], today: date) -> list[Che
     try:
         require_unique_names(checks)
         failed = {row.check_name: row for row in summarize_failures(failures(tables, checks, today)).collect()}
-    except (PySparkException, Py4JJavaError, ValueError, TypeError) as error:
+    except JOB_ERRORS as error:
         if len(checks) > 1:
             return in_parallel(tables.spark, lambda check: _run_batch(tables, [check], today)[0], checks)
-        return [CheckResult(checks[0], ERROR, None, _message(error))]
+        return [CheckResult(checks[0], ERROR, None, error_message(error)[:MESSAGE_LENGTH])]
     return [
         CheckResult(check, FAIL, failed[check.name].failing_rows, failed[check.name].sample_keys)
         if check.name in failed
@@ -192,11 +188,6 @@ def _run_batch(tables: Tables, checks: Sequence[Check], today: date) -> list[Che
     ]
 
 
-def _message(error: Exception) -> str:
-    text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-    return ((text or "").strip() or type(error).__name__)[:MESSAGE_LENGTH]
-
-
 class _TablesOfRun:
     """Serves ``tables`` to the checks of one run, listing each table's files and setting up SQL only once."""
 

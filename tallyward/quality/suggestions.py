@@ -1,7 +1,8 @@
 """Proposing checks from what the data nearly always does, and from how the checks have fared.
 
 A suggestion is a rule that all but a few rows already obey; those few are what it would catch. Each table
-is sketched in one pass, and every proposal is then run for real before it is offered.
+is sketched in one pass, and every proposal is then run for real before it is offered. One that rests
+on few rows or runs is offered too, and marked.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ import json
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from tallyward.functions.values import commonest, finite, utc_date
+from tallyward.functions.values import commonest, finite
 from tallyward.plans.models import DIM_ADVISOR, DIM_CLIENT, FCT_HOLDING, STG_FX, STG_PRICES
 from tallyward.quality.checks import WARNING, Check
 from tallyward.quality.rules import FailureBudget, InRange, Matches, NotNull, OneOf, RowCount, Rule, Unique
@@ -34,24 +36,33 @@ TABLE_KEYS = {
 }
 
 TOLERANCE = 0.02
-MIN_ROWS = 20
-MAX_LISTED_VALUES = 15
-MAX_SHAPES = 4
+# A value or shape that makes up no more than this share of a column may itself be an error.
+USUAL_SHARE = TOLERANCE / 10
+# Fewer observations than this make thin evidence.
+AMPLE_EVIDENCE = 20
 ROW_COUNT_MARGIN = 0.25
 BUDGET_MARGIN = 1.5
-HISTORY_DAYS = 90
-MIN_FAILING_RUNS = 5
 
 # A value's shape has one symbol per run of each of these classes.
 _SHAPE_CLASSES = {"A": r"\p{Lu}+", "a": r"\p{Ll}+", "9": r"[0-9]+"}
-_SKETCH_ITEMS = 1_000
+# No more values than this can be usual, and null may take one more place.
+_USUAL_ITEMS = round(1 / USUAL_SHARE) + 1
+_SKETCH_ITEMS = 10 * _USUAL_ITEMS
 
 _SCHEMA = (
     "check_name string, kind string, table_name string, column_name string, description string, "
-    "failing_rows bigint, config string"
+    "failing_rows bigint, observations bigint, thin_evidence boolean, config string"
 )
 
 
+@dataclass(frozen=True)
+class _Proposal:
+    """A check, and the number of rows, values or runs that it was learned from."""
+
+    check: Check
+    observations: int
+
+
 def suggest_checks(
     tables: Tables,
     history: DataFrame,
@@ -64,23 +75,25 @@ def suggest_checks(
     known = [_subject(check.rule) for check in existing]
     proposals = [
         *(
-            check
+            proposal
             for table, profile in profiles.items()
-            for check in _from_profile(table, keys[table], tables.read(table).schema.fields, profile)
-            if _subject(check.rule) not in known or isinstance(check.rule, RowCount)
+            for proposal in _from_profile(table, keys[table], tables.read(table).schema.fields, profile)
+            if _subject(proposal.check.rule) not in known or isinstance(proposal.check.rule, RowCount)
         ),
-        *_from_history(history, existing, today),
+        *_from_history(history, existing),
     ]
     if not proposals:
         return local_table(tables.spark, [], _SCHEMA)
 
-    failing = dict(failures(tables, proposals, today).groupBy("check_name").count().collect())
+    checks = [proposal.check for proposal in proposals]
+    failing = dict(failures(tables, checks, today).groupBy("check_name").count().collect())
     rows = []
-    for check in proposals:
+    for check, proposal in zip(checks, proposals):
         kind, table, column = _subject(check.rule)
         count = failing.get(check.name, 0)
         if kind == FailureBudget.kind or count <= TOLERANCE * profiles[table].rows:
-            rows.append((check.name, kind, table, column, check.description, count, json.dumps(check.to_config())))
+            evidence = check.description, count, proposal.observations, proposal.observations < AMPLE_EVIDENCE
+            rows.append((check.name, kind, table, column, *evidence, json.dumps(check.to_config())))
     return local_table(tables.spark, rows, _SCHEMA)
 
 
@@ -106,32 +119,30 @@ def _profile(rows: DataFrame) -> Row:
                 shape = F.regexp_replace(shape, pattern, symbol)
             measures += [
                 F.hll_sketch_estimate(F.hll_sketch_agg(value)).alias("distinct"),
-                # Null takes one of the places.
-                commonest(value, MAX_LISTED_VALUES + 1, _SKETCH_ITEMS).alias("values"),
-                commonest(shape, MAX_SHAPES + 1, _SKETCH_ITEMS).alias("shapes"),
+                commonest(value, _USUAL_ITEMS, _SKETCH_ITEMS).alias("values"),
+                commonest(shape, _USUAL_ITEMS, _SKETCH_ITEMS).alias("shapes"),
             ]
         sketches.append(F.struct(*measures).alias(field.name))
     return rows.agg(F.count("*").alias("rows"), F.struct(*sketches).alias("columns")).first()
 
 
-def _from_profile(table: str, key: str, fields: Sequence[StructField], profile: Row) -> Iterator[Check]:
-    if profile.rows < MIN_ROWS:
-        return
-    prefix = split_name(table)[1]
-    low, high = math.floor(profile.rows * (1 - ROW_COUNT_MARGIN)), math.ceil(profile.rows * (1 + ROW_COUNT_MARGIN))
-    yield Check(f"{prefix}_row_count", WARNING, f"The table has {profile.rows} rows now.", RowCount(table, low, high))
+def _from_profile(table: str, key: str, fields: Sequence[StructField], profile: Row) -> Iterator[_Proposal]:
+    prefix, rows = split_name(table)[1], profile.rows
+    size = RowCount(table, math.floor(rows * (1 - ROW_COUNT_MARGIN)), math.ceil(rows * (1 + ROW_COUNT_MARGIN)))
+    yield _Proposal(Check(f"{prefix}_row_count", WARNING, f"The table has {rows} rows now.", size), rows)
     for field in fields:
-        for rule, evidence in _column_rules(table, key, field.name, profile["columns"][field.name], profile.rows):
-            yield Check(f"{prefix}_{field.name}_{rule.kind}", WARNING, evidence, rule)
+        sketch = profile["columns"][field.name]
+        for rule, evidence in _column_rules(table, key, field.name, sketch, rows):
+            yield _Proposal(Check(f"{prefix}_{field.name}_{rule.kind}", WARNING, evidence, rule), sketch["present"])
 
 
 def _column_rules(table: str, key: str, column: str, sketch: Row, rows: int) -> Iterator[tuple[Rule, str]]:
     found = sketch.asDict()
     present = found["present"]
+    if not present:
+        return
     if present >= (1 - TOLERANCE) * rows:
         yield NotNull(table, key, column), f"{present} of {rows} rows have a value."
-    if present < MIN_ROWS:
-        return
     if found.get("tails"):
         low, high = found["tails"]
         yield InRange(table, key, column, *_widened(low, high)), f"Nearly all values lie from {low:.6g} to {high:.6g}."
@@ -139,7 +150,8 @@ def _column_rules(table: str, key: str, column: str, sketch: Row, rows: int) ->
         return
     if found["distinct"] >= (1 - 3 * TOLERANCE) * present:
         yield Unique(table, column), f"About {min(found['distinct'], present)} of {present} values are distinct."
-    if (values := _covering(found["values"], present)) and len(values) * MIN_ROWS <= present:
+    # The share of values that were seen only once is also the chance that the next one is new.
+    if values := _covering([entry for entry in found["values"] if entry["count"] > 1], present):
         yield OneOf(table, key, column, sorted(values)), f"{len(values)} values make up nearly the whole column."
     elif shapes := _covering(found["shapes"], present):
         pattern = "|".join(map(_shape_pattern, shapes))
@@ -152,7 +164,7 @@ def _shape_pattern(shape: str) -> str:
 
 def _covering(frequent: Sequence[Row], present: int) -> list[str]:
     """The items that are too frequent to be errors, if together they cover nearly all values."""
-    usual = [entry for entry in frequent if entry["item"] and entry["count"] > TOLERANCE / 10 * present]
+    usual = [entry for entry in frequent if entry["item"] and entry["count"] > USUAL_SHARE * present]
     covered = sum(entry["count"] for entry in usual)
     return [entry["item"] for entry in usual] if covered >= (1 - TOLERANCE) * present else []
 
@@ -164,17 +176,12 @@ def _widened(low: float, high: float) -> tuple[float, float]:
     return float(f"{floor:.3g}"), float(f"{high + margin:.3g}")
 
 
-def _from_history(history: DataFrame, existing: Sequence[Check], today: date) -> Iterator[Check]:
+def _from_history(history: DataFrame, existing: Sequence[Check]) -> Iterator[_Proposal]:
     """A check that fails night after night tells nothing new. A budget on it notices when it gets worse."""
     by_name = {check.name: check for check in existing if not isinstance(check.rule, RowCount)}
-    recent = history.where(
-        (F.col("status") == FAIL)
-        & F.col("check_name").isin(list(by_name))
-        & (utc_date("run_ts") > today - timedelta(days=HISTORY_DAYS))
-    )
-    usual = recent.groupBy("check_name").agg(F.count("failing_rows"), F.percentile_approx("failing_rows", 0.9))
-    for name, runs, level in sorted(usual.collect()):
-        if runs >= MIN_FAILING_RUNS:
-            evidence = f"Nine in ten of its {runs} recent failing runs had at most {level} failures."
-            budget = FailureBudget(by_name[name].rule, math.ceil(level * BUDGET_MARGIN))
-            yield Check(f"{name}_budget", WARNING, evidence, budget)
+    failed = history.where((F.col("status") == FAIL) & F.col("check_name").isin(list(by_name)))
+    counted = failed.dropna(subset="failing_rows").groupBy("check_name")
+    for name, runs, level in sorted(counted.agg(F.count("*"), F.percentile_approx("failing_rows", 0.9)).collect()):
+        evidence = f"Nine in ten of its {runs} failing runs had at most {level} failures."
+        budget = FailureBudget(by_name[name].rule, math.ceil(level * BUDGET_MARGIN))
+        yield _Proposal(Check(f"{name}_budget", WARNING, evidence, budget), runs)

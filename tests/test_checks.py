@@ -5,18 +5,20 @@ import math
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward import crosscheck
 from tallyward.plans import models, staging
 from tallyward.quality import queries, rules
-from tallyward.quality.check_queries import client_check_failures
+from tallyward.quality.check_queries import client_check_failures, holding_check_failures
 from tallyward.quality.checks import CRITICAL, WARNING, Check, parse_checks, standard_checks
-from tallyward.quality.runner import HISTORY, CheckResult, QualityReport, evaluate, run_checks
+from tallyward.quality.runner import HISTORY, CheckResult, QualityReport, evaluate, run_checks, summarize_failures
+from tallyward.quality.suggestions import suggest_checks
 from tallyward.session import local_table
 from tallyward.sources.warehouse import Warehouse, plain_name
 from tests.comparison import assert_rows, assert_same_rows, connect, fetch
 from tests.sample_data import clean_tables, write_tables
-from tests.support import input_table, settings
+from tests.support import input_table, plan_of, settings, shuffled_rows
 
 TODAY = date(2026, 1, 20)
 LOTS = "core.lots"
@@ -189,3 +191,38 @@ def test_suggestions_can_be_pasted_into_a_check_list(spark, small_data):
     checks = parse_checks("\n".join(f"- {row.config}" for row in suggestions))
     results = evaluate(models.build(Warehouse.scratch(spark, small_data)), checks, date(2026, 9, 18))
     assert [result.failing_rows for result in results] == [row.failing_rows for row in suggestions]
+
+
+def test_suggestions_use_old_runs_small_tables_and_long_lists_and_say_when_evidence_is_thin(spark, warehouse):
+    warehouse.replace("core.wide", spark.range(600).select(F.format_string("code %d", F.col("id") % 60).alias("code")))
+    warehouse.replace("core.tiny", spark.range(3))
+    old_run = ("r", datetime(2020, 1, 1, tzinfo=timezone.utc), "client_email_present", WARNING, None, "fail", 10, "")
+    existing = [Check("client_email_present", WARNING, "For the test.", rules.NotNull("core.wide", "code", "code"))]
+    history, keys = input_table(spark, "dq_history", [old_run]), {"core.wide": "code", "core.tiny": "id"}
+    offered = {row.check_name: row for row in suggest_checks(warehouse, history, existing, TODAY, keys).collect()}
+
+    assert json.loads(offered["client_email_present_budget"].config)["rule"]["max"] == 15
+    assert len(json.loads(offered["wide_code_one_of"].config)["rule"]["values"]) == 60
+    names = ("client_email_present_budget", "tiny_id_in_range", "wide_code_one_of")
+    evidence = [(offered[name].observations, offered[name].thin_evidence) for name in names]
+    assert evidence == [(1, True), (3, True), (600, False)]
+
+
+def test_failing_keys_are_counted_and_sampled_before_the_shuffle(spark):
+    failing = spark.range(0, 100_000, 1, 4).selectExpr("string(id % 2) AS check_name", "string(id) AS failing_key")
+    summary = summarize_failures(failing)
+    assert sorted(summary.collect())[0] == ("0", 50_000, "0, 10, 100, 1000, 10000")
+    assert shuffled_rows(summary) == 4 * 2
+
+
+def test_the_holding_checks_share_one_stored_fact_table(spark, small_data):
+    failing = holding_check_failures(spark, small_data)
+    assert "Join" not in plan_of(failing)
+    assert len({file.rpartition("/")[0] for file in failing.inputFiles()}) == 1
+
+
+def test_only_the_checks_that_cannot_run_are_listed_as_errors(spark, tmp_path):
+    statements = {"broken": "SELECT absent AS failing_key", "sound": "SELECT 1 AS failing_key FROM core.fct_holding"}
+    configs = [("own.yml", name, WARNING, "For the test.", sql) for name, sql in statements.items()]
+    (error,) = queries.dq_check_error(spark, write_tables(tmp_path, {"check_configs": configs})).collect()
+    assert error.check_name == "broken" and "absent" in error.error_message
