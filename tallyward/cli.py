@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.defects.drill import export_corrupted_crm, run_drill
 from tallyward.learning import imputation, matching, segments, slips
 from tallyward.operators.sampling import DEFAULT_SEED
-from tallyward.plans import landing, marts, models, upserts
+from tallyward.plans import increments, landing, marts, models, upserts
 from tallyward.plans.nightly import run_nightly_load
 from tallyward.plans.restatement import restate_from_feed
 from tallyward.plans.sql_models import run_sql_models
+from tallyward.quality.changes import record_failure_changes
 from tallyward.quality.checks import Check, parse_checks, standard_checks
 from tallyward.quality.custom import run_stored_checks
 from tallyward.quality.quarantine import quarantine_holdings
@@ -44,6 +45,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
         args.source,
         _warehouse(spark, args),
         args.run_ts,
+        sep=args.sep,
         payloads=_payloads(spark, args) if args.payloads else None,
         checks=_checks(spark, args),
         models_dir=args.models,
@@ -54,12 +56,13 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def rates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the source folder's rate file from the newest usable answer of the feed."""
-    landing.refresh_rate_file(_payloads(spark, args), args.source)
+    sep = landing.delimiter_of(landing.RATE_FILE, args.sep)
+    landing.refresh_rate_file(_payloads(spark, args), args.source, sep=sep)
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store each CSV file of the source folder as an all-text raw table."""
-    landing.land_folder(_warehouse(spark, args), args.source)
+    landing.land_folder(_warehouse(spark, args), args.source, args.sep)
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,6 +77,11 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
     return run_checks(_warehouse(spark, args), _checks(spark, args), args.run_ts).exit_code
 
 
+def changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store which failing keys are new, resolved or persisting since this last ran."""
+    record_failure_changes(_warehouse(spark, args), _checks(spark, args), _today(args))
+
+
 def check_lists(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run and record the SQL check lists that users keep in a table. They do not gate the load."""
     run_stored_checks(_warehouse(spark, args), _table(spark, args.configs, "check_configs"), args.run_ts)
@@ -83,7 +91,8 @@ def suggest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a check list that the stored tables and the check history support."""
     warehouse = _warehouse(spark, args)
     for suggestion in suggest_checks(warehouse, warehouse.read(HISTORY), _checks(spark, args), _today(args)).collect():
-        print(f"- {suggestion.config}")
+        remark = f"  # rests on {suggestion.observations} observations only" if suggestion.thin_evidence else ""
+        print(f"- {suggestion.config}{remark}")
 
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,6 +106,11 @@ def merge_clients(spark: SparkSession, args: argparse.Namespace) -> None:
     upserts.upsert_clients(_warehouse(spark, args), _table(spark, args.files, "csv_files"))
 
 
+def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the delivered files that are new to the raw tables and all models, without a rebuild."""
+    increments.apply_deliveries(_warehouse(spark, args), _table(spark, args.files, "csv_files"))
+
+
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feed's revised rates, and restate the days of the fact table that they affect."""
     warehouse = _warehouse(spark, args)
@@ -143,7 +157,16 @@ def drill(spark: SparkSession, args: argparse.Namespace) -> None:
     run_drill(_warehouse(spark, args), args.out, _today(args), seed=args.seed).show(truncate=False)
 
 
+def delimiters(text: str) -> landing.Delimiters:
+    """Read ``;``, or one delimiter per file as in ``clients=; prices=\\t``."""
+    entries = [entry.replace("\\t", "\t") for entry in text.split()]
+    if not any("=" in entry[1:] for entry in entries):
+        return text.replace("\\t", "\t")
+    return dict(entry.split("=", 1) for entry in entries)
+
+
 OPTIONS = {
+    "sep": {"type": delimiters, "default": ",", "help": "the delimiter of all files, or 'clients=; prices=\\t'"},
     "source": {"metavar": "FOLDER", "help": "the CSV exports"},
     "warehouse": {"metavar": "FOLDER", "help": "the root of the warehouse"},
     "out": {"metavar": "FOLDER", "help": "where to write"},
@@ -164,15 +187,17 @@ OPTIONS = {
 
 # Each command's required options, and its optional ones.
 COMMANDS: dict[Command, tuple[list[str], list[str]]] = {
-    run: (["source", "warehouse"], ["payloads", "checks", "models", "run-ts", "partition-fact"]),
-    rates: (["source", "payloads"], []),
-    land: (["source", "warehouse"], []),
+    run: (["source", "warehouse"], ["sep", "payloads", "checks", "models", "run-ts", "partition-fact"]),
+    rates: (["source", "payloads"], ["sep"]),
+    land: (["source", "warehouse"], ["sep"]),
     build: (["warehouse"], ["models", "partition-fact"]),
     check: (["warehouse"], ["checks", "run-ts"]),
+    changes: (["warehouse"], ["checks", "run-ts"]),
     check_lists: (["warehouse", "configs"], ["run-ts"]),
     suggest: (["warehouse"], ["checks", "run-ts"]),
     quarantine: (["warehouse"], ["run-ts"]),
     merge_clients: (["warehouse", "files"], []),
+    deliver: (["warehouse", "files"], []),
     restate: (["warehouse", "payloads"], []),
     train: (["warehouse"], ["manifest", "reviews"]),
     score: (["warehouse"], []),

@@ -5,18 +5,18 @@ Each stores its tables in a scratch warehouse and returns what was stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import nulls_last
-from tallyward.operators.ordering import assign_ids, number_rows
+from tallyward.operators.ordering import assign_ids
 from tallyward.operators.sampling import pick_exactly
-from tallyward.plans import landing, models, upserts
+from tallyward.plans import increments, landing, models, upserts
 from tallyward.plans.models import LiveModels
 from tallyward.plans.restatement import restate_from_feed
 from tallyward.plans.sql_models import EXAMPLE_MODELS, run_sql_models
 from tallyward.sources.files import read_csv
-from tallyward.sources.inputs import read_documents, read_input
+from tallyward.sources.inputs import DEFAULT_RUN_TS, read_documents, read_input
 from tallyward.sources.scratch import scratch_folder
 from tallyward.sources.warehouse import Warehouse, describe_tables
 
@@ -76,8 +76,9 @@ def extract_fx_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads, cached = (read_input(spark, data_dir, table) for table in ("fx_payloads", "raw_fx_usdcad"))
     file = landing.refresh_rate_file(payloads, scratch_folder(spark, "rates"), cached)
     lines = landing.rates_as_written(read_csv(spark, file.path))
-    return number_rows(lines, nulls_last(lines.columns), "line_no").select(
-        "line_no",
+    # The lines come from a single answer, which is one row, or from the one daily series: one task can order them.
+    return lines.select(
+        F.row_number().over(Window.orderBy(*nulls_last(lines.columns))).cast("long").alias("line_no"),
         *lines.columns,
         F.lit(file.payload_id).cast("long").alias("payload_id"),
         F.lit(file.from_cache).alias("from_cache"),
@@ -91,6 +92,13 @@ def dim_client_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upserts.upsert_clients(warehouse, read_documents(spark, data_dir, "csv_files"))
 
 
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the earlier months' deliveries and then all were applied, with what became of each row."""
+    warehouse = models.build(increments.writable_copy(Warehouse.scratch(spark, data_dir)))
+    files, month_start = read_documents(spark, data_dir, "csv_files"), DEFAULT_RUN_TS.replace(day=1, hour=0)
+    return increments.trace_loads(warehouse, [files.where(F.col("exported_at") < month_start), files])
+
+
 def fx_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table after all feed answers were merged in, with what happened to each day."""
     live, warehouse = LiveModels(spark, data_dir), Warehouse.scratch(spark)

@@ -69,9 +69,13 @@ def client_preference() -> list[Column | str]:
     return [F.col("email").isNull(), ~F.col("postal_code_valid"), *CLIENT_DETAILS]
 
 
+def rank_clients(cleaned: DataFrame) -> DataFrame:
+    return number_rows(cleaned, nulls_last(client_preference()), "dedupe_rank", by=["client_id"])
+
+
 def stg_clients(raw: DataFrame) -> DataFrame:
     """Every client record, cleaned, with its ``dedupe_rank`` among the records of the same id."""
-    return number_rows(clean_clients(raw), nulls_last(client_preference()), "dedupe_rank", by=["client_id"])
+    return rank_clients(clean_clients(raw))
 
 
 def typed_holdings(raw: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.plans.increments import apply_deliveries, writable_copy
 from tallyward.plans.models import FCT_HOLDING, LiveModels, UnrankedModels, build
 from tallyward.quality import audits, estimates, history, profiling, runner, suggestions
+from tallyward.quality.changes import record_failure_changes, record_failures
 from tallyward.quality.check_queries import CLIENT_CHECKS, holding_check_failures
 from tallyward.quality.checks import config_problems, standard_checks
 from tallyward.quality.custom import run_stored_checks
 from tallyward.quality.quarantine import quarantine_holdings
-from tallyward.sources.inputs import DEFAULT_RUN_TS, DEFAULT_TODAY, RAW_COLUMNS, read_input
+from tallyward.sources.inputs import DEFAULT_RUN_TS, DEFAULT_TODAY, RAW_COLUMNS, read_documents, read_input
 from tallyward.sources.warehouse import Warehouse
 
 _OUTCOME = ("check_name", "severity", "status", "failing_rows", "sample_keys")
@@ -30,6 +32,14 @@ def run_custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stored_checks(_built(spark, data_dir), read_input(spark, data_dir, "check_configs"), DEFAULT_RUN_TS)
 
 
+def dq_failure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failing keys that the branches' deliveries introduce, resolve or leave standing."""
+    warehouse = build(writable_copy(Warehouse.scratch(spark, data_dir)))
+    record_failures(warehouse, standard_checks(), DEFAULT_TODAY)
+    apply_deliveries(warehouse, read_documents(spark, data_dir, "csv_files"))
+    return record_failure_changes(warehouse, standard_checks(), DEFAULT_TODAY)
+
+
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per standard check, stamped as one run."""
     return _standard_run(spark, data_dir).select("run_id", "run_ts", *_OUTCOME)

@@ -11,6 +11,7 @@ from tallyward.cli import main
 from tallyward.defects.drill import DRILL_RESULTS
 from tallyward.plans import marts, models
 from tallyward.plans.nightly import run_nightly_load
+from tallyward.quality.changes import FAILURE_CHANGES
 from tallyward.quality.checks import parse_checks
 from tallyward.quality.quarantine import QUARANTINE, TRUSTED
 from tallyward.quality.runner import HISTORY
@@ -172,3 +173,19 @@ def test_a_stream_takes_up_where_it_stopped(loaded, parquet):
     for _ in range(2):
         assert tallyward("stream", job="valuation", arrivals=arrivals, warehouse=loaded.root) == 0
     assert loaded.read(STREAMED_FACT).where("market_value_cad > 0").count() == 10
+
+
+def test_files_with_other_delimiters_are_landed(warehouse, tmp_path):
+    for name, sep in (("fees", ";"), ("notes", "\t"), ("plain", ",")):
+        (tmp_path / f"{name}.csv").write_text(f"a{sep}b\n1{sep}2\n")
+    assert tallyward("land", source=tmp_path, warehouse=warehouse.root, sep=r"fees=; notes=\t") == 0
+    assert [warehouse.read(name).first() for name in warehouse.names()] == [("1", "2")] * 3
+
+
+def test_a_delivery_shows_up_as_new_failures(loaded, parquet):
+    files = parquet("csv_files", [(1, "clients.csv", START, "client_id,postal_code,advisor_id\nNEW,K1A 0B1,A001\n")])
+    assert tallyward("deliver", warehouse=loaded.root, files=files) == 0
+    for kind in ("new", "persisting"):
+        assert tallyward("changes", warehouse=loaded.root, run_ts=RUN_TS) == 0
+        changes = loaded.read(FAILURE_CHANGES).select("check_name", "failing_key", "change_kind")
+        assert_rows(changes, [("client_email_present", "NEW", kind)])
