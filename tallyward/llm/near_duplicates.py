@@ -6,7 +6,7 @@ never listed:
 
 1. Identical texts are one node.
 2. Each text is compared with a single leader, the one it shares most buckets with. That joins most copies.
-3. In buckets that still hold several classes, a text is cleared if too few of its shingles occur in other classes.
+3. A text is cleared if too many of its shingles occur in no other class.
 4. The rest are packed into blocks of bounded size, and each visits the blocks of its bucket mates.
 
 Steps 2 to 4 lose no link between bucket mates. The default bands miss a pair right at 0.8 three times in a million.
@@ -58,10 +58,12 @@ def near_duplicate_classes(
     ``class_id`` is null only if all keys of the class are. Other columns are ignored. An empty table gives no rows.
     """
     signed = _signed(docs, similarity, key, text)
-    nodes = _classified(docs, signed, similarity, key, text)
-    names = materialize(nodes.groupBy("root").agg(F.min("id").alias("class_id")))
-    classes = materialize(lookup_join(nodes, names, ["root"]).select("digest", "class_id"))
-    return lookup_join(signed.select("id", "digest"), classes, ["digest"]).select(F.col("id").alias(key), "class_id")
+    nodes = _nodes(signed)
+    roots = _roots(docs, nodes, similarity, key, text)
+    names = lookup_join(roots, nodes.select("node", "id").toDF("root", "class_id"), ["root"])
+    classes = nodes.join(names, "node", "left").select("digest", F.coalesce("class_id", "id").alias("class_id"))
+    classified = lookup_join(signed.select("id", "digest"), materialize(classes), ["digest"])
+    return classified.select(F.col("id").alias(key), "class_id")
 
 
 def drop_near_duplicates(
@@ -72,9 +74,9 @@ def drop_near_duplicates(
     It is the row with the smallest key, nulls last, and then with the smallest digest of its text. Of rows that repeat
     both key and text, any one stays.
     """
-    nodes = _classified(docs, _signed(docs, similarity, key, text), similarity, key, text)
-    first = F.min(F.struct(F.isnull("id"), F.struct("id", "digest").alias("identity")))
-    survivors = nodes.groupBy("root").agg(first["identity"].alias("identity")).select("identity")
+    nodes = _nodes(_signed(docs, similarity, key, text))
+    firsts = nodes.join(_roots(docs, nodes, similarity, key, text), "node", "left_anti")
+    survivors = firsts.select(F.struct("id", "digest").alias("identity"))
     rows = packed(docs, identity=_identity(key, text)).dropDuplicates(["identity"])
     return unpacked(rows.join(survivors, "identity", "left_semi"), docs.columns)
 
@@ -92,21 +94,26 @@ def _signed(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Dat
     return materialize(signed.select("identity.*", "size", "buckets"))
 
 
-def _classified(docs: DataFrame, signed: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
-    """For each distinct text: its ``digest``, the smallest ``id`` that has it, and the ``root`` of its class."""
+def _nodes(signed: DataFrame) -> DataFrame:
+    """One ``node`` per distinct text, numbered in order of its smallest ``id``. So the root of a class names it."""
     distinct = signed.groupBy("digest").agg(
         F.min("id").alias("id"), F.any_value("size").alias("size"), F.any_value("buckets").alias("buckets")
     )
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    members = _bucket_members(nodes)
+    in_order = distinct.orderBy(F.asc_nulls_last("id"), "digest")
+    return materialize(in_order.withColumn("node", F.monotonically_increasing_id()))
+
 
-    wanted = nodes.join(members, "node", "left_semi").select("node", "size", F.struct("id", "digest").alias("identity"))
+def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
+    """For each ``node`` but the first of its class, that first one as ``root``."""
+    members = _bucket_members(nodes)
+    wanted = nodes.select("node", "size", F.struct("id", "digest").alias("identity")).join(_leaders(members), "node")
     sources = docs.select(_identity(key, text).alias("identity"), text_of(text).alias("text"))
     texts = materialize(sources.dropDuplicates(["identity"]).join(wanted, "identity").drop("identity"))
 
-    roots = connected_components(_leader_links(members, texts, similarity), "node", "root")
-    roots = connected_components(roots.unionByName(_further_links(members, roots, texts, similarity)), "node", "root")
-    return materialize(_with_roots(nodes, roots).select("digest", "id", "root"))
+    links = materialize(_leader_links(texts, similarity))
+    classed = texts.drop("leader").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    further = _further_links(members, _suspects(classed, similarity), similarity)
+    return connected_components(links.unionByName(further), "node", "root")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -116,8 +123,19 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return materialize(lookup_join(members, materialize(buckets.where(F.col("crowd") > 1)), ["bucket"], "inner"))
 
 
-def _leader_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from texts to their likeliest leaders. Pairs that met only once are mostly chance, and can wait."""
+def _leaders(members: DataFrame) -> DataFrame:
+    """Each node's likeliest ``leader``, and as its ``home`` the first of all that it met.
+
+    A single meeting is mostly chance, and makes no leader.
+    """
+    meetings = members.groupBy("node", "leader").count()
+    is_likely = (F.col("count") > 1) & (F.col("leader") != F.col("node"))
+    likeliest = F.min_by("leader", F.when(is_likely, F.struct(-F.col("count"), "leader")))
+    return meetings.groupBy("node").agg(likeliest.alias("leader"), F.min("leader").alias("home"))
+
+
+def _leader_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that matches its leader, with the leader as ``root``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -129,61 +147,53 @@ def _leader_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
                 linked = pairs.filter(similarity.holds(overlaps, own.sizes, other.sizes))
                 yield [linked["node"], linked["leader"]]
 
-    meetings = members.where(F.col("node") != F.col("leader")).groupBy("node", "leader").count()
-    likeliest = F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("leader")
-    chosen = materialize(meetings.where(F.col("count") > 1).groupBy("node").agg(likeliest))
-    leaders = texts.withColumnsRenamed({"node": "leader", "size": "leader_size", "text": "leader_text"})
-    pairs = lookup_join(texts.join(chosen, "node"), leaders, ["leader"], "inner", keys_from=chosen)
+    leaders = texts.select("node", "size", "text").toDF("leader", "leader_size", "leader_text")
+    pairs = lookup_join(texts.dropna(subset="leader"), leaders, ["leader"], "inner")
     pairs = pairs.where(F.least("size", "leader_size") / F.greatest("size", "leader_size") >= similarity.threshold)
     return map_batches(pairs, "node long, root long", verify)
 
 
-def _further_links(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links between the classes found so far to join all that any pair of bucket mates would join."""
-    undecided = _in_mixed_groups(materialize(_with_roots(members.drop("leader"), roots)), "bucket")
-    suspects = _suspects(texts.join(undecided.select("node", "root").distinct(), "node"), similarity)
-    # Of two classes, the smaller visits the larger, so one outsider does not set a large class in motion.
-    class_sizes = materialize(suspects.groupBy("root").agg(F.count("*").alias("class_size")))
-    ranks = lookup_join(suspects.drop("text"), class_sizes, ["root"]).withColumn("rank", F.struct("class_size", "root"))
-    mates = materialize(members.join(ranks, "node").select("node", "size", "rank", "bucket", "crowd"))
-
-    blocks = _blocks(mates, similarity.block_shingles)
-    hosts = materialize(mates.join(blocks, "node").groupBy("bucket", "shard").agg(F.max("rank").alias("host_rank")))
-    visits = lookup_join(mates, hosts, ["bucket"], "inner").where(F.col("rank") < F.col("host_rank"))
-    visitors = suspects.join(visits.select("node", "shard").distinct(), "node")
-    residents = suspects.join(blocks, "node")
-    return probe_shards(residents, visitors, "node long, root long", lambda rows: _Block(rows, similarity).links)
-
-
 def _suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts that could match one of another class: a match must share the threshold's part of their shingles.
 
-    This clears the many documents that have a passage in common and little else.
+    This clears the many documents that have a passage in common and little else. A shingle that only one class has
+    counts against the first and the last text that have it, which takes one aggregation and never clears too much.
     """
 
     def list_occurrences(batch: pa.Array) -> Columns:
         bags = similarity.bags(batch)
         return [lists(bags.occurrences().view(np.int64), bags.sizes)]
 
-    texts = materialize(texts)
-    listed = with_computed(texts, F.col("text"), "shingles array<long>", list_occurrences)
-    shingles = materialize(listed.select("node", "root", F.explode("shingles").alias("shingle")))
-    shared = _in_mixed_groups(shingles, "shingle").groupBy("node").count()
-    enough = texts.join(shared, "node").where(F.col("count") / F.col("size") >= similarity.threshold)
-    return materialize(enough.drop("count"))
+    private = (
+        with_computed(texts, F.col("text"), "shingles array<long>", list_occurrences)
+        .select("node", "root", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg((F.min("root") == F.max("root")).alias("is_private"), F.array(F.min("node"), F.max("node")).alias("nodes"))
+        .where("is_private")
+        .select(F.explode(F.array_distinct("nodes")).alias("node"))
+        .groupBy("node")
+        .count()
+    )
+    shared = (F.col("size") - F.coalesce("count", F.lit(0))) / F.col("size")
+    return materialize(texts.join(private, "node", "left").where(shared >= similarity.threshold).drop("count"))
 
 
-def _blocks(mates: DataFrame, block_shingles: int) -> DataFrame:
-    """A ``shard`` for each ``node``. Any choice is correct; keeping neighbours together saves visits.
+def _further_links(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links between the classes found so far to join all that any pair of bucket mates would join.
 
-    A node's home is the most crowded bucket within two steps, and a home is split by its number of shingles.
+    Any packing into blocks is correct; going by homes keeps neighbours together and saves visits. Of two mates in
+    different classes, the one with the later root visits the other's block.
     """
-    homes = mates.groupBy("node").agg(F.max(F.struct("crowd", "bucket")).alias("home"))
-    nearby = materialize(mates.join(homes, "node").groupBy("bucket").agg(F.max("home").alias("home")))
-    homes = materialize(lookup_join(mates, nearby, ["bucket"]).groupBy("node", "size").agg(F.max("home").alias("home")))
-    pieces = materialize(homes.groupBy("home").agg(F.ceil(F.sum("size") / block_shingles).alias("pieces")))
-    shard = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("pieces")))
-    return materialize(lookup_join(homes, pieces, ["home"]).select("node", shard.alias("shard")))
+    homes = suspects.groupBy("home").agg(F.ceil(F.sum("size") / similarity.block_shingles).alias("pieces"))
+    piece = F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
+    split = lookup_join(suspects, materialize(homes.where(F.col("pieces") > 1)), ["home"])
+    residents = split.select("node", "root", "text", F.xxhash64("home", piece).alias("shard"))
+
+    mates = materialize(members.join(residents, "node").select("node", "root", "bucket", "shard"))
+    hosts = materialize(mates.groupBy("bucket", "shard").agg(F.min("root").alias("first_root")))
+    visits = lookup_join(mates.drop("shard"), hosts, ["bucket"], "inner").where(F.col("root") > F.col("first_root"))
+    visitors = suspects.select("node", "root", "text").join(visits.select("node", "shard").distinct(), "node")
+    return probe_shards(residents, visitors, "node long, root long", lambda rows: _Block(rows, similarity).links)
 
 
 class _Block:
@@ -201,24 +211,16 @@ class _Block:
         """Classes are merged as they are linked, so the links number no more than the residents and visitors."""
         for part in slices(visitors["text"]):
             bags = self.similarity.bags(visitors["text"][part])
-            own_roots, reached = visitors["root"][part].to_numpy(), []
-            for root, shingles in zip(own_roots, bags.split(bags.occurrences())):
-                firsts, ends = (np.searchsorted(self.shingles, shingles, side) for side in ("left", "right"))
-                overlaps = np.bincount(self.owners[ranges(firsts, ends - firsts)], minlength=len(self.sizes))
-                matches = self.similarity.holds(overlaps, len(shingles), self.sizes) & (self.roots != root)
-                reached.append(np.unique(self.roots[matches]))
-                self.roots[np.isin(self.roots, reached[-1])] = root
-            yield [np.repeat(own_roots, [len(roots) for roots in reached]), np.concatenate(reached)]
-
-
-def _in_mixed_groups(rows: DataFrame, group: str) -> DataFrame:
-    """The rows whose ``group`` occurs under more than one ``root``."""
-    groups = rows.groupBy(group).agg((F.min("root") < F.max("root")).alias("is_mixed"))
-    return lookup_join(rows, materialize(groups.where("is_mixed").select(group)), [group], "left_semi")
-
-
-def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            merged, firsts = [], []
+            for root, shingles in zip(visitors["root"][part].to_numpy(), bags.split(bags.occurrences())):
+                starts, ends = (np.searchsorted(self.shingles, shingles, side) for side in ("left", "right"))
+                overlaps = np.bincount(self.owners[ranges(starts, ends - starts)], minlength=len(self.sizes))
+                linked = np.union1d(self.roots[self.similarity.holds(overlaps, len(shingles), self.sizes)], root)
+                if len(linked) > 1:
+                    self.roots[np.isin(self.roots, linked)] = linked[0]
+                    merged.extend(linked[1:])
+                    firsts.extend([linked[0]] * (len(linked) - 1))
+            yield [merged, firsts]
 
 
 def _identity(key: str, text: str) -> Column:
