@@ -30,7 +30,8 @@ CLUTTER_NAMES = ADVERT_NAMES | frozenset(
 )
 # Elements and words that mark the article itself.
 CONTENT_TAGS = frozenset("article main".split())
-CONTENT_NAMES = frozenset("article content entry main post story".split())
+ARTICLE_NAMES = frozenset("article entry post story".split())
+CONTENT_NAMES = ARTICLE_NAMES | {"content", "main"}
 # Elements that hold a paragraph's text themselves, and those that only arrange such elements.
 PARAGRAPH_TAGS = HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary".split())
 ARRANGING_TAGS = frozenset("dl figure hgroup ol ul".split())
@@ -44,6 +45,7 @@ SIBLING_SHARE = 0.2
 MENU_LINK_DENSITY = 0.5
 
 _COMMAS = ",،、，"
+_PROSE_TAGS = PARAGRAPH_TAGS | ARRANGING_TAGS
 _PAGE_TAGS = ("#document", "html", "body")
 
 
@@ -81,6 +83,16 @@ class ScoredPage:
         linked = self._totals(self.blocks, [block.link_characters for block in self.blocks])
         self.link_density = [links / (total or 1) for links, total in zip(linked, characters)]
 
+        self.block_counts = self._totals(self.blocks, [1] * len(self.blocks))
+        # A division that holds a single run of text and nothing else stands for a paragraph.
+        self.bare_paragraphs = {
+            block.element: paragraph_points(block)
+            for block in self.blocks
+            if self.block_counts[block.element] == 1
+            and self.elements[block.element].tag == "div"
+            and not self._is_content(block.element)
+        }
+
         points = [0.0] * len(self.elements)
         for block in self.blocks:
             earned = paragraph_points(block)
@@ -110,8 +122,7 @@ class ScoredPage:
 
     def _whole_article(self, best: int) -> int:
         """Widen a section to the article around it, and a container to the wrappers that hold nothing else."""
-        ancestors = list(self._containers(best))
-        blocks = self._totals(self.blocks, [1] * len(self.blocks))
+        ancestors, blocks = list(self._containers(best)), self.block_counts
         articles = [position for position in ancestors if self.elements[position].tag == "article"]
         return articles[0] if articles else min(position for position in ancestors if blocks[position] == blocks[best])
 
@@ -123,13 +134,14 @@ class ScoredPage:
             # The page has said where its article ends.
             return element.tag == "h1" or (element.tag == chosen.tag and self.scores[sibling] >= least_score)
         is_twin = bool(chosen.names) and (element.tag, element.names) == (chosen.tag, chosen.names)
-        return is_twin or not self._is_container(sibling) or self.scores[sibling] >= least_score
+        score = self.bare_paragraphs.get(sibling, self.scores[sibling])
+        return is_twin or element.tag in _PROSE_TAGS or score >= least_score
 
     def _without_clutter(self, blocks: list[Block]) -> list[Block]:
         """Leave out what the page itself marks as surroundings.
 
         A wrapper such as ``<div class="with-sidebar">`` is spared if it has the title, or the main element, and most
-        of the prose. Of a header inside the article, the headings stay.
+        of the prose. Of the article's own header, the headings stay.
         """
         prose = self._totals(blocks, [len(block.text) - block.link_characters for block in blocks])
         has_core = [element.tag in ("h1", "main") for element in self.elements]
@@ -142,7 +154,7 @@ class ScoredPage:
             can_wrap = element.tag == "form" or element.tag not in CLUTTER_TAGS
             if element.tag in _PAGE_TAGS or (can_wrap and has_core[position] and 2 * prose[position] > prose[0]):
                 marks = frozenset()
-            is_title = in_article[element.parent] and marks == {"header"}
+            is_title = marks == {"header"} and (in_article[element.parent] or bool(element.names & ARTICLE_NAMES))
             is_clutter[position] = is_clutter[element.parent] or (bool(marks) and not is_title)
             in_article[position] = in_article[element.parent] or element.tag in CONTENT_TAGS
             in_title[position] = in_title[element.parent] or is_title
@@ -171,8 +183,7 @@ class ScoredPage:
         yield 0
 
     def _is_container(self, position: int) -> bool:
-        tag = self.elements[position].tag
-        return tag not in PARAGRAPH_TAGS and tag not in ARRANGING_TAGS
+        return self.elements[position].tag not in _PROSE_TAGS and position not in self.bare_paragraphs
 
     def _is_content(self, position: int) -> bool:
         element = self.elements[position]

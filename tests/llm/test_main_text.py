@@ -57,6 +57,12 @@ def test_siblings_that_read_like_the_article_are_kept_in_page_order():
     assert main_text(page) == "\n\n".join(["Title", ARTICLE, ARTICLE, ARTICLE, "The end."])
 
 
+def test_divisions_may_stand_for_paragraphs():
+    long = " ".join(PARAGRAPHS * 3)
+    page = f'<div>Home</div><div><div class="post-header"><h1>Title</h1></div><div>{long}</div><div>Short.</div></div>'
+    assert main_text(page) == f"Title\n\n{long}\n\nShort."
+
+
 def test_all_sections_of_an_article_belong_to_it():
     page = f"<article><section><p>Short.</p></section><section><div>{BODY}</div></section></article>"
     assert main_text(page) == f"Short.\n\n{ARTICLE}"
