@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyward.llm.columns import packed, unpacked
 from tallyward.operators.ordering import number_rows
-from tallyward.operators.skew import lookup_join
 from tallyward.sources.scratch import materialize
 
 MAX_EPOCHS = 3

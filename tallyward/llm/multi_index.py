@@ -46,7 +46,7 @@ TRAINING_PASSES = 20
 TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 200
 
-_ROUTED_AT_ONCE = 64
+_ROUTED_CELLS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -188,10 +188,10 @@ class _Router:
         self.offsets, self.shard_rows = offsets_of(cell_sizes), shard_rows
 
     def route(self, batches: Iterator[pa.RecordBatch], k: int, probes: int) -> Iterator[Columns]:
-        sizes = np.diff(self.offsets).tolist()
+        sizes, step = np.diff(self.offsets).tolist(), max(1, _ROUTED_CELLS // max(probes, k))
         for batch in batches:
-            for start in range(0, len(batch), _ROUTED_AT_ONCE):
-                queries = batch[start : start + _ROUTED_AT_ONCE]
+            for start in range(0, len(batch), step):
+                queries = batch[start : start + step]
                 matrix = as_matrix(queries["vector"], self.codebooks.width)
                 yield self._by_shard(queries, [self._nearest_cells(query, sizes, k, probes) for query in matrix])
 
