@@ -27,7 +27,7 @@ from tallyward.llm.batches import Columns, lists, map_batches, ranges, slices, w
 from tallyward.llm.columns import digest, packed, text_of, unpacked
 from tallyward.llm.shards import probe_shards
 from tallyward.operators.graph import connected_components
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.skew import hot_groups, lookup_join
 from tallyward.sources.scratch import materialize
 
 
@@ -110,17 +110,18 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity, key: str,
     sources = docs.select(_identity(key, text).alias("identity"), text_of(text).alias("text"))
     texts = materialize(sources.dropDuplicates(["identity"]).join(wanted, "identity").drop("identity"))
 
-    links = materialize(_leader_links(texts, similarity))
+    links = connected_components(_leader_links(texts, similarity), "node", "root")
     classed = texts.drop("leader").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     further = _further_links(members, _suspects(classed, similarity), similarity)
     return connected_components(links.unionByName(further), "node", "root")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that it shares, with the bucket's ``crowd`` and first node, its ``leader``."""
+    """Each ``node`` in each ``bucket`` that it shares, with the bucket's first node, its ``leader``."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("node").alias("leader"))
-    return materialize(lookup_join(members, materialize(buckets.where(F.col("crowd") > 1)), ["bucket"], "inner"))
+    shared = materialize(buckets.where(F.col("crowd") > 1).drop("crowd"))
+    return materialize(lookup_join(members, shared, ["bucket"], "inner"))
 
 
 def _leaders(members: DataFrame) -> DataFrame:
@@ -181,21 +182,34 @@ def _suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _further_links(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links between the classes found so far to join all that any pair of bucket mates would join.
 
-    Any packing into blocks is correct; going by homes keeps neighbours together and saves visits. Of two mates in
-    different classes, the one with the later root visits the other's block.
+    Any packing into blocks is correct; going by homes keeps neighbours together and saves visits. A block with
+    too many visitors for one task is copied, and they are dealt out among the copies.
     """
     homes = suspects.groupBy("home").agg(F.ceil(F.sum("size") / similarity.block_shingles).alias("pieces"))
     piece = F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
     split = lookup_join(suspects, materialize(homes.where(F.col("pieces") > 1)), ["home"])
     residents = split.select("node", "root", "text", F.xxhash64("home", piece).alias("shard"))
 
-    mates = materialize(members.join(residents, "node").select("node", "root", "bucket", "shard"))
-    hosts = materialize(mates.groupBy("bucket", "shard").agg(F.min("root").alias("first_root")))
-    visits = lookup_join(mates.drop("shard"), hosts, ["bucket"], "inner").where(F.col("root") > F.col("first_root"))
-    visitors = suspects.select("node", "root", "text").join(visits.select("node", "shard").distinct(), "node")
+    visits = _visits(materialize(members.join(residents, "node").select("node", "root", "bucket", "shard")))
+    visitors = suspects.select("node", "root", "text").join(visits, "node")
+    if crowded := hot_groups(visits, ["shard"]):
+        copies = crowded.copied(residents), crowded.dealt(visitors, F.xxhash64("node"))
+        residents, visitors = (rows.withColumn("shard", F.xxhash64("shard", "_salt")) for rows in copies)
     return probe_shards(residents, visitors, "node long, root long", lambda rows: _Block(rows, similarity).links)
 
 
+def _visits(mates: DataFrame) -> DataFrame:
+    """Each ``node`` with each ``shard`` that holds a bucket mate from an earlier class.
+
+    Classes, not texts, are matched with blocks, so a bucket that one huge class fills costs a row per block.
+    """
+    hosts = mates.groupBy("bucket", "shard").agg(F.min("root").alias("first_root"))
+    routes = lookup_join(mates.select("bucket", "root").distinct(), hosts, ["bucket"], "inner")
+    routes = materialize(routes.where(F.col("root") > F.col("first_root")).drop("first_root"))
+    routed = lookup_join(mates.drop("shard"), routes, ["bucket", "root"], "inner")
+    return materialize(routed.select("node", "shard").distinct())
+
+
 class _Block:
     """An inverted index of a block's shingles, which gives a visitor's exact overlap with all its texts at once."""
 
