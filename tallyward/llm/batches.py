@@ -19,6 +19,8 @@ from tallyward.llm.columns import packed, unpacked
 # Bytes of text, or elements of arrays. A longer value is never cut.
 SLICE_SIZE = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Sequence[Any]
 
 
@@ -31,11 +33,10 @@ def with_computed(rows: DataFrame, value: Column, schema: str, compute: Callable
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
-                yield _record_batch(compute(batch[part]), layout).to_struct_array()
+        computed = (compute(batch[part]) for batch in batches for part in slices(batch))
+        return (batch.to_struct_array() for batch in _record_batches(computed, layout))
 
-    _expose_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     # Spark does not push filters through a generator, so filtering on a result does not compute it twice.
     results = F.inline(F.array(F.arrow_udf(run, fields)("value")))
     computed = packed(rows, value=value).select("row", results)
@@ -48,8 +49,8 @@ def map_batches(
     """Turn the batches of each partition into any number of rows, which ``produce`` yields column by column."""
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
-    _expose_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (_record_batch(columns, layout) for columns in produce(batches)), fields)
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _record_batches(produce(batches), layout), fields)
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
@@ -107,16 +108,23 @@ def _lengths(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy().astype(np.int64)
 
 
-def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
-    arrays = [
-        column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-        for column, field in zip(columns, layout, strict=True)
-    ]
-    return pa.RecordBatch.from_arrays(arrays, schema=layout)
+def _record_batches(results: Iterable[Columns], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in results:
+        arrays = [
+            column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
+            for column, field in zip(columns, layout, strict=True)
+        ]
+        yield pa.RecordBatch.from_arrays(arrays, schema=layout)
+    # The worker outlives the task.
+    pa.default_memory_pool().release_unused()
 
 
-def _expose_library(spark: SparkSession) -> None:
-    """Let the workers of a local session import the library from a checkout. A cluster has it installed."""
+def _prepare(spark: SparkSession) -> None:
+    """Settings for the session's Python workers. No result depends on them, and those that are made already stay."""
+    # Spark's default batch of 64 MB is buffered several times over outside the heap, and never given back.
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_SIZE)
+    # A local session may run the library from a checkout. A cluster has it installed.
     context = spark.sparkContext
     if context.master.startswith("local"):
         context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))

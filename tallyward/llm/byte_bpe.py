@@ -10,6 +10,7 @@ import base64
 import sys
 from array import array
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -64,11 +65,10 @@ class ByteCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if not all(bytes([byte]) in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-        self._encoded = Memo(self._encode_pre_token)
+        self._encoded = Memo(partial(_encode_pre_token, dict(ranks)))
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> ByteCodec:
@@ -89,11 +89,12 @@ class ByteCodec:
         decoded = pc.binary_join(lists(tokens, token_ids.value_lengths().fill_null(0).to_numpy()), b"")
         return pc.if_else(token_ids.is_valid(), decoded, None)
 
-    def _encode_pre_token(self, pre_token: str) -> bytes:
-        """The ids packed as machine integers, so that those of a text can be joined without a loop."""
-        data = pre_token.encode()
-        parts = [data] if data in self._ranks else merge_bytes(data, self._ranks)
-        return array("i", [self._ranks[part] for part in parts]).tobytes()
+
+def _encode_pre_token(ranks: Mapping[bytes, int], pre_token: str) -> bytes:
+    """The ids packed as machine integers, so that those of a text can be joined without a loop."""
+    data = pre_token.encode()
+    parts = [data] if data in ranks else merge_bytes(data, ranks)
+    return array("i", [ranks[part] for part in parts]).tobytes()
 
 
 def merge_bytes(data: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
