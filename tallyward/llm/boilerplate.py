@@ -48,12 +48,10 @@ def remove_boilerplate(
     cuts = materialize(cuts.agg(F.collect_set("position").alias("cuts")))
 
     joined = packed(docs, document=document).join(cuts, "document", "left")
-    joined = joined.withColumn("lines", F.split(F.col("row")[text], "\n"))
-    kept_positions = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "cuts")
-    cleaned = F.array_join(F.transform(kept_positions, lambda position: F.get("lines", position)), "\n")
+    lines = F.split(F.col("row")[text], "\n")
     results = {
-        text: F.when(F.col("cuts").isNull(), F.col("row")[text]).otherwise(cleaned),
-        "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
+        text: F.when(F.col("cuts").isNull(), F.col("row")[text]).otherwise(_without(lines, F.col("cuts"))),
+        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         "n_removed": F.coalesce(F.array_size("cuts"), F.lit(0)).cast("long"),
     }
     return unpacked(joined, docs.columns, results)
@@ -85,6 +83,15 @@ def boilerplate_lines(placed: DataFrame, min_sites: int = MIN_SITES, sketch_bits
     return materialize(certain.unionByName(counted.withColumn("is_exact", F.lit(True))))
 
 
+def _without(lines: Column, positions: Column) -> Column:
+    def rejoined(bound: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.array_size(bound) - 1), positions)
+        return F.array_join(F.transform(kept, lambda position: F.get(bound, position)), "\n")
+
+    # Bound to a variable, the lines are computed once. Used inside the inner function, they would be for each position.
+    return F.transform(F.array(lines), rejoined)[0]
+
+
 def _hashed_lines(docs: DataFrame, document: Column, text: str, site: str) -> DataFrame:
     # Sites are hashed because a sketch would skip an empty name.
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))

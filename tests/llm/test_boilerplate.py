@@ -51,11 +51,12 @@ def test_coarse_sketches_still_decide_exactly_at_the_threshold(spark):
     assert not any(row.is_exact for row in found if row.line > 800)
 
 
-def test_a_very_long_document_is_cleaned_to_its_end(spark):
+def test_a_very_long_document_is_cleaned_to_its_end_even_inside_a_filter(spark):
     shared = [f"shared {number}" for number in range(50_000)]
     mixed = random.Random(0).sample([*shared, *map(str, range(50_000))], 100_000)
     docs = documents(spark, [(0, "\n".join(mixed), None, "a"), (1, "\n".join(shared), None, "b")])
-    assert by_id(remove_boilerplate(docs, 2), "text") == {0: "\n".join(filter(str.isdigit, mixed)), 1: ""}
+    expected = {0: "\n".join(filter(str.isdigit, mixed)), 1: ""}
+    assert by_id(remove_boilerplate(docs, 2).where("text != 'filtered'"), "text") == expected
 
 
 def test_other_columns_pass_and_no_python_runs(spark):
