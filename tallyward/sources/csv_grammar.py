@@ -7,7 +7,6 @@ start of a field, so ``O"Neil`` needs no quoting. Text after a closing quote is
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,12 +35,6 @@ class CsvGrammar:
         is_sound = closed.rlike(rf"\A(?:{self._field}{self._mark})++\z")
         return F.when(~record.contains('"'), F.split(record, self._mark)).when(is_sound, quoted)
 
-    def spells(self, record: Column, values: Sequence[str]) -> Column:
-        """Whether a record holds just these values, quoted or not."""
-        spellings = [[value, '"' + value.replace('"', '""') + '"'] for value in values]
-        pattern = self._mark.join(f"(?:{'|'.join(map(re.escape, both))})" for both in spellings)
-        return record.rlike(rf"\A{pattern}\z")
-
 
 def without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -7,18 +7,50 @@ record of several lines are then shuffled; the lines of all others are records a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from dataclasses import dataclass
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyward.session import from_plan, isolated_session
-from tallyward.sources.csv_grammar import CsvGrammar, without_line_end
+from tallyward.session import from_plan, isolated_session, local_table
+from tallyward.sources.csv_grammar import CsvGrammar, unquoted, without_line_end
 
 _SPLIT = ["file", "split"]
-_RECORD = ("file", "is_header", "value")
+_SPLIT_SCHEMA = "file string, split long, header long, starts_open boolean, ends_open boolean, origin long"
 _PARALLELISM_SETTING = "spark.sql.files.minPartitionNum"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class CsvRecords:
+    """The ``columns`` that all files' headers name, and ``rows`` of each data ``record`` with its ``file``."""
+
+    columns: list[str]
+    rows: DataFrame
+
+
+def read_records(spark: SparkSession, path: str, grammar: CsvGrammar) -> CsvRecords:
+    """Raises ``ValueError`` for an unclosed quote, and for a header that is unsound or differs between files.
+
+    One row per split is fetched and broadcast. The application holds the list of splits anyway.
+    """
+    lines = _read_lines(spark, path)
+    summaries = sorted(_summarize_splits(lines, grammar).collect())
+    columns = _common_header(summaries, path)
+    plain, affected = _place_splits(summaries)
+
+    def data_lines(splits: list[tuple]) -> DataFrame:
+        placed = lines.join(F.broadcast(local_table(spark, splits, _SPLIT_SCHEMA)), _SPLIT)
+        return placed.where(~F.col("position").eqNullSafe(F.col("header")))
+
+    records = data_lines(plain).select("file", "value")
+    if affected:
+        records = records.unionByName(_stitched(data_lines(affected), grammar))
+    record = without_line_end(F.col("value")).alias("record")
+    return CsvRecords(columns, records.where(_has_text()).select("file", record))
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line's ``value`` with its ``file``, ``split`` and ``position``, which are the same in every pass."""
     # Spark would size the splits by the cores that are alive, and an executor may be lost between two passes.
     pinned = isolated_session(spark)
@@ -32,92 +64,96 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return from_plan(spark, lines._jdf.logicalPlan())
 
 
-def records_of(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
-    """Each ``record`` that is not an empty line, with its ``file`` and whether it ``is_header``, the file's first."""
-    splits = _survey(lines, grammar)
-
-    def lines_of(chosen: Column) -> DataFrame:
-        # One row per split, of which the application holds the list anyway.
-        placed = lines.join(F.broadcast(splits.where(chosen)), _SPLIT)
-        return placed.withColumn("is_header", F.col("position").eqNullSafe(F.col("header_position")))
-
-    plain = lines_of(~F.col("has_long_records")).select(*_RECORD)
-    records = plain.unionByName(_stitched(lines_of(F.col("has_long_records")), grammar))
-    return records.where(has_text()).select("file", "is_header", without_line_end(F.col("value")).alias("record"))
-
-
-def has_text() -> Column:
-    return ~F.col("value").isin("", "\r")
-
-
-def fail(fault: Column | str) -> Column:
-    """Ends the job with a message that names the file."""
-    return F.raise_error(F.concat("file", F.lit(" "), F.lit(fault)))
-
-
-def _survey(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
-    """Per split: whether it ``starts_open`` and ``ends_open``, and the ``origin`` of a record that reaches into it."""
-    position = F.col("position")
+def _summarize_splits(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
+    """Per split, what its lines together do to the quoting state; and for a file's first, its header."""
+    position, (flips, stays_open) = F.col("position"), _ends(grammar)
     summaries = (
-        _with_effects(lines, grammar)
+        lines.select(*lines.columns, flips.alias("flips"), stays_open.alias("stays_open"))
         .groupBy(*_SPLIT)
         .agg(
-            F.max(F.when(F.col("resets"), position)).alias("last_reset"),
-            F.collect_list(F.when(F.col("flips") == 1, position)).alias("openings"),
+            F.max(F.when(F.col("flips") == F.col("stays_open"), position)).alias("last_reset"),
+            F.collect_list(F.when(F.col("flips"), position)).alias("openings"),
             F.bool_or(~F.col("stays_open")).alias("closes"),
-            F.min(F.when(has_text(), position)).alias("first_text"),
+            F.min(F.when(_has_text(), F.struct(position, "value"))).alias("first"),
         )
     )
-    counted = F.filter("openings", lambda opening: opening >= F.coalesce("last_reset", F.lit(0)))
-    effects = summaries.withColumns({"resets": F.col("last_reset").isNotNull(), "flips": F.size(counted)})
-
-    in_file = Window.partitionBy("file").orderBy("split")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    is_unclosed = F.col("open_after") & F.lead("split").over(in_file).isNull()
-    has_long_records = F.col("open_before") | (F.size("openings") > 0)
-    return _with_states(effects, in_file, F.lit(False)).select(
+    header = F.when(F.col("split") == 0, F.col("first"))
+    return summaries.select(
         *_SPLIT,
-        F.col("open_before").alias("starts_open"),
-        F.col("open_after").alias("ends_open"),
-        F.max(F.when(F.col("closes") | ~F.col("open_before"), F.col("split"))).over(earlier).alias("origin"),
-        F.when(F.count("first_text").over(earlier) == 0, F.col("first_text")).alias("header_position"),
-        F.when(is_unclosed, fail("has an unclosed quote")).otherwise(has_long_records).alias("has_long_records"),
+        F.col("last_reset").isNotNull().alias("resets"),
+        F.size(F.filter("openings", lambda opening: opening >= F.coalesce("last_reset", F.lit(0)))).alias("flips"),
+        (F.size("openings") > 0).alias("opens"),
+        "closes",
+        F.col("first").isNotNull().alias("has_text"),
+        header["position"].alias("header"),
+        F.transform(grammar.fields(without_line_end(header["value"])), unquoted).alias("names"),
     )
 
 
+def _common_header(summaries: list[Row], path: str) -> list[str]:
+    headers: dict[str, list[str] | None] = {}
+    for summary in summaries:
+        if summary.has_text:
+            headers.setdefault(summary.file, summary.names)
+    columns = next(iter(headers.values()), None)
+    if not columns or not all(columns):
+        raise ValueError(f"{path} does not begin with a header that names every column")
+    for file, names in headers.items():
+        if names != columns:
+            raise ValueError(f"{file} does not begin with the header {columns}")
+    return columns
+
+
+def _place_splits(summaries: list[Row]) -> tuple[list[tuple], list[tuple]]:
+    """Rows of ``_SPLIT_SCHEMA`` for the splits whose lines are all records, and for the others.
+
+    ``origin`` is the split in which a record began that reaches into this one.
+    """
+    plain, affected = [], []
+    for file, splits in groupby(summaries, lambda summary: summary.file):
+        is_open, origin = False, None
+        for summary in splits:
+            ends_open = (summary.flips + (is_open and not summary.resets)) % 2 == 1
+            row = (file, summary.split, summary.header, is_open, ends_open, origin)
+            (affected if is_open or summary.opens else plain).append(row)
+            is_open, origin = ends_open, origin if is_open and not summary.closes else summary.split
+        if is_open:
+            raise ValueError(f"{file} has an unclosed quote")
+    return plain, affected
+
+
 def _stitched(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
     """Join the lines of each record. A window holds one split, and a group one record."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    stated = _with_states(_with_effects(lines, grammar), in_split, F.col("starts_open"))
+    in_split, (flips, stays_open) = Window.partitionBy(*_SPLIT).orderBy("position"), _ends(grammar)
+    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    whole_split = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    forgotten = F.max(F.when(F.col("flips") == F.col("stays_open"), F.col("flipped"))).over(earlier)
+    since_reset = F.col("flipped") - F.coalesce(forgotten, -F.col("starts_open").cast("int"))
     own_start = F.max(F.when(~F.col("open_before"), F.col("position")))
-    start, last_start = own_start.over(in_split), own_start.over(Window.partitionBy(*_SPLIT))
+    start = own_start.over(in_split)
     # A record that leaves its split is known by that split alone, so that the next splits can name it too.
-    known_start = F.when(~F.col("ends_open") | (start < last_start), start)
-    keyed = stated.withColumns({"origin": F.nvl2(start, F.col("split"), F.col("origin")), "start": known_start})
-
-    is_whole = ~F.col("open_before") & ~F.col("open_after")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "value")))
-    joined = (
-        keyed.where(~is_whole)
-        .groupBy("file", "origin", "start")
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order["value"], "\n").alias("value"))
+    known_start = F.when(~F.col("ends_open") | (start < own_start.over(whole_split)), start)
+    keyed = (
+        lines.withColumns({"flips": flips, "stays_open": stays_open})
+        .withColumn("flipped", F.count_if("flips").over(earlier))
+        .withColumn("open_before", since_reset % 2 == 1)
+        .withColumns({"origin": F.nvl2(start, F.col("split"), F.col("origin")), "start": known_start})
     )
-    return keyed.where(is_whole).select(*_RECORD).unionByName(joined.select(*_RECORD))
+    is_whole = ~F.col("open_before") & ~F.col("flips")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "value")))
+    parts = keyed.where(~is_whole).groupBy("file", "origin", "start")
+    joined = parts.agg(F.array_join(in_order["value"], "\n").alias("value"))
+    return keyed.where(is_whole).select("file", "value").unionByName(joined.select("file", "value"))
 
 
-def _with_effects(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
-    """What a line does to the quoting state: it ``resets`` it to closed or leaves it, and then ``flips`` it or not."""
-    line = F.col("value")
-    ends = lines.withColumns(
-        {"opens": grammar.ends_in_quotes(line, False), "stays_open": grammar.ends_in_quotes(line, True)}
-    )
-    return ends.withColumns({"resets": F.col("opens") == F.col("stays_open"), "flips": F.col("opens").cast("int")})
+def _ends(grammar: CsvGrammar) -> tuple[Column, Column]:
+    """Whether a line ends inside quotes if it begins outside them, and if it begins inside.
+
+    Where the two agree, the line resets the state to closed. Where the first is true, it then flips the state. So the
+    state after any line is the parity of the flips since the last reset.
+    """
+    return grammar.ends_in_quotes(F.col("value"), False), grammar.ends_in_quotes(F.col("value"), True)
 
 
-def _with_states(steps: DataFrame, in_order: WindowSpec, initially_open: Column) -> DataFrame:
-    """Add ``open_before`` and ``open_after`` to lines or splits: the parity of the flips since the last reset."""
-    counted = steps.withColumn("flipped", F.sum("flips").over(in_order))
-    forgotten = F.max(F.when(F.col("resets"), F.col("flipped") - F.col("flips"))).over(in_order)
-    since_reset = F.col("flipped") - F.coalesce(forgotten, -initially_open.cast("int"))
-    stated = counted.withColumn("open_after", since_reset % 2 == 1)
-    return stated.withColumn("open_before", F.coalesce(F.lag("open_after").over(in_order), initially_open))
+def _has_text() -> Column:
+    return ~F.col("value").isin("", "\r")

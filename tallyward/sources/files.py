@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import null_if_empty
-from tallyward.sources.csv_grammar import CsvGrammar, unquoted, without_line_end
-from tallyward.sources.csv_records import fail, has_text, read_lines, records_of
+from tallyward.sources.csv_grammar import CsvGrammar, unquoted
+from tallyward.sources.csv_records import read_records
 from tallyward.sources.filesystem import list_names
 
 CSV_SUFFIX = ".csv"
@@ -42,21 +42,17 @@ def read_csv(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
     malformed record, one of the wrong width, or a piece with another header fails the read with the file's name,
     instead of shifting or losing values.
     """
-    grammar, lines = CsvGrammar(sep), read_lines(spark, path)
-    columns = _header(lines, grammar, path)
-    records = records_of(lines, grammar).withColumn("fields", grammar.fields(F.col("record")))
-    fields, width = F.col("fields"), F.array_size("fields")
-    is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(grammar.spells(F.col("record"), columns), False)
-        .otherwise(fail(f"does not begin with the header {sep.join(columns)}"))
+    grammar = CsvGrammar(sep)
+    records = read_records(spark, path, grammar)
+    fields, width, expected = F.col("fields"), F.array_size("fields"), len(records.columns)
+    fault = F.when(fields.isNull(), F.format_string("%s has text after a closing quote", "file")).otherwise(
+        F.format_string(f"%s has a record of %d fields, not {expected}", "file", width)
     )
-    fault = F.when(fields.isNull(), "has text after a closing quote").otherwise(
-        F.format_string(f"has a record of %d fields, not {len(columns)}", width)
+    return (
+        records.rows.select("file", grammar.fields(F.col("record")).alias("fields"))
+        .select(F.when(width == expected, fields).otherwise(F.raise_error(fault)).alias("fields"))
+        .select(*[null_if_empty(unquoted(fields[place])).alias(name) for place, name in enumerate(records.columns)])
     )
-    checked = F.when(width == len(columns), fields).otherwise(fail(fault))
-    values = [null_if_empty(unquoted(fields[place])).alias(column) for place, column in enumerate(columns)]
-    return records.where(is_data).select(checked.alias("fields")).select(*values)
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -73,11 +69,3 @@ def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}.json"
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
-
-
-def _header(lines: DataFrame, grammar: CsvGrammar, path: str) -> list[str]:
-    names = F.transform(grammar.fields(without_line_end(F.col("value"))), unquoted)
-    first = lines.where((F.col("split") == 0) & has_text()).select(names.alias("names")).first()
-    if first is None or not first.names or not all(first.names):
-        raise ValueError(f"{path} does not begin with a header that names every column")
-    return first.names

@@ -9,11 +9,9 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from tallyward.plans import landing
-from tallyward.session import local_table
+from tallyward.session import JOB_ERRORS, local_table
 from tallyward.sources import deliveries, feed, queries
 from tallyward.sources.files import read_csv, write_csv
 from tallyward.sources.inputs import RAW_COLUMNS
@@ -91,7 +89,7 @@ def test_a_single_column_keeps_its_nulls(spark, tmp_path, either_reader, rows):
 def test_a_malformed_export_fails_instead_of_shifting_values(spark, tmp_path, either_reader, line_end, pieces, fault):
     for number, text in enumerate(pieces):
         (tmp_path / f"{number}.csv").write_text(text, newline=line_end)
-    with pytest.raises((PySparkException, Py4JJavaError), match=fault):
+    with pytest.raises(JOB_ERRORS, match=fault):
         read_csv(spark, str(tmp_path)).collect()
 
 
