@@ -79,7 +79,10 @@ class _Table:
 @lru_cache(maxsize=64)
 def _count(table: _Table) -> int:
     known = table.plan.maxRows()
-    return known.get() if known.isDefined() else from_plan(table.spark, table.plan).count()
+    if known.isDefined():
+        return known.get()
+    # Unlike ``DataFrame.count``, this takes one stage and no shuffle.
+    return from_plan(table.spark, table.plan).select()._jdf.queryExecution().toRdd().count()
 
 
 def _bytes_of(plan: JavaObject) -> int:

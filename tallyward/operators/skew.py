@@ -25,13 +25,12 @@ from tallyward.operators.sizes import (
 )
 from tallyward.sources.scratch import materialize
 
-# A table of a few numbers per hot group is broadcast up to this many rows. A longer one is shuffled, and adaptive
-# execution splits that join.
-MAX_BROADCAST_GROUPS = 1_000_000
 # In a join that pairs all rows of a key with each other, a key with more rows than this is cut into tiles.
 TILE_ROWS = 256
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
+# So few hot groups are written into the plan, which saves a join.
+_INLINED_GROUPS = 100
 # Pieces fall to tasks by hash, so it takes several per task to occupy them all.
 _PIECES_PER_TASK = 4
 
@@ -40,16 +39,15 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotGroups:
-    """A stored table with the hash of each oversized group, however many there are, and its number of ``_pieces``."""
+    """The oversized groups, however many. ``with_pieces`` adds to each row its group's ``_pieces``, or null."""
 
-    keys: Sequence[str]
-    table: DataFrame
+    with_pieces: Step
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        return self._joined(rows, "left_semi")
+        return self.with_pieces(rows).where(F.col("_pieces").isNotNull()).drop("_pieces")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return self._joined(rows, "left_anti")
+        return self.with_pieces(rows).where(F.col("_pieces").isNull()).drop("_pieces")
 
     def dealt(self, rows: DataFrame, by: Column) -> DataFrame:
         """Add a ``_salt`` that sends each row to one piece of its group."""
@@ -60,11 +58,7 @@ class HotGroups:
         return self._salted(rows, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
 
     def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        salted = self._joined(rows, "left").withColumn("_salt", salt(F.coalesce("_pieces", F.lit(1))))
-        return salted.drop("_digest", "_pieces")
-
-    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self.table, F.xxhash64(*self.keys) == F.col("_digest"), how)
+        return self.with_pieces(rows).withColumn("_salt", salt(F.coalesce("_pieces", F.lit(1)))).drop("_pieces")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -97,10 +91,9 @@ def by_group_size(
     return small(hot.outside(rows)).unionByName(large(hot.inside(rows)))
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a ``summary`` of a few rows per hot group. It is counted first, and broadcast if it is short."""
-    stored = materialize(summary)
-    return rows.join(_for_joining(stored, stored.count()), list(keys), how)
+    return rows.join(_for_joining(materialize(summary)), list(keys))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
@@ -168,8 +161,7 @@ class FanoutLookup:
 
     @cached_property
     def _crowded_keys(self) -> DataFrame:
-        keys = materialize(self._crowded.inside(self._table).select(*self._keys).distinct())
-        return _for_joining(keys, keys.count())
+        return _for_joining(materialize(self._crowded.inside(self._table).select(*self._keys).distinct()))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -178,23 +170,36 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     Such work is far more than its bytes suggest, so neither side is broadcast and no tasks are merged.
     """
     crowded, tasks = _groups_from(left, keys, TILE_ROWS + 1), shuffle_partitions(left.sparkSession)
+    tile = F.lit(0)
     if crowded is not None:
-        left, right, keys = crowded.dealt(left, F.xxhash64(*left.columns)), crowded.copied(right), [*keys, "_salt"]
-    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys)).drop("_salt")
+        left, right = crowded.dealt(left, F.xxhash64(*left.columns)), crowded.copied(right)
+        tile = F.col("_salt")
+    # The tiles of a key go to consecutive tasks.
+    placement = {"_salt": tile, "_task": (F.pmod(F.hash(*keys), F.lit(tasks)) + tile) % tasks}
+    left, right = (side.withColumns(placement).repartitionById(tasks, "_task") for side in (left, right))
+    return left.join(right.hint("merge"), [*keys, *placement]).drop(*placement)
 
 
 def _groups_from(rows: DataFrame, keys: Sequence[str], size: float) -> HotGroups | None:
     """The groups with ``size`` rows or more, each cut into pieces of under half that size, as far as tasks go."""
     most = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
     pieces = F.least(F.ceil(2 * F.col("count") / size), F.lit(most)).cast("int")
-    counted = rows.groupBy(F.xxhash64(*keys).alias("_digest")).count()
+    digest = F.xxhash64(*keys)
+    counted = rows.groupBy(digest.alias("_digest")).count()
     table = materialize(counted.where(F.col("count") >= size).select("_digest", pieces.alias("_pieces")))
-    found = table.count()
-    return HotGroups(keys, _for_joining(table, found)) if found else None
+    first = table.take(_INLINED_GROUPS + 1)
+    if not first:
+        return None
+    if len(first) <= _INLINED_GROUPS:
+        listed = F.expr("map({})".format(", ".join(f"{group}L, {count}" for group, count in first)))
+        return HotGroups(lambda own: own.withColumn("_pieces", F.try_element_at(listed, digest)))
+    joined = _for_joining(table)
+    return HotGroups(lambda own: own.join(joined, digest == F.col("_digest"), "left").drop("_digest"))
 
 
-def _for_joining(summary: DataFrame, length: int) -> DataFrame:
-    return F.broadcast(summary) if length <= MAX_BROADCAST_GROUPS else summary.hint("merge")
+def _for_joining(stored: DataFrame) -> DataFrame:
+    """Beyond the broadcast threshold, a table on hot groups is shuffled, and adaptive execution splits that join."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
 def _shuffled_join(

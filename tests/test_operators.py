@@ -131,12 +131,12 @@ def test_millions_of_lookup_rows_are_not_broadcast_however_well_they_compress(sp
     assert_rows(joined.groupBy("id").count(), [(1, 3_000_000), (2, 1)])
 
 
-@pytest.mark.parametrize("broadcast_groups", [10, 10_000])
-def test_any_number_of_hot_keys_is_split(spark, large_routes, monkeypatch, broadcast_groups):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", broadcast_groups)
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_any_number_of_hot_keys_is_split(spark, large_routes, threshold):
     rows = spark.range(0, 30_000, 1, 4).withColumn("key", F.col("id") % 1_500)
-    pieces = skew.hot_groups(rows, ["key"]).dealt(rows, F.spark_partition_id()).select("key", "_salt").distinct()
-    assert pieces.count() == 4 * 1_500
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        pieces = skew.hot_groups(rows, ["key"]).dealt(rows, F.spark_partition_id()).select("key", "_salt").distinct()
+        assert pieces.count() == 4 * 1_500
 
 
 def test_a_crowded_key_is_paired_up_by_all_tasks(spark):
