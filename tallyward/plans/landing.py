@@ -7,7 +7,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyward.functions.parsing import parse_number
@@ -105,15 +105,18 @@ def refresh_rate_file(payloads: DataFrame, folder: str, cached: DataFrame | None
     spark = payloads.sparkSession
     payload_id = feed.newest_usable_id(payloads)
     path = csv_path(folder, RATE_FILE)
-    if payload_id is not None:
-        answer = feed.flatten(payloads.where(F.col("payload_id") == payload_id))
-        write_csv(in_date_order(answer.select("rate_date", "usd_cad")), folder, RATE_FILE, sep=sep)
-    elif cached is not None:
-        write_csv(in_date_order(rates_as_written(cached)), folder, RATE_FILE, sep=sep)
-    elif not has_data(spark, path):
+    extent = F.count("*").alias("row_count"), F.min("rate_date").alias("first"), F.max("rate_date").alias("last")
+    if payload_id is not None or cached is not None:
+        answer = payloads.where(F.col("payload_id") == payload_id)
+        rates = rates_as_written(cached) if payload_id is None else feed.flatten(answer).select("rate_date", "usd_cad")
+        written = Observation()
+        write_csv(in_date_order(rates).observe(written, *extent), folder, RATE_FILE, sep=sep)
+        measures = written.get
+    elif has_data(spark, path):
+        measures = read_csv(spark, path, sep=sep).agg(*extent).first()
+    else:
         raise FileNotFoundError(f"the feed has no usable answer and there is no cached {path}")
 
-    measures = read_csv(spark, path, sep=sep).agg(F.count("*"), F.min("rate_date"), F.max("rate_date")).first()
-    result = RateFile(path, payload_id, *measures)
+    result = RateFile(path, payload_id, measures["row_count"], measures["first"], measures["last"])
     log.log(logging.WARNING if result.from_cache else logging.INFO, "rates: %s", result)
     return result

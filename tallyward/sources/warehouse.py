@@ -122,7 +122,7 @@ class Warehouse:
     def publish(self, name: str, version: Version) -> DataFrame:
         version.mark(self.spark)
         self._declare(name, version)
-        return self.read(name)
+        return _rows_of(self.spark, version)
 
     def replace_partitions(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the partitions that ``rows`` has rows for. The others' files are not touched."""
@@ -181,12 +181,7 @@ class Warehouse:
     def _scan(self, session: SparkSession, name: str) -> DataFrame:
         if name in self._external:
             return session.read.parquet(self._external[name])
-        version = self._stored(name)
-        # A scan puts partition columns last, wherever they were when the table was written.
-        rows = session.read.schema(version.schema).parquet(version.path).to(version.schema)
-        if version.key is None:
-            return rows
-        return session.sql(_LATEST_ROWS.format(key=version.key, batches="{batches}"), batches=rows)
+        return _rows_of(session, self._stored(name))
 
     def _folders(self) -> list[str]:
         layers = [layer for layer in list_names(self.spark, self.root) if layer in LAYERS]
@@ -226,6 +221,14 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{table}` AS {query}")
 
 
+def _rows_of(session: SparkSession, version: Version) -> DataFrame:
+    # A scan puts partition columns last, wherever they were when the table was written.
+    rows = session.read.schema(version.schema).parquet(version.path).to(version.schema)
+    if version.key is None:
+        return rows
+    return session.sql(_LATEST_ROWS.format(key=version.key, batches="{batches}"), batches=rows)
+
+
 def _write(rows: DataFrame, version: Version, mode: str, scope: str = "static") -> None:
     # Rebalancing keeps a partition in few files, yet splits one that is too large for a task.
     arranged = rows.hint("rebalance", version.partition_by) if version.partition_by else rows
