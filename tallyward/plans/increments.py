@@ -49,7 +49,7 @@ def apply_deliveries(warehouse: Warehouse, files: DataFrame) -> None:
     chosen = materialize(_new_files(warehouse, files))
     if not chosen.isEmpty():
         present = filter(warehouse.exists, _GROWING_TABLES)
-        counts = stack(warehouse.read(name).agg(F.lit(name), F.count("*")).toDF("name", "rows") for name in present)
+        counts = stack(warehouse.read(name).groupBy().count().withColumn("name", F.lit(name)) for name in present)
         warehouse.replace(LOAD_BASELINE, counts)
         warehouse.replace(LOAD_FILES, files.join(chosen, "file_id", "left_semi"))
         _Load(warehouse).apply()
@@ -90,7 +90,7 @@ class _Load:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse, self.files = warehouse, warehouse.read(LOAD_FILES)
-        self.baseline = dict(warehouse.read(LOAD_BASELINE).collect())
+        self.baseline = dict(warehouse.read(LOAD_BASELINE).select("name", "count").collect())
 
     def apply(self) -> None:
         spark = self.warehouse.spark

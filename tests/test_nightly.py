@@ -183,7 +183,8 @@ def test_files_with_other_delimiters_are_landed(warehouse, tmp_path):
 
 
 def test_a_delivery_shows_up_as_new_failures(loaded, parquet):
-    files = parquet("csv_files", [(1, "clients.csv", START, "client_id,postal_code,advisor_id\nNEW,K1A 0B1,A001\n")])
+    text = csv_text(["client_id", "postal_code", "advisor_id"], [("NEW", "K1A 0B1", CLEAN["raw_advisors"][0][0])])
+    files = parquet("csv_files", [(1, "clients.csv", START, text)])
     assert tallyward("deliver", warehouse=loaded.root, files=files) == 0
     for kind in ("new", "persisting"):
         assert tallyward("changes", warehouse=loaded.root, run_ts=RUN_TS) == 0
