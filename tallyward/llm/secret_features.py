@@ -34,8 +34,10 @@ FEATURES = (
 DICTIONARY_WORDS = 50_000
 SHORTEST_WORD, LONGEST_WORD = 4, 16
 NEIGHBOURS = 3
-# A word must occur in this many labelled findings to count as evidence, or it would only repeat one label.
+# A word must occur in this many false findings to join the dictionary.
 MIN_WORD_FINDINGS = 5
+# Among thousands of neighbouring words, many lean one way by chance. Evidence must be this many deviations from it.
+MIN_EVIDENCE_DEVIATIONS = 4
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ASSIGNED = re.compile(r"""[=:]>?\s*["'`]?\Z""")
@@ -111,7 +113,7 @@ def _words(text: str) -> list[str]:
 
 
 def _log_odds(word_lists: Iterable[list[str]], labels: Sequence[bool]) -> dict[str, float]:
-    """How much each word raises the odds of a real secret, shrunk towards nothing for rare words."""
+    """How much each telling word raises the odds of a real secret, shrunk towards nothing for rare words."""
     counts = {True: Counter(), False: Counter()}
     for words, is_secret in zip(word_lists, labels):
         counts[is_secret].update(set(words))
@@ -120,7 +122,7 @@ def _log_odds(word_lists: Iterable[list[str]], labels: Sequence[bool]) -> dict[s
         word: math.log(counts[True][word] / share + _PRIOR_FINDINGS)
         - math.log(counts[False][word] / (1 - share) + _PRIOR_FINDINGS)
         for word, count in (counts[True] + counts[False]).items()
-        if count >= MIN_WORD_FINDINGS
+        if abs(counts[True][word] - count * share) >= MIN_EVIDENCE_DEVIATIONS * math.sqrt(count * share * (1 - share))
     }
 
 

@@ -67,6 +67,14 @@ def test_features_measure_length_transitions_and_dictionary_coverage():
     assert {name: features[name] for name in expected} == pytest.approx(expected)
 
 
+def test_words_that_lean_one_way_by_chance_are_no_evidence():
+    rows = reviewed(0, 1_200)
+    findings = [dict(zip(("path", "before", "candidate", "after"), row)) for row in rows]
+    _, before, after = FeatureReader(WORDS, findings, [row[-1] for row in rows]).evidence
+    assert before["checksum"] < 0 and before["commit"] < 0
+    assert before.keys() <= {"checksum", "commit", "api", "key", "token", "password"} and not after
+
+
 def test_the_dictionary_holds_the_commonest_repeated_words(spark):
     docs = numbered_texts(spark, ["Alpha alpha, ALPHA gamma beta", None, "beta gamma once the the"])
     assert learn_dictionary(docs, size=2) == {"alpha", "beta"}
