@@ -1,5 +1,8 @@
-"""What a reviewer looks at in a possible credential: its length, how its characters follow one another, how much of
-it is ordinary words, where it was found, and the words around it."""
+"""The features of a possible credential.
+
+They are its length, how its characters follow one another, how much of it is ordinary words, where it was found, and
+the words around it.
+"""
 
 from __future__ import annotations
 

@@ -31,9 +31,9 @@ AWKWARD_TEXTS = [
     "<s> <|endoftext|> </s> <unk> <0x0A>",
     "already ▁marked▁▁ spaces",
     "nul\x00 and controls \x1c\x1f\x85",
-    "no-break space   　 ﻿",
+    "no-break\u00a0space \u2028 \u3000 \ufeff",
     "Σοφία İstanbul ß 日本語のテキスト 한국어 العربية",
-    "👩‍👩‍👧 emoji \U0010fffd é",
+    "👩\u200d👩\u200d👧 emoji \U0010fffd e\u0301",
     "a" * 3_001,
     " " * 100 + "x",
     "=-" * 500,

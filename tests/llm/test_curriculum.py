@@ -26,7 +26,7 @@ def planned(spark, sizes: dict[str | None, list], schedules: list[tuple], **opti
 
 
 def test_words_end_at_ascii_white_space_only(spark):
-    docs = numbered_texts(spark, [None, "", " \t", "a\x0bb\x0cc\r\nd", "no break", "x " * 200_000])
+    docs = numbered_texts(spark, [None, "", " \t", "a\x0bb\x0cc\r\nd", "no\u00a0break", "x " * 200_000])
     assert by_id(docs.withColumn("n", word_count("text")), "n") == dict(enumerate([0, 0, 0, 4, 1, 200_000]))
 
 

@@ -89,7 +89,7 @@ def test_deep_long_and_absurd_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + BODY) == ARTICLE
     assert main_text(BODY + "<a " * 300_000) == ARTICLE
     assert main_text(BODY * 10_000) == "\n\n".join([ARTICLE] * 10_000)
-    assert main_text(f"<p>x &#{'9' * 5_000};") == "x �"
+    assert main_text(f"<p>x &#{'9' * 5_000};") == "x \ufffd"
 
 
 @settings(deadline=None, database=None, max_examples=500)

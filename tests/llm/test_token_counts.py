@@ -50,7 +50,7 @@ def test_only_pre_tokens_that_are_no_whole_token_are_merged(counter, monkeypatch
 def test_repeated_rows_null_ids_and_broken_bytes_are_counted(spark, counter, library):
     docs = documents(spark, [(None, "ab"), (None, "ab")])
     docs = docs.withColumn("text", F.concat("text", F.unhex(F.lit("ff")).cast("string")))
-    expected = [(None, len(library.encode("ab�")))] * 2
+    expected = [(None, len(library.encode("ab\ufffd")))] * 2
     assert_rows(count_tokens(docs, counter).select("doc_id", "n_tokens"), expected)
 
 

@@ -44,7 +44,7 @@ def test_the_heap_lists_every_cell_in_order_of_summed_distance():
 
 def test_clustered_vectors_of_any_length_reach_the_recall_with_few_probes(spark):
     rng = np.random.default_rng(1)
-    points = (rng.normal(size=(40, 16))[rng.integers(40, size=4_000)] + rng.normal(0, 0.3, (4_000, 16)))
+    points = rng.normal(size=(40, 16))[rng.integers(40, size=4_000)] + rng.normal(0, 0.3, (4_000, 16))
     rows = list(enumerate((points * rng.uniform(0.5, 2, (4_000, 1))).tolist()))
     index = build_index(embeddings(spark, rows))
     depth = calibrate(index, embeddings(spark, rows[::20]), k=10)
