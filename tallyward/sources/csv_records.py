@@ -17,7 +17,7 @@ from tallyward.session import from_plan, isolated_session, local_table
 from tallyward.sources.csv_grammar import CsvGrammar, unquoted, without_line_end
 
 _SPLIT = ["file", "split"]
-_SPLIT_SCHEMA = "file string, split long, header long, starts_open boolean, ends_open boolean, origin long"
+_SPLIT_SCHEMA = "file string, split long, header long, starts_open boolean, origin long"
 _PARALLELISM_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -37,15 +37,17 @@ def read_records(spark: SparkSession, path: str, grammar: CsvGrammar) -> CsvReco
     lines = _read_lines(spark, path)
     summaries = sorted(_summarize_splits(lines, grammar).collect())
     columns = _common_header(summaries, path)
-    plain, affected = _place_splits(summaries)
+    plain, enclosed, crossed = _place_splits(summaries)
 
     def data_lines(splits: list[tuple]) -> DataFrame:
         placed = lines.join(F.broadcast(local_table(spark, splits, _SPLIT_SCHEMA)), _SPLIT)
         return placed.where(~F.col("position").eqNullSafe(F.col("header")))
 
     records = data_lines(plain).select("file", "value")
-    if affected:
-        records = records.unionByName(_stitched(data_lines(affected), grammar))
+    if enclosed:
+        records = records.unionByName(_stitched(data_lines(enclosed), grammar).select("file", "value"))
+    if crossed:
+        records = records.unionByName(_across_splits(_stitched(data_lines(crossed), grammar)))
     record = without_line_end(F.col("value")).alias("record")
     return CsvRecords(columns, records.where(_has_text()).select("file", record))
 
@@ -104,46 +106,55 @@ def _common_header(summaries: list[Row], path: str) -> list[str]:
     return columns
 
 
-def _place_splits(summaries: list[Row]) -> tuple[list[tuple], list[tuple]]:
-    """Rows of ``_SPLIT_SCHEMA`` for the splits whose lines are all records, and for the others.
+def _place_splits(summaries: list[Row]) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """Rows of ``_SPLIT_SCHEMA`` for three kinds of split.
 
-    ``origin`` is the split in which a record began that reaches into this one.
+    In the first all lines are records, the second encloses records of several lines, and the third has a record that
+    crosses one of its ends. ``origin`` is the split in which a record began that reaches into this one.
     """
-    plain, affected = [], []
+    plain, enclosed, crossed = [], [], []
     for file, splits in groupby(summaries, lambda summary: summary.file):
         is_open, origin = False, None
         for summary in splits:
             ends_open = (summary.flips + (is_open and not summary.resets)) % 2 == 1
-            row = (file, summary.split, summary.header, is_open, ends_open, origin)
-            (affected if is_open or summary.opens else plain).append(row)
+            row = (file, summary.split, summary.header, is_open, origin)
+            (crossed if is_open or ends_open else enclosed if summary.opens else plain).append(row)
             is_open, origin = ends_open, origin if is_open and not summary.closes else summary.split
         if is_open:
             raise ValueError(f"{file} has an unclosed quote")
-    return plain, affected
+    return plain, enclosed, crossed
 
 
 def _stitched(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
-    """Join the lines of each record. A window holds one split, and a group one record."""
+    """Join the lines of each record as far as they lie in one split. One shuffle serves the windows and the groups.
+
+    ``number`` counts a split's records from 1, and is 0 for the rest of an earlier split's record. A record that
+    ``goes_on`` has more lines in the next split.
+    """
     in_split, (flips, stays_open) = Window.partitionBy(*_SPLIT).orderBy("position"), _ends(grammar)
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    whole_split = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, so_far = (in_split.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
     forgotten = F.max(F.when(F.col("flips") == F.col("stays_open"), F.col("flipped"))).over(earlier)
     since_reset = F.col("flipped") - F.coalesce(forgotten, -F.col("starts_open").cast("int"))
-    own_start = F.max(F.when(~F.col("open_before"), F.col("position")))
-    start = own_start.over(in_split)
-    # A record that leaves its split is known by that split alone, so that the next splits can name it too.
-    known_start = F.when(~F.col("ends_open") | (start < own_start.over(whole_split)), start)
-    keyed = (
+    open_after = F.when(F.col("open_before"), F.col("stays_open")).otherwise(F.col("flips"))
+    return (
         lines.withColumns({"flips": flips, "stays_open": stays_open})
         .withColumn("flipped", F.count_if("flips").over(earlier))
         .withColumn("open_before", since_reset % 2 == 1)
-        .withColumns({"origin": F.nvl2(start, F.col("split"), F.col("origin")), "start": known_start})
+        .withColumn("number", F.count_if(~F.col("open_before")).over(so_far))
+        .groupBy(*_SPLIT, "origin", "number")
+        .agg(_joined_by("position").alias("value"), F.bool_and(open_after).alias("goes_on"))
     )
-    is_whole = ~F.col("open_before") & ~F.col("flips")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "value")))
-    parts = keyed.where(~is_whole).groupBy("file", "origin", "start")
-    joined = parts.agg(F.array_join(in_order["value"], "\n").alias("value"))
-    return keyed.where(is_whole).select("file", "value").unionByName(joined.select("file", "value"))
+
+
+def _across_splits(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of records. One that leaves its split is known by that split alone, so the next can name it."""
+    origin = F.when(F.col("number") == 0, F.col("origin")).otherwise(F.col("split"))
+    number = F.when(F.col("goes_on"), 0).otherwise(F.col("number"))
+    return pieces.groupBy("file", origin, number).agg(_joined_by("split").alias("value")).select("file", "value")
+
+
+def _joined_by(order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "value")))["value"], "\n")
 
 
 def _ends(grammar: CsvGrammar) -> tuple[Column, Column]:

@@ -121,6 +121,15 @@ def test_one_quoted_line_break_shuffles_its_own_split_only(spark, tmp_path):
     assert shuffled_rows(rows) < 2_500
 
 
+def test_a_split_that_encloses_its_line_breaks_is_shuffled_once(spark, tmp_path):
+    records = [(str(number), "two\nlines" if number % 10 == 0 else "one") for number in range(100)]
+    path = tmp_path / "notes.csv"
+    path.write_text("id,note\n" + "".join(f'{number},"{note}"\n' for number, note in records))
+    rows = read_csv(spark, str(path))
+    assert sorted(map(tuple, rows.collect())) == sorted(records)
+    assert shuffled_rows(rows) == 110
+
+
 def test_a_malformed_file_stops_the_landing_and_keeps_the_old_tables(warehouse, tmp_path):
     def land(**texts: str) -> dict[str, int]:
         for name, text in texts.items():
