@@ -26,6 +26,20 @@ from tallyward.llm.columns import text_of
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that are newer than the Unicode tables of tiktoken, which splits them as it does other signs.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 _NO_PAIR = sys.maxsize
 
 
@@ -77,8 +91,9 @@ class ByteCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        lookup, split = self._encoded.__getitem__, self._pattern.findall
-        encoded = [b"".join(map(lookup, split(text, concurrent=False))) for text in texts.to_pylist()]
+        lookup, has_newer = self._encoded.__getitem__, pc.match_substring_regex(texts, _NEWER_CHARACTERS)
+        split = map(self._pre_tokens, texts.to_pylist(), has_newer.to_pylist())
+        encoded = [b"".join(map(lookup, pre_tokens)) for pre_tokens in split]
         token_ids = np.frombuffer(b"".join(encoded), np.intc)
         return lists(token_ids, [len(ids) // token_ids.itemsize for ids in encoded])
 
@@ -89,6 +104,12 @@ class ByteCodec:
         decoded = pc.binary_join(lists(tokens, token_ids.value_lengths().fill_null(0).to_numpy()), b"")
         return pc.if_else(token_ids.is_valid(), decoded, None)
 
+    def _pre_tokens(self, text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return self._pattern.findall(text, concurrent=False)
+        masked = regex.sub(_NEWER_CHARACTERS, _NEVER_ASSIGNED, text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
 
 def _encode_pre_token(ranks: Mapping[bytes, int], pre_token: str) -> bytes:
     """The ids packed as machine integers, so that those of a text can be joined without a loop."""

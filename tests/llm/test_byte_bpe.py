@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import base64
 import random
+import sys
 from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,11 +63,18 @@ def test_the_segment_tree_merges_as_a_plain_scan_does(text, tokens):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(" \n\t's1a."))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text(" \n\t's1a."))
 def test_any_text_encodes_as_in_the_library(codec, library, text):
     assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
 
 
+def test_recently_assigned_letters_and_digits_split_as_in_the_library(codec, library):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After a letter or digit, "'s" is one pre-token. After any other sign it is torn apart.
+    texts = [f"{character}'s" for character in known if not character.isalnum()]
+    assert codec.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
 def test_awkward_null_and_long_texts_encode_as_in_the_library_and_come_back(spark, codec, library):
     texts = [*AWKWARD_TEXTS, None, prose(random.Random(1), 250_000, "dd"), "theon" * 8_000]
     rows = decode_tokens(encode_texts(numbered_texts(spark, texts), codec), codec)
