@@ -42,6 +42,8 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # No character has so high a number, and Python refuses to read thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-cookies" tell what an element goes with or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -87,12 +89,13 @@ class PageTree:
         while markup := _MARKUP.search(html, place):
             self._add_text(html[place : markup.start()])
             place, tag = markup.end(), (markup["tag"] or "").lower()
-            if markup["end"]:
+            if markup["end"] and tag != "br":
                 self._end(tag)
             elif tag:
                 attributes = _ATTRIBUTE.findall(markup["attributes"])
                 self._start(tag, {name.lower(): value.strip("\"'") for name, value in attributes})
-                if markup["attributes"].endswith("/"):
+                # In <a href=/news/> the slash belongs to the value.
+                if markup["attributes"].endswith("/") and not (attributes and attributes[-1][1].endswith("/")):
                     self._end(tag)
                 elif tag in _RAW_TEXT_ENDS:
                     place = _RAW_TEXT_ENDS[tag].search(html, place).start()
@@ -116,6 +119,9 @@ class PageTree:
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
+        elif tag == "p":
+            # Browsers read a stray </p> as an empty paragraph.
+            self._end_block()
 
     def _add_text(self, source: str) -> None:
         if source and not self.elements[self._open[-1]].is_muted:
@@ -142,8 +148,7 @@ class PageTree:
         element = Element(tag, self._open[-1], position if tag in BLOCK_TAGS else parent.block)
         element.is_muted = parent.is_muted or tag in self._muted_tags
         if attrs:
-            described = " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            element.names = frozenset(map(str.lower, _NAME_PART.findall(described)))
+            element.names = _names(tag, attrs)
             is_muted_inline = tag not in BLOCK_TAGS and not element.names.isdisjoint(self._muted_names)
             element.is_muted = element.is_muted or is_muted_inline or _is_hidden(attrs)
         self.elements.append(element)
@@ -168,6 +173,13 @@ class PageTree:
         self._pieces, self._link_characters, self._after_break = [], 0, False
 
 
+def _names(tag: str, attrs: dict[str, str]) -> frozenset[str]:
+    """The words that tell what an element is. A heading's id is an anchor made of its own text, and tells nothing."""
+    telling = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    described = _QUALIFIER.sub("", " ".join(attrs.get(name, "") for name in telling))
+    return frozenset(map(str.lower, _NAME_PART.findall(described)))
+
+
 def _is_hidden(attrs: dict[str, str]) -> bool:
     has_hiding_style = bool(_HIDING_STYLE.search(attrs.get("style", "")))
     return has_hiding_style or "hidden" in attrs or attrs.get("aria-hidden") == "true"

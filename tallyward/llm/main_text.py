@@ -23,11 +23,13 @@ NON_TEXT_TAGS = frozenset(
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
 ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
-CLUTTER_NAMES = ADVERT_NAMES | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
-    "disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup related replies reply share sharing sidebar signup social subscribe toolbar widget".split()
+COMMENT_NAMES = frozenset("comment comments replies reply".split())
+FURNITURE_NAMES = frozenset(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog disclaimer footer "
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup related share "
+    "sharing sidebar signup social subscribe toolbar widget".split()
 )
+CLUTTER_NAMES = ADVERT_NAMES | COMMENT_NAMES | FURNITURE_NAMES
 # Elements and words that mark the article itself.
 CONTENT_TAGS = frozenset("article main".split())
 ARTICLE_NAMES = frozenset("article entry post story".split())
@@ -140,13 +142,13 @@ class ScoredPage:
     def _without_clutter(self, blocks: list[Block]) -> list[Block]:
         """Leave out what the page itself marks as surroundings.
 
-        A wrapper such as ``<div class="with-sidebar">`` is spared if it has the title, or the main element, and most
+        A wrapper such as ``<div class="sidebar-layout">`` is spared if it has the title, or the main element, and most
         of the prose. Of the article's own header, the headings stay.
         """
-        prose = self._totals(blocks, [len(block.text) - block.link_characters for block in blocks])
         has_core = [element.tag in ("h1", "main") for element in self.elements]
         for position in range(len(self.elements) - 1, 0, -1):
             has_core[self.elements[position].parent] |= has_core[position]
+        prose = self._prose(blocks, has_core)
 
         is_clutter, in_article, in_title = ([False] * len(self.elements) for _ in range(3))
         for position, element in enumerate(self.elements):
@@ -165,6 +167,15 @@ class ScoredPage:
             and (not in_title[block.element] or self.elements[block.element].tag in HEADINGS)
         ]
 
+    def _prose(self, blocks: list[Block], has_core: list[bool]) -> list[int]:
+        """Each element's characters outside links and readers' comments, which may be far longer than the article."""
+        in_comments = [False] * len(self.elements)
+        for position, element in enumerate(self.elements):
+            is_marked = not has_core[position] and not element.names.isdisjoint(COMMENT_NAMES)
+            in_comments[position] = in_comments[element.parent] or is_marked
+        own = [block for block in blocks if not in_comments[block.element]]
+        return self._totals(own, [len(block.text) - block.link_characters for block in own])
+
     def _totals(self, blocks: list[Block], values: list[int]) -> list[int]:
         """For each element, the sum of one value per block over all blocks inside it."""
         totals = [0] * len(self.elements)

@@ -73,6 +73,26 @@ def test_a_wrapper_of_the_whole_page_is_no_clutter(wrapper):
     assert main_text(f"{wrapper}<main>{BODY}</main><aside>Links</aside>") == ARTICLE
 
 
+@pytest.mark.parametrize("names", ["sidebar-layout", "content has-sidebar", "comments-open"])
+def test_long_comments_do_not_turn_the_wrapper_into_clutter(names):
+    page = f'<div class="{names}"><h1>Title</h1>{BODY}</div><div id="comments">{CHATTER * 5}</div>'
+    assert main_text(page) == f"Title\n\n{ARTICLE}"
+
+
+def test_what_an_article_is_about_does_not_make_it_clutter():
+    page = f'<article class="post category-social tag-cookies"><h2 id="the-menu">The menu</h2>{BODY}</article>'
+    assert main_text(page) == f"The menu\n\n{ARTICLE}"
+
+
+def test_a_slash_that_ends_an_unquoted_value_does_not_end_the_element():
+    links = "<ul><li><a href=/one/>Another story</a><li><a href=/two/>And one more</a></ul>"
+    assert main_text(f'<article><svg id="a"/>{BODY}<script src=/js/>track(1, 2);</script>{links}</article>') == ARTICLE
+
+
+def test_stray_end_tags_part_words_as_in_a_browser():
+    assert main_text(f"<article>{BODY}one</p>two</br>three</article>") == f"{ARTICLE}\n\none\n\ntwo three"
+
+
 def test_the_first_of_two_equal_containers_wins():
     def part(word: str) -> str:
         return f"<div><div>{BODY.replace('Paragraph', word)}</div><div>x</div></div>"
