@@ -14,11 +14,16 @@ from tallyward.llm.columns import text_of
 
 CONTEXT_CHARACTERS = 48
 
+# An encrypted or PGP key has lines such as "Proc-Type: 4,ENCRYPTED" before its body.
+_KEY_OPENING = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----\s*(?:[\w-]++: .{0,200}+\n\s*+)*"
+# Between two quotes a value may hold spaces and punctuation.
+_VALUE = r"""(?<=")[^"\n]{6,}+(?=")|(?<=')[^'\n]{6,}+(?=')|[^\s"'`,;]{6,}"""
+
 # Each pattern's group is the candidate. Where two overlap, the earlier rule wins.
 RULES = {
-    "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----\s*([\w+/=][\w+/=\s\\]*[\w+/=])"),
-    "url_password": re.compile(r"://[^\s:/@]+:([^\s/@]+)@"),
-    "assignment": re.compile(r"""[=:][=>]?[ \t]*["'`]?([^\s"'`,;]{6,})"""),
+    "private_key": re.compile(rf"{_KEY_OPENING}([\w+/=][\w+/=\s\\]*[\w+/=])"),
+    "url_password": re.compile(r"://[^\s:/@]*:([^\s/@]+)@"),
+    "assignment": re.compile(rf"""[=:][=>]?[ \t]*["'`]?({_VALUE})"""),
     "opaque_string": re.compile(r"(?<![\w+/-])([\w+/-]{20,}(?:\.[\w+/-]{10,})*={0,2})", re.ASCII),
 }
 # An assigned value is a candidate only after a name with one of these words.

@@ -54,6 +54,10 @@ def model(spark) -> SecretFilter:
         (f"Bearer {MADE_UP_KEY}. Next", [("opaque_string", MADE_UP_KEY)]),
         (f"api_key='{MADE_UP_KEY}'", [("assignment", MADE_UP_KEY)]),
         ("-----BEGIN PRIVATE KEY-----\nbWFkZQ\ndXA=\n-----END PRIVATE KEY-----", [("private_key", "bWFkZQ\ndXA=")]),
+        ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\nbWFkZQ\n-----END", [("private_key", "bWFkZQ")]),
+        ("redis://:s3cr3t@cache.example.com", [("url_password", "s3cr3t")]),
+        ('password = "tall blue; horse 9", user = "me"', [("assignment", "tall blue; horse 9")]),
+        ("password = 'unclosed and so on", [("assignment", "unclosed")]),
     ],
 )
 def test_the_rules_report_each_candidate_once(text, expected):
