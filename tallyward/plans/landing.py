@@ -58,13 +58,18 @@ def land_folder(warehouse: Warehouse, folder: str, sep: Delimiters = ",") -> dic
         except JOB_ERRORS as error:
             return error
 
-    landed: dict[str, int] = {}
+    def count(published: dict[str, DataFrame]) -> dict[str, int]:
+        landed = dict(zip(published, in_parallel(warehouse.spark, lambda rows: rows.count(), published.values())))
+        for table, rows in landed.items():
+            log.info("landed %s: %d rows", table, rows)
+        return landed
+
+    published: dict[str, DataFrame] = {}
     for (name, table), outcome in zip(tables.items(), in_parallel(warehouse.spark, stage, files)):
         if isinstance(outcome, Exception):
-            raise LandingError(csv_path(folder, name), error_message(outcome), landed) from outcome
-        landed[table] = warehouse.publish(table, outcome).count()
-        log.info("landed %s: %d rows", table, landed[table])
-    return landed
+            raise LandingError(csv_path(folder, name), error_message(outcome), count(published)) from outcome
+        published[table] = warehouse.publish(table, outcome)
+    return count(published)
 
 
 def delimiter_of(name: str, sep: Delimiters) -> str:
