@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
@@ -24,6 +24,11 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes most of the time spent on planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates hundreds of classes. Those that stay cached are compiled, and warmed up, only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No job brings classes of its own, and a class loader per session would keep sessions from sharing that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Join without sorting the holdings wherever every partition of the lookup has proved small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The keyed streams remember every id, which must not have to fit the executors' heaps.
@@ -61,9 +66,15 @@ def isolated_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """Look a class up by its full name. Going dot by dot would search the class path once for each package."""
+    return getattr(spark._jvm, name)
+
+
 def from_plan(spark: SparkSession, plan: JavaObject) -> DataFrame:
     """The rows of a logical plan, or of a part of one, as a DataFrame of ``spark``."""
-    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
+    datasets = java_class(spark, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
 
 
 def in_parallel(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
