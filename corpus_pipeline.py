@@ -34,7 +34,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, drop the documents that this leaves blank, and recount ``n_chars``."""
+    """Remove the lines that many sources share, drop the documents that this leaves blank, and recount ``n_chars``.
+
+    Copies of one article keep their body, so that the next stage can keep one of them.
+    """
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))
     rows = rows.withColumn("row", F.col("row").dropFields("text"))
     cleaned = remove_boilerplate(rows).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))

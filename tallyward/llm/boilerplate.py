@@ -1,7 +1,8 @@
 """Removing lines that are spread over many sites, such as cookie notices and licence footers.
 
-What counts is the number of distinct sites, so a refrain that one site repeats a million times stays. Everything
-here is built-in Spark functions; no row passes through Python.
+What counts is the number of distinct sites, so a refrain that one site repeats a million times stays. So does an
+article that many sites copy: its lines are widespread, but not found in many different articles. Everything here is
+built-in Spark functions; no row passes through Python.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ MIN_SITES = 5
 SKETCH_BITS = 12
 # An estimate within this many standard errors of the threshold does not decide a line.
 DOUBTFUL_ERRORS = 6
+# Two texts are one article if they have more than this share in common. The rest leaves room for menus and edits.
+COPY_SHARE = 0.5
+WORDS_PER_SHINGLE = 5
 
 _PADDING = " \t\r\x0b\x0c"
 
@@ -32,19 +36,25 @@ def remove_boilerplate(
     site: str = "source",
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
-    """Take out of ``text`` every line found on ``min_sites`` or more sites; add ``n_lines`` and ``n_removed``.
+    """Take out of ``text`` every line that many sites and articles share; add ``n_lines`` and ``n_removed``.
+
+    A line goes if it is found on ``min_sites`` or more sites, and in as many different articles. Exact and near
+    copies are one article, so they keep their body, and choosing among them is left to deduplication.
 
     Lines end at a line feed and are compared without the white space around them. Blank lines always stay, as do
     the order and spelling of all that is kept. A null site adds nothing to a line's spread, but its documents are
     cleaned too. A null text stays null and has no lines; a text of nothing but boilerplate becomes empty.
 
     Every row stays. ``key`` only spreads copies of a text over tasks, so it may be null or repeat. Earlier columns
-    of the two new names are replaced. Texts are shuffled at most once; all other steps move hashes.
+    of the two new names are replaced. Texts are shuffled at most once to be rewritten, and those of suspected copies
+    once more to be compared; all other steps move hashes.
     """
-    document = F.struct(F.xxhash64(key).alias("key"), F.xxhash64(text).alias("text"))
+    document = F.struct(F.xxhash64(key).alias("key"), digest(F.col(text)).alias("content"))
     placed = materialize(_hashed_lines(docs, document, text, site))
-    common = boilerplate_lines(placed, min_sites, sketch_bits)
-    cuts = lookup_join(placed, common, ["line"], "left_semi").groupBy("document")
+    spread = materialize(lookup_join(placed, boilerplate_lines(placed, min_sites, sketch_bits), ["line"], "left_semi"))
+    texts = docs.select(digest(F.col(text)).alias("content"), F.col(text).alias("text"))
+    common = _in_many_articles(spread, texts, min_sites)
+    cuts = lookup_join(spread, common, ["line"], "left_semi").groupBy("document")
     cuts = materialize(cuts.agg(F.collect_set("position").alias("cuts")))
 
     joined = packed(docs, document=document).join(cuts, "document", "left")
@@ -83,6 +93,57 @@ def boilerplate_lines(placed: DataFrame, min_sites: int = MIN_SITES, sketch_bits
     return materialize(certain.unionByName(counted.withColumn("is_exact", F.lit(True))))
 
 
+def _in_many_articles(placed: DataFrame, texts: DataFrame, min_articles: int) -> DataFrame:
+    """The lines found in ``min_articles`` or more distinct texts, not counting near copies of the line's model.
+
+    Each text is compared with that one model, so the pairs of a group of copies are never listed. No text is read
+    for a line that has enough articles by their lengths alone.
+    """
+
+    def frequent(articles: DataFrame) -> DataFrame:
+        return materialize(articles.groupBy("line").count().where(F.col("count") >= min_articles).select("line"))
+
+    carriers = placed.where(F.col("site").isNotNull()).select("line", "document.content", "size").distinct()
+    carriers = _with_models(materialize(carriers))
+    is_as_long = F.least("size", "model_size") > COPY_SHARE * F.greatest("size", "model_size")
+    suspects = carriers.where(is_as_long & (F.col("content") != F.col("model")))
+    suspects = lookup_join(suspects, frequent(carriers.where(~is_as_long)), ["line"], "left_anti")
+    copies = _near_copies(materialize(suspects.select("content", "model").distinct()), texts)
+    return frequent(lookup_join(carriers, copies, ["content", "model"], "left_anti"))
+
+
+def _with_models(carriers: DataFrame) -> DataFrame:
+    """Add each line's ``model`` and ``model_size``: of the texts that carry it, the one nearest their median length.
+
+    Where most of them are copies, that picks a copy rather than a teaser or a long page that quotes the line.
+    """
+    medians = materialize(carriers.groupBy("line").agg(F.median("size").alias("median")))
+    nearest = F.min(F.struct(F.abs(F.col("size") - F.col("median")), "content", "size")).alias("nearest")
+    models = lookup_join(carriers, medians, ["line"]).groupBy("line").agg(nearest)
+    models = models.select("line", "nearest.content", "nearest.size").toDF("line", "model", "model_size")
+    return lookup_join(carriers, materialize(models), ["line"])
+
+
+def _near_copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of ``content`` and ``model`` in which each text has over ``COPY_SHARE`` of the other's shingles."""
+    wanted = materialize(pairs.select(F.explode(F.array("content", "model")).alias("content")).distinct())
+    distinct = lookup_join(texts, wanted, ["content"], "left_semi").dropDuplicates(["content"])
+    shingled = materialize(distinct.select("content", _shingles(F.col("text")).alias("own")))
+    compared = lookup_join(pairs.join(shingled, "content"), shingled.toDF("model", "other"), ["model"], keys_from=pairs)
+    is_copy = F.size(F.array_intersect("own", "other")) > COPY_SHARE * F.greatest(F.size("own"), F.size("other"))
+    return materialize(compared.where(is_copy).select("content", "model"))
+
+
+def _shingles(text: Column) -> Column:
+    """The hashes of a text's distinct runs of words. A text shorter than a run is one."""
+
+    def hashed(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WORDS_PER_SHINGLE + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WORDS_PER_SHINGLE)))
+
+    return F.array_distinct(F.transform(F.array(F.regexp_extract_all(text, F.lit(r"\S+"), 0)), hashed)[0])
+
+
 def _without(lines: Column, positions: Column) -> Column:
     def rejoined(bound: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(bound) - 1), positions)
@@ -95,9 +156,10 @@ def _without(lines: Column, positions: Column) -> Column:
 def _hashed_lines(docs: DataFrame, document: Column, text: str, site: str) -> DataFrame:
     # Sites are hashed because a sketch would skip an empty name.
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
-    keyed = docs.select(document.alias("document"), site_hash.alias("site"), F.split(text, "\n").alias("lines"))
+    keyed = docs.select(document, site_hash, F.length(text), F.split(text, "\n"))
     return (
-        keyed.select("document", "site", F.posexplode("lines").alias("position", "line"))
+        keyed.toDF("document", "site", "size", "lines")
+        .select("document", "site", "size", F.posexplode("lines").alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(_PADDING)))
         .where(F.col("line") != "")
         .withColumn("line", digest(F.col("line")))

@@ -2,12 +2,42 @@
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
 WITH lines AS (
-    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
-    FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
+    SELECT doc_id, source, page, size, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
+    FROM (
+        SELECT doc_id, source, md5(text) AS page, length(text) AS size, string_split(text, chr(10)) AS parts
+        FROM documents
+    )
 ), keyed AS (
     SELECT *, regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g') AS content FROM lines
+), carriers AS (
+    SELECT DISTINCT content, page, size FROM keyed
+    WHERE content <> '' AND source IS NOT NULL
+    QUALIFY count(DISTINCT source) OVER (PARTITION BY content) >= 5
+), modelled AS (
+    SELECT content, page, first_value(page) OVER (PARTITION BY content ORDER BY distance, page) AS model
+    FROM (SELECT *, abs(size - median(size) OVER (PARTITION BY content)) AS distance FROM carriers)
+), worded AS (
+    SELECT md5(text) AS page, length(text) AS size, regexp_extract_all(text, '[^ \x09-\x0D]+') AS words
+    FROM (SELECT DISTINCT text FROM documents WHERE md5(text) IN (SELECT page FROM carriers))
+), shingled AS (
+    SELECT page, size, list(DISTINCT shingle) AS shingles
+    FROM (
+        SELECT page, size, string_agg(word, ' ') OVER run AS shingle
+        FROM (SELECT page, size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+        WINDOW run AS (PARTITION BY page ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+        QUALIFY place = 1 OR count(*) OVER run = 5
+    )
+    GROUP BY page, size
+), common AS (
+    SELECT content
+    FROM modelled JOIN shingled AS own USING (page) JOIN shingled AS other ON other.page = model
+    WHERE own.page = model
+        OR 2 * least(own.size, other.size) <= greatest(own.size, other.size)
+        OR 2 * len(list_intersect(own.shingles, other.shingles)) <= greatest(len(own.shingles), len(other.shingles))
+    GROUP BY content
+    HAVING count(*) >= 5
 ), judged AS (
-    SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 5 AS removed FROM keyed
+    SELECT *, content IN (SELECT content FROM common) AS removed FROM keyed
 ), rebuilt AS (
     SELECT
         doc_id,

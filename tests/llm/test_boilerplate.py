@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyward.llm import queries, statements
 from tallyward.llm.boilerplate import boilerplate_lines, remove_boilerplate
 from tests.comparison import assert_rows, assert_same_rows, fetch
-from tests.llm.corpus import by_id, changed_columns, documents, with_clashing_columns
+from tests.llm.corpus import by_id, changed_columns, documents, prose, with_clashing_columns
 from tests.support import plan_of
 
 
@@ -41,6 +41,17 @@ def test_null_and_repeated_keys_keep_their_own_texts(spark):
     assert_rows(remove_boilerplate(documents(spark, rows), 2).select("doc_id", "text"), expected)
 
 
+def test_copies_of_an_article_keep_its_lines_and_lose_the_footer(spark, either_route):
+    # All texts are made up. Each edited copy differs from its original in one of two paragraphs.
+    rng = random.Random(0)
+    exact, framed, first, second = (prose(rng, words) for words in (80, 80, 40, 60))
+    bodies = [exact] * 6 + [f"menu {n}\n{framed}" for n in range(6)] + [f"{first}\n{second}"]
+    bodies += [f"{first} {n}\n{second}" for n in range(6)] + [f"{first}\n{second} {n}" for n in range(6)]
+    bodies += [f"{prose(rng, 400)}\n{first}", prose(rng, 80), prose(rng, 90)]
+    docs = documents(spark, [(n, f"{body}\nfooter", None, f"site{n % 6}") for n, body in enumerate(bodies)])
+    assert by_id(remove_boilerplate(docs), "text") == dict(enumerate(bodies))
+
+
 def test_coarse_sketches_still_decide_exactly_at_the_threshold(spark):
     lines = spark.range(1, 901).toDF("line")
     placed = lines.select("line", F.explode(F.sequence(F.col("line") * 1_000, F.col("line") * 1_001 - 1)).alias("site"))

@@ -47,6 +47,20 @@ def test_each_filter_removes_its_own_cases_and_no_clean_document(stages):
     assert ids(stages["line_dedup"]) - ids(stages["near_dedup"]) == Counter([104, 105, 5])
 
 
+@pytest.mark.parametrize("heading_words", [0, 3], ids=["exact copies", "near copies"])
+def test_an_article_copied_to_six_sources_is_kept_once_and_whole(spark, heading_words):
+    # The article and the other pages are made up.
+    rng = random.Random(1)
+    article = "\n".join(prose(rng, 60) for _ in range(3))
+    bodies = [f"{prose(rng, heading_words)}\n{article}" for _ in range(6)] + [prose(rng, 100) for _ in range(12)]
+    docs = documents(spark, [(n, f"{body}\n{FOOTER}", "aa", f"site{n % 6}") for n, body in enumerate(bodies)])
+    results = {}
+    for name, stage in corpus_pipeline.STAGES:
+        results[name] = docs = materialize(stage(spark, docs, "unused"))
+    assert by_id(results["near_dedup"], "text") == {n: bodies[n] for n in (0, *range(6, 18))}
+    assert set(ids(results["bpe_encode"])) & set(range(6)) == {0}
+
+
 def test_languages_texts_and_lengths_are_brought_up_to_date(stages):
     assert by_id(stages["language_id"], "lang")[None] == "bb"
     assert all(FOOTER not in row.text and row.n_chars == len(row.text) for row in stages["line_dedup"].collect())
