@@ -17,6 +17,7 @@ from tallyward.llm.language import identify_languages, train_language_model
 from tallyward.llm.near_duplicates import drop_near_duplicates
 from tallyward.llm.queries import BYTE_VOCABULARY, SOURCE_SCHEDULES
 from tallyward.llm.tables import read_table, vocabulary_path
+from tallyward.operators.ordering import number_as_written
 from tallyward.sources.scratch import materialize
 
 # A document stays if at least half of it is, with confidence, in one language.
@@ -58,8 +59,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into ``token_ids``. ``round_trips`` tells whether they decode to the very bytes of the text."""
-    encoded = encode_and_decode(docs, ByteCodec.from_file(vocabulary_path(BYTE_VOCABULARY)))
+    """Turn each row into ``token_ids``. ``round_trips`` tells whether they decode to the very bytes of the text.
+
+    ``training_order`` counts the rows from 1 as the mix sorted them, since a scan of the result may come in any order.
+    So ``docs`` must be the mix itself, or a plain scan of the files that it was written to.
+    """
+    numbered = number_as_written(docs, "training_order")
+    encoded = encode_and_decode(numbered, ByteCodec.from_file(vocabulary_path(BYTE_VOCABULARY)))
     return encoded.select(
         "doc_id",
         "lang",
@@ -67,6 +73,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == text_of("text").cast("binary")).alias("round_trips"),
+        "training_order",
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.values import prefixed_id
 from tallyward.operators.sizes import hot_group_rows, task_count
-from tallyward.operators.skew import by_group_size, join_summary
+from tallyward.operators.skew import by_group_size, join_summary, lookup_join
 from tallyward.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -47,6 +47,25 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     return by_group_size(rows, by, by_window, by_range)
 
 
+def number_as_written(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which counts the rows of one Parquet write from 1 without gaps, in the order they were written.
+
+    A scan packs files into tasks by size, so the order comes from the files' numbers and the rows' places in them.
+    Anything but a plain scan is written first, in the order of its partitions. Only one row per file is sorted.
+    """
+    if rows._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        rows = materialize(rows)
+    origin = rows.metadataColumn("_metadata")
+    placed = rows.select(F.struct("*").alias("row"), origin.file_name.alias("file"), origin.row_index.alias("index"))
+    # Compared as text, part 100000 would come before part 20000.
+    numbers = [F.regexp_extract("file", pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"c(\d+)\.")]
+    earlier = Window.orderBy(*numbers, "file")
+    counts = placed.groupBy("file").count()
+    starts = materialize(counts.select("file", (F.sum("count").over(earlier) - F.col("count") + 1).alias("start")))
+    kept = [F.col("row")[column].alias(column) for column in rows.columns if column.lower() != name.lower()]
+    return lookup_join(placed, starts, ["file"]).select(*kept, (F.col("start") + F.col("index")).alias(name))
+
+
 def assign_ids(rows: DataFrame, order: Order, name: str, prefix: str, width: int) -> DataFrame:
     """Put gap-free ids such as ``H000001`` in front of a table's columns."""
     numbered = number_rows(rows, order, name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyward.sources.scratch import materialize
 from tests.llm.corpus import by_id, changed_columns, documents, prose, with_clashing_columns
+from tests.support import settings
 
 FOOTER = "the onre inger stan"
 
@@ -78,6 +79,23 @@ def test_every_use_is_encoded_and_decodes_again(stages):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in stages["bpe_encode"].collect())
 
 
+@pytest.mark.parametrize("stored", [True, False], ids=["read from files", "handed over"])
+def test_the_training_order_of_the_mix_reaches_the_tokens(spark, tmp_path, stored):
+    # The texts are made up. Their lengths vary, so a scan that packs files by size mixes them up.
+    rng = random.Random(2)
+    docs = materialize(documents(spark, [(n, prose(rng, rng.randint(5, 200)), "aa", f"s{n % 3}") for n in range(90)]))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = corpus_pipeline.mix_sources(spark, docs, "unused")
+        expected = [row.doc_id for row in mixed.collect()]
+        if stored:
+            mixed.write.option("maxRecordsPerFile", 4).parquet(str(tmp_path / "mix"))
+            mixed = spark.read.parquet(str(tmp_path / "mix"))
+            assert [row.doc_id for row in mixed.collect()] != expected
+        tokens = materialize(corpus_pipeline.encode_tokens(spark, mixed, "unused"))
+    assert tokens.count() == len(expected)
+    assert by_id(tokens, "doc_id", "training_order") == dict(enumerate(expected, 1))
+
+
 def test_all_stages_but_the_last_return_the_columns_they_were_given(stages):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert stages[name].dtypes == stages["input"].dtypes
