@@ -16,6 +16,15 @@ from pyspark.sql.types import StructType
 
 MAX_PARALLEL_JOBS = 8
 
+# The keyed streams remember every id, which must not have to fit the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the entries for progress reports would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # No result depends on these; the library also works in a session that was made without them.
 JOB_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,10 +40,7 @@ JOB_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Join without sorting the holdings wherever every partition of the lookup has proved small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The keyed streams remember every id, which must not have to fit the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **STATE_SETTINGS,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyward.plans.core import surviving_clients
 from tallyward.plans.staging import clean_clients
 from tallyward.sources.warehouse import Warehouse
-from tallyward.streaming.sink import writer_for
+from tallyward.streaming.sink import keyed_writer
 
 STREAMED_CLIENTS = "core.dim_client_stream"
 
@@ -20,8 +20,4 @@ def maintain_clients(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     The contest is an aggregate in the stream's state, so a batch upserts only the ids that it touched.
     """
     survivors = surviving_clients(clean_clients(raw), F.count("*").alias("records_seen"))
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        warehouse.upsert_batch(STREAMED_CLIENTS, batch_id, changed, "client_id")
-
-    return writer_for(survivors, warehouse, STREAMED_CLIENTS, store, "update")
+    return keyed_writer(survivors, warehouse, STREAMED_CLIENTS, "client_id")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +14,7 @@ from tallyward.plans.staging import stg_holdings, typed_holdings
 from tallyward.sources.deliveries import accepted_records, content_digest, files_named, rejected_records
 from tallyward.sources.inputs import RAW_COLUMNS
 from tallyward.sources.warehouse import BATCH_ID, Warehouse
-from tallyward.streaming.sink import carry_over, writer_for
+from tallyward.streaming.sink import carry_over, keyed_writer, writer_for
 
 DELIVERED = "raw.delivered_holdings"
 REJECTS = "raw.holding_rejects"
@@ -21,6 +24,8 @@ RUNNING_FLAG_COUNTS = "dq.holding_flags_running"
 FLAG_COUNTS = "dq.holding_flags"
 REPEATED_IDS = "dq.repeated_holding_ids"
 
+_VERSION = ["version_high", "version_low"]
+
 
 def land_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Land delivered holdings files, taking each distinct text once however far apart its copies come.
@@ -85,12 +90,10 @@ def track_repeated_ids(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     id may have any number of versions.
     """
     holdings = typed_holdings(raw).where(F.col("holding_id").isNotNull())
-    # Adding zero turns -0.0 into 0.0, which is the same amount but would be spelt differently.
-    content = holdings.withColumn("book_value", F.col("book_value") + 0.0)
-    arrivals = content.select("holding_id", F.unhex(F.md5(F.to_json(F.struct("*")))).alias("version"))
-    # Each task's copies of a row are dropped first, so that a flood of one row does not meet in a single task.
-    thinned = arrivals.withColumn("task", F.spark_partition_id()).dropDuplicates()
-    firsts = thinned.dropDuplicates(["holding_id", "version"]).select("holding_id", F.lit(True).alias("is_new"))
+    # A version is a digest of 128 bits. The hash takes -0.0 for 0.0 and all NaNs for one, but would skip a null.
+    content = [part for column in holdings.columns for part in (F.isnull(column), column)]
+    arrivals = holdings.select("holding_id", *[F.xxhash64(F.lit(half), *content).alias(half) for half in _VERSION])
+    firsts = _thinned(arrivals).dropDuplicates(_VERSION).select("holding_id", F.lit(True).alias("is_new"))
     repeated = (
         arrivals.select("holding_id", F.lit(False).alias("is_new"))
         .unionByName(firsts)
@@ -99,8 +102,14 @@ def track_repeated_ids(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         .where(F.col("arrivals") > 1)
         .withColumn("conflicting", F.col("versions") > 1)
     )
+    return keyed_writer(repeated, warehouse, REPEATED_IDS, "holding_id")
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a flood of one row does not meet in a task. Keeps no state."""
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        warehouse.upsert_batch(REPEATED_IDS, batch_id, changed, "holding_id")
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return writer_for(repeated, warehouse, REPEATED_IDS, store, "update")
+    return rows.mapInArrow(distinct, rows.schema)

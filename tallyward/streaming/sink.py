@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyward.session import STATE_SETTINGS
 from tallyward.sources.warehouse import Warehouse
 
 
@@ -28,6 +29,22 @@ def writer_for(
     )
 
 
+def keyed_writer(totals: DataFrame, warehouse: Warehouse, table: str, key: str) -> DataStreamWriter:
+    """A writer that upserts the changed rows of an aggregate with one row per ``key``.
+
+    Spark would hold its state on the heap, so a session that has not chosen a state store is given one on disk.
+    """
+    conf = totals.sparkSession.conf
+    for setting, value in STATE_SETTINGS.items():
+        if conf.get(setting, None) is None:
+            conf.set(setting, value)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        warehouse.upsert_batch(table, batch_id, changed, key)
+
+    return writer_for(totals, warehouse, table, store, "update")
+
+
 def carry_over(
     warehouse: Warehouse, table: str, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

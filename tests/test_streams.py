@@ -112,3 +112,24 @@ def test_a_late_batch_of_holdings_touches_no_more_than_an_early_one(spark, wareh
     assert len(touched) == 5 and touched[4] == touched[1]
     assert warehouse.names() == [holdings.REPEATED_IDS]
     assert_rows(warehouse.read(holdings.REPEATED_IDS), [("again", 5, 1, False)])
+
+
+@pytest.mark.parametrize(("job", "stores"), [("repeated-ids", 2), ("clients", 1)])
+def test_keyed_streams_keep_their_state_on_disk_in_an_untuned_session(spark, warehouse, tmp_path, job, stores):
+    plain, source = spark.newSession(), STREAM_JOBS[job].source
+    for setting in plain.conf.getAll:
+        if setting.startswith("spark.sql.streaming.stateStore"):
+            plain.conf.unset(setting)
+    write_rows(tmp_path / "arrivals" / "0.parquet", source, TABLES[source])
+    writer = STREAM_JOBS[job].writer(Warehouse(plain, warehouse.root), str(tmp_path / "arrivals"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert ["rocksdbPutCount" in state.customMetrics for state in query.lastProgress.stateOperators] == [True] * stores
+
+
+def test_versions_differ_by_the_place_of_a_null_but_not_by_spelling(spark, warehouse, tmp_path):
+    moved = [("moved", "X", None, "1", "1", "CAD", None), ("moved", None, "X", "1", "1", "CAD", None)]
+    flood = [("flood", "C1", "T", "1", amount, "CAD", None) for amount in ["NaN", " nan"] * 15_000]
+    write_rows(tmp_path / "arrivals" / "0.parquet", "raw_holdings", moved + flood)
+    catch_up(STREAM_JOBS["repeated-ids"].writer(warehouse, str(tmp_path / "arrivals")))
+    assert_rows(warehouse.read(holdings.REPEATED_IDS), [("moved", 2, 2, True), ("flood", 30_000, 1, False)])
