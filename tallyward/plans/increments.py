@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.reshape import stack
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.sieve import Sieve, sparse_join
+from tallyward.operators.sizes import fits_broadcast
 from tallyward.plans import core, staging
 from tallyward.plans.models import DIM_ADVISOR, DIM_CLIENT, FCT_HOLDING, STG_CLIENTS, STG_FX, STG_HOLDINGS, STG_PRICES
 from tallyward.session import in_parallel
@@ -108,8 +109,7 @@ class _Load:
             client_ids = materialize(clients.select("client_id").distinct())
             self._rank_again(clients, client_ids)
             self._adopt_orphans(client_ids)
-        lookups = [self.warehouse.read(name) for name in (STG_FX, STG_PRICES, DIM_CLIENT)]
-        self._append(FCT_HOLDING, core.fct_holding(holdings, *lookups))
+        self._append(FCT_HOLDING, self._valued(holdings))
         self._append(APPLIED_FILES, _identified(self.files))
 
     def _is_behind(self, name: str) -> bool:
@@ -119,6 +119,14 @@ class _Load:
         if self._is_behind(name):
             self.warehouse.append(name, rows)
 
+    def _valued(self, holdings: DataFrame) -> DataFrame:
+        """The fact rows of delivered holdings. Most prices are of no use to them, and are not shuffled."""
+        rates, prices, clients = map(self.warehouse.read, (STG_FX, STG_PRICES, DIM_CLIENT))
+        if not fits_broadcast(prices):
+            wanted = holdings.select("ticker", F.col("as_of_date").alias("price_date"))
+            prices = materialize(Sieve(wanted, wanted.columns).passed(prices))
+        return core.fct_holding(holdings, rates, prices, clients)
+
     def _rank_again(self, clients: DataFrame, client_ids: DataFrame) -> None:
         """Only the records of the delivered ids are sorted; all others are copied."""
         staged = self.warehouse.read(STG_CLIENTS)
@@ -131,14 +139,16 @@ class _Load:
     def _adopt_orphans(self, client_ids: DataFrame) -> None:
         """Clear the flag of holdings whose owner has arrived. A fact table laid out by day keeps its other days."""
         fact, day = self.warehouse.read(FCT_HOLDING), self.warehouse.partition_column(FCT_HOLDING)
-        orphans = lookup_join(fact.where("orphan_client"), client_ids, ["client_id"], "left_semi")
-        days = materialize(orphans.select("as_of_date").distinct())
-        if days.isEmpty():
+        orphans = sparse_join(fact.where("orphan_client"), client_ids, ["client_id"], "left_semi")
+        adoptions = materialize(orphans.select("client_id", "as_of_date").distinct())
+        if adoptions.isEmpty():
             return
+        adopters = materialize(adoptions.select("client_id").distinct())
         if day is None:
-            self.warehouse.replace(FCT_HOLDING, _adopted(fact, client_ids).select(*fact.columns))
+            self.warehouse.replace(FCT_HOLDING, _adopted(fact, adopters).select(*fact.columns))
         else:
-            amended = _adopted(_with_keys_in(fact, days, day), client_ids).select(*fact.columns)
+            days = materialize(adoptions.select(day).distinct())
+            amended = _adopted(_with_keys_in(fact, days, day), adopters).select(*fact.columns)
             self.warehouse.replace_partitions(FCT_HOLDING, materialize(amended))
 
 
@@ -161,11 +171,11 @@ def _records(files: DataFrame, table: str) -> DataFrame:
 
 def _adopted(fact: DataFrame, client_ids: DataFrame) -> DataFrame:
     """Clear the orphan flag of these clients' holdings, and mark them as ``adopted``."""
-    marked = lookup_join(fact, client_ids.withColumn("adopted", F.lit(True)), ["client_id"])
+    marked = sparse_join(fact, client_ids.withColumn("adopted", F.lit(True)), ["client_id"])
     return marked.withColumn("orphan_client", F.col("orphan_client") & F.col("adopted").isNull())
 
 
 def _with_keys_in(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """A semi or anti join in which null equals null, as it does inside a struct."""
     wanted = keys.select(F.struct(key).alias("_key")).distinct()
-    return lookup_join(rows.withColumn("_key", F.struct(key)), wanted, ["_key"], how).drop("_key")
+    return sparse_join(rows.withColumn("_key", F.struct(key)), wanted, ["_key"], how).drop("_key")

@@ -60,6 +60,19 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Fills a list with the metrics of the stages that ran inside the block."""
+    context, tracker, stages = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
+    first = context.dagScheduler().numTotalJobs()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    # Skipped stages are the first that Spark forgets.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages.extend(map(context.statusStore().lastStageAttempt, known))
+
+
 def shuffled_rows(frame: DataFrame) -> int:
     """How many rows the shuffles of a DataFrame wrote when it was collected."""
 

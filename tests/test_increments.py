@@ -16,6 +16,7 @@ from tallyward.sources.warehouse import Warehouse, plain_name
 from tests import brute_force
 from tests.comparison import assert_rows, assert_same_rows, connect, fetch, tuples
 from tests.sample_data import START, csv_text, odd_tables, write_tables
+from tests.support import settings, stages_run
 
 STATEMENTS = crosscheck.statements()
 
@@ -87,3 +88,28 @@ def test_without_deliveries_nothing_changes(spark, empty_data):
     assert warehouse_incremental_load(spark, empty_data).isEmpty()
     changes = dq_failure_changes(spark, empty_data)
     assert_rows(changes.select("failing_key", "change_kind"), [("row_count", "persisting")])
+
+
+@pytest.fixture(scope="module")
+def small_delivery(tmp_path_factory) -> str:
+    """3,000 clients, holdings and prices. One holding is delivered later, as is the owner of the only orphan."""
+    lots = [(f"H{key}", f"C{key % 300}", f"T{key}", "1", "1", "USD", "2026-01-05") for key in range(3_001)]
+    texts = [("holdings.csv", csv_text(RAW_COLUMNS["holdings"], lots[-1:])), ("clients.csv", "client_id\nLATE\n")]
+    tables = {
+        "raw_clients": [(f"C{key}", *[None] * 7) for key in range(3_000)],
+        "raw_holdings": [("H0", "LATE", *lots[0][2:]), *lots[1:-1]],
+        "raw_prices": [("2026-01-05", f"T{key}", "2", "USD") for key in range(1, 3_001)],
+        "raw_fx_usdcad": [("2026-01-05", "1.5")],
+        "csv_files": [(key, name, START, text) for key, (name, text) in enumerate(texts)],
+    }
+    return write_tables(tmp_path_factory.mktemp("small_delivery"), tables)
+
+
+def test_a_delivery_too_large_to_broadcast_shuffles_no_stored_table(spark, small_delivery):
+    warehouse = models.build(increments.writable_copy(Warehouse.scratch(spark, small_delivery)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stages_run(spark) as stages:
+        fact = increments.trace_loads(warehouse, [read_input(spark, small_delivery, "csv_files")]).collect()
+    kinds = Counter((row.change_kind, row.market_value_cad) for row in fact)
+    assert kinds == {("unchanged", 3.0): 2_999, ("adopted", None): 1, ("inserted", 3.0): 1}
+    # Only the client ids are shuffled in full: once to find the new holding's owner, and once the adopters.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 3_000 + 500

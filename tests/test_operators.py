@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import nulls_last
-from tallyward.operators import ordering, sampling, sizes, skew, timeseries
+from tallyward.operators import ordering, sampling, sieve, sizes, skew, timeseries
 from tallyward.operators.graph import connected_components
 from tallyward.operators.similarity import FEWEST_SEGMENTS, MOST_SEGMENTS, pairs_within_two_edits
 from tallyward.session import local_table
@@ -98,6 +98,16 @@ def test_a_salted_join_equals_a_plain_one(spark, series, large_routes, how):
     assert_rows(skew.lookup_join(series, lookup, ["group"], how), series.join(lookup, "group", how))
 
 
+@pytest.mark.parametrize("most_words", [1, sieve.MOST_WORDS])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one_however_full_its_filter(spark, series, monkeypatch, how, most_words):
+    monkeypatch.setattr(sieve, "MOST_WORDS", most_words)
+    entries = [(2, 1), (2, 2), (36, 3), (None, 4), *[(absent, 5) for absent in range(100, 400)]]
+    lookup = local_table(spark, entries, "value int, extra int")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(sieve.sparse_join(series, lookup, ["value"], how), series.join(lookup, "value", how))
+
+
 def test_a_hot_key_is_joined_by_several_tasks(spark, series, large_routes):
     joined = skew.lookup_join(series, local_table(spark, [("hot", 1)], "group string, extra int"), ["group"])
     assert largest_task_share(joined, "hot") < 0.6
