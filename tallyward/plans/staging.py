@@ -17,7 +17,10 @@ from tallyward.functions.text import as_code, as_email, trimmed
 from tallyward.functions.values import nulls_last
 from tallyward.operators.ordering import number_rows
 from tallyward.operators.reshape import repeat_rows
+from tallyward.operators.sieve import Sieve
+from tallyward.operators.sizes import fits_broadcast
 from tallyward.operators.timeseries import HORIZON_DAYS, fill_daily
+from tallyward.sources.scratch import materialize
 
 Reader = Callable[[str], Column]
 
@@ -74,8 +77,17 @@ def rank_clients(cleaned: DataFrame) -> DataFrame:
 
 
 def stg_clients(raw: DataFrame) -> DataFrame:
-    """Every client record, cleaned, with its ``dedupe_rank`` among the records of the same id."""
-    return rank_clients(clean_clients(raw))
+    """Every client record, cleaned, with its ``dedupe_rank`` among the records of the same id.
+
+    Most ids come once, so of a large export only the records that may have a rival are shuffled.
+    """
+    cleaned = clean_clients(raw)
+    if fits_broadcast(raw):
+        return rank_clients(cleaned)
+    repeated = cleaned.groupBy("client_id").count().where(F.col("count") > 1).select("client_id")
+    sieve = Sieve(materialize(repeated), ["client_id"])
+    singles = sieve.stopped(cleaned).withColumn("dedupe_rank", F.lit(1).cast("long"))
+    return rank_clients(sieve.passed(cleaned)).unionByName(singles)
 
 
 def typed_holdings(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark either splits a CSV file at line breaks or honours quoted ones, but not both. Here files are read as lines, in
 splits. A first pass tells for each split whether it begins inside a quoted field. Only the splits that hold part of a
-record of several lines are then shuffled; the lines of all others are records as they stand.
+record of several lines are then shuffled, and of a large file little more than those lines. All others are records as
+they stand.
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyward.operators.sieve import Sieve
+from tallyward.operators.sizes import looks_small
 from tallyward.session import from_plan, isolated_session, local_table
 from tallyward.sources.csv_grammar import CsvGrammar, unquoted, without_line_end
+from tallyward.sources.scratch import materialize
 
 _SPLIT = ["file", "split"]
-_SPLIT_SCHEMA = "file string, split long, header long, starts_open boolean, origin long"
+_SPLIT_SCHEMA = "file string, split long, header long, starts_open boolean, origin long, top long, bottom long"
 _PARALLELISM_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -43,11 +47,18 @@ def read_records(spark: SparkSession, path: str, grammar: CsvGrammar) -> CsvReco
         placed = lines.join(F.broadcast(local_table(spark, splits, _SPLIT_SCHEMA)), _SPLIT)
         return placed.where(~F.col("position").eqNullSafe(F.col("header")))
 
-    records = data_lines(plain).select("file", "value")
-    if enclosed:
-        records = records.unionByName(_stitched(data_lines(enclosed), grammar).select("file", "value"))
+    whole, within, across = map(data_lines, (plain, enclosed, crossed))
+    is_sifted = bool(enclosed or crossed) and not looks_small(lines)
+    if is_sifted:
+        sieve = Sieve(materialize(_quoted_stretches(data_lines(enclosed + crossed), grammar)), ["position"])
+        whole = sieve.stopped(data_lines(plain + enclosed + crossed))
+        within, across = sieve.passed(data_lines(plain + enclosed)), sieve.passed(across)
+
+    records = whole.select("file", "value")
+    if enclosed or is_sifted:
+        records = records.unionByName(_stitched(within, grammar).select("file", "value"))
     if crossed:
-        records = records.unionByName(_across_splits(_stitched(data_lines(crossed), grammar)))
+        records = records.unionByName(_across_splits(_stitched(across, grammar)))
     record = without_line_end(F.col("value")).alias("record")
     return CsvRecords(columns, records.where(_has_text()).select("file", record))
 
@@ -77,6 +88,8 @@ def _summarize_splits(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
             F.collect_list(F.when(F.col("flips"), position)).alias("openings"),
             F.bool_or(~F.col("stays_open")).alias("closes"),
             F.min(F.when(_has_text(), F.struct(position, "value"))).alias("first"),
+            F.min(position).alias("top"),
+            F.max(position).alias("bottom"),
         )
     )
     header = F.when(F.col("split") == 0, F.col("first"))
@@ -86,6 +99,8 @@ def _summarize_splits(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
         F.size(F.filter("openings", lambda opening: opening >= F.coalesce("last_reset", F.lit(0)))).alias("flips"),
         (F.size("openings") > 0).alias("opens"),
         "closes",
+        "top",
+        "bottom",
         F.col("first").isNotNull().alias("has_text"),
         header["position"].alias("header"),
         F.transform(grammar.fields(without_line_end(header["value"])), unquoted).alias("names"),
@@ -110,14 +125,15 @@ def _place_splits(summaries: list[Row]) -> tuple[list[tuple], list[tuple], list[
     """Rows of ``_SPLIT_SCHEMA`` for three kinds of split.
 
     In the first all lines are records, the second encloses records of several lines, and the third has a record that
-    crosses one of its ends. ``origin`` is the split in which a record began that reaches into this one.
+    crosses one of its ends. ``origin`` is the split in which a record began that reaches into this one. ``top``
+    and ``bottom`` are the positions of its first and last line.
     """
     plain, enclosed, crossed = [], [], []
     for file, splits in groupby(summaries, lambda summary: summary.file):
         is_open, origin = False, None
         for summary in splits:
             ends_open = (summary.flips + (is_open and not summary.resets)) % 2 == 1
-            row = (file, summary.split, summary.header, is_open, origin)
+            row = (file, summary.split, summary.header, is_open, origin, summary.top, summary.bottom)
             (crossed if is_open or ends_open else enclosed if summary.opens else plain).append(row)
             is_open, origin = ends_open, origin if is_open and not summary.closes else summary.split
         if is_open:
@@ -125,6 +141,19 @@ def _place_splits(summaries: list[Row]) -> tuple[list[tuple], list[tuple], list[
     return plain, enclosed, crossed
 
 
+def _quoted_stretches(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
+    """The ``position`` of every line from one that may leave a quoted field open to the next that may close it.
+
+    Any other line begins and ends outside quotes, so leaving it out does not change how the rest are stitched.
+    """
+    position, (flips, stays_open) = F.col("position"), _ends(grammar)
+    may_open = flips | (F.col("starts_open") & (position == F.col("top")))
+    turns = lines.where(may_open | ~stays_open).select(*_SPLIT, position, "bottom", may_open.alias("may_open"))
+    end = F.coalesce(F.lead(position).over(Window.partitionBy(*_SPLIT).orderBy(position)), "bottom")
+    stretches = turns.withColumn("end", end).where("may_open")
+    return stretches.select(F.explode(F.sequence(position, "end")).alias("position"))
+
+
 def _stitched(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
     """Join the lines of each record as far as they lie in one split. One shuffle serves the windows and the groups.
 

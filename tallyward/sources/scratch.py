@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
+
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's choice, or else Zstandard, which stores ids and amounts in far less room than Spark's default."""
+    return spark.conf.get(CODEC_SETTING, "zstd")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,5 +42,5 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, for plans that use it several times."""
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=parquet_codec(rows.sparkSession))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

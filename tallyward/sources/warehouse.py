@@ -14,7 +14,7 @@ from tallyward.operators.reshape import stack
 from tallyward.session import isolated_session
 from tallyward.sources.filesystem import has_data, list_names
 from tallyward.sources.inputs import raw_layer
-from tallyward.sources.scratch import scratch_folder
+from tallyward.sources.scratch import parquet_codec, scratch_folder
 from tallyward.sources.versions import Version, current_version
 
 LAYERS = ("raw", "staging", "core", "marts", "dq", "ml")
@@ -149,7 +149,7 @@ class Warehouse:
         numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         stored = self._version(name)
         version = stored or self._next_version(name, numbered, BATCH_ID, key)
-        rows.write.parquet(f"{version.path}/{BATCH_ID}={batch_id}", "overwrite")
+        rows.write.parquet(f"{version.path}/{BATCH_ID}={batch_id}", "overwrite", compression=parquet_codec(self.spark))
         return self.read(name) if stored else self.publish(name, version)
 
     def upsert_batch(
@@ -232,7 +232,8 @@ def _rows_of(session: SparkSession, version: Version) -> DataFrame:
 def _write(rows: DataFrame, version: Version, mode: str, scope: str = "static") -> None:
     # Rebalancing keeps a partition in few files, yet splits one that is too large for a task.
     arranged = rows.hint("rebalance", version.partition_by) if version.partition_by else rows
-    arranged.write.option("partitionOverwriteMode", scope).parquet(version.path, mode, version.partition_by)
+    writer = arranged.write.option("partitionOverwriteMode", scope)
+    writer.parquet(version.path, mode, version.partition_by, parquet_codec(rows.sparkSession))
 
 
 def describe_tables(warehouse: Warehouse, names: list[str]) -> DataFrame:

@@ -130,6 +130,24 @@ def test_a_split_that_encloses_its_line_breaks_is_shuffled_once(spark, tmp_path)
     assert shuffled_rows(rows) == 110
 
 
+def test_of_a_large_file_only_records_of_several_lines_are_shuffled(spark, tmp_path, large_routes):
+    (tmp_path / "t.csv").write_text("a,b\n" + '1,"x,y"\n' * 5_000 + '2,"a\nb\nc"\n' + "3,z\n" * 5_000)
+    rows = read_csv(spark, str(tmp_path))
+    assert sorted(rows.collect()) == [*[("1", "x,y")] * 5_000, ("2", "a\nb\nc"), *[("3", "z")] * 5_000]
+    assert shuffled_rows(rows) < 100
+
+
+@pytest.mark.parametrize("split_bytes", [61, 700, 1 << 20])
+def test_a_large_file_gives_the_same_records_wherever_it_is_split(spark, tmp_path, large_routes, split_bytes):
+    draw = random.Random(split_bytes)
+    values = [*["plain"] * 20, "\n".join(["long"] * 40), *[value for value in AWKWARD_VALUES if len(value) < 50]]
+    rows = [draw.choices(values, k=2) for _ in range(200)]
+    with (tmp_path / "t.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows(["ab", *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        assert_rows(read_csv(spark, str(tmp_path)), rows)
+
+
 def test_a_malformed_file_stops_the_landing_and_keeps_the_old_tables(warehouse, tmp_path):
     def land(**texts: str) -> dict[str, int]:
         for name, text in texts.items():

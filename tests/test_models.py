@@ -11,7 +11,7 @@ from tallyward.plans import core, models, queries, staging
 from tallyward.plans.models import LiveModels
 from tallyward.sources.warehouse import split_name
 from tests.comparison import assert_rows, rows_of
-from tests.support import input_table, plan_of, settings
+from tests.support import input_table, plan_of, settings, shuffled_rows
 
 FRIDAY, SATURDAY, MONDAY = "2026-01-02", "2026-01-03", "2026-01-05"
 
@@ -127,3 +127,13 @@ def test_a_large_dimension_does_not_shuffle_the_holdings(spark):
 
 def test_lookups_beyond_the_threshold_are_not_broadcast(spark, small_data, large_routes):
     assert "Broadcast" not in plan_of(LiveModels(spark, small_data).fct_holding)
+
+
+def test_of_a_large_export_only_repeated_clients_are_shuffled_to_be_ranked(spark):
+    rivals = [client(key, email=email) for key in (" C1", None) for email in (None, "a@example.com")]
+    raw = input_table(spark, "raw_clients", [*rivals, *[client(f"C{key}") for key in range(1_000)]])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        staged = staging.stg_clients(raw)
+        ranked = [tuple(row) for row in staged.collect()]
+    assert shuffled_rows(staged) < 50
+    assert_rows(staging.rank_clients(staging.clean_clients(raw)), ranked)

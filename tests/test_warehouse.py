@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyward.plans import queries
 from tallyward.plans.sql_models import run_sql_models
 from tallyward.session import JOB_ERRORS
-from tallyward.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from tallyward.sources.scratch import CHECKPOINT_SETTING, CODEC_SETTING, materialize, shared_folder
 from tallyward.sources.sql import read_only_query
 from tallyward.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, rows_of
+from tests.support import settings
 
 
 def write_models(folder, models: dict[str, str]) -> str:
@@ -131,3 +132,11 @@ def test_the_example_models_build(spark, odd_data):
     built = dict(rows_of(queries.run_custom_models(spark, odd_data).select("table_name", "row_count")))
     assert built.keys() == {"stg_branches", "fct_statement", "branch_months", "branch_growth"}
     assert built["branch_growth"] == built["branch_months"] > 0
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "zstd"), ({CODEC_SETTING: "snappy"}, "snappy")])
+def test_tables_are_stored_with_zstandard_unless_the_session_chooses(spark, warehouse, chosen, codec):
+    rows = spark.range(3)
+    with settings(spark, chosen):
+        stored = [warehouse.replace("core.a", rows), warehouse.put_batch("core.b", 0, rows), materialize(rows)]
+    assert {file.split(".")[-2] for table in stored for file in table.inputFiles()} == {codec}
