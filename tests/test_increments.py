@@ -9,6 +9,8 @@ import pytest
 from tallyward import crosscheck
 from tallyward.plans import increments, models
 from tallyward.plans.queries import warehouse_incremental_load
+from tallyward.quality.changes import record_failure_changes, record_failures
+from tallyward.quality.checks import standard_checks
 from tallyward.quality.queries import dq_failure_changes
 from tallyward.sources.deliveries import DELIVERED_TABLES
 from tallyward.sources.inputs import RAW_COLUMNS, read_input
@@ -113,3 +115,14 @@ def test_a_delivery_too_large_to_broadcast_shuffles_no_stored_table(spark, small
     assert kinds == {("unchanged", 3.0): 2_999, ("adopted", None): 1, ("inserted", 3.0): 1}
     # Only the client ids are shuffled in full: once to find the new holding's owner, and once the adopters.
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 3_000 + 500
+
+
+def test_a_late_client_resolves_a_failure_without_a_shuffle_of_the_fact(spark, small_delivery):
+    warehouse = models.build(increments.writable_copy(Warehouse.scratch(spark, small_delivery)))
+    checks = standard_checks("holding_client_fk")
+    record_failures(warehouse, checks, START.date())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stages_run(spark) as stages:
+        increments.apply_deliveries(warehouse, read_input(spark, small_delivery, "csv_files"))
+        changes = record_failure_changes(warehouse, checks, START.date())
+    assert_rows(changes, [("holding_client_fk", "critical", "H0", 1, 0, "resolved")])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3_000 + 500
