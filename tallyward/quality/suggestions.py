@@ -1,8 +1,8 @@
 """Proposing checks from what the data nearly always does, and from how the checks have fared.
 
 A suggestion is a rule that all but a few rows already obey; those few are what it would catch. Each table
-is sketched in one pass, and every proposal is then run for real before it is offered. One that rests
-on few rows or runs is offered too, and marked.
+is sketched in one pass and its usual texts are counted in another, and every proposal is then run for real before it
+is offered. One that rests on few rows or runs is offered too, and marked.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from tallyward.functions.values import commonest, finite
+from tallyward.operators.reshape import stack
 from tallyward.plans.models import DIM_ADVISOR, DIM_CLIENT, FCT_HOLDING, STG_FX, STG_PRICES
 from tallyward.quality.checks import WARNING, Check
 from tallyward.quality.rules import FailureBudget, InRange, Matches, NotNull, OneOf, RowCount, Rule, Unique
@@ -63,6 +65,14 @@ class _Proposal:
     observations: int
 
 
+@dataclass(frozen=True)
+class _Profile:
+    """A table's number of rows, and what was measured of each column."""
+
+    rows: int
+    columns: dict[str, dict[str, Any]]
+
+
 def suggest_checks(
     tables: Tables,
     history: DataFrame,
@@ -104,8 +114,8 @@ def _subject(rule: Rule) -> tuple[str, str | None, str | None]:
     return rule.kind, getattr(about, "table", None), column
 
 
-def _profile(rows: DataFrame) -> Row:
-    """One row of sketches, whose size depends on the number of columns alone."""
+def _profile(rows: DataFrame) -> _Profile:
+    """Sketches and usual texts, whose size depends on the number of columns alone."""
     sketches = []
     for field in rows.schema:
         value = F.col(field.name)
@@ -114,30 +124,69 @@ def _profile(rows: DataFrame) -> Row:
             tails = F.percentile_approx(finite(value.cast("double")), [TOLERANCE / 4, 1 - TOLERANCE / 4], 1_000)
             measures.append(tails.alias("tails"))
         elif isinstance(field.dataType, StringType):
-            shape = value
-            for symbol, pattern in _SHAPE_CLASSES.items():
-                shape = F.regexp_replace(shape, pattern, symbol)
-            measures += [
-                F.hll_sketch_estimate(F.hll_sketch_agg(value)).alias("distinct"),
-                commonest(value, _USUAL_ITEMS, _SKETCH_ITEMS).alias("values"),
-                commonest(shape, _USUAL_ITEMS, _SKETCH_ITEMS).alias("shapes"),
-            ]
+            measures.append(F.hll_sketch_estimate(F.hll_sketch_agg(value)).alias("distinct"))
         sketches.append(F.struct(*measures).alias(field.name))
-    return rows.agg(F.count("*").alias("rows"), F.struct(*sketches).alias("columns")).first()
-
-
-def _from_profile(table: str, key: str, fields: Sequence[StructField], profile: Row) -> Iterator[_Proposal]:
+    count, sketched = rows.agg(F.count("*"), F.struct(*sketches)).first()
+    columns = sketched.asDict(recursive=True)
+    texts = {name: {**found, "values": [], "shapes": []} for name, found in columns.items() if "distinct" in found}
+    if texts:
+        usual = _usual_texts(rows, texts).collect()
+        for entry in sorted(usual, key=lambda entry: (-entry["count"], entry["item"])):
+            texts[entry["column"]][entry["kind"]].append(entry)
+    # Equally frequent shapes are rare in a large table. Where there are any, a sketch decides their order.
+    tied = [name for name, found in texts.items() if _has_ties(found["shapes"])]
+    if tied:
+        ranked = rows.agg(*[commonest(_shape(F.col(name)), _USUAL_ITEMS, _SKETCH_ITEMS) for name in tied]).first()
+        for name, shapes in zip(tied, ranked):
+            texts[name]["shapes"] = shapes
+    return _Profile(count, {**columns, **texts})
+
+
+def _has_ties(entries: Sequence[Row]) -> bool:
+    return len({entry["count"] for entry in entries}) < len(entries)
+
+
+def _usual_texts(rows: DataFrame, sketches: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+    """Per text ``column``, each usual ``item`` of the ``kind`` values or shapes, with its exact ``count``.
+
+    Finding a shape costs far more than counting, so it is done once per distinct value. A column of mostly distinct
+    values gains nothing by that, and no list of values could cover it, so only its shapes are counted.
+    """
+    number, value, count = F.col("number"), F.col("value"), F.col("count")
+    repetitive, counted = [], []
+    for place, (name, sketch) in enumerate(sketches.items()):
+        values = rows.select(F.lit(place).alias("number"), F.col(name).alias("value")).where(value.isNotNull())
+        if sketch["distinct"] > sketch["present"] / 2 + _USUAL_ITEMS:
+            counted.append(values.withColumn("count", F.lit(1).cast("long")))
+        else:
+            repetitive.append(values)
+    if repetitive:
+        counted.append(stack(repetitive).groupBy(number, value).count())
+
+    is_usual = count > F.lit([USUAL_SHARE * sketch["present"] for sketch in sketches.values()])[number]
+    items = stack(counted).select(number, count, F.when(is_usual, value).alias("values"), _shape(value).alias("shapes"))
+    melted = items.unpivot(["number", "count"], ["values", "shapes"], "kind", "item")
+    totals = melted.groupBy(number, "kind", "item").agg(F.sum(F.when(F.isnotnull("item"), count)).alias("count"))
+    return totals.where(is_usual).select(F.lit(list(sketches))[number].alias("column"), "kind", "item", count)
+
+
+def _shape(value: Column) -> Column:
+    for symbol, pattern in _SHAPE_CLASSES.items():
+        value = F.regexp_replace(value, pattern, symbol)
+    return value
+
+
+def _from_profile(table: str, key: str, fields: Sequence[StructField], profile: _Profile) -> Iterator[_Proposal]:
     prefix, rows = split_name(table)[1], profile.rows
     size = RowCount(table, math.floor(rows * (1 - ROW_COUNT_MARGIN)), math.ceil(rows * (1 + ROW_COUNT_MARGIN)))
     yield _Proposal(Check(f"{prefix}_row_count", WARNING, f"The table has {rows} rows now.", size), rows)
     for field in fields:
-        sketch = profile["columns"][field.name]
+        sketch = profile.columns[field.name]
         for rule, evidence in _column_rules(table, key, field.name, sketch, rows):
             yield _Proposal(Check(f"{prefix}_{field.name}_{rule.kind}", WARNING, evidence, rule), sketch["present"])
 
 
-def _column_rules(table: str, key: str, column: str, sketch: Row, rows: int) -> Iterator[tuple[Rule, str]]:
-    found = sketch.asDict()
+def _column_rules(table: str, key: str, column: str, found: Mapping[str, Any], rows: int) -> Iterator[tuple[Rule, str]]:
     present = found["present"]
     if not present:
         return

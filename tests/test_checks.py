@@ -208,6 +208,16 @@ def test_suggestions_use_old_runs_small_tables_and_long_lists_and_say_when_evide
     assert evidence == [(1, True), (3, True), (600, False)]
 
 
+def test_a_repeated_text_is_shaped_once_for_suggestions(spark, warehouse, monkeypatch):
+    calls, replace = spark.sparkContext.accumulator(0), F.regexp_replace
+    counted = F.udf(lambda text: calls.add(1) or text, "string")
+    monkeypatch.setattr(F, "regexp_replace", lambda text, *rest: replace(counted(text), *rest))
+    warehouse.replace("core.codes", spark.range(30_000).select(F.format_string("K%d", F.col("id") % 600).alias("code")))
+    offered = suggest_checks(warehouse, input_table(spark, "dq_history", []), [], TODAY, {"core.codes": "code"})
+    assert_rows(offered.where("kind = 'matches'").select("description"), [("Nearly all values are shaped like A9.",)])
+    assert 600 <= calls.value < 10 * 600
+
+
 def test_failing_keys_are_counted_and_sampled_before_the_shuffle(spark):
     failing = spark.range(0, 100_000, 1, 4).selectExpr("string(id % 2) AS check_name", "string(id) AS failing_key")
     summary = summarize_failures(failing)
