@@ -17,12 +17,3 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     """Give each row ``copies`` times, at least once."""
     return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int")))).drop("_copy")
-
-
-def cells(rows: DataFrame, values: dict[str, dict[str, Column]]) -> DataFrame:
-    """One row per input row and entry of ``values``, whose name goes into ``column_name``."""
-    entries = [
-        F.struct(F.lit(name).alias("column_name"), *[value.alias(field) for field, value in fields.items()])
-        for name, fields in values.items()
-    ]
-    return rows.select(F.inline(F.array(*entries)))

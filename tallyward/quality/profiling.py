@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.parsing import parse_date, parse_integer, parse_number
 from tallyward.functions.text import is_blank, trimmed
 from tallyward.functions.values import total
-from tallyward.operators.reshape import cells, stack
+from tallyward.operators.reshape import stack
 from tallyward.plans.staging import READERS, Reader
 from tallyward.session import local_table
 
@@ -65,13 +65,18 @@ def parse_losses(
 
 
 def _value_counts(tables: Mapping[str, DataFrame], values: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Rows per table, column and value, plus a zero per column so that empty tables are reported."""
+    """Rows per table, column and value, plus a zero per column so that empty tables are reported.
+
+    Each column is scanned by tasks of its own, and goes by a number until it is counted. So a task holds the values
+    of one column of one split, without a copy of the names beside each.
+    """
+    names = [(name, column) for name, columns in values.items() for column in columns]
     melted = stack(
-        cells(tables[name], {column: {"value": value} for column, value in columns.items()}).withColumn(
-            "table_name", F.lit(name)
-        )
-        for name, columns in values.items()
+        tables[name].select(F.lit(number).alias("number"), values[name][column].alias("value"))
+        for number, (name, column) in enumerate(names)
     )
-    counts = melted.groupBy("table_name", "column_name", "value").count()
-    zeros = [(name, column, None, 0) for name, columns in values.items() for column in columns]
+    table_name, column_name = (F.lit(list(labels))[F.col("number")] for labels in zip(*names))
+    numbered = melted.groupBy("number", "value").count()
+    counts = numbered.select(table_name.alias("table_name"), column_name.alias("column_name"), "value", "count")
+    zeros = [(name, column, None, 0) for name, column in names]
     return counts.unionByName(local_table(counts.sparkSession, zeros, counts.schema.toNullable()))
