@@ -7,11 +7,11 @@ wider one stands in for it, up to the whole firm.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyward.functions.values import nulls_last
-from tallyward.learning.common import MEDIAN_ACCURACY, positive, unit_cost
+from tallyward.functions.values import finite, nulls_last
+from tallyward.learning.common import MEDIAN_ACCURACY, unit_cost
 from tallyward.operators.ordering import number_rows
 from tallyward.operators.skew import lookup_join
 from tallyward.session import in_parallel
@@ -19,6 +19,8 @@ from tallyward.sources.scratch import materialize
 
 IDENTITY = ("holding_id", "client_id", "ticker", "as_of_date", "quantity", "market_value_cad")
 
+# The moments that a holding's value is compared with, by the reason to report.
+OWNER_REASONS = {"value_for_client": "own", "value_for_peers": "peers"}
 # The measures that are compared within a security, by the reason to report.
 SECURITY_REASONS = {
     "cost_for_security": "log_cost",
@@ -40,33 +42,27 @@ def anomaly_scores(fact: DataFrame, clients: DataFrame) -> DataFrame:
     The score is the length of the holding's vector of z-scores. One that nothing can be said about has
     a score of zero and no reason.
     """
-    measured = materialize(
-        fact.select(
-            *IDENTITY,
-            F.log(unit_cost()).alias("log_cost"),
-            _log_size(F.col("close_price")).alias("log_price"),
-            _log_size(F.col("quantity").cast("double")).alias("log_shares"),
-            _log_size(F.col("market_value_cad")).alias("log_value"),
-        )
-    )
-    firm = measured.agg(_moments().alias("moments"), *map(_quartiles, SECURITY_REASONS)).first()
+    holdings = materialize(fact.select(*IDENTITY, "book_value", "close_price"))
+    measured = _with_measures(holdings)
+    norms = [(measure, *norm) for measure in SECURITY_REASONS.values() for norm in _norms(measure).items()]
+    firm = measured.agg(_moments().alias("moments"), *[norm.alias(name) for _, name, norm in norms]).first()
     securities = measured.groupBy("ticker").agg(
-        *[
-            F.when(F.count(measure) >= MIN_GROUP_ROWS, _quartiles(reason)).alias(reason)
-            for reason, measure in SECURITY_REASONS.items()
-        ]
+        *[F.when(F.count(measure) >= MIN_GROUP_ROWS, norm).alias(name) for measure, name, norm in norms]
     )
     owners, securities = in_parallel(fact.sparkSession, materialize, [_owner_yardsticks(measured, clients), securities])
-    compared = lookup_join(lookup_join(measured, owners, ["client_id"]), securities, ["ticker"], keys_from=measured)
     everyone = F.struct(*[F.lit(moment or 0.0).alias(name) for name, moment in firm.moments.asDict().items()])
-    peers = _unless_too_small(F.col("peers"), everyone)
+    owned = (
+        _with_measures(lookup_join(holdings, owners, ["client_id"]))
+        .withColumn("peers", _unless_too_small(F.col("peers"), everyone))
+        .withColumn("own", _unless_too_small(F.col("own"), F.col("peers")))
+    )
+    by_owner = {reason: _against_other_holdings(F.col(moments)) for reason, moments in OWNER_REASONS.items()}
+    # An owner's moments are boiled down to two scores before the holdings are shuffled again.
+    narrowed = owned.withColumns(by_owner).select(*holdings.columns, *by_owner)
+    compared = _with_measures(lookup_join(narrowed, securities, ["ticker"], keys_from=holdings))
     z_scores = {
-        "value_for_client": _against_other_holdings(_unless_too_small(F.col("own"), peers)),
-        "value_for_peers": _against_other_holdings(peers),
-        **{
-            reason: _against_quartiles(measure, F.coalesce(reason, F.lit(firm[reason])))
-            for reason, measure in SECURITY_REASONS.items()
-        },
+        **{reason: F.col(reason) for reason in OWNER_REASONS},
+        **{reason: _against_norms(measure, firm) for reason, measure in SECURITY_REASONS.items()},
     }
 
     sizes = compared.select(*IDENTITY, *[F.coalesce(F.abs(z), F.lit(0.0)).alias(name) for name, z in z_scores.items()])
@@ -79,12 +75,27 @@ def anomaly_scores(fact: DataFrame, clients: DataFrame) -> DataFrame:
     return number_rows(scored, [F.desc("anomaly_score"), *nulls_last(IDENTITY)], "anomaly_rank")
 
 
+def _with_measures(holdings: DataFrame) -> DataFrame:
+    """Logarithms do not compress, so they are taken where they are needed instead of being stored and shuffled."""
+    return holdings.withColumns(
+        {
+            "log_cost": F.log(unit_cost()),
+            "log_price": _log_size(F.col("close_price")),
+            "log_shares": _log_size(F.col("quantity").cast("double")),
+            "log_value": _log_size(F.col("market_value_cad")),
+        }
+    )
+
+
 def _log_size(value: Column) -> Column:
-    return F.log(positive(F.abs(value)))
+    return F.log(F.abs(finite(value)))
 
 
-def _quartiles(reason: str) -> Column:
-    return F.percentile_approx(SECURITY_REASONS[reason], [0.25, 0.5, 0.75], MEDIAN_ACCURACY).alias(reason)
+def _norms(measure: str) -> dict[str, Column]:
+    """A group's median and spread. Worked out per holding, they would make its code too long to be compiled."""
+    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], MEDIAN_ACCURACY)
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(MIN_SPREAD))
+    return {f"{measure}_median": quartiles[1], f"{measure}_spread": spread}
 
 
 def _moments() -> Column:
@@ -96,9 +107,9 @@ def _unless_too_small(moments: Column, wider: Column) -> Column:
     return F.when(moments["rows"] >= MIN_GROUP_ROWS, moments).otherwise(wider)
 
 
-def _against_quartiles(measure: str, quartiles: Column) -> Column:
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(MIN_SPREAD))
-    return (F.col(measure) - quartiles[1]) / spread
+def _against_norms(measure: str, firm: Row) -> Column:
+    median, spread = (F.coalesce(name, F.lit(firm[name])) for name in _norms(measure))
+    return (F.col(measure) - median) / spread
 
 
 def _owner_yardsticks(measured: DataFrame, clients: DataFrame) -> DataFrame:

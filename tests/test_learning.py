@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.learning import imputation, logistic, matching, queries, segments, slips
+from tallyward.learning import anomalies, imputation, logistic, matching, queries, segments, slips
 from tallyward.learning.common import is_held_out
 from tallyward.plans.models import LiveModels
 from tallyward.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, rows_of
 from tests.sample_data import clean_tables, write_tables
+from tests.support import settings, stages_run
 
 
 def test_slips_rank_first_among_the_held_out_ids(spark, medium_data):
@@ -114,3 +115,20 @@ def test_a_stored_model_says_whether_its_fit_converged(spark, warehouse, monkeyp
     weights = logistic.fit(rows.selectExpr("id % 2 = 0 AS even", "id % 4 = 0 OR id = 1 AS fits"), ["even"], "fits")
     segments.fit_segments(warehouse, rows.select(*[F.sqrt("id").alias(name) for name in segments.FEATURES]))
     assert weights.first().converged == warehouse.read(segments.MODEL).first().converged == converged
+
+
+def test_holdings_carry_no_yardsticks_through_the_shuffles_of_anomaly_scoring(spark):
+    fact = spark.range(0, 40_000, 1, 2).selectExpr(
+        "string(id) AS holding_id",
+        "string(pmod(hash(id, 1), 4000)) AS client_id",
+        "string(pmod(hash(id, 2), 50)) AS ticker",
+        "DATE '2026-01-05' AS as_of_date",
+        "pmod(hash(id, 3), 5000) + 1 AS quantity",
+        "double(pmod(hash(id, 4), 5000) + 1) AS book_value",
+        "double(pmod(hash(id, 5), 5000) + 1) AS close_price",
+        "quantity * close_price AS market_value_cad",
+    )
+    clients = spark.range(4_000).selectExpr("string(id) AS client_id", "string(id % 400) AS advisor_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stages_run(spark) as stages:
+        assert anomalies.anomaly_scores(fact, clients).count() == 40_000
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 65 * 40_000
