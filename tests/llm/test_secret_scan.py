@@ -7,6 +7,8 @@ import string
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyward.llm.secret_candidates import candidates_in
 from tallyward.llm.secret_features import FEATURES, FeatureReader, learn_dictionary
@@ -112,3 +114,9 @@ def test_without_labels_every_candidate_is_kept(spark):
     untrained = train_secret_filter(local_table(spark, [], LABELLED), learn_dictionary(documents(spark, [])))
     found = scan_secrets(numbered_texts(spark, ["token = changeme"]), untrained, min_score=1.0)
     assert_rows(found.select("path", "preview", "score"), [(None, "c", 1.0)])
+
+
+def test_the_filter_works_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    findings = local_table(spark, reviewed(3, 40), LABELLED)
+    assert len(train_secret_filter(findings, WORDS).score(findings).collect()) == 40
