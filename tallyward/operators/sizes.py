@@ -6,22 +6,32 @@ goes by the number of stored rows, which Parquet keeps in its footers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.session import from_plan
+from tallyward.session import from_plan, java_class
 
 HOT_GROUP_SETTING = "spark.tallyward.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 200_000
 
+TASK_BYTES_SETTING = "spark.tallyward.taskBytes"
+DEFAULT_TASK_BYTES = 8 << 20
+
 # By default, Spark cuts files no finer than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 # The least that a row takes in a broadcast hash table.
 _BROADCAST_BYTES_PER_ROW = 32
+# About what a row of ids and amounts takes in a shuffle file.
+_SHUFFLED_BYTES_PER_ROW = 32
+# Into more partitions than this, Spark shuffles by sorting, which may itself spill. Tasks grow so many times first.
+_UNSORTED_PARTITIONS = 200
+_TASK_GROWTH = 8
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -33,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The compressed bytes that one task can group or sort in memory."""
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner assumes for ``rows``. Runs no job."""
     return _bytes_of(rows._jdf.queryExecution().optimizedPlan())
@@ -66,6 +81,34 @@ def task_count(rows: DataFrame) -> int:
     return most if wanted >= most else min(max(wanted, stored_rows(rows) // hot_group_rows(spark)), most)
 
 
+@contextmanager
+def bounded_tasks(*tables: DataFrame) -> Iterator[None]:
+    """Size the tasks of the jobs in this block so that grouping or joining ``tables`` does not spill.
+
+    Spark deals out compressed bytes, and ids and amounts unpack to over ten times as many. Settings that already make
+    smaller tasks stay, and the others are restored at the end.
+    """
+    spark = tables[0].sparkSession
+    conf, size = spark._jsparkSession.sessionState().conf(), task_bytes(spark)
+    tasks = sum(map(stored_rows, tables)) * _SHUFFLED_BYTES_PER_ROW // size
+    partitions = max(min(tasks, _UNSORTED_PARTITIONS), tasks // _TASK_GROWTH, conf.numShufflePartitions())
+    as_bytes = java_class(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    wanted = {key: min(size, as_bytes(spark.conf.get(key))) for key in limits}
+    wanted["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = partitions
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @dataclass(frozen=True)
 class _Table:
     """A leaf of a plan. Two scans are of the same table if their place and their size agree."""

@@ -51,10 +51,15 @@ def land_folder(warehouse: Warehouse, folder: str, sep: Delimiters = ",") -> dic
     if len(set(tables.values())) < len(files):
         raise ValueError(f"some of {files} would land in the same table")
 
+    def read(name: str) -> DataFrame | Exception:
+        try:
+            return read_csv(warehouse.spark, csv_path(folder, name), sep=delimiter_of(name, sep))
+        except JOB_ERRORS as error:
+            return error
+
     def stage(name: str) -> Version | Exception:
         try:
-            rows = read_csv(warehouse.spark, csv_path(folder, name), sep=delimiter_of(name, sep))
-            return warehouse.stage(tables[name], rows)
+            return opened[name] if isinstance(opened[name], Exception) else warehouse.stage(tables[name], opened[name])
         except JOB_ERRORS as error:
             return error
 
@@ -64,8 +69,11 @@ def land_folder(warehouse: Warehouse, folder: str, sep: Delimiters = ",") -> dic
             log.info("landed %s: %d rows", table, rows)
         return landed
 
+    # Most faults show on opening a file. The files after it cannot take effect then, and are not written.
+    opened = dict(zip(files, in_parallel(warehouse.spark, read, files)))
+    reached = next((place for place, name in enumerate(files, 1) if isinstance(opened[name], Exception)), len(files))
     published: dict[str, DataFrame] = {}
-    for (name, table), outcome in zip(tables.items(), in_parallel(warehouse.spark, stage, files)):
+    for (name, table), outcome in zip(tables.items(), in_parallel(warehouse.spark, stage, files[:reached])):
         if isinstance(outcome, Exception):
             raise LandingError(csv_path(folder, name), error_message(outcome), count(published)) from outcome
         published[table] = warehouse.publish(table, outcome)

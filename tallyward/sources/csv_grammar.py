@@ -35,9 +35,16 @@ class CsvGrammar:
         is_sound = closed.rlike(rf"\A(?:{self._field}{self._mark})++\z")
         return F.when(~record.contains('"'), F.split(record, self._mark)).when(is_sound, quoted)
 
+    def plain_width(self, record: Column) -> Column:
+        """The number of fields of a record without quotes, which needs no splitting. Null for any other."""
+        delimiter_bytes = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(self._sep)))
+        return F.when(~record.contains('"'), (delimiter_bytes / len(self._sep.encode())).cast("int") + 1)
+
 
 def without_line_end(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    # Cut as bytes, because counting characters would take two passes over the line.
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
 def unquoted(field: Column) -> Column:

@@ -21,9 +21,11 @@ from tallyward.sources.csv_grammar import CsvGrammar, unquoted, without_line_end
 from tallyward.sources.scratch import materialize
 
 _SPLIT = ["file", "split"]
-_SPLIT_SCHEMA = "file string, split long, header long, starts_open boolean, origin long, top long, bottom long"
+_SPLIT_SCHEMA = "file string, split long, starts_open boolean, origin long, top long, bottom long"
 _PARALLELISM_SETTING = "spark.sql.files.minPartitionNum"
 
+_Names = list[str] | None
+
 
 @dataclass(frozen=True)
 class CsvRecords:
@@ -34,25 +36,31 @@ class CsvRecords:
 
 
 def read_records(spark: SparkSession, path: str, grammar: CsvGrammar) -> CsvRecords:
-    """Raises ``ValueError`` for an unclosed quote, and for a header that is unsound or differs between files.
+    """Raises ``ValueError`` for the faults that the first pass shows.
 
+    Those are an unclosed quote, a header that is unsound or differs between files, and most records of the wrong width.
     One row per split is fetched and broadcast. The application holds the list of splits anyway.
     """
     lines = _read_lines(spark, path)
-    summaries = sorted(_summarize_splits(lines, grammar).collect())
-    columns = _common_header(summaries, path)
+    usual_header = lines.where(_has_text()).select("value", _names(grammar)).first()
+    if usual_header is None:
+        raise ValueError(f"{path} does not begin with a header that names every column")
+    summaries = sorted(_summarize_splits(lines, grammar, usual_header.value).collect())
+    columns = _common_header(_headers(lines, grammar, summaries, usual_header.names), path)
     plain, enclosed, crossed = _place_splits(summaries)
+    _require_width(summaries, plain, len(columns))
 
-    def data_lines(splits: list[tuple]) -> DataFrame:
-        placed = lines.join(F.broadcast(local_table(spark, splits, _SPLIT_SCHEMA)), _SPLIT)
-        return placed.where(~F.col("position").eqNullSafe(F.col("header")))
+    def placed(rows: DataFrame, splits: list[tuple]) -> DataFrame:
+        return rows.join(F.broadcast(local_table(spark, splits, _SPLIT_SCHEMA)), _SPLIT)
 
-    whole, within, across = map(data_lines, (plain, enclosed, crossed))
+    body = _at(lines, [summary.header for summary in summaries if summary.header is not None], "left_anti")
+    whole = placed(body, plain) if enclosed or crossed else body
+    within, across = placed(body, enclosed), placed(body, crossed)
     is_sifted = bool(enclosed or crossed) and not looks_small(lines)
     if is_sifted:
-        sieve = Sieve(materialize(_quoted_stretches(data_lines(enclosed + crossed), grammar)), ["position"])
-        whole = sieve.stopped(data_lines(plain + enclosed + crossed))
-        within, across = sieve.passed(data_lines(plain + enclosed)), sieve.passed(across)
+        sieve = Sieve(materialize(_quoted_stretches(placed(body, enclosed + crossed), grammar)), ["position"])
+        whole, passed = sieve.stopped(body), sieve.passed(body)
+        within, across = placed(passed, plain + enclosed), placed(passed, crossed)
 
     records = whole.select("file", "value")
     if enclosed or is_sifted:
@@ -77,41 +85,58 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     return from_plan(spark, lines._jdf.logicalPlan())
 
 
-def _summarize_splits(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
-    """Per split, what its lines together do to the quoting state; and for a file's first, its header."""
+def _at(lines: DataFrame, positions: list[int], how: str = "left_semi") -> DataFrame:
+    wanted = local_table(lines.sparkSession, [(position,) for position in positions], "position long")
+    return lines.join(F.broadcast(wanted), "position", how)
+
+
+def _summarize_splits(lines: DataFrame, grammar: CsvGrammar, usual_header: str) -> DataFrame:
+    """Per split, what its lines do to the quoting state and how wide they are; and for a file's first, its header."""
     position, (flips, stays_open) = F.col("position"), _ends(grammar)
-    summaries = (
-        lines.select(*lines.columns, flips.alias("flips"), stays_open.alias("stays_open"))
-        .groupBy(*_SPLIT)
+    width = F.when(_has_text(), grammar.plain_width(F.col("value")))
+    # Every line goes through this aggregate, which is compiled only as long as it holds neither lists nor text.
+    tallies = (
+        lines.withColumns({"flips": flips, "stays_open": stays_open, "width": width})
+        .groupBy(*_SPLIT, F.when(F.col("flips"), position).otherwise(-1).alias("opening"))
         .agg(
             F.max(F.when(F.col("flips") == F.col("stays_open"), position)).alias("last_reset"),
-            F.collect_list(F.when(F.col("flips"), position)).alias("openings"),
             F.bool_or(~F.col("stays_open")).alias("closes"),
-            F.min(F.when(_has_text(), F.struct(position, "value"))).alias("first"),
+            F.min(F.when(_has_text(), position)).alias("first"),
+            F.min(F.when(F.col("value") == usual_header, position)).alias("usual_header"),
             F.min(position).alias("top"),
             F.max(position).alias("bottom"),
+            F.min("width").alias("narrowest"),
+            F.max("width").alias("widest"),
         )
     )
-    header = F.when(F.col("split") == 0, F.col("first"))
+    summaries = tallies.groupBy(*_SPLIT).agg(
+        F.collect_list(F.nullif("opening", F.lit(-1))).alias("openings"),
+        *[F.min(name).alias(name) for name in ("first", "usual_header", "top", "narrowest")],
+        *[F.max(name).alias(name) for name in ("last_reset", "closes", "bottom", "widest")],
+    )
     return summaries.select(
         *_SPLIT,
         F.col("last_reset").isNotNull().alias("resets"),
         F.size(F.filter("openings", lambda opening: opening >= F.coalesce("last_reset", F.lit(0)))).alias("flips"),
         (F.size("openings") > 0).alias("opens"),
-        "closes",
-        "top",
-        "bottom",
+        *("closes", "top", "bottom", "narrowest", "widest", "usual_header"),
         F.col("first").isNotNull().alias("has_text"),
-        header["position"].alias("header"),
-        F.transform(grammar.fields(without_line_end(header["value"])), unquoted).alias("names"),
+        F.when(F.col("split") == 0, F.col("first")).alias("header"),
     )
 
 
-def _common_header(summaries: list[Row], path: str) -> list[str]:
-    headers: dict[str, list[str] | None] = {}
+def _headers(lines: DataFrame, grammar: CsvGrammar, summaries: list[Row], usual: _Names) -> dict[str, _Names]:
+    """The names in each file's header. The files are read again only if some header is not the usual line."""
+    unusual = [summary.header for summary in summaries if summary.header not in (None, summary.usual_header)]
+    names = dict(_at(lines, unusual).select("position", _names(grammar)).collect()) if unusual else {}
+    headers: dict[str, _Names] = {}
     for summary in summaries:
         if summary.has_text:
-            headers.setdefault(summary.file, summary.names)
+            headers.setdefault(summary.file, None if summary.header is None else names.get(summary.header, usual))
+    return headers
+
+
+def _common_header(headers: dict[str, _Names], path: str) -> list[str]:
     columns = next(iter(headers.values()), None)
     if not columns or not all(columns):
         raise ValueError(f"{path} does not begin with a header that names every column")
@@ -133,7 +158,7 @@ def _place_splits(summaries: list[Row]) -> tuple[list[tuple], list[tuple], list[
         is_open, origin = False, None
         for summary in splits:
             ends_open = (summary.flips + (is_open and not summary.resets)) % 2 == 1
-            row = (file, summary.split, summary.header, is_open, origin, summary.top, summary.bottom)
+            row = (file, summary.split, is_open, origin, summary.top, summary.bottom)
             (crossed if is_open or ends_open else enclosed if summary.opens else plain).append(row)
             is_open, origin = ends_open, origin if is_open and not summary.closes else summary.split
         if is_open:
@@ -141,6 +166,15 @@ def _place_splits(summaries: list[Row]) -> tuple[list[tuple], list[tuple], list[
     return plain, enclosed, crossed
 
 
+def _require_width(summaries: list[Row], plain: list[tuple], expected: int) -> None:
+    """Only the ``plain`` splits can tell, since a line of any other may be part of a record."""
+    splits = {row[: len(_SPLIT)] for row in plain}
+    for summary in summaries:
+        wrong = {summary.narrowest, summary.widest} - {None, expected}
+        if wrong and (summary.file, summary.split) in splits:
+            raise ValueError(f"{summary.file} has a record of {min(wrong)} fields, not {expected}")
+
+
 def _quoted_stretches(lines: DataFrame, grammar: CsvGrammar) -> DataFrame:
     """The ``position`` of every line from one that may leave a quoted field open to the next that may close it.
 
@@ -195,5 +229,9 @@ def _ends(grammar: CsvGrammar) -> tuple[Column, Column]:
     return grammar.ends_in_quotes(F.col("value"), False), grammar.ends_in_quotes(F.col("value"), True)
 
 
+def _names(grammar: CsvGrammar) -> Column:
+    return F.transform(grammar.fields(without_line_end(F.col("value"))), unquoted).alias("names")
+
+
 def _has_text() -> Column:
     return ~F.col("value").isin("", "\r")

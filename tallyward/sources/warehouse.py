@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.values import total
 from tallyward.operators.reshape import stack
+from tallyward.operators.sizes import task_bytes
 from tallyward.session import isolated_session
 from tallyward.sources.filesystem import has_data, list_names
 from tallyward.sources.inputs import raw_layer
@@ -233,6 +234,8 @@ def _write(rows: DataFrame, version: Version, mode: str, scope: str = "static")
     # Rebalancing keeps a partition in few files, yet splits one that is too large for a task.
     arranged = rows.hint("rebalance", version.partition_by) if version.partition_by else rows
     writer = arranged.write.option("partitionOverwriteMode", scope)
+    # A row group is the least that a reading task can take.
+    writer = writer.option("parquet.block.size", task_bytes(rows.sparkSession))
     writer.parquet(version.path, mode, version.partition_by, parquet_codec(rows.sparkSession))
 
 
