@@ -6,7 +6,7 @@ goes by the number of stored rows, which Parquet keeps in its footers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -27,8 +27,8 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 
 # The least that a row takes in a broadcast hash table.
 _BROADCAST_BYTES_PER_ROW = 32
-# About what a row of ids and amounts takes in a shuffle file.
-_SHUFFLED_BYTES_PER_ROW = 32
+# Rows take about so many times the room in a shuffle that they take in Parquet.
+_SHUFFLE_EXPANSION = 4
 # Into more partitions than this, Spark shuffles by sorting, which may itself spill. Tasks grow so many times first.
 _UNSORTED_PARTITIONS = 200
 _TASK_GROWTH = 8
@@ -82,15 +82,14 @@ def task_count(rows: DataFrame) -> int:
 
 
 @contextmanager
-def bounded_tasks(*tables: DataFrame) -> Iterator[None]:
+def bounded_tasks(spark: SparkSession, tables: Iterable[DataFrame]) -> Iterator[None]:
     """Size the tasks of the jobs in this block so that grouping or joining ``tables`` does not spill.
 
     Spark deals out compressed bytes, and ids and amounts unpack to over ten times as many. Settings that already make
     smaller tasks stay, and the others are restored at the end.
     """
-    spark = tables[0].sparkSession
     conf, size = spark._jsparkSession.sessionState().conf(), task_bytes(spark)
-    tasks = sum(map(stored_rows, tables)) * _SHUFFLED_BYTES_PER_ROW // size
+    tasks = sum(map(estimated_bytes, tables)) * _SHUFFLE_EXPANSION // size
     partitions = max(min(tasks, _UNSORTED_PARTITIONS), tasks // _TASK_GROWTH, conf.numShufflePartitions())
     as_bytes = java_class(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")

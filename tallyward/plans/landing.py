@@ -58,8 +58,9 @@ def land_folder(warehouse: Warehouse, folder: str, sep: Delimiters = ",") -> dic
             return error
 
     def stage(name: str) -> Version | Exception:
+        rows = opened[name]
         try:
-            return opened[name] if isinstance(opened[name], Exception) else warehouse.stage(tables[name], opened[name])
+            return rows if isinstance(rows, Exception) else warehouse.stage(tables[name], rows, quick=True)
         except JOB_ERRORS as error:
             return error
 

@@ -22,7 +22,9 @@ from tallyward.sources.scratch import materialize
 
 _SPLIT = ["file", "split"]
 _SPLIT_SCHEMA = "file string, split long, starts_open boolean, origin long, top long, bottom long"
-_PARALLELISM_SETTING = "spark.sql.files.minPartitionNum"
+_MOST_SPLIT_BYTES = 32 << 20
+# A position is its task's number, followed by so many bits that count the task's lines.
+_LINE_BITS = 33
 
 _Names = list[str] | None
 
@@ -74,8 +76,11 @@ def read_records(spark: SparkSession, path: str, grammar: CsvGrammar) -> CsvReco
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line's ``value`` with its ``file``, ``split`` and ``position``, which are the same in every pass."""
     # Spark would size the splits by the cores that are alive, and an executor may be lost between two passes.
+    # If opening a split costs as much as a task may take, their size is fixed and each has a task to itself.
     pinned = isolated_session(spark)
-    pinned.conf.set(_PARALLELISM_SETTING, spark.sparkContext.defaultParallelism)
+    size = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _MOST_SPLIT_BYTES)
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        pinned.conf.set(setting, size)
     lines = pinned.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -95,9 +100,12 @@ def _summarize_splits(lines: DataFrame, grammar: CsvGrammar, usual_header: str)
     position, (flips, stays_open) = F.col("position"), _ends(grammar)
     width = F.when(_has_text(), grammar.plain_width(F.col("value")))
     # Every line goes through this aggregate, which is compiled only as long as it holds neither lists nor text.
+    # Its key is the task, and only the top line brings the file's long name along.
+    task = F.shiftright(position, _LINE_BITS).alias("task")
+    file = F.when(position % (1 << _LINE_BITS) == 0, F.col("file")).otherwise("").alias("file")
     tallies = (
         lines.withColumns({"flips": flips, "stays_open": stays_open, "width": width})
-        .groupBy(*_SPLIT, F.when(F.col("flips"), position).otherwise(-1).alias("opening"))
+        .groupBy(task, file, "split", F.when(F.col("flips"), position).otherwise(-1).alias("opening"))
         .agg(
             F.max(F.when(F.col("flips") == F.col("stays_open"), position)).alias("last_reset"),
             F.bool_or(~F.col("stays_open")).alias("closes"),
@@ -109,10 +117,10 @@ def _summarize_splits(lines: DataFrame, grammar: CsvGrammar, usual_header: str)
             F.max("width").alias("widest"),
         )
     )
-    summaries = tallies.groupBy(*_SPLIT).agg(
+    summaries = tallies.groupBy("task", "split").agg(
         F.collect_list(F.nullif("opening", F.lit(-1))).alias("openings"),
         *[F.min(name).alias(name) for name in ("first", "usual_header", "top", "narrowest")],
-        *[F.max(name).alias(name) for name in ("last_reset", "closes", "bottom", "widest")],
+        *[F.max(name).alias(name) for name in ("file", "last_reset", "closes", "bottom", "widest")],
     )
     return summaries.select(
         *_SPLIT,

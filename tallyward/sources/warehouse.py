@@ -28,6 +28,7 @@ _LATEST_ROWS = (
     f"SELECT *, row_number() OVER (PARTITION BY `{{key}}` ORDER BY {BATCH_ID} DESC) AS _age FROM {{batches}}"
     ") WHERE _age = 1"
 )
+_QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
 
 
 class Tables(Protocol):
@@ -114,10 +115,15 @@ class Warehouse:
         """Store ``rows``, which may be made from the table's old content, in its place. Returns the stored table."""
         return self.publish(name, self.stage(name, rows, partition_by))
 
-    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None, key: str | None = None) -> Version:
-        """Write the table's next version beside the present one. Nobody sees it before ``publish``."""
+    def stage(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, key: str | None = None, quick: bool = False
+    ) -> Version:
+        """Write the table's next version beside the present one. Nobody sees it before ``publish``.
+
+        ``quick`` spends a little more room for a faster write, and suits text that is only ever read whole.
+        """
         version = self._next_version(name, rows, partition_by, key)
-        _write(rows, version, "overwrite")
+        _write(rows, version, "overwrite", **(_QUICK_PARQUET if quick else {}))
         return version
 
     def publish(self, name: str, version: Version) -> DataFrame:
@@ -230,10 +236,10 @@ def _rows_of(session: SparkSession, version: Version) -> DataFrame:
     return session.sql(_LATEST_ROWS.format(key=version.key, batches="{batches}"), batches=rows)
 
 
-def _write(rows: DataFrame, version: Version, mode: str, scope: str = "static") -> None:
+def _write(rows: DataFrame, version: Version, mode: str, scope: str = "static", **options: str) -> None:
     # Rebalancing keeps a partition in few files, yet splits one that is too large for a task.
     arranged = rows.hint("rebalance", version.partition_by) if version.partition_by else rows
-    writer = arranged.write.option("partitionOverwriteMode", scope)
+    writer = arranged.write.options(partitionOverwriteMode=scope, **options)
     # A row group is the least that a reading task can take.
     writer = writer.option("parquet.block.size", task_bytes(rows.sparkSession))
     writer.parquet(version.path, mode, version.partition_by, parquet_codec(rows.sparkSession))

@@ -18,7 +18,7 @@ from tallyward.sources.inputs import RAW_COLUMNS
 from tests import brute_force
 from tests.comparison import assert_rows, assert_same_tuples
 from tests.sample_data import START, answer, csv_text, odd_tables
-from tests.support import input_table, settings, shuffled_rows
+from tests.support import input_table, settings, shuffled_rows, stages_run
 
 AWKWARD_VALUES = [
     *["  padded ", " ", "007", "N/A", "NULL", "#hash", "a", "Σοφία", "\ttab", "x" * 5_000],
@@ -163,6 +163,22 @@ def test_a_malformed_file_stops_the_landing_and_keeps_the_old_tables(warehouse,
     assert [warehouse.read(f"raw.{name}").first().y for name in "abc"] == ["2", "2,3", "2"]
 
 
+@pytest.mark.parametrize("sep", [",", "§"])
+def test_nothing_is_written_for_a_malformed_file_and_those_after_it(spark, warehouse, tmp_path, sep):
+    sound = "x,y\n" + "1,2\n" * 100
+    for name, text in {"a": sound, "b": sound + "1,2,3\n", "c": sound}.items():
+        (tmp_path / f"{name}.csv").write_text(text.replace(",", sep), encoding="utf-8")
+    with stages_run(spark) as stages, pytest.raises(landing.LandingError, match="b.csv has a record of 3 fields"):
+        landing.land_folder(warehouse, str(tmp_path), sep)
+    assert sum(stage.outputRecords() for stage in stages) == 100
+
+
+def test_pieces_may_spell_one_header_differently(spark, tmp_path, either_reader):
+    for number, text in enumerate(["a,b\n1,2\na,b\n", '\n"a","b"\na,b\n', "a,b\r\n3,é\r\n", "a,b\n", ""]):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    assert_rows(read_csv(spark, str(tmp_path)), [("1", "2"), ("a", "b"), ("a", "b"), ("3", "é")])
+
+
 def test_landing_takes_csv_files_only_and_replaces_their_tables(warehouse, tmp_path):
     (tmp_path / "notes.txt").write_text("a\n1\n")
     (tmp_path / "fee-rates.csv").write_text("code,rate\n1,2\n3,4\n")

@@ -230,3 +230,14 @@ def test_filled_days_name_their_source(spark):
             ("b", 3, 9.0, 2, True),
         ],
     )
+
+
+def test_bounded_tasks_keep_finer_settings_and_restore_the_others(spark):
+    split, advisory = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with settings(spark, {split: "1k"}):
+        before = spark.conf.getAll
+        with pytest.raises(InterruptedError), sizes.bounded_tasks(spark, [spark.range(10**10)]):
+            assert (spark.conf.get(split), spark.conf.get(advisory)) == ("1024", str(sizes.DEFAULT_TASK_BYTES))
+            assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > 1_000
+            raise InterruptedError
+        assert spark.conf.getAll == before
