@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.domain import in_home_currency
 from tallyward.functions.text import trimmed
 from tallyward.operators.ordering import best_per_key
+from tallyward.operators.sieve import sparse_join
 from tallyward.operators.sizes import fits_broadcast
 from tallyward.operators.skew import FanoutLookup, lookup_join
 from tallyward.plans.staging import client_preference
@@ -72,12 +73,12 @@ def with_orphan_flag_in_place(holdings: DataFrame, clients: DataFrame) -> DataFr
     """Like ``with_orphan_flag``, for holdings that are cheaper to scan twice than to shuffle.
 
     A large dimension meets only the holdings' distinct ids. The unknown ones are usually few enough to
-    broadcast, and otherwise take the salted join.
+    broadcast, and otherwise only the holdings that may have one are shuffled.
     """
     if fits_broadcast(clients.select("client_id")):
         return with_orphan_flag(holdings, clients)
     unknown = materialize(holdings.select("client_id").distinct().join(clients, "client_id", "left_anti"))
-    marked = lookup_join(holdings, unknown.withColumn("orphan_client", F.lit(True)), ["client_id"])
+    marked = sparse_join(holdings, unknown.withColumn("orphan_client", F.lit(True)), ["client_id"])
     return marked.withColumn("orphan_client", F.coalesce("orphan_client", F.col("client_id").isNull()))
 
 

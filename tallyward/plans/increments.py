@@ -105,11 +105,12 @@ class _Load:
             DIM_ADVISOR: core.dim_advisor(raw["raw.advisors"]),
         }
         in_parallel(spark, lambda name: self._append(name, additions[name]), additions)
-        if not clients.isEmpty():
-            client_ids = materialize(clients.select("client_id").distinct())
-            self._rank_again(clients, client_ids)
-            self._adopt_orphans(client_ids)
-        self._append(FCT_HOLDING, self._valued(holdings))
+        with self.warehouse.tasks_sized_for([STG_CLIENTS, LOAD_FILES]):
+            if not clients.isEmpty():
+                client_ids = materialize(clients.select("client_id").distinct())
+                self._rank_again(clients, client_ids)
+                self._adopt_orphans(client_ids)
+            self._append(FCT_HOLDING, self._valued(holdings))
         self._append(APPLIED_FILES, _identified(self.files))
 
     def _is_behind(self, name: str) -> bool:

@@ -60,7 +60,8 @@ def build_core(warehouse: Warehouse, partition_fact: bool = False) -> None:
     skip days and restatements replace them singly.
     """
     store_models(warehouse, DIMENSIONS)
-    warehouse.replace(FACT.name, FACT.plan(warehouse), "as_of_date" if partition_fact else None)
+    with warehouse.tasks_sized_for(FACT.inputs):
+        warehouse.replace(FACT.name, FACT.plan(warehouse), "as_of_date" if partition_fact else None)
     log.info("built %s", FACT.name)
 
 
@@ -78,7 +79,8 @@ def store_models(warehouse: Warehouse, models: Sequence[Model]) -> None:
         warehouse.replace(model.name, model.plan(warehouse))
         log.info("built %s", model.name)
 
-    in_parallel(warehouse.spark, store, models)
+    with warehouse.tasks_sized_for(name for model in models for name in model.inputs):
+        in_parallel(warehouse.spark, store, models)
 
 
 class LiveModels:

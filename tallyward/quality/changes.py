@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.values import total
 from tallyward.quality.checks import Check
-from tallyward.quality.runner import failures
+from tallyward.quality.runner import checked_tables, failures
 from tallyward.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,8 @@ _FAILURE = ("check_name", "severity", "failing_key")
 def record_failures(warehouse: Warehouse, checks: Sequence[Check], today: date) -> None:
     """Store how often each key fails each check, as the state that the next load is compared with."""
     counted = failures(warehouse, checks, today).groupBy(*_FAILURE).agg(F.count("*").alias("failures"))
-    warehouse.replace(FAILING_KEYS, counted)
+    with warehouse.tasks_sized_for(checked_tables(checks)):
+        warehouse.replace(FAILING_KEYS, counted)
 
 
 def record_failure_changes(warehouse: Warehouse, checks: Sequence[Check], today: date) -> DataFrame:
@@ -42,8 +43,9 @@ def record_failure_changes(warehouse: Warehouse, checks: Sequence[Check], today:
         F.count_if(is_present).alias("failures_after"),
         F.max_by("severity", is_present).alias("severity"),
     )
-    kind = F.when(before == 0, "new").when(after == 0, "resolved").otherwise("persisting")
-    changes = warehouse.replace(FAILURE_CHANGES, compared.select(*_FAILURE, before, after, kind.alias("change_kind")))
+    kind = F.when(before == 0, "new").when(after == 0, "resolved").otherwise("persisting").alias("change_kind")
+    with warehouse.tasks_sized_for(checked_tables(checks)):
+        changes = warehouse.replace(FAILURE_CHANGES, compared.select(*_FAILURE, before, after, kind))
     warehouse.replace(FAILING_KEYS, changes.where(after > 0).select(*_FAILURE, after.alias("failures")))
     for name, change, keys in sorted(changes.groupBy("check_name", "change_kind").count().collect()):
         log.info("%s: %d keys %s", name, keys, change)

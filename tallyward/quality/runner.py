@@ -103,6 +103,11 @@ def failures(tables: Tables, checks: Sequence[Check], today: date) -> DataFrame:
     return stack(parts)
 
 
+def checked_tables(checks: Sequence[Check]) -> list[str]:
+    """The tables that the checks judge, as far as their rules name them."""
+    return [check.rule.table for check in checks if isinstance(getattr(check.rule, "table", None), str)]
+
+
 def summarize_failures(failing: DataFrame, samples: int = SAMPLE_KEYS) -> DataFrame:
     """Per failing check, its number of ``failing_rows`` and its smallest keys as ``sample_keys``.
 
@@ -150,7 +155,8 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check], run_ts: datetime |
     """Check the stored tables and record the results, before the caller gates on the report."""
     require_unique_names(checks)
     stamp = run_time(run_ts)
-    report = QualityReport(stamp, evaluate(warehouse, checks, stamp.date()))
+    with warehouse.tasks_sized_for(checked_tables(checks)):
+        report = QualityReport(stamp, evaluate(warehouse, checks, stamp.date()))
     record(warehouse, report)
     return report
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager, suppress
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.values import total
 from tallyward.operators.reshape import stack
-from tallyward.operators.sizes import task_bytes
-from tallyward.session import isolated_session
+from tallyward.operators.sizes import bounded_tasks, task_bytes
+from tallyward.session import JOB_ERRORS, isolated_session
 from tallyward.sources.filesystem import has_data, list_names
 from tallyward.sources.inputs import raw_layer
 from tallyward.sources.scratch import parquet_codec, scratch_folder
@@ -111,6 +112,14 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self._scan(self.spark, name)
 
+    def tasks_sized_for(self, names: Iterable[str]) -> AbstractContextManager[None]:
+        """``bounded_tasks`` for jobs on these tables. One that cannot be read is left to its job to report."""
+        tables = []
+        for name in set(names):
+            with suppress(*JOB_ERRORS):
+                tables.append(self.read(name))
+        return bounded_tasks(self.spark, tables)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``rows``, which may be made from the table's old content, in its place. Returns the stored table."""
         return self.publish(name, self.stage(name, rows, partition_by))

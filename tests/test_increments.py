@@ -126,3 +126,18 @@ def test_a_late_client_resolves_a_failure_without_a_shuffle_of_the_fact(spark, s
         changes = record_failure_changes(warehouse, checks, START.date())
     assert_rows(changes, [("holding_client_fk", "critical", "H0", 1, 0, "resolved")])
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 3_000 + 500
+
+
+def test_building_and_checking_take_as_many_tasks_as_the_tables_need(spark, small_delivery):
+    warehouse, checks = Warehouse.scratch(spark, small_delivery), standard_checks("holding_id_unique")
+    tiny_tasks = {
+        "spark.tallyward.taskBytes": "4096",
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "1k",
+    }
+    with settings(spark, tiny_tasks), stages_run(spark) as stages:
+        record_failures(models.build(warehouse), checks, START.date())
+        assert record_failure_changes(warehouse, checks, START.date()).isEmpty()
+    assert warehouse.read(models.FCT_HOLDING).count() == 3_000
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 1_500

@@ -125,6 +125,19 @@ def test_a_large_dimension_does_not_shuffle_the_holdings(spark):
         assert_rows(flagged.where("orphan_client"), [("50000", True), ("50001", True)])
 
 
+def test_orphans_too_many_to_broadcast_do_not_shuffle_the_other_holdings(spark):
+    owners = [f"C{key}" for key in range(3_000)]
+    holdings, clients = (
+        input_table(spark, "raw_clients", [client(key) for key in keys]).select("client_id")
+        for keys in ([*owners, "X1", "X1", "X2", None], [*owners, None])
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        flagged = core.with_orphan_flag_in_place(holdings, clients)
+        assert len(flagged.collect()) == 3_004
+    assert shuffled_rows(flagged) < 100
+    assert_rows(flagged, [*[(key, False) for key in owners], *[(key, True) for key in ("X1", "X1", "X2", None)]])
+
+
 def test_lookups_beyond_the_threshold_are_not_broadcast(spark, small_data, large_routes):
     assert "Broadcast" not in plan_of(LiveModels(spark, small_data).fct_holding)
 
