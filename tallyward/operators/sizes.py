@@ -60,6 +60,10 @@ def stored_rows(rows: DataFrame) -> int:
     return sum(_count(_Table(plan.semanticHash(), _bytes_of(plan), plan, rows.sparkSession)) for plan in plans)
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    return _broadcast_threshold(spark) >= 0
+
+
 def looks_small(rows: DataFrame) -> bool:
     """True if Spark would broadcast ``rows`` unasked."""
     return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)

@@ -13,7 +13,7 @@ from tallyward.functions.domain import in_home_currency
 from tallyward.functions.text import trimmed
 from tallyward.operators.ordering import best_per_key
 from tallyward.operators.sieve import sparse_join
-from tallyward.operators.sizes import fits_broadcast
+from tallyward.operators.sizes import allows_broadcasts, fits_broadcast
 from tallyward.operators.skew import FanoutLookup, lookup_join
 from tallyward.plans.staging import client_preference
 from tallyward.sources.scratch import materialize
@@ -78,7 +78,9 @@ def with_orphan_flag_in_place(holdings: DataFrame, clients: DataFrame) -> DataFr
     if fits_broadcast(clients.select("client_id")):
         return with_orphan_flag(holdings, clients)
     unknown = materialize(holdings.select("client_id").distinct().join(clients, "client_id", "left_anti"))
-    marked = sparse_join(holdings, unknown.withColumn("orphan_client", F.lit(True)), ["client_id"])
+    # A sparse join broadcasts its filter.
+    join = sparse_join if allows_broadcasts(holdings.sparkSession) else lookup_join
+    marked = join(holdings, unknown.withColumn("orphan_client", F.lit(True)), ["client_id"])
     return marked.withColumn("orphan_client", F.coalesce("orphan_client", F.col("client_id").isNull()))
 
 

@@ -131,7 +131,7 @@ def test_orphans_too_many_to_broadcast_do_not_shuffle_the_other_holdings(spark):
         input_table(spark, "raw_clients", [client(key) for key in keys]).select("client_id")
         for keys in ([*owners, "X1", "X1", "X2", None], [*owners, None])
     )
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         flagged = core.with_orphan_flag_in_place(holdings, clients)
         assert len(flagged.collect()) == 3_004
     assert shuffled_rows(flagged) < 100
